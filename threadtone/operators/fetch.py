@@ -1,0 +1,220 @@
+"""The incremental fetch, worked out for all videos at once from landed API responses.
+
+A fetch reads a video's pages in order, newest comments first, and keeps the comments that the
+video's saved file lacks. It ends at the last page, at a failure, or, for a video with known
+comments, after several pages in a row without news.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from threadtone.functions.records import comment_json
+from threadtone.functions.sql import exprs
+from threadtone.operators.joins import join_lookup
+from threadtone.operators.ranking import with_row_number
+from threadtone.runtime import checkpoint
+from threadtone.sources import api, documents
+from threadtone.sources.catalog import listed_videos
+
+QUIET_PAGES = 3
+
+VIDEOS_SCHEMA = """
+    video_id string, block_no bigint, place int, category string, video_title string,
+    channel_title string, status string, known_ids bigint, pages_read int, stopped_early boolean
+"""
+ITEM_COLUMNS = (
+    "video_id",
+    "page_no",
+    "item_no",
+    "comment_id",
+    "category",
+    "author",
+    "text",
+    "like_count",
+    "reply_count",
+    "published_at",
+)
+
+
+def categorised_items(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All comments on landed pages, with their video's category or null if it is unlisted."""
+    categories = listed_videos(catalog).select("video_id", "category")
+    items = api.page_items(pages)
+    return join_lookup(items, categories, ["video_id"], "page_no", "left").select(*ITEM_COLUMNS)
+
+
+class Fetch:
+    """One fetch of the listed videos, given their saved ``files``.
+
+    ``videos`` has a row per listed video: its listing and titles, ``status``, ``known_ids``,
+    ``pages_read`` and ``stopped_early``.
+    """
+
+    def __init__(
+        self,
+        catalog: DataFrame,
+        responses: DataFrame,
+        pages: DataFrame,
+        files: DataFrame,
+        quiet_pages: int = QUIET_PAGES,
+    ):
+        known = checkpoint(documents.known_ids(files))
+        self._files = files
+        self._pages = pages.where("page_no >= 1")
+        self._unknown = api.page_items(self._pages).join(
+            known, ["video_id", "comment_id"], "left_anti"
+        )
+        self.videos = checkpoint(
+            _decide(
+                listed_videos(catalog)
+                .join(api.video_headers(responses), "video_id", "left")
+                .join(known.groupBy("video_id").agg(*exprs(known_ids="count(*)")), "video_id", "left")
+                .join(_stopping_points(self._pages, self._unknown, quiet_pages), "video_id", "left")
+            )
+        )
+
+    def fetched_videos(self) -> DataFrame:
+        """The ``videos`` whose fetch succeeded."""
+        return self.videos.where("status = 'ok'")
+
+    def sightings(self) -> DataFrame:
+        """The unknown comments on all pages that were read, with their video's final ``status``."""
+        reach = self.videos.where("pages_read > 0").select(
+            "video_id", "category", "status", "pages_read"
+        )
+        return (
+            join_lookup(self._unknown, reach, ["video_id"], "page_no")
+            .where("page_no <= pages_read")
+            .select(*ITEM_COLUMNS, "status")
+        )
+
+    def new_comments(self) -> DataFrame:
+        """The comments that the fetch keeps: the sightings of videos that did not fail."""
+        return kept(self.sightings())
+
+    def outcomes(self) -> DataFrame:
+        """How each listed video's fetch went, with its number of ``new_comments``."""
+        counts = self.new_comments().groupBy("video_id").count()
+        return self.videos.join(counts, "video_id", "left").selectExpr(
+            "video_id",
+            "status",
+            "known_ids",
+            "pages_read",
+            "stopped_early",
+            "coalesce(count, 0) AS new_comments",
+        )
+
+    def early_stop_audit(self) -> DataFrame:
+        """Per video that stopped early, the requests this saved and the comments it missed."""
+        pages = self._pages.select("video_id", "page_no").distinct().selectExpr("*", "true AS is_page")
+        first_seen = (
+            self._unknown.groupBy("video_id", "comment_id")
+            .agg(*exprs(page_no="min(page_no)"))
+            .selectExpr("video_id", "page_no", "false AS is_page")
+        )
+        stopped = self.videos.where("stopped_early").select("video_id", "pages_read")
+        return (
+            join_lookup(pages.unionByName(first_seen), stopped, ["video_id"], "page_no")
+            .groupBy("video_id", "pages_read")
+            .agg(
+                *exprs(
+                    pages_saved="count_if(page_no > pages_read AND is_page)",
+                    missed_comments="count_if(page_no > pages_read AND NOT is_page)",
+                )
+            )
+        )
+
+    def saved_entries(self) -> DataFrame:
+        """The entries, with their content, of the files that the fetched videos had before."""
+        names = self.fetched_videos().select(*exprs(file_name=documents.FILE_OF_VIDEO))
+        return documents.entries(self._files.join(names, "file_name", "left_semi"), True)
+
+
+def kept(sightings: DataFrame) -> DataFrame:
+    """The sightings of videos whose fetch succeeded."""
+    return sightings.where("status = 'ok'").drop("status")
+
+
+def merge_entries(saved_entries: DataFrame, new_comments: DataFrame) -> DataFrame:
+    """Saved and new comments, numbered per video by publication; on ties saved ones come first.
+
+    Nothing is validated or dropped, and ``content`` keeps every field of a saved comment.
+    """
+    shown = ("comment_id", "author", "text", "published_at")
+    old = saved_entries.where("entry_no > 0").selectExpr(
+        f"{documents.VIDEO_OF_FILE} AS video_id",
+        *(f"record.{name}" for name in shown),
+        "content",
+        "false AS is_new",
+        "0 AS page_no",
+        "entry_no AS item_no",
+    )
+    new = new_comments.selectExpr(
+        "video_id", *shown, f"{comment_json()} AS content", "true AS is_new", "page_no", "item_no"
+    )
+    order = ["published_at", "is_new", "page_no", "item_no"]
+    return with_row_number(old.unionByName(new), ["video_id"], order, "entry_no")
+
+
+def _stopping_points(pages: DataFrame, unknown: DataFrame, quiet_pages: int) -> DataFrame:
+    """Per video, the first page that ends its fetch and the first that closes a quiet stretch.
+
+    Nothing walks through a video's pages. Instead each page marks the next one and the first as
+    expected, and each new comment marks the pages whose quiet stretch it breaks. Every page can
+    then decide by itself, and the lowest that would stop is where the fetch does.
+    """
+    landed = api.latest_pages(pages).selectExpr(
+        "video_id",
+        f"""inline(array(
+            struct(bigint(page_no) AS page_no, CASE
+                WHEN http_status = {api.HTTP_DENIED} THEN 'denied'
+                WHEN http_status IS DISTINCT FROM {api.HTTP_OK} THEN 'error'
+                WHEN next_page_token != '' THEN 'more' ELSE 'ok' END AS answer),
+            struct(page_no + 1L AS page_no, string(NULL) AS answer),
+            struct(1L AS page_no, string(NULL) AS answer)))""",
+        "false AS has_news",
+    )
+    news = (
+        unknown.select("video_id", "page_no")
+        .distinct()
+        .selectExpr(
+            "video_id",
+            f"explode(sequence(bigint(page_no), page_no + {quiet_pages - 1}L)) AS page_no",
+            "string(NULL) AS answer",
+            "true AS has_news",
+        )
+    )
+    return (
+        landed.unionByName(news)
+        .groupBy("video_id", "page_no")
+        .agg(*exprs(answer="coalesce(max(answer), 'absent')", has_news="bool_or(has_news)"))
+        .groupBy("video_id")
+        .agg(
+            *exprs(
+                last_page="min(struct(page_no, answer)) FILTER (WHERE answer != 'more')",
+                quiet_page=f"min(page_no) FILTER (WHERE page_no >= {quiet_pages} AND NOT has_news)",
+            )
+        )
+    )
+
+
+def _decide(videos: DataFrame) -> DataFrame:
+    stops_early = "status = 'ok' AND known_ids > 0 AND quiet_page < last_page.page_no"
+    return videos.selectExpr("*", f"coalesce({stops_early}, false) AS stopped_early").selectExpr(
+        "video_id",
+        "block_no",
+        "place",
+        "category",
+        "video_title",
+        "channel_title",
+        """CASE WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'error')
+                WHEN stopped_early THEN 'ok'
+                WHEN last_page.answer != 'absent' THEN last_page.answer
+                ELSE 'error' END AS status""",
+        "coalesce(known_ids, 0) AS known_ids",
+        """int(CASE WHEN status IS DISTINCT FROM 'ok' OR last_page IS NULL THEN 0
+                    WHEN stopped_early THEN quiet_page
+                    ELSE last_page.page_no - IF(last_page.answer = 'absent', 1, 0) END) AS pages_read""",
+        "stopped_early",
+    )
