@@ -42,7 +42,8 @@ class Vocabulary:
             return self._joined(rows, words, name)
         buckets, count = self._buckets
         entries = F.transform(words, lambda word: buckets[F.pmod(F.hash(word), count)][word])
-        return rows.withColumn(name, entries)
+        # As a generator's output, the array is never recomputed inside the lambdas that index it.
+        return rows.withColumn(name, F.explode(F.array(entries)))
 
     @cached_property
     def _buckets(self) -> tuple[Column, int] | None:

@@ -50,7 +50,7 @@ def review_sample(
     sample = checkpoint(
         labelled.select("sample_no", "comment_id", "video_id", "text", "sentiment_label")
     )
-    project.report("review_sheet").add(partial(reviews.write_sheet, sample))
+    project.versions("review_sheets").add(partial(reviews.write_sheet, sample))
     return sample
 
 

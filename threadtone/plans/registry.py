@@ -13,6 +13,7 @@ from threadtone.plans import (
     dashboard,
     estimates,
     findings,
+    learning,
     loading,
     phrases,
     quality,
@@ -32,6 +33,7 @@ _MODULES = (
     trends,
     quality,
     estimates,
+    learning,
     streams,
 )
 

@@ -13,7 +13,7 @@ from threadtone.runtime import scratch_dir
 from threadtone.sources import api, documents, topic
 from threadtone.sources.comment_table import CommentTable
 from threadtone.sources.landing import Landing
-from threadtone.sources.tables import Layout, Log, Report, Table
+from threadtone.sources.tables import Layout, Log, Report, Table, Versions
 
 
 class Project:
@@ -49,6 +49,9 @@ class Project:
     def log(self, name: str, schema: str) -> Log:
         return Log(self.spark, self.path(name), schema)
 
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
     def report(self, name: str) -> Report:
         return Report(self.spark, self.path(f"reports/{name}"))
 

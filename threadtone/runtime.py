@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -70,6 +71,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [future.result() for future in futures]
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it; executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame with the columns of a DDL ``schema`` that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) WHERE false")
