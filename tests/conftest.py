@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import Corpus
+from tests.builders import land
+from tests.support import AS_IF_LARGE, settings
 from threadtone.runtime import CHECKPOINT_SETTING, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from threadtone.sources.landing import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,19 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("awkward"), **Corpus(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
+        yield
