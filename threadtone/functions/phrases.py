@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from threadtone.functions.scores import rounded_sum
 from threadtone.functions.sql import let, literals
-from threadtone.functions.text import normal_form
+from threadtone.functions.text import count_of
 
 MIN_WORDS, MAX_WORDS = 2, 4
 MIN_LENGTH = 5
@@ -32,40 +32,43 @@ REPORT_FILLERS = (
 )
 
 
-def candidates(words: str, stops: str) -> str:
-    """The longest runs of words that neither a stop word nor a break interrupts.
+def mark_breaks(words: str, stops: str) -> str:
+    """The words joined by blanks, with a '#' at both ends and for each stop word and break.
 
     ``words`` comes from ``words_and_breaks``; the aligned ``stops`` is non-null at stop words.
     """
-    marked = f"zip_with({words}, {stops}, (word, stop) -> IF(word = '' OR stop IS NOT NULL, '#', word))"
-    runs = f"transform(split(array_join({marked}, ' '), '#'), run -> trim(run))"
-    return f"array_remove({runs}, '')"
+    marked = f"transform({words}, (word, i) -> IF(word = '' OR {stops}[i] IS NOT NULL, '#', word))"
+    return f"concat_ws(' ', '#', {marked}, '#')"
+
+
+def candidates(marked: str, min_words: int = 1, max_words: int | None = None) -> str:
+    """The whole runs of words between the marks of ``mark_breaks`` that have so many words."""
+    further_words = f"{{{min_words - 1},{max_words - 1 if max_words else ''}}}"
+    return f"regexp_extract_all({marked}, '# ([^# ]++(?: [^# ]++){further_words}+)(?= #)', 1)"
 
 
 def word_count(phrase: str) -> str:
     """The number of words in a phrase written with single blanks."""
-    return f"(octet_length({phrase}) - octet_length(replace({phrase}, ' ')) + 1)"
+    return f"({count_of(' ', phrase)} + 1)"
 
 
-def noise_rule(phrase: str) -> str:
-    """The name of the first rule that rejects a candidate, or null if none does."""
-    return rf"""CASE
-        WHEN {word_count(phrase)} < {MIN_WORDS} THEN 'single_word'
-        WHEN {word_count(phrase)} > {MAX_WORDS} THEN 'too_long'
-        WHEN {phrase} IN ({literals(EXTRACTION_FILLERS)}) THEN 'filler'
-        WHEN length({phrase}) < {MIN_LENGTH} THEN 'too_short'
-        WHEN {phrase} NOT RLIKE r'[^\p{{Nd}} ]' THEN 'digits'
-    END"""
+def noise_rules(phrase: str) -> dict[str, str]:
+    """By name, the conditions that reject a candidate although it has a fitting number of words."""
+    return {
+        "filler": f"{phrase} IN ({literals(EXTRACTION_FILLERS)})",
+        "too_short": f"length({phrase}) < {MIN_LENGTH}",
+        "digits": rf"{phrase} NOT RLIKE r'[^\p{{Nd}} ]'",
+    }
 
 
-def ranked(all_candidates: str) -> str:
+def ranked(marked: str) -> str:
     """The best distinct candidates as structs of ``phrase_score`` and ``phrase``, best first."""
-    fitting = f"{word_count('run')} BETWEEN {MIN_WORDS} AND {MAX_WORDS}"
-    wanted = f"(i = 0 OR it.phrase != scored[i - 1].phrase) AND {noise_rule('it.phrase')} IS NULL"
+    is_repeat = "i > 0 AND it.phrase = scored[i - 1].phrase"
+    unwanted = " OR ".join([is_repeat, *noise_rules("it.phrase").values()])
     return let(
-        runs=f"filter({all_candidates}, run -> {fitting})",
+        runs=candidates(marked, MIN_WORDS, MAX_WORDS),
         scored=f"sort_array({_scored('runs')}, false)",
-        result=f"slice(filter(scored, (it, i) -> {wanted}), 1, {PHRASES_PER_COMMENT})",
+        result=f"slice(filter(scored, (it, i) -> NOT ({unwanted})), 1, {PHRASES_PER_COMMENT})",
     )
 
 
@@ -76,21 +79,23 @@ def _scored(runs: str) -> str:
     regrouped by sorting, which keeps long texts at n log n.
     """
     no_repeats = let(
-        used=f"split(array_join({runs}, ' '), ' ')",
+        used=f"split(concat_ws(' ', {runs}), ' ')",
         result="size(used) = size(array_distinct(used))",
     )
     squares = f"""transform({runs}, run ->
         struct(pow({word_count("run")}, 2) AS phrase_score, run AS phrase))"""
+
     uses = f"""flatten(transform({runs}, (run, run_no) -> transform(split(run, ' '), word ->
         struct(word AS word, run_no AS run_no, {word_count("run")} AS span))))"""
     word_scores = let(
-        degree="aggregate(alike, 0, (total, use) -> total + use.span)",
-        result="transform(alike, use -> struct(use.run_no AS run_no, degree / size(alike) AS score))",
+        mean_span="aggregate(alike, 0, (total, use) -> total + use.span) / size(alike)",
+        result="transform(alike, use -> struct(use.run_no AS run_no, mean_span AS score))",
     )
     shares = f"flatten(transform({_grouped(uses, 'word')}, alike -> {word_scores}))"
-    sums = f"""transform({_grouped(shares, "run_no")}, parts ->
-        struct({rounded_sum("parts.score")} AS phrase_score, {runs}[parts[0].run_no] AS phrase))"""
-    return f"IF({no_repeats}, {squares}, {sums})"
+    sums = f"""transform({_grouped(shares, "run_no")}, parts -> struct(
+        {rounded_sum("parts", "part", "part.score")} AS phrase_score,
+        {runs}[parts[0].run_no] AS phrase))"""
+    return f"IF(size({runs}) < 2 OR {no_repeats}, {squares}, {sums})"
 
 
 def _grouped(structs: str, first_field: str) -> str:
@@ -106,11 +111,8 @@ def _grouped(structs: str, first_field: str) -> str:
 
 def is_reportable(phrase: str) -> str:
     """Whether reports show a stored phrase: it has several words, some length, and is no filler."""
-    return let(
-        plain=normal_form(phrase),
-        result=f"""length({phrase}) >= {MIN_LENGTH} AND contains(plain, ' ')
-                   AND plain NOT IN ({literals(REPORT_FILLERS)})""",
-    )
+    return f"""(length({phrase}) >= {MIN_LENGTH} AND contains(trim({phrase}), ' ')
+                AND lower(trim({phrase})) NOT IN ({literals(REPORT_FILLERS)}))"""
 
 
 def from_stored(json_text: str) -> str:

@@ -6,7 +6,9 @@ messages and API pages all pass through the same rules to become typed rows.
 
 from __future__ import annotations
 
-from threadtone.functions.sql import let
+from collections.abc import Callable
+
+from threadtone.functions.sql import first_true, let
 
 RECORD_FIELDS = (
     "comment_id string, video_id string, category string, author string, text string, "
@@ -62,18 +64,20 @@ def utc_time(text: str) -> str:
 def rejection_reason(record: str, video_id: str) -> str:
     """The first field that makes a record invalid, or null if it is valid."""
 
-    def malformed(field: str, parse) -> str:
-        return f"{record}.{field} IS NOT NULL AND {parse(f'{record}.{field}')} IS NULL"
-
-    return f"""CASE
-        WHEN {video_id} IS NULL THEN 'video_id'
-        WHEN {record}.comment_id IS NULL THEN 'comment_id'
-        WHEN {record}.author IS NULL THEN 'author'
-        WHEN {integer(f"{record}.like_count")} IS NULL THEN 'like_count'
-        WHEN {malformed("reply_count", integer)} THEN 'reply_count'
-        WHEN {utc_time(f"{record}.published_at")} IS NULL THEN 'published_at'
-        WHEN {malformed("updated_at", utc_time)} THEN 'updated_at'
-    END"""
+    def malformed(value: str, parse: Callable[[str], str]) -> str:
+        return f"{value} IS NOT NULL AND {parse(value)} IS NULL"
+
+    return first_true(
+        {
+            "video_id": f"{video_id} IS NULL",
+            "comment_id": f"{record}.comment_id IS NULL",
+            "author": f"{record}.author IS NULL",
+            "like_count": f"{integer(f'{record}.like_count')} IS NULL",
+            "reply_count": malformed(f"{record}.reply_count", integer),
+            "published_at": f"{utc_time(f'{record}.published_at')} IS NULL",
+            "updated_at": malformed(f"{record}.updated_at", utc_time),
+        }
+    )
 
 
 def typed_fields(record: str, video_id: str, category: str) -> dict[str, str]:

@@ -14,7 +14,7 @@ BOOST_BY_DISTANCE = {1: 1.0, 2: 0.95, 3: 0.9}
 NEGATION_FACTOR = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 EXCLAMATION_BONUS, MAX_EXCLAMATIONS = 0.292, 4
-QUESTION_BONUS, MANY_QUESTIONS_BONUS = 0.18, 0.96
+QUESTION_BONUSES = (0.0, 0.0, 0.36, 0.54, 0.96)  # for no, one, two, three and more marks
 NORMALISER = 15
 
 # Scores have four decimals. Adding them up as whole points is exact, so means do not depend on
@@ -39,30 +39,29 @@ def contextual_valence(tokens: str, lowered: str, entries: str) -> str:
         f"IF(get({entries}, i - {distance}).negates, 1, 0)" for distance in BOOST_BY_DISTANCE
     )
     contrast = f"CASE WHEN i < but THEN {BEFORE_BUT}D WHEN i > but THEN {AFTER_BUT}D ELSE 1D END"
+    valence = f"{entries}[i].valence"
     contribution = f"""
-        signum(entry.valence) * (abs(entry.valence) + {capitals} + ({boost}))
+        signum({valence}) * (abs({valence}) + {capitals} + ({boost}))
         * pow({NEGATION_FACTOR}D, {negations}) * {contrast}"""
+    hits = f"filter(sequence(0, size({entries})), i -> get({entries}, i).valence IS NOT NULL)"
     return let(
         mixed_case=f"exists({tokens}, token -> NOT {is_all_capitals('token')})",
         but=f"nullif(array_position({lowered}, 'but'), 0) - 1",
-        result=rounded_sum(
-            f"transform({entries}, (entry, i) -> IF(entry.valence IS NULL, 0D, {contribution}))"
-        ),
+        result=rounded_sum(hits, "i", contribution),
     )
 
 
-def rounded_sum(values: str) -> str:
-    """The sum of an array of doubles to nine decimals, so that opposite values cancel exactly."""
-    return f"round(aggregate({values}, 0D, (total, value) -> total + value), 9)"
+def rounded_sum(items: str, item: str, value: str) -> str:
+    """The sum of ``value`` for each ``item``, to nine decimals so that opposites cancel exactly."""
+    return f"round(aggregate({items}, 0D, (total, {item}) -> total + {value}), 9)"
 
 
 def emphasised(valence: str, text: str) -> str:
     """A valence pushed away from zero by the text's exclamation and question marks."""
-    exclamations, questions = count_of("!", text), count_of("?", text)
+    by_questions = f"array({', '.join(f'{bonus}D' for bonus in QUESTION_BONUSES)})"
     emphasis = f"""
-        least({exclamations}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BONUS}D
-        + CASE WHEN {questions} > 3 THEN {MANY_QUESTIONS_BONUS}D
-               WHEN {questions} > 1 THEN {questions} * {QUESTION_BONUS}D ELSE 0D END"""
+        least({count_of("!", text)}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BONUS}D
+        + {by_questions}[least({count_of("?", text)}, {len(QUESTION_BONUSES) - 1})]"""
     return let(plain=valence, result=f"IF(plain = 0, 0D, plain + signum(plain) * ({emphasis}))")
 
 

@@ -34,6 +34,12 @@ def literals(words: Iterable[str]) -> str:
     return ", ".join(f"'{word}'" for word in words)
 
 
+def first_true(conditions: dict[str, str]) -> str:
+    """The name of the first condition that holds, or null if none does."""
+    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
+    return f"CASE {branches} END"
+
+
 def percent(part: str, whole: str) -> str:
     """``part`` as a share of ``whole`` from 0 to 100; null if ``whole`` is 0."""
     return f"try_divide(100D * ({part}), {whole})"

@@ -44,12 +44,12 @@ def with_terms(scored: DataFrame, stop_words: Vocabulary, min_comments: int = MI
     common = (
         bags.selectExpr("explode(array_distinct(content_words)) AS word")
         .groupBy("word")
-        .agg(*exprs(is_common=f"count(*) >= {min_comments}"))
-        .where("is_common")
+        .count()
+        .where(f"count >= {min_comments}")
     )
     terms = "filter(content_words, (word, i) -> known[i] IS NOT NULL)"
     return (
-        Vocabulary(common)
+        Vocabulary.of_words(common)
         .look_up(bags, "content_words", "known")
         .selectExpr("comment_id", "sentiment_score", f"{once(terms)} AS terms")
         .where("size(terms) > 0")

@@ -44,24 +44,24 @@ def with_plain_sum(rows: DataFrame, lexicon: Vocabulary, text: str = "text") ->
     summed = with_valenced_words(rows, lexicon, text).selectExpr(
         "* EXCEPT (valenced)",
         "bigint(size(valenced)) AS hits",
-        f"{scores.rounded_sum('valenced.valence')} AS valence_sum",
+        f"{scores.rounded_sum('valenced', 'use', 'use.valence')} AS valence_sum",
     )
     score = scores.normalised("valence_sum")
     return with_label(summed.selectExpr("*", f"{score} AS sentiment_score"))
 
 
-def with_candidates(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``candidates``: the runs of words between stop words and punctuation, in text order."""
+def with_marked_breaks(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``marked``: the text's words, with a mark wherever a phrase has to end."""
     split = rows.selectExpr("*", f"{words_and_breaks(text)} AS _words")
     return stop_words.look_up(split, "_words", "_stops").selectExpr(
-        "* EXCEPT (_words, _stops)", f"{phrases.candidates('_words', '_stops')} AS candidates"
+        "* EXCEPT (_words, _stops)", f"{phrases.mark_breaks('_words', '_stops')} AS marked"
     )
 
 
 def with_ranked_phrases(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ranked``: the key phrases with their scores, best first."""
-    return with_candidates(rows, stop_words, text).selectExpr(
-        "* EXCEPT (candidates)", f"{once(phrases.ranked('candidates'))} AS ranked"
+    return with_marked_breaks(rows, stop_words, text).selectExpr(
+        "* EXCEPT (marked)", f"{once(phrases.ranked('marked'))} AS ranked"
     )
 
 

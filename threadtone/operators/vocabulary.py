@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from threadtone.functions.sql import exprs
 from threadtone.operators.joins import join_lookup
 
 INLINE_WORDS = 50_000
-_WORDS_PER_BUCKET = 4
+_WORDS_PER_BUCKET = 3
 
 
 class Vocabulary:
-    """A table with a unique ``word`` column; its other columns are the word's entry.
+    """A table with a ``word`` column, whose other columns are that word's one entry.
 
-    Up to ``inline_words`` words travel with the plan as a constant, so texts are analysed where
+    Up to ``inline_words`` rows travel with the plan as a constant, so texts are analysed where
     they are read, without a shuffle. A larger table is joined instead.
     """
 
     def __init__(self, table: DataFrame, inline_words: int = INLINE_WORDS):
-        self._entries = table.selectExpr("word", "struct(* EXCEPT (word)) AS entry")
+        self._entries = table.selectExpr("word", "struct(* EXCEPT (word)) AS entry").where(
+            "word IS NOT NULL"
+        )
         self._inline_words = inline_words
 
     @classmethod
@@ -32,32 +36,36 @@ class Vocabulary:
         return cls(lexicon.selectExpr("token AS word", "valence", "boost", "negates"), inline_words)
 
     @classmethod
-    def of_stop_words(cls, stop_words: DataFrame, inline_words: int = INLINE_WORDS) -> Vocabulary:
-        """A plain list of words, which may repeat."""
-        return cls(stop_words.selectExpr("word", "true AS listed").distinct(), inline_words)
+    def of_words(cls, words: DataFrame, inline_words: int = INLINE_WORDS) -> Vocabulary:
+        """A plain list, such as the stop words, in which a word may repeat."""
+        return cls(words.selectExpr("word", "true AS listed"), inline_words)
 
     def look_up(self, rows: DataFrame, words: str, name: str) -> DataFrame:
         """Add array ``name``: for each word in column ``words`` its entry, or null if unknown."""
-        if self._buckets is None:
+        if self._inline_entry is None:
             return self._joined(rows, words, name)
-        buckets, count = self._buckets
-        entries = F.transform(words, lambda word: buckets[F.pmod(F.hash(word), count)][word])
         # As a generator's output, the array is never recomputed inside the lambdas that index it.
-        return rows.withColumn(name, F.explode(F.array(entries)))
+        return rows.withColumn(name, F.explode(F.array(F.transform(words, self._inline_entry))))
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """The table as an array of small maps, because Spark searches a map from end to end."""
+    def _inline_entry(self) -> Callable[[Column], Column] | None:
+        """The lookup of one word in constants, or None if the table is too large for that.
+
+        Spark searches a map from end to end, so the words are dealt into many small maps by their
+        hash. Many words share an entry, so the maps hold only its number.
+        """
         listed = self._entries.selectExpr("hash(word)", "word", "to_json(entry)")
         collected = listed.limit(self._inline_words + 1).collect()
         if len(collected) > self._inline_words:
             return None
-        count = len(collected) // _WORDS_PER_BUCKET + 1
-        buckets = [{} for _ in range(count)]
+        buckets = [{} for _ in range(len(collected) // _WORDS_PER_BUCKET + 1)]
+        numbers: dict[str, int] = {}
         for word_hash, word, entry in collected:
-            buckets[word_hash % count][word] = json.loads(entry)
-        entry_type = self._entries.schema["entry"].dataType.simpleString()
-        return F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{entry_type}>>"), count
+            buckets[word_hash % len(buckets)][word] = numbers.setdefault(entry, len(numbers))
+        entry_type = ArrayType(self._entries.schema["entry"].dataType)
+        entries = F.from_json(F.lit(f"[{','.join(numbers)}]"), entry_type)
+        maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+        return lambda word: entries[maps[F.pmod(F.hash(word), len(buckets))][word]]
 
     def _joined(self, rows: DataFrame, words: str, name: str) -> DataFrame:
         keyed = rows.withColumn("_text_key", F.expr(f"unhex(sha2(to_json({words}), 256))"))
@@ -67,7 +75,7 @@ class Vocabulary:
             .selectExpr("_text_key", f"posexplode({words}) AS (place, word)")
         )
         per_text = (
-            join_lookup(uses, self._entries, ["word"], "_text_key", "left")
+            join_lookup(uses, self._entries.distinct(), ["word"], "_text_key", "left")
             .groupBy("_text_key")
             .agg(*exprs(_entries="sort_array(collect_list(struct(place, entry))).entry"))
         )

@@ -83,7 +83,7 @@ class Project:
 
     @cached_property
     def stop_words(self) -> Vocabulary:
-        return Vocabulary.of_stop_words(self.landing.table("stop_words"))
+        return Vocabulary.of_words(self.landing.table("stop_words"))
 
     def analyse(self, comments: DataFrame, text: str = "cleaned_text") -> DataFrame:
         """Add label, score and phrases by the project's lexicon and stop words."""

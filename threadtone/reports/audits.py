@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from threadtone.functions.scores import LABELS, label_counts
-from threadtone.functions.sql import exprs
+from threadtone.functions.sql import exprs, first_true
 from threadtone.functions.text import clean_text
 from threadtone.functions.times import MICROS_PER_SECOND, MICROS_PER_WEEK, micros_between, utc_date
 from threadtone.operators import ranking
@@ -58,10 +58,9 @@ def load_effects(comments: DataFrame, incoming: DataFrame) -> DataFrame:
         "refreshed": "new.counts != old.counts",
         "unchanged": "true",
     }
-    effect = " ".join(f"WHEN {test} THEN '{name}'" for name, test in tests.items())
     return (
         old.join(new, "comment_id", "full")
-        .select(*exprs(video_id="coalesce(old.video_id, new.video_id)", effect=f"CASE {effect} END"))
+        .select(*exprs(video_id="coalesce(old.video_id, new.video_id)", effect=first_true(tests)))
         .groupBy("video_id")
         .agg(*exprs(**{name: f"count_if(effect = '{name}')" for name in tests}))
     )

@@ -8,9 +8,9 @@ from pyspark.sql.types import StringType
 
 from threadtone.functions import phrases
 from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT, label_counts
-from threadtone.functions.sql import exprs, let
+from threadtone.functions.sql import exprs, first_true, let
 from threadtone.functions.times import utc_date, week_start
-from threadtone.operators.analysis import with_candidates, with_valenced_words
+from threadtone.operators.analysis import with_marked_breaks, with_valenced_words
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.ranking import top
 from threadtone.operators.vocabulary import Vocabulary
@@ -140,15 +140,21 @@ def distinctive_phrases(phrased: DataFrame, k: int = 5, min_comments: int = 2) -
 
 def filter_audit(comments: DataFrame, stop_words: Vocabulary) -> DataFrame:
     """How many of the comments' distinct candidate phrases each noise rule removes."""
-    fate = f"""coalesce({phrases.noise_rule("candidate")}, CASE
-        WHEN NOT array_contains(chosen, candidate) THEN 'beyond_five'
-        WHEN {phrases.is_reportable("candidate")} THEN 'kept' ELSE 'report_filler' END)"""
+    rules = {
+        "single_word": f"{phrases.word_count('one')} < {phrases.MIN_WORDS}",
+        "too_long": f"{phrases.word_count('one')} > {phrases.MAX_WORDS}",
+        **phrases.noise_rules("one"),
+        "beyond_five": "NOT array_contains(chosen, one)",
+        "report_filler": f"NOT {phrases.is_reportable('one')}",
+        "kept": "true",
+    }
+    distinct = f"array_distinct({phrases.candidates('marked')})"
     fates = let(
-        chosen=f"{phrases.ranked('candidates')}.phrase",
-        result=f"transform(array_distinct(candidates), candidate -> struct(candidate, {fate}))",
+        chosen=f"{phrases.ranked('marked')}.phrase",
+        result=f"transform({distinct}, one -> struct(one, {first_true(rules)}))",
     )
     return (
-        with_candidates(comments.select("text"), stop_words)
+        with_marked_breaks(comments.select("text"), stop_words)
         .selectExpr(f"inline({fates}) AS (phrase, fate)")
         .groupBy("fate")
         .agg(*exprs(candidates="count(*)", distinct_phrases="count(DISTINCT phrase)"))
