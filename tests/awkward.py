@@ -13,7 +13,7 @@ WORDS = """
     robot arm knee gait motor robot arm 10 20 ٣٤ x y really cool looks like pretty much snake_case
     привет мир 機械 😀 (good) bad, good! ?? ... - @good <b> www.example.test
 """.split()
-SPACES = [" "] * 12 + ["  ", "\n", "\t", "\xa0", " ", "\x1f", "\x85", "\u3000", "\u200b"]
+SPACES = [" "] * 12 + ["  ", *map(chr, (0x09, 0x0A, 0x1F, 0x85, 0xA0, 0x200B, 0x2028, 0x3000))]
 SPAM = [f"Visit HTTP://offer{n}.example.test" for n in range(6)] + ["one and the same long comment"]
 CATEGORIES = ["teardowns"] * 4 + ["demos", "demos", "Demos", "All", "", "é", "😀", "Ａ", None]
 VIDEOS = ["hot"] * 8 + [f"v{n}" for n in range(16)] + ["V1", "", "a.json", "é 😀"]
@@ -31,7 +31,7 @@ BAD_FIELDS = {
     "Like_Count": ["ignored"],
     "extra": [{"nested": [1, None]}],
 }
-BAD_JSON = [None, "", " ", "null", "42", "[]", '[{"video_id": "v"}]', "{} {}", "{'a': 1}", '{"a": 1']
+BAD_JSON = [None, "", " ", "null", "42", "[]", '[{"text": ""}]', "{} {}", "{'a': 1}", '{"a": 1']
 
 
 def text(random: Random) -> str | None:
@@ -55,7 +55,7 @@ class Corpus:
             "stored_comments": [self._stored(f"c{n}") for n in range(400)],
             "video_documents": self._documents(saved),
             "comment_messages": [self._message(n * 3 - 50) for n in range(300)],
-            "comment_pages": [page for video in videos for page in self._pages(video, saved[video])],
+            "comment_pages": [page for pair in saved.items() for page in self._pages(*pair)],
             "video_responses": [self._response(video) for video in videos[1:] + videos[::3]],
             "video_catalog": self._catalog(videos),
             "manual_reviews": [self._review() for _ in range(250)],
@@ -154,8 +154,9 @@ class Corpus:
         return row | self._sometimes({}, {"video_items": []}, {"video_items": [None]})
 
     def _catalog(self, videos: list[str]) -> list[dict]:
+        ids = [*videos, None]
         blocks = [
-            builders.block(number, self._pick(CATEGORIES), *self._random.choices([*videos, None], k=9))
+            builders.block(number, self._pick(CATEGORIES), *self._random.choices(ids, k=9))
             for number in (40, -2, 7, 2**40, 8, 9)
         ]
         hollow = [None, [], [None]]

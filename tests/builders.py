@@ -138,8 +138,9 @@ def land(folder: Path, **tables: list[dict]) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         earlier = len(list(table.iterdir()))
-        path = table / f"part-{earlier:03d}.parquet"
-        pq.write_table(_arrow_table(name, rows), path)
+        hidden = table / ".arriving"
+        pq.write_table(_arrow_table(name, rows), hidden)
         # Streams take files up by modification time, which must differ to give an order.
-        os.utime(path, (time.time() + earlier,) * 2)
+        os.utime(hidden, (time.time() + earlier,) * 2)
+        hidden.rename(table / f"part-{earlier:03d}.parquet")
     return str(folder)

@@ -1,10 +1,13 @@
 """Reading results and comparing them."""
 
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -62,6 +65,21 @@ def by_key(frame: DataFrame, key: str) -> dict:
     return keyed
 
 
+def texts_frame(spark, texts: Iterable[str | None]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+
+
+def evaluate(spark, expression: str, texts: Iterable[str | None]) -> dict:
+    """The value of an expression over column ``text``, for each of the texts."""
+    return dict(rows(texts_frame(spark, texts).selectExpr("text", expression)))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def in_duckdb(query: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """Column names and sorted rows of a query over the tables in a folder."""
     with duckdb.connect() as connection:

@@ -2,14 +2,36 @@
 
 import pytest
 
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, rows
 from threadtone.plans.registry import PLANS
 from threadtone.plans.statements import has_statement
 
 STATED = [name for name in PLANS if has_statement(name)]
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_rows(spark, awkward_dir, name):
+    assert_matches_statement(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, samples, name):
-    data_dir = samples / "sf0.01"
-    assert_matches_statement(PLANS[name](spark, str(data_dir)), name, data_dir)
+    data_dir = str(samples / "sf0.01")
+    assert_matches_statement(PLANS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATED)
+def test_without_broadcasts(spark, awkward_dir, as_if_large, name):
+    assert_matches_statement(PLANS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = PLANS[name](spark, empty_dir)
+    if has_statement(name):
+        assert_matches_statement(result, name, empty_dir)
+    else:
+        assert rows(result) == ([("total", None, None, 0, 0)] if name == "approx_audience" else [])

@@ -7,14 +7,17 @@ import inspect
 from datetime import UTC, date, datetime
 from typing import get_type_hints
 
+from pyspark.sql import SparkSession
+
 from threadtone.plans.registry import PLANS
 from threadtone.runtime import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the plan that ``argv`` names, in ``spark`` or else in a new session."""
     options = vars(_parser().parse_args(argv))
     name, output, rows, conf = map(options.pop, ("plan", "output", "rows", "conf"))
-    result = PLANS[name](build_session(dict(conf)), **options)
+    result = PLANS[name](spark or build_session(dict(conf)), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -98,12 +98,12 @@ def _scored(runs: str) -> str:
     return f"IF(size({runs}) < 2 OR {no_repeats}, {squares}, {sums})"
 
 
-def _grouped(structs: str, first_field: str) -> str:
-    """An array of structs as one array for each value of their first field."""
+def _grouped(structs: str, key: str) -> str:
+    """An array of structs as one array for each value of ``key``, which is their first field."""
     return let(
         ordered=f"sort_array({structs})",
         bounds=f"""filter(sequence(0, size(ordered)), i ->
-            i = 0 OR i = size(ordered) OR ordered[i].{first_field} != ordered[i - 1].{first_field})""",
+            i = 0 OR i = size(ordered) OR ordered[i].{key} != ordered[i - 1].{key})""",
         result="""transform(slice(bounds, 2, size(bounds) - 1), (stop, group_no) ->
             transform(sequence(bounds[group_no], stop - 1), i -> ordered[i]))""",
     )

@@ -45,7 +45,7 @@ def expand(
 
 
 def _unknown_words(comments: DataFrame, lexicon: Vocabulary, stop_words: Vocabulary) -> DataFrame:
-    """One row per comment and unknown word. Seeds never change, so they are summed up beforehand."""
+    """One row per comment and unknown word. Seeds never change, so they are summed beforehand."""
     bags = comments.selectExpr("comment_id", f"array_distinct({words('text')}) AS bag")
     looked_up = stop_words.look_up(lexicon.look_up(bags, "bag", "known"), "bag", "stops")
     return looked_up.select(

@@ -23,6 +23,13 @@ Predict = Callable[[list[str]], Sequence[float]]
 APPROVING = "😀 😁 😂 🤣 😊 😍 🥰 🤩 😎 👍 👏 🙌 🔥 🎉 💯 ❤ :) :-) :D <3"
 DISAPPROVING = "😞 😟 😢 😭 😠 😡 🤬 😱 😨 😬 🙄 🤢 🤮 👎 💔 💩 :( :-("
 
+# The field of a tokenizer's encoding that feeds each input a classifier may have.
+_ENCODING_FIELDS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
+
 ship_with_tasks(__name__)
 
 
@@ -83,12 +90,12 @@ class OnnxModel:
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
+        wanted = {port.name: _ENCODING_FIELDS[port.name] for port in session.get_inputs()}
 
         def score_windows(windows: list) -> np.ndarray:
             inputs = {
-                wanted.name: np.array([getattr(w, fields[wanted.name]) for w in windows], np.int64)
-                for wanted in session.get_inputs()
+                name: np.array([getattr(window, field) for window in windows], np.int64)
+                for name, field in wanted.items()
             }
             logits = session.run(None, inputs)[0]
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))

@@ -36,11 +36,12 @@ _FULL_WEIGHT_TERMS = 20
 ship_with_tasks(__name__)
 
 
-def with_terms(scored: DataFrame, stop_words: Vocabulary, min_comments: int = MIN_COMMENTS) -> DataFrame:
+def with_terms(
+    scored: DataFrame, stop_words: Vocabulary, min_comments: int = MIN_COMMENTS
+) -> DataFrame:
     """The comments that have ``terms``: words that are no stop words and not rare."""
-    bags = checkpoint(
-        with_content_words(scored, stop_words).select("comment_id", "sentiment_score", "content_words")
-    )
+    texts = scored.select("comment_id", "sentiment_score", "text")
+    bags = checkpoint(with_content_words(texts, stop_words).drop("text"))
     common = (
         bags.selectExpr("explode(array_distinct(content_words)) AS word")
         .groupBy("word")
@@ -62,8 +63,10 @@ def assign(comments: DataFrame, topics: int = TOPICS, iterations: int = ITERATIO
     hashed = checkpoint(comments.selectExpr("*", f"{slots} AS slots"))
     context = comments.sparkSession.sparkContext
 
-    arbitrary = f"transform(sequence(0, {topics - 1}), k -> double(k = pmod(hash(slots), {topics})))"
-    start = hashed.selectExpr("slots", f"{arbitrary} AS uses").selectExpr("explode(slots) AS slot", "uses")
+    one_hot = f"array({', '.join(f'double(drawn = {k})' for k in range(topics))})"
+    start = hashed.selectExpr("slots", f"pmod(hash(slots), {topics}) AS drawn").selectExpr(
+        "explode(slots) AS slot", f"{one_hot} AS uses"
+    )
     model = context.broadcast(_maximise(start, topics))
     for _ in range(iterations):
         improved = _maximise(_expect(hashed, model, topics), topics)
@@ -139,7 +142,7 @@ def _expect(hashed: DataFrame, model: Broadcast, topics: int) -> DataFrame:
 
 
 def _maximise(uses: DataFrame, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model: the used slots in ascending order, and the log of each one's share of each topic."""
+    """The model: the used slots in ascending order, and the logs of their shares per topic."""
     sums = {f"topic_{k}": f"sum(uses[{k}])" for k in range(topics)}
     totals = uses.groupBy("slot").agg(*exprs(**sums)).toArrow().sort_by("slot")
     counts = np.column_stack([totals[name].to_numpy() for name in sums]) + _SMOOTHING

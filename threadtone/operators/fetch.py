@@ -62,17 +62,17 @@ class Fetch:
         known = checkpoint(documents.known_ids(files))
         self._files = files
         self._pages = pages.where("page_no >= 1")
-        self._unknown = api.page_items(self._pages).join(
-            known, ["video_id", "comment_id"], "left_anti"
+        self._unknown = checkpoint(
+            api.page_items(self._pages).join(known, ["video_id", "comment_id"], "left_anti")
         )
-        self.videos = checkpoint(
-            _decide(
-                listed_videos(catalog)
-                .join(api.video_headers(responses), "video_id", "left")
-                .join(known.groupBy("video_id").agg(*exprs(known_ids="count(*)")), "video_id", "left")
-                .join(_stopping_points(self._pages, self._unknown, quiet_pages), "video_id", "left")
-            )
+        known_counts = known.groupBy("video_id").agg(*exprs(known_ids="count(*)"))
+        evidence = (
+            listed_videos(catalog)
+            .join(api.video_headers(responses), "video_id", "left")
+            .join(known_counts, "video_id", "left")
+            .join(_stopping_points(self._pages, self._unknown, quiet_pages), "video_id", "left")
         )
+        self.videos = checkpoint(_decide(evidence))
 
     def fetched_videos(self) -> DataFrame:
         """The ``videos`` whose fetch succeeded."""
@@ -107,7 +107,7 @@ class Fetch:
 
     def early_stop_audit(self) -> DataFrame:
         """Per video that stopped early, the requests this saved and the comments it missed."""
-        pages = self._pages.select("video_id", "page_no").distinct().selectExpr("*", "true AS is_page")
+        pages = self._pages.selectExpr("video_id", "page_no", "true AS is_page").distinct()
         first_seen = (
             self._unknown.groupBy("video_id", "comment_id")
             .agg(*exprs(page_no="min(page_no)"))
@@ -128,7 +128,8 @@ class Fetch:
     def saved_entries(self) -> DataFrame:
         """The entries, with their content, of the files that the fetched videos had before."""
         names = self.fetched_videos().select(*exprs(file_name=documents.FILE_OF_VIDEO))
-        return documents.entries(self._files.join(names, "file_name", "left_semi"), True)
+        files = join_lookup(self._files, names, ["file_name"], "entries_before")
+        return documents.entries(files, with_content=True)
 
 
 def kept(sightings: DataFrame) -> DataFrame:
@@ -199,22 +200,28 @@ def _stopping_points(pages: DataFrame, unknown: DataFrame, quiet_pages: int) ->
     )
 
 
-def _decide(videos: DataFrame) -> DataFrame:
+def _decide(evidence: DataFrame) -> DataFrame:
+    """Each video's outcome, from its header's ``status`` and its ``_stopping_points``."""
     stops_early = "status = 'ok' AND known_ids > 0 AND quiet_page < last_page.page_no"
-    return videos.selectExpr("*", f"coalesce({stops_early}, false) AS stopped_early").selectExpr(
+    status = """CASE
+        WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'error')
+        WHEN stopped_early THEN 'ok'
+        WHEN last_page.answer != 'absent' THEN last_page.answer
+        ELSE 'error' END"""
+    pages_read = """CASE
+        WHEN status IS DISTINCT FROM 'ok' OR last_page IS NULL THEN 0
+        WHEN stopped_early THEN quiet_page
+        WHEN last_page.answer = 'absent' THEN last_page.page_no - 1
+        ELSE last_page.page_no END"""
+    return evidence.selectExpr("*", f"coalesce({stops_early}, false) AS stopped_early").selectExpr(
         "video_id",
         "block_no",
         "place",
         "category",
         "video_title",
         "channel_title",
-        """CASE WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'error')
-                WHEN stopped_early THEN 'ok'
-                WHEN last_page.answer != 'absent' THEN last_page.answer
-                ELSE 'error' END AS status""",
+        f"{status} AS status",
         "coalesce(known_ids, 0) AS known_ids",
-        """int(CASE WHEN status IS DISTINCT FROM 'ok' OR last_page IS NULL THEN 0
-                    WHEN stopped_early THEN quiet_page
-                    ELSE last_page.page_no - IF(last_page.answer = 'absent', 1, 0) END) AS pages_read""",
+        f"int({pages_read}) AS pages_read",
         "stopped_early",
     )

@@ -9,17 +9,24 @@ from threadtone.functions.text import has_letters, is_mostly_non_ascii
 
 LANGUAGE = "en"
 
-# Aggregates over comments. They add up, so they may be taken at any grain finer than the video.
+# Aggregates over ``with_script``. They add up, so any grain finer than the video will do.
 SCRIPT_COUNTS = {
     "comment_count": "count(*)",
-    "worded_count": f"count_if({has_letters('text')})",
-    "foreign_count": f"count_if({is_mostly_non_ascii('text')})",
+    "worded_count": "count_if(is_worded)",
+    "foreign_count": "count_if(is_foreign)",
 }
 
 
+def with_script(comments: DataFrame) -> DataFrame:
+    """Add ``is_worded`` (the text has letters) and ``is_foreign`` (most are not ASCII)."""
+    return comments.select(
+        "*", *exprs(is_worded=has_letters("text"), is_foreign=is_mostly_non_ascii("text"))
+    )
+
+
 def script_counts(comments: DataFrame) -> DataFrame:
-    """Per video, how many comments have letters and how many have mostly non-ASCII ones."""
-    return comments.groupBy("video_id").agg(*exprs(**SCRIPT_COUNTS))
+    """The ``SCRIPT_COUNTS`` of each video."""
+    return with_script(comments).groupBy("video_id").agg(*exprs(**SCRIPT_COUNTS))
 
 
 def exclusions(counts: DataFrame, headers: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def histogram(rows: DataFrame, by: list[str], value: str) -> DataFrame:
     ``frequency`` counts the rows with that value, ``before`` those with a smaller one, and
     ``total`` those with any.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*exprs(frequency="count(*)"))
+    present = rows.where(f"{value} IS NOT NULL")
+    counts = present.groupBy(*by, value).agg(*exprs(frequency="count(*)"))
     return with_running_sum(counts, by, [value], "frequency")
 
 

@@ -26,24 +26,27 @@ def _fingerprinted(comments: DataFrame) -> DataFrame:
     )
 
 
-def _postings(comments: DataFrame) -> DataFrame:
-    """One row per author and text, with its number of ``copies`` and whether that is a repeat."""
+def _spam_postings(fingerprinted: DataFrame) -> DataFrame:
+    """One row per author and spam text, with its ``copies`` and whether they make a repeat."""
     return (
-        _fingerprinted(comments.select("author", "text").where("author IS NOT NULL"))
-        .where("is_long OR has_link")
+        fingerprinted.where("author IS NOT NULL AND (is_long OR has_link)")
         .groupBy("author", "digest", "is_long", "has_link")
         .agg(*exprs(copies="count(*)", is_repeat=f"is_long AND count(*) >= {MIN_REPEATS}"))
+        .where("has_link OR is_repeat")
+        .drop("is_long", "has_link")
     )
 
 
-def with_spam_flags(comments: DataFrame) -> DataFrame:
-    """Add ``has_link``, ``is_repeat`` (its author keeps posting this long text) and ``is_spam``."""
-    repeats = _postings(comments).where("is_repeat").select("author", "digest", "copies")
-    flagged = join_lookup(
-        _fingerprinted(comments), repeats, ["author", "digest"], "comment_id", "left"
-    )
-    return flagged.selectExpr(
-        *comments.columns,
+def with_spam_flags(comments: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Add ``has_link``, ``is_repeat`` (its author keeps posting this long text) and ``is_spam``.
+
+    The comments are read once. Without ``keep_text``, no text is stored or shuffled after that.
+    """
+    kept = [name for name in comments.columns if keep_text or name != "text"]
+    marked = checkpoint(_fingerprinted(comments).select(*kept, "digest", "is_long", "has_link"))
+    repeats = _spam_postings(marked).where("is_repeat").drop("is_repeat")
+    return join_lookup(marked, repeats, ["author", "digest"], "comment_id", "left").selectExpr(
+        *kept,
         "has_link",
         "copies IS NOT NULL AS is_repeat",
         "has_link OR copies IS NOT NULL AS is_spam",
@@ -56,9 +59,7 @@ def bot_rings(comments: DataFrame) -> DataFrame:
     The authors of a text are linked to its smallest author rather than to each other, so a text
     that a million accounts posted gives a million links.
     """
-    spam = checkpoint(
-        _postings(comments).where("has_link OR is_repeat").select("author", "digest", "copies")
-    )
+    spam = checkpoint(_spam_postings(_fingerprinted(comments)))
     hubs = spam.groupBy("digest").agg(*exprs(hub="min(author)", authors="count(*)"))
     links = join_lookup(spam, hubs.where("authors > 1"), ["digest"], "author")
     roots = connected_components(links, "author", "hub").withColumnRenamed("node", "author")

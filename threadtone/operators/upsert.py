@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
 from threadtone.functions.text import clean_text
+from threadtone.operators.analysis import ANALYSIS
 from threadtone.operators.joins import matching
 from threadtone.runtime import checkpoint
 
 FROM_FIRST_VERSION = ("video_id", "category", "author", "text", "published_at")
 FROM_LAST_VERSION = ("like_count", "reply_count", "updated_at")
-ANALYSIS = ("sentiment_label", "sentiment_score", "phrases")
 
 POSITION_TYPE = "struct<feed: string, file_name: string, places: array<bigint>>"
 
@@ -81,7 +81,7 @@ def upserted_rows(stored: DataFrame, versions: DataFrame, loaded_at: datetime) -
 
 
 def updated_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows that ``updates`` names, with its columns replaced; unknown ids are ignored."""
+    """The stored rows that ``updates`` names, with its columns; unknown ids are ignored."""
     updates = checkpoint(updates)
     replaced = [name for name in updates.columns if name != "comment_id"]
     return matching(stored, updates, ["comment_id"]).drop(*replaced).join(updates, "comment_id")

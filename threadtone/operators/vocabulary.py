@@ -6,10 +6,12 @@ import json
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from threadtone.functions import text
 from threadtone.functions.sql import exprs
 from threadtone.operators.joins import join_lookup
 
@@ -40,6 +42,14 @@ class Vocabulary:
         """A plain list, such as the stop words, in which a word may repeat."""
         return cls(words.selectExpr("word", "true AS listed"), inline_words)
 
+    @classmethod
+    def of_english_stop_words(cls, spark: SparkSession) -> Vocabulary:
+        """The list that comes with Spark, cut at apostrophes as the words of a text are."""
+        listed = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
+        return cls.of_words(
+            spark.sql(f"SELECT explode({text.words(':listed')}) AS word", {"listed": listed})
+        )
+
     def look_up(self, rows: DataFrame, words: str, name: str) -> DataFrame:
         """Add array ``name``: for each word in column ``words`` its entry, or null if unknown."""
         if self._inline_entry is None:

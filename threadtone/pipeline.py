@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from threadtone.functions.sql import exprs
 from threadtone.operators import fetch
+from threadtone.operators.joins import join_lookup
 from threadtone.operators.upsert import with_position
 from threadtone.project import Project
 from threadtone.reports import audits
@@ -120,7 +121,8 @@ class Run:
             return
         listing = ("block_no", "place")
         places = self._fetched_videos().select(*exprs(file_name=documents.FILE_OF_VIDEO), *listing)
-        files = project.document_table.written(self._tag).join(places, "file_name")
+        written = project.document_table.written(self._tag)
+        files = join_lookup(written, places, ["file_name"], "entries_before")
         load_documents(project, files, self._tag, self._time, self._tag, listing)
 
     def analyse_and_summarise(self) -> DataFrame:

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions import text
 from threadtone.functions.sql import exprs
-from threadtone.operators.analysis import with_plain_sum, with_ranked_phrases, with_sentiment
+from threadtone.operators.analysis import (
+    ANALYSIS,
+    with_plain_sum,
+    with_ranked_phrases,
+    with_sentiment,
+)
 from threadtone.pipeline import analyse_and_report, load_landed_documents, take_over_comments
 from threadtone.project import Project
 from threadtone.reports import audits
 from threadtone.sources import topic
-from threadtone.sources.comment_table import ANALYSIS, PENDING
+from threadtone.sources.comment_table import PENDING
 
 
 def clean_text(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.operators.analysis import ANALYSIS
 from threadtone.project import Project
 from threadtone.reports import dashboard, filters, phrases, word_cloud
 from threadtone.reports.filters import ALL
-from threadtone.sources.comment_table import ANALYSIS
 
 FEATURED_CATEGORY = "teardowns"
 
@@ -22,7 +22,7 @@ def dashboard_snapshot(
     category: str = FEATURED_CATEGORY,
     label: str = ALL,
 ) -> DataFrame:
-    """Publish all panels for one filter choice from one state of the table; return their entries."""
+    """Publish all panels for one filter choice from one state of the table, and list them."""
     project = Project(spark, data_dir, state_dir)
     scored = project.scored()
     panels = dashboard.panels(scored, project.phrased(scored), project.files(), category, label)

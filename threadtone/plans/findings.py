@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators.spam import with_spam_flags
 from threadtone.project import Project
 from threadtone.reports import findings, profiles
 
@@ -20,7 +19,7 @@ def findings_report(
 ) -> DataFrame:
     """Publish the period's headline figures without spam and non-English videos; return them."""
     project = Project(spark, data_dir, state_dir)
-    cells = _screened_cells(project, first_day, last_day)
+    cells = findings.screened_cells(project.scored(), project.video_headers(), first_day, last_day)
     written = project.report("findings").publish(
         figures=findings.headline_figures(cells), removals=findings.removals(cells)
     )
@@ -36,7 +35,8 @@ def exclusion_counts(
 ) -> DataFrame:
     """Count the comments that the spam, language and period rules keep out of the findings."""
     project = Project(spark, data_dir, state_dir)
-    return findings.removals(_screened_cells(project, first_day, last_day))
+    cells = findings.screened_cells(project.scored(), project.video_headers(), first_day, last_day)
+    return findings.removals(cells)
 
 
 def corpus_coverage(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -100,8 +100,3 @@ def evidence_comments(
 ) -> DataFrame:
     """Pick the three most liked comments of each category and label to quote."""
     return profiles.evidence_comments(Project(spark, data_dir, state_dir).scored())
-
-
-def _screened_cells(project: Project, first_day: date, last_day: date) -> DataFrame:
-    flagged = project.scored(with_spam_flags(project.comments(spread=True)))
-    return findings.screened_cells(flagged, project.video_headers(), first_day, last_day)

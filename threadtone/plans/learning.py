@@ -23,7 +23,7 @@ def lexicon_expansion(
 def learned_sentiment(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a model on the manual verdicts, report its accuracy and label every comment."""
+    """Train and save a model on manual verdicts, report its accuracy and label every comment."""
     project = Project(spark, data_dir, state_dir)
     texts = project.comments(spread=True).select("comment_id", "text")
     verdicts = reviews.verdicts(project.landing.table("manual_reviews"))
@@ -34,9 +34,8 @@ def learned_sentiment(
         if model is not None:
             project.versions("models/sentiment").add(model.save)
 
-    predicted, _ = concurrently(
-        spark, lambda: checkpoint(classifier.with_prediction(scored, model).drop("text")), save_model
-    )
+    predictions = classifier.with_prediction(scored, model).drop("text")
+    predicted, _ = concurrently(spark, lambda: checkpoint(predictions), save_model)
     project.report("learned_sentiment").publish(accuracy=classifier.accuracy(predicted))
     return predicted.select("comment_id", "data_split", "predicted_label")
 

@@ -39,7 +39,7 @@ def quarantine_comments(
 
 
 def video_titles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Look up each video's title in its saved file, with a fallback and a form that fits a chart."""
+    """Look up each video's title in its saved file, with a fallback and a shortened form."""
     return documents.titles(Project(spark, data_dir, state_dir).files())
 
 

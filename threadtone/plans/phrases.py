@@ -11,8 +11,7 @@ from threadtone.sources.comment_table import stored_form
 
 def report_phrases(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Unpack the stored phrase lists into the phrases that reports show, without filler."""
-    lists = Project(spark, data_dir, state_dir).phrased().select("comment_id", "video_id", "phrases")
-    shown = phrases.shown_phrases(stored_form(lists))
+    shown = phrases.shown_phrases(stored_form(Project(spark, data_dir, state_dir).phrased()))
     return shown.select("comment_id", "phrase_rank", "video_id", "phrase")
 
 

@@ -15,13 +15,12 @@ from threadtone.runtime import checkpoint
 def spam_filter(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Flag links and repeated texts; write kept and removed comments apart, with the share."""
     project = Project(spark, data_dir, state_dir)
-    flagged = checkpoint(spam.with_spam_flags(project.comments(spread=True)))
-    project.report("spam").publish(
-        kept=flagged.where("NOT is_spam"),
-        removed=flagged.where("is_spam"),
-        share=findings.spam_share(flagged),
-    )
-    return flagged.select("comment_id", "video_id", "has_link", "is_repeat", "is_spam")
+    flagged = spam.with_spam_flags(project.comments(spread=True))
+    screened = project.versions("screened_comments")
+    screened.add(flagged.write.partitionBy("is_spam").parquet)
+    written = spark.read.schema(flagged.schema).parquet(screened.latest())
+    project.report("spam").publish(share=findings.spam_share(written))
+    return written.select("comment_id", "video_id", "has_link", "is_repeat", "is_spam")
 
 
 def bot_rings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

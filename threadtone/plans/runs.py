@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.operators.analysis import ANALYSIS
 from threadtone.pipeline import Run
 from threadtone.project import Project
-from threadtone.sources.comment_table import ANALYSIS, CONTENT
+from threadtone.sources.comment_table import CONTENT
 
 
 def full_run(

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.scores import LABELS
+from threadtone.operators.analysis import ANALYSIS
 from threadtone.pipeline import LANDED_TOPIC, take_over_comments
 from threadtone.project import Project
 from threadtone.reports import audits
-from threadtone.sources.comment_table import ANALYSIS, CONTENT
-from threadtone.sources.topic import DECODED_SCHEMA, FolderTopic
+from threadtone.sources.comment_table import CONTENT
+from threadtone.sources.topic import DECODED_SCHEMA, REJECTED_SCHEMA, FolderTopic
 from threadtone.streaming import batches, consumers, monitors
 
 
@@ -54,10 +55,11 @@ def stream_quarantine(
 ) -> DataFrame:
     """Write decoded and rejected messages to separate sinks; return the rejected, with reasons."""
     project = Project(spark, data_dir, state_dir)
-    decoded = project.log("decoded_messages", DECODED_SCHEMA)
-    writer = consumers.route(project.message_stream(topic), decoded, project.message_quarantine)
+    decoded = project.log("routed/decoded", DECODED_SCHEMA)
+    rejected = project.log("routed/rejected", REJECTED_SCHEMA)
+    writer = consumers.route(project.message_stream(topic), decoded, rejected)
     batches.run(writer, project.path("progress/quarantine"), live)
-    return project.message_quarantine.read()
+    return rejected.read()
 
 
 def stream_new_comments(

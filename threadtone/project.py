@@ -63,7 +63,7 @@ class Project:
     def document_table(self) -> Table:
         landed = self._inherited("video_documents")
         initial = None if landed is None else documents.whole_files(landed)
-        return self.table("documents", Layout(documents.SCHEMA, key=("file_name",)), initial)
+        return self.table("documents", documents.LAYOUT, initial)
 
     @cached_property
     def fetch_log(self) -> Log:
@@ -83,7 +83,10 @@ class Project:
 
     @cached_property
     def stop_words(self) -> Vocabulary:
-        return Vocabulary.of_words(self.landing.table("stop_words"))
+        """The landed stop words, or else the English ones that come with Spark."""
+        if self.landing.has("stop_words"):
+            return Vocabulary.of_words(self.landing.table("stop_words"))
+        return Vocabulary.of_english_stop_words(self.spark)
 
     def analyse(self, comments: DataFrame, text: str = "cleaned_text") -> DataFrame:
         """Add label, score and phrases by the project's lexicon and stop words."""
@@ -96,16 +99,18 @@ class Project:
         return self.landing.table("stored_comments", spread)
 
     def scored(self, comments: DataFrame | None = None) -> DataFrame:
-        """Comments with label and score: the stored ones where a table keeps them, else fresh ones."""
+        """Comments with label and score, from the written table or else computed on the fly."""
         comments = self.comments(spread=True) if comments is None else comments
         if "sentiment_label" in comments.columns:
             return comments.where("sentiment_label IS NOT NULL")
         return with_sentiment(comments, self.lexicon)
 
     def phrased(self, comments: DataFrame | None = None) -> DataFrame:
-        """Comments with ``phrases``: the stored ones where a table keeps them, else fresh ones."""
+        """Comments with ``phrases``, from the written table or else computed on the fly."""
         comments = self.comments(spread=True) if comments is None else comments
-        return comments if "phrases" in comments.columns else with_phrases(comments, self.stop_words)
+        if "phrases" in comments.columns:
+            return comments
+        return with_phrases(comments, self.stop_words)
 
     def analysed(self) -> DataFrame:
         """The comments that have a label, with score and phrases."""

@@ -29,7 +29,7 @@ def analysis_summary(comments: DataFrame, processed: DataFrame) -> DataFrame:
 
 
 def run_summary(videos: DataFrame, per_video: DataFrame) -> DataFrame:
-    """The ``analysis_summary`` of the given videos, with zeros where there is none, and its total."""
+    """The ``analysis_summary`` of the given videos, zeros included, and a row with its total."""
     figures = ["processed", *LABELS]
     details = checkpoint(
         videos.select("video_id").join(per_video, "video_id", "left").fillna(0, figures)

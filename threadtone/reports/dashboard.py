@@ -12,6 +12,7 @@ from threadtone.functions.scores import LABELS, MEAN_SCORE, POINTS, POINTS_PER_U
 from threadtone.functions.sql import exprs, percent
 from threadtone.functions.text import short_title
 from threadtone.functions.times import utc_date, utc_midnight
+from threadtone.operators.analysis import ANALYSIS
 from threadtone.operators.ranking import top
 from threadtone.operators.totals import with_overall
 from threadtone.reports import phrases
@@ -92,7 +93,7 @@ def video_volume(scored: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def top_videos(scored: DataFrame, files: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
-    """The ``k`` most commented videos and how many there are in all. Only their files are parsed."""
+    """The ``k`` most commented videos and how many there are. Only their files are parsed."""
     videos = with_overall(video_figures(scored), "total_videos", "count(*)")
     leaders = checkpoint(top(videos, k, [], [F.desc("comment_count"), "video_id"], "video_rank"))
     names = F.broadcast(leaders.select(*exprs(file_name=documents.FILE_OF_VIDEO)))
@@ -123,7 +124,7 @@ def panels(
 
     ``analysed`` must be ``scored`` with phrases; they are only needed for the chosen comments.
     """
-    shown = ("video_id", "category", "published_at", "sentiment_label", "sentiment_score", "phrases")
+    shown = ("video_id", "category", "published_at", *ANALYSIS)
     chosen, by_category = concurrently(
         scored.sparkSession,
         lambda: checkpoint(apply_filters(analysed, category, label).select(*shown)),

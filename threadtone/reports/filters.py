@@ -32,5 +32,7 @@ def filter_values(scored: DataFrame) -> DataFrame:
         .distinct()
     )
     numbered = with_row_number(occurring, ["filter_name"], ["choice"], "choice_no")
-    unrestricted = scored.sparkSession.sql(f"VALUES ('category', 0, '{ALL}'), ('sentiment', 0, '{ALL}')")
+    unrestricted = scored.sparkSession.sql(
+        f"VALUES ('category', 0, '{ALL}'), ('sentiment', 0, '{ALL}')"
+    )
     return numbered.selectExpr("filter_name", "int(choice_no)", "choice").union(unrestricted)

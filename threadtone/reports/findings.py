@@ -10,6 +10,7 @@ from threadtone.functions.scores import POINTS, POINTS_PER_UNIT
 from threadtone.functions.sql import exprs, percent
 from threadtone.functions.times import utc_date
 from threadtone.operators import language
+from threadtone.operators.spam import with_spam_flags
 from threadtone.operators.totals import at_four_grains
 from threadtone.runtime import checkpoint
 
@@ -19,21 +20,25 @@ _KEPT = "in_period AND NOT is_spam AND NOT excluded"
 
 
 def screened_cells(
-    flagged: DataFrame, headers: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    scored: DataFrame, headers: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Scored, spam-flagged comments counted by video, category, label and each rule's decision.
+    """Comments counted by video, category, label and the decision of each rule.
 
-    The same pass collects the evidence on languages, so videos are joined to counts, not comments.
+    One pass over the texts serves all rules, and videos are joined to counts, not to comments.
     """
     in_period = f"{utc_date('published_at')} BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+    cell = ["video_id", "category", "sentiment_label"]
+    needed = scored.select(
+        *cell,
+        "comment_id",
+        "author",
+        "text",
+        *exprs(points=POINTS, in_period=f"coalesce({in_period}, false)"),
+    )
     cells = checkpoint(
-        flagged.groupBy(
-            "video_id",
-            "category",
-            "sentiment_label",
-            "is_spam",
-            *exprs(in_period=f"coalesce({in_period}, false)"),
-        ).agg(*exprs(**language.SCRIPT_COUNTS, points=f"sum({POINTS})"))
+        with_spam_flags(language.with_script(needed), keep_text=False)
+        .groupBy(*cell, "in_period", "is_spam")
+        .agg(*exprs(**language.SCRIPT_COUNTS, points="sum(points)"))
     )
     decisions = language.exclusions(cells, headers).select("video_id", "excluded")
     return checkpoint(cells.join(decisions, "video_id"))

@@ -48,7 +48,7 @@ def most_frequent(counts: DataFrame, *by: str, k: int = TOP_PHRASES) -> DataFram
 
 
 def top_phrases_by_filter(analysed: DataFrame, k: int = TOP_PHRASES) -> DataFrame:
-    """The most frequent phrases for every pair of filter choices, from one count of the comments."""
+    """The most frequent phrases for every pair of filter choices, from one pass over comments."""
     filters = ("category_filter", "label_filter")
     counts = (
         phrase_counts(analysed, "category", "sentiment_label")

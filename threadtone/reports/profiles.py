@@ -237,7 +237,8 @@ def evidence_comments(scored: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most liked comments with any text, per category and label."""
     quotable = scored.where(f"category IS NOT NULL AND text RLIKE r'[^{SPACE}]'")
     order = [F.desc_nulls_last("like_count"), "comment_id"]
-    return ranking.top(quotable, k, ["category", "sentiment_label"], order, "quote_rank").selectExpr(
+    best = ranking.top(quotable, k, ["category", "sentiment_label"], order, "quote_rank")
+    return best.selectExpr(
         "category",
         "sentiment_label",
         "quote_rank",

@@ -110,7 +110,7 @@ def hype_cycles(comments: DataFrame) -> DataFrame:
 
 
 def with_week_since_upload(comments: DataFrame, headers: DataFrame) -> DataFrame:
-    """The comments known to follow their video's upload, with the whole weeks since: ``week_no``."""
+    """The comments known to follow their video's upload, and ``week_no``: whole weeks since."""
     uploads = headers.where("uploaded_at IS NOT NULL").select("video_id", "uploaded_at")
     week_no = f"int({micros_between('uploaded_at', 'published_at')} DIV {MICROS_PER_WEEK})"
     return (
@@ -137,17 +137,17 @@ def sentiment_by_week(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_anomalies(scored: DataFrame) -> DataFrame:
-    """Each category's daily negative comments, tested against its share in the four weeks before."""
+    """Each category's daily negative comments, tested against the four weeks before."""
     earlier = f"""OVER (PARTITION BY category ORDER BY comment_date
                         RANGE BETWEEN {ANOMALY_BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"""
     share = f"""IF(sum(comment_count) {earlier} >= {ANOMALY_MIN_BASELINE},
                    sum(negative_count) {earlier} / sum(comment_count) {earlier}, NULL)"""
-    z_value = """round(try_divide(negative_count - comment_count * baseline_share,
-                                  sqrt(comment_count * baseline_share * (1 - baseline_share))), 9)"""
+    excess = "negative_count - comment_count * baseline_share"
+    deviation = "sqrt(comment_count * baseline_share * (1 - baseline_share))"
     is_alert = f"comment_count >= {ANOMALY_MIN_COMMENTS} AND abs(z_value) > {ANOMALY_Z}"
     return (
         _daily(scored, "category", negative_count=label_counts()["negative"])
         .selectExpr("*", f"{share} AS baseline_share")
-        .selectExpr("*", f"{z_value} AS z_value")
+        .selectExpr("*", f"round(try_divide({excess}, {deviation}), 9) AS z_value")
         .selectExpr("*", f"coalesce({is_alert}, false) AS is_alert")
     )

@@ -25,8 +25,10 @@ def terms(
     neighbours = checkpoint(_neighbours(analysed))
     spellings = checkpoint(_spellings(neighbours))
     singles = spellings.where("word = term").select("sentiment_label", "term", "occurrences")
-    pairs = _pairs(neighbours, spellings, singles).where(
-        f"together * all_words > double(first_count) * second_count AND {_ASSOCIATION} > {min_association}"
+    pairs = (
+        _pairs(neighbours, spellings, singles)
+        .where("together / first_count > second_count / all_words")
+        .where(f"{_association()} > {min_association}")
     )
     shifts = pairs.selectExpr(
         "sentiment_label",
@@ -86,17 +88,16 @@ def _pairs(neighbours: DataFrame, spellings: DataFrame, singles: DataFrame) -> D
     )
 
 
-# The log-likelihood ratio of a pair's two-by-two table, from each cell with its two margins.
-_ASSOCIATION = " + ".join(
-    f"IF({cell} > 0, 2 * {cell} * ln(try_divide({cell} * all_words, double({row}) * {column})), 0)"
-    for cell, row, column in (
+def _association() -> str:
+    """The log-likelihood ratio of a pair's two-by-two table, summed over cells and margins."""
+    not_first, not_second = "(all_words - first_count)", "(all_words - second_count)"
+    cells = (
         ("together", "first_count", "second_count"),
-        ("(first_count - together)", "first_count", "(all_words - second_count)"),
-        ("(second_count - together)", "all_words - first_count", "second_count"),
-        (
-            "(all_words - first_count - second_count + together)",
-            "all_words - first_count",
-            "(all_words - second_count)",
-        ),
+        ("(first_count - together)", "first_count", not_second),
+        ("(second_count - together)", not_first, "second_count"),
+        (f"({not_first} - second_count + together)", not_first, not_second),
+    )
+    return " + ".join(
+        f"coalesce(2 * {count} * ln(try_divide({count} * all_words, double({row}) * {column})), 0)"
+        for count, row, column in cells
     )
-)

@@ -41,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_dir(spark))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_dir(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -78,4 +79,4 @@ def ship_with_tasks(module_name: str) -> None:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame with the columns of a DDL ``schema`` that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) WHERE false")
+    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").where("false")

@@ -102,7 +102,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     return (
         latest_pages(pages)
         .where(f"http_status = {HTTP_OK}")
-        .selectExpr("response_id", "video_id", "page_no", "posexplode(thread_items) AS (place, item)")
+        .selectExpr("*", "posexplode(thread_items) AS (place, item)")
         .where("item.id IS NOT NULL")
         .selectExpr(
             "response_id",
@@ -135,7 +135,7 @@ def current_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def quota_usage(responses: DataFrame, pages: DataFrame, daily_quota: int = DAILY_QUOTA) -> DataFrame:
+def quota_usage(responses: DataFrame, pages: DataFrame, daily_quota: int) -> DataFrame:
     """Per UTC day the requests made, at one quota unit each, and what came of them.
 
     A request is repeated if the same page or metadata was already asked for on that day.

@@ -26,7 +26,7 @@ def read_yaml(spark: SparkSession, path: str) -> DataFrame:
 def listed_videos(catalog: DataFrame) -> DataFrame:
     """One row per listed video: ``block_no``, ``place`` and ``category`` of its first listing."""
     return (
-        catalog.selectExpr("block_no", "category", "posexplode(videos.video_id) AS (place, video_id)")
+        catalog.selectExpr("*", "posexplode(videos.video_id) AS (place, video_id)")
         .where("video_id IS NOT NULL")
         .groupBy("video_id")
         .agg(*exprs(listing="min(struct(block_no, place, category))", listings="count(*)"))

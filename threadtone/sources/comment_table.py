@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.phrases import from_stored
 from threadtone.functions.text import clean_text
-from threadtone.operators.upsert import ANALYSIS, POSITION_TYPE, updated_rows, upserted_rows
+from threadtone.operators.analysis import ANALYSIS
+from threadtone.operators.upsert import POSITION_TYPE, updated_rows, upserted_rows
 from threadtone.runtime import checkpoint, empty_frame
 from threadtone.sources.tables import Layout, Table
 

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from threadtone.functions import records
 from threadtone.functions.sql import exprs, let, once
 from threadtone.functions.text import short_title
+from threadtone.operators.joins import join_lookup
+from threadtone.sources.tables import Layout
 
 LANDED_SCHEMA = "file_name string, body string"
-SCHEMA = f"{LANDED_SCHEMA}, entries_before int"
+LAYOUT = Layout(f"{LANDED_SCHEMA}, entries_before int", key=("file_name", "entries_before"))
 REJECTED_SCHEMA = "file_name string, entry_no int, comment_id string, reason string, content string"
 
-COMMENTS_PER_PART = 20_000
+# Documents only grow, so new parts replace all old ones as long as a table keeps this size.
+COMMENTS_PER_PART = 5_000
 
 ENDING = ".json"
 IS_VIDEO_FILE = f"endswith(file_name, '{ENDING}')"
@@ -31,13 +33,6 @@ FILE_OF_VIDEO = f"concat(video_id, '{ENDING}')"
 _HEADER_FIELDS = "video_id string, category string, total_comments string"
 
 
-def read_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read every file in a folder as one document, in a batch or as a stream."""
-    return reader.text(path, wholetext=True).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body"
-    )
-
-
 def whole_files(landed: DataFrame) -> DataFrame:
     """Landed documents as files of a single part."""
     return landed.selectExpr("file_name", "body", "0 AS entries_before")
@@ -176,24 +171,24 @@ def encode(
 
     ``comments`` has ``video_id``, ``entry_no``, the video's ``total`` and the JSON ``content``.
     """
+    # A first entry without content gives every video a part, and is skipped when joining texts.
+    blanks = headers.selectExpr("video_id", "1L AS entry_no", "0L AS total", "NULL AS content")
     before = f"int((entry_no - 1) DIV {comments_per_part} * {comments_per_part})"
     listed = r"array_join(sort_array(collect_list(struct(entry_no, content))).content, ',\n')"
-    parts = comments.groupBy("video_id", "total", *exprs(entries_before=before)).agg(
-        *exprs(listed=listed)
-    )
-    header = records.to_json_object(
-        """video_id, video_title, channel_title, category,
-           coalesce(total, 0) AS total_comments, last_updated"""
+    parts = (
+        comments.select(blanks.columns)
+        .union(blanks)
+        .groupBy("video_id", *exprs(entries_before=before))
+        .agg(*exprs(total_comments="max(total)", listed=listed))
     )
     body = let(
-        head=header,
-        result=r"""concat(left(head, length(head) - 1),
-                          ',"comments":[\n', coalesce(listed, ''), '\n]}')""",
+        head=records.to_json_object(
+            "video_id, video_title, channel_title, category, total_comments, last_updated"
+        ),
+        result=r"""concat(left(head, length(head) - 1), ',"comments":[\n', listed, '\n]}')""",
     )
     return (
-        headers.join(parts, "video_id", "left")
+        join_lookup(parts, headers, ["video_id"], "entries_before")
         .withColumn("last_updated", F.lit(updated_at.isoformat()))
-        .select(
-            *exprs(file_name=FILE_OF_VIDEO, body=body, entries_before="coalesce(entries_before, 0)")
-        )
+        .select(*exprs(file_name=FILE_OF_VIDEO, body=body), "entries_before")
     )

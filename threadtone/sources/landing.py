@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.sources import api, catalog, documents, topic
+from threadtone.sources import api, catalog, document_folder, documents, topic
 from threadtone.sources.files import Files
 
 SCHEMAS = {
@@ -34,7 +34,7 @@ def _sheet(name: str):
 # The form in which an input may land instead of ``<name>.parquet``: its ending and its reader.
 _OTHER_FORMS = {
     "video_catalog": (".yaml", catalog.read_yaml),
-    "video_documents": ("", lambda spark, path: documents.read_folder(spark.read, path)),
+    "video_documents": ("", document_folder.read),
     "comment_pages": (".jsonl", api.read_page_log),
     "video_responses": (".jsonl", api.read_video_log),
     "manual_reviews": (".csv", _sheet("manual_reviews")),
@@ -67,7 +67,7 @@ class Landing:
         """The messages or the documents as a stream that takes up each new file once."""
         path = self._require(name)
         if not path.endswith(".parquet"):
-            return documents.read_folder(self._spark.readStream, path)
+            return document_folder.stream(self._spark, path)
         # Only as a pattern can the path of a stream be a single file as well as a folder.
         pattern = f"{self._dir}/{{{name}.parquet}}"
         return self._spread(self._spark.readStream.schema(SCHEMAS[name]).parquet(pattern), path)

@@ -1,9 +1,10 @@
 """Parquet outputs that change wholly or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put ``_SUCCESS`` into it. No
+Every write goes to a new numbered folder and counts once a marker has been put into it. No
 file is ever overwritten or deleted, so readers keep a consistent view and a job that stops midway
 leaves nothing visible. A write may carry a *tag*, such as a stream's batch number; a second write
-with the same tag is skipped, which makes restarts safe. Each output has one writer at a time.
+with the same tag is skipped, which makes restarts safe. Each output takes one writer at a
+time: a write that another has overtaken fails instead of hiding it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from threadtone.runtime import concurrently, empty_frame
 from threadtone.sources.files import Files
 
 _FULL, _CHANGES = "full", "changes"
-_MARKER = "_SUCCESS"
+_MARKER = "_FINISHED"
 
 # Changes are folded into a new full copy once they are this many and this large a share of it,
 # so rewriting costs a constant multiple of what was changed.
@@ -75,16 +76,19 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.versions[-1].path
 
-    def add(self, write: Callable[[str], object], tag: str | None = None, kind: str = _FULL) -> None:
+    def add(
+        self, write: Callable[[str], object], tag: str | None = None, kind: str = _FULL
+    ) -> None:
         """Let ``write`` fill a new folder and then make it visible, unless ``tag`` is written."""
         if self.has(tag):
             return
-        attempt = uuid.uuid4().hex[:8]
-        tag = tag or "untagged"
-        folder = f"{self.path}/{self._next_number():010d}-{attempt}-{kind}-{tag}"
+        numbered = f"{self.path}/{self._next_number():010d}"
+        attempt, tag = uuid.uuid4().hex[:8], tag or "untagged"
+        folder = f"{numbered}-{attempt}-{kind}-{tag}"
         write(folder)
-        if not self._files.exists(f"{folder}/{_MARKER}"):
-            self._files.touch(f"{folder}/{_MARKER}")
+        if self._files.glob(f"{numbered}-*/{_MARKER}"):
+            raise RuntimeError(f"Another job has written to {self.path}; run this one again.")
+        self._files.touch(f"{folder}/{_MARKER}")
         self.versions.append(Version(folder, kind, tag))
 
     def _next_number(self) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -48,7 +49,9 @@ def valid(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked messages that hold no valid comment, verbatim."""
-    return checked.where("reason IS NOT NULL").select("msg_offset", "msg_key", "msg_value", "reason")
+    return checked.where("reason IS NOT NULL").select(
+        "msg_offset", "msg_key", "msg_value", "reason"
+    )
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ class FolderTopic:
     """A folder of Parquet files that stands in for a topic. Offsets rise, with gaps."""
 
     path: str
-    files_per_batch: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
     def append(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
@@ -87,10 +90,7 @@ class FolderTopic:
         ).write.mode("append").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return spark.readStream.schema(SCHEMA).options(**self.options).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -133,14 +133,20 @@ def from_kafka(received: DataFrame) -> DataFrame:
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or the folder at any other address."""
-    if address.startswith("kafka://"):
-        return KafkaTopic(*address.removeprefix("kafka://").rsplit("/", 1))
-    return FolderTopic(address)
+    """The topic at ``kafka://host:port/name``, or the folder at any other address.
+
+    Options of Spark's source may follow as a query string, such as ``?maxFilesPerTrigger=100``.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if place.startswith("kafka://"):
+        servers, name = place.removeprefix("kafka://").rsplit("/", 1)
+        return KafkaTopic(servers, name, options)
+    return FolderTopic(place, options)
 
 
 def publish(messages: DataFrame, topic: Topic) -> bool:
-    """Send messages and tell whether it worked. The topic is a side channel that never fails a job."""
+    """Send messages and tell whether it worked. A failing topic must not fail the job."""
     try:
         topic.append(messages)
     except (PySparkException, Py4JJavaError, OSError) as error:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadtone.functions.sql import exprs
-from threadtone.runtime import checkpoint
+from threadtone.runtime import checkpoint, empty_frame
 from threadtone.sources import topic
 
 REFRESH_INTERVAL = "30 seconds"
@@ -29,11 +29,14 @@ def run(writer: DataStreamWriter, progress_dir: str, live: bool = False) -> None
 
 def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Call ``handle`` with every micro-batch."""
+    spark = stream.sparkSession
 
     def tagged(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with new progress files, and so does the query's id.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        # With new progress files batch numbers start again, but the query gets a new id too.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream's own session has adaptive execution off; the union leaves that session.
+        rows = empty_frame(spark, batch.schema.toDDL()).union(batch)
+        handle(rows, f"{query_id}-{batch_id}")
 
     return stream.writeStream.foreachBatch(tagged)
 
