@@ -76,10 +76,10 @@ def take_over_comments(project: Project) -> None:
         project.comment_table.analyse_pending(project.analyse)
 
 
-def analyse_and_report(project: Project, analyse: Analyser) -> DataFrame:
+def analyse_and_report(project: Project, video_id: str | None = None) -> DataFrame:
     """Analyse the pending comments, publish the counts per video, and return what was pending."""
     table = project.comment_table
-    processed = table.analyse_pending(analyse)
+    processed = table.analyse_pending(project.analyse, video_id=video_id)
     project.report("analysis").publish(videos=audits.analysis_summary(table.read(), processed))
     return processed
 

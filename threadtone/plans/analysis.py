@@ -50,10 +50,12 @@ def key_phrases(spark: SparkSession, data_dir: str, state_dir: str | None = None
     )
 
 
-def analyse_comments(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Write label, score and phrases for every pending comment, and return the table."""
+def analyse_comments(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, video_id: str | None = None
+) -> DataFrame:
+    """Store label, score and phrases of pending comments, in one video or all; return all rows."""
     project = Project(spark, data_dir, state_dir)
-    analyse_and_report(project, project.analyse)
+    analyse_and_report(project, video_id)
     return project.comment_table.comments().select(
         "comment_id", "video_id", "cleaned_text", *ANALYSIS
     )
@@ -66,7 +68,7 @@ def incremental_analysis(
     project = Project(spark, data_dir, state_dir)
     take_over_comments(project)
     load_landed_documents(project)
-    processed = analyse_and_report(project, project.analyse)
+    processed = analyse_and_report(project)
     return (
         project.comment_table.comments()
         .join(processed.selectExpr("comment_id", "true AS was_pending"), "comment_id", "left")

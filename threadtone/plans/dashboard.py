@@ -62,6 +62,14 @@ def sentiment_by_category(
     return dashboard.sentiment_by_category(Project(spark, data_dir, state_dir).scored())
 
 
+def label_distribution(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, category: str = ALL
+) -> DataFrame:
+    """Count the comments of one category, or of all, by sentiment label."""
+    scored = Project(spark, data_dir, state_dir).scored()
+    return dashboard.label_distribution(filters.apply_filters(scored, category))
+
+
 def timeline_daily(
     spark: SparkSession,
     data_dir: str,

@@ -54,6 +54,12 @@ def category_profile(spark: SparkSession, data_dir: str, state_dir: str | None =
     return profiles.category_profile(Project(spark, data_dir, state_dir).scored())
 
 
+def channel_profile(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Show which channels draw the most discussion for their reach, and in what mood."""
+    project = Project(spark, data_dir, state_dir)
+    return profiles.channel_profile(project.scored(), project.video_headers())
+
+
 def category_comparison(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:

@@ -23,6 +23,13 @@ def spam_filter(spark: SparkSession, data_dir: str, state_dir: str | None = None
     return written.select("comment_id", "video_id", "has_link", "is_repeat", "is_spam")
 
 
+def spam_share(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Show which categories attract spam, and which rule catches it."""
+    comments = Project(spark, data_dir, state_dir).comments(spread=True)
+    needed = comments.select("comment_id", "category", "author", "text")
+    return findings.spam_share(spam.with_spam_flags(needed, keep_text=False), "category")
+
+
 def bot_rings(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Group spam accounts into rings that are connected by the texts they share."""
     return spam.bot_rings(Project(spark, data_dir, state_dir).comments(spread=True))
@@ -63,6 +70,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str, state_dir: str | None =
     return reviews.threshold_sweep(_judged(Project(spark, data_dir, state_dir)))
 
 
+def verdict_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often people agree with each other, which bounds what any model can reach."""
+    return reviews.consistency(Project(spark, data_dir).landing.table("manual_reviews"))
+
+
+def misjudged_words(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Find the words, such as slang and marks of sarcasm, on which the rules go wrong."""
+    project = Project(spark, data_dir, state_dir)
+    return reviews.misjudged_words(_judged(project), project.stop_words)
+
+
 def _judged(project: Project) -> DataFrame:
     manual = project.landing.table("manual_reviews")
     return project.scored(reviews.reviewed(project.comments(spread=True), manual))

@@ -69,6 +69,11 @@ def label_distribution(scored: DataFrame) -> DataFrame:
     return scored.groupBy("sentiment_label").agg(*exprs(**_COUNT))
 
 
+def category_distribution(by_category: DataFrame) -> DataFrame:
+    """Comments per category, from the result of ``sentiment_by_category``."""
+    return by_category.groupBy("category").agg(*exprs(comment_count="sum(comment_count)"))
+
+
 def timeline(scored: DataFrame, start: date = TRACKING_START) -> DataFrame:
     """Comments per UTC day and label from ``start`` on."""
     return (
@@ -138,9 +143,7 @@ def panels(
         "phrases": phrases.most_frequent(phrases.phrase_counts(chosen)),
         "videos": top_videos(chosen, files),
         "labels": label_distribution(chosen),
-        "categories": by_category.groupBy("category").agg(
-            *exprs(comment_count="sum(comment_count)")
-        ),
+        "categories": category_distribution(by_category),
     }
 
 

@@ -74,9 +74,9 @@ def removals(cells: DataFrame) -> DataFrame:
     )
 
 
-def spam_share(flagged: DataFrame) -> DataFrame:
-    """One row: how many comments each spam rule marks, and the share that is removed."""
-    return flagged.agg(
+def spam_share(flagged: DataFrame, *by: str) -> DataFrame:
+    """How many comments each spam rule marks and the share removed, overall or per group."""
+    return flagged.groupBy(*by).agg(
         *exprs(
             comment_count="count(*)",
             link_count="count_if(has_link)",

@@ -79,6 +79,25 @@ def category_profile(scored: DataFrame) -> DataFrame:
     )
 
 
+def channel_profile(scored: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each channel's commented videos, comments and mean score, and comments per 1,000 views."""
+    viewed = "FILTER (WHERE view_count > 0)"
+    return (
+        scored.groupBy("video_id")
+        .agg(*exprs(comments="count(*)", points=f"sum({POINTS})"))
+        .join(headers.where("channel_title IS NOT NULL"), "video_id")
+        .groupBy("channel_title")
+        .agg(
+            *exprs(
+                video_count="count(*)",
+                comment_count="sum(comments)",
+                avg_score=f"sum(points) / sum(comments) / {POINTS_PER_UNIT}",
+                per_1000_views=f"1000 * sum(comments) {viewed} / sum(double(view_count)) {viewed}",
+            )
+        )
+    )
+
+
 def category_comparison(scored: DataFrame) -> DataFrame:
     """Volume ratio and Welch's t-test for every two categories.
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT, label
 from threadtone.functions.sql import exprs, literals, percent
 from threadtone.functions.text import normal_form
+from threadtone.operators.analysis import with_content_words
 from threadtone.operators.ranking import top
+from threadtone.operators.totals import with_overall
+from threadtone.operators.vocabulary import Vocabulary
 
 SAMPLE_SIZE = 500
 MAX_HUNDREDTHS = 50
@@ -30,13 +33,13 @@ def write_sheet(sampled: DataFrame, path: str) -> None:
     sheet.write.csv(path, header=True, escape='"')
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """Each reviewed comment's latest usable ``verdict``; ties go to the first label by name."""
-    usable = reviews.selectExpr(
-        "comment_id", "reviewed_at", f"{normal_form('manual_label')} AS verdict"
-    ).where(f"comment_id IS NOT NULL AND verdict IN ({literals(LABELS)})")
-    latest = top(usable, 1, ["comment_id"], [F.desc_nulls_last("reviewed_at"), "verdict"], "_place")
-    return latest.select("comment_id", "verdict")
+def verdicts(reviews: DataFrame, *by: str) -> DataFrame:
+    """Each comment's latest usable ``verdict``, overall or per group; ties go to the first name."""
+    key = ["comment_id", *by]
+    usable = reviews.selectExpr(*key, "reviewed_at", f"{normal_form('manual_label')} AS verdict")
+    usable = usable.dropna(subset=key).where(f"verdict IN ({literals(LABELS)})")
+    latest = top(usable, 1, key, [F.desc_nulls_last("reviewed_at"), "verdict"], "_place")
+    return latest.select(*key, "verdict")
 
 
 def reviewed(comments: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -78,3 +81,49 @@ def threshold_sweep(judged: DataFrame, max_hundredths: int = MAX_HUNDREDTHS) ->
         .agg(*exprs(agreeing=agreeing, agreement_pct=percent(agreeing, "sum(comments)")))
         .selectExpr("*", "row_number() OVER (ORDER BY agreeing DESC, hundredths) = 1 AS is_best")
     )
+
+
+def consistency(reviews: DataFrame) -> DataFrame:
+    """For each verdict, how often another person who judged the same comment gave it too.
+
+    The pairs of people are counted from each comment's votes per label, never listed.
+    """
+    votes = {name: f"count_if(verdict = '{name}')" for name in LABELS}
+    opinions, agreeing = "sum(votes * (people - 1))", "sum(votes * (votes - 1))"
+    return (
+        verdicts(reviews, "reviewer_id")
+        .groupBy("comment_id")
+        .agg(*exprs(people="count(*)", **votes))
+        .unpivot("people", list(votes), "verdict", "votes")
+        .where("votes > 0")
+        .groupBy("verdict")
+        .agg(
+            *exprs(
+                verdict_count="sum(votes)",
+                second_opinions=opinions,
+                agreeing=agreeing,
+                agreement_pct=percent(agreeing, opinions),
+            )
+        )
+    )
+
+
+def misjudged_words(
+    judged: DataFrame, stop_words: Vocabulary, k: int = 20, min_comments: int = 5
+) -> DataFrame:
+    """The ``k`` words whose comments are mislabelled most clearly above the overall rate."""
+    outcomes = judged.selectExpr("text", "verdict", "verdict != sentiment_label AS is_wrong")
+    bags = with_content_words(outcomes, stop_words).drop("text")
+    z_value = """round(try_divide(misjudged - comment_count * usual,
+                                  sqrt(comment_count * usual * (1 - usual))), 6)"""
+    missed = {f"missed_{name}": f"count_if(is_wrong AND verdict = '{name}')" for name in LABELS}
+    words = (
+        with_overall(bags, "usual", "avg(int(is_wrong))")
+        .selectExpr("*", "explode(array_distinct(content_words)) AS word")
+        .groupBy("word", "usual")
+        .agg(*exprs(comment_count="count(*)", misjudged="count_if(is_wrong)", **missed))
+        .selectExpr("* EXCEPT (usual)", f"{z_value} AS z_value")
+        .where(f"comment_count >= {min_comments} AND z_value > 0")
+    )
+    ranked = top(words, k, [], [F.desc("z_value"), "word"], "word_rank")
+    return ranked.select("word_rank", *words.columns)

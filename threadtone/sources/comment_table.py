@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.phrases import from_stored
@@ -68,7 +68,9 @@ class CommentTable(Table):
         if self.has(tag):
             return
         rows = upserted_rows(self.read(), versions, loaded_at)
-        self.merge(_completed(checkpoint(rows), analyse) if analyse else rows, tag)
+        if analyse:
+            rows = _completed(checkpoint(rows), F.expr(PENDING), analyse)
+        self.merge(rows, tag)
 
     def update(self, updates: DataFrame) -> None:
         """Overwrite the columns of ``updates`` in the comments it names. No row is added."""
@@ -76,22 +78,25 @@ class CommentTable(Table):
             updates = stored_form(updates)
         self.merge(updated_rows(self.read(), updates))
 
-    def analyse_pending(self, analyse: Analyser, tag: str | None = None) -> DataFrame:
-        """Analyse the comments that lack a label or phrases; return them as they were before."""
+    def analyse_pending(
+        self, analyse: Analyser, tag: str | None = None, video_id: str | None = None
+    ) -> DataFrame:
+        """Analyse the comments, of one video or all, that lack a label or phrases; return them."""
         rows = self.read(before=tag)
+        due = F.expr(PENDING) if video_id is None else F.expr(PENDING) & (rows.video_id == video_id)
         if self.exists():
-            self.merge(_analysed(rows, analyse), tag)
+            self.merge(_analysed(rows, due, analyse), tag)
         else:
-            self.replace(_completed(rows, analyse), tag)
-        return rows.where(PENDING)
+            self.replace(_completed(rows, due, analyse), tag)
+        return rows.where(due)
 
 
-def _analysed(rows: DataFrame, analyse: Analyser) -> DataFrame:
-    return stored_form(analyse(rows.where(PENDING).drop(*ANALYSIS)))
+def _analysed(rows: DataFrame, due: Column, analyse: Analyser) -> DataFrame:
+    return stored_form(analyse(rows.where(due).drop(*ANALYSIS)))
 
 
-def _completed(rows: DataFrame, analyse: Analyser) -> DataFrame:
-    return rows.where(f"NOT {PENDING}").unionByName(_analysed(rows, analyse))
+def _completed(rows: DataFrame, due: Column, analyse: Analyser) -> DataFrame:
+    return rows.where(~due).unionByName(_analysed(rows, due, analyse))
 
 
 def stored_form(rows: DataFrame) -> DataFrame:
