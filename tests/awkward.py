@@ -146,6 +146,7 @@ class Corpus:
             video,
             self._sometimes(200, 403, 500, None),
             published_at=self._sometimes(f"{self._time():%Y-%m-%dT%H:%M:%SZ}", *BAD_TIMES),
+            channel_title=self._pick(["One", "one", "", None]),
             default_audio_language=self._pick(["en", " EN -US", "ar", "", "-x", None, None]),
         )
         for item in row["video_items"] or []:

@@ -50,6 +50,14 @@ def test_each_scoring_rule(spark):
     assert scores(spark, valences) == expected
 
 
+def test_no_token_can_break_out_of_the_inlined_lexicon(spark):
+    # Hostile tokens, made up for the test.
+    tokens = ["a'),b", 'a"b', "a\\b", "a${env:home}b", "a--b/*c"]
+    table = frame(spark, "sentiment_lexicon", [{"token": t, "valence": 1.0} for t in tokens])
+    scored = with_sentiment(texts_frame(spark, tokens), Vocabulary.of_lexicon(table))
+    assert rows(scored, "sentiment_score") == [(0.25,)] * len(tokens)
+
+
 def test_labels_include_their_threshold(spark):
     cases = {"0.05": "positive", "0.0499": "neutral", "-0.0499": "neutral", "-0.05": "negative"}
     assert evaluate(spark, label("double(text)"), cases) == cases

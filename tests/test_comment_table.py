@@ -58,6 +58,17 @@ def test_another_feed_applies_on_top_whatever_its_positions(spark, tmp_path):
     assert rows(table.read(), "text", "cleaned_text") == [("earlier", "later")]
 
 
+def test_one_video_can_be_analysed_alone(spark, tmp_path):
+    table = table_of(spark, tmp_path, *(stored(name, video_id=name) for name in "abc"))
+    table.analyse_pending(echoing("positive"), video_id="a")
+    table.analyse_pending(echoing("negative"), video_id="b")
+    assert rows(table.read(), "comment_id", "sentiment_label") == [
+        ("a", "positive"),
+        ("b", "negative"),
+        ("c", None),
+    ]
+
+
 def test_only_comments_without_label_or_phrases_are_pending(spark, tmp_path):
     table = table_of(spark, tmp_path, *map(stored, ["done", "no_phrases", "untouched"]))
     table.update(

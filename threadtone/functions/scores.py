@@ -43,14 +43,18 @@ def contextual_valence(tokens: str, lowered: str, entries: str) -> str:
     contribution = f"""
         signum({valence}) * (abs({valence}) + {capitals} + ({boost}))
         * pow({NEGATION_FACTOR}D, {negations}) * {contrast}"""
-    hits = f"filter(sequence(0, size({entries})), i -> get({entries}, i).valence IS NOT NULL)"
     return let(
         mixed_case=f"exists({tokens}, token -> NOT {is_all_capitals('token')})",
         but=f"nullif(array_position({lowered}, 'but'), 0) - 1",
-        result=rounded_sum(hits, "i", contribution),
+        result=rounded_sum(valenced_places(entries), "i", contribution),
     )
 
 
+def valenced_places(entries: str) -> str:
+    """The indices of the lexicon entries that have a valence."""
+    return f"filter(sequence(0, size({entries})), i -> get({entries}, i).valence IS NOT NULL)"
+
+
 def rounded_sum(items: str, item: str, value: str) -> str:
     """The sum of ``value`` for each ``item``, to nine decimals so that opposites cancel exactly."""
     return f"round(aggregate({items}, 0D, (total, {item}) -> total + {value}), 9)"

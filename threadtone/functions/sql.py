@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -34,6 +35,13 @@ def literals(words: Iterable[str]) -> str:
     return ", ".join(f"'{word}'" for word in words)
 
 
+def constant(value: object, sql_type: str) -> str:
+    """Nested lists and dictionaries of any content, as one constant of the given type."""
+    # As JSON escapes, a quote cannot end the literal and a dollar sign cannot name a variable.
+    escapes = {ord(mark): f"\\u{ord(mark):04x}" for mark in "'$"}
+    return f"from_json(r'{json.dumps(value).translate(escapes)}', '{sql_type}')"
+
+
 def first_true(conditions: dict[str, str]) -> str:
     """The name of the first condition that holds, or null if none does."""
     branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())

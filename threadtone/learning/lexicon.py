@@ -46,13 +46,21 @@ def expand(
 
 def _unknown_words(comments: DataFrame, lexicon: Vocabulary, stop_words: Vocabulary) -> DataFrame:
     """One row per comment and unknown word. Seeds never change, so they are summed beforehand."""
-    bags = comments.selectExpr("comment_id", f"array_distinct({words('text')}) AS bag")
-    looked_up = stop_words.look_up(lexicon.look_up(bags, "bag", "known"), "bag", "stops")
-    return looked_up.select(
-        "comment_id",
-        *exprs(
-            seed_sum="aggregate(known, 0D, (total, entry) -> total + coalesce(entry.valence, 0D))",
-            seed_count="size(filter(known, entry -> entry.valence IS NOT NULL))",
-            unknown="filter(bag, (word, i) -> known[i] IS NULL AND stops[i] IS NULL)",
-        ),
-    ).selectExpr("comment_id", "seed_sum", "seed_count", "explode(unknown) AS word")
+    sorted_out = lexicon.compute(
+        comments,
+        "bag",
+        words=f"array_distinct({words('text')})",
+        result="""struct(array_compact(entries.valence) AS seeds,
+                         filter(words, (word, i) -> entries[i] IS NULL) AS others)""",
+    )
+    unknown = "filter(words, (word, i) -> entries[i] IS NULL)"
+    return (
+        stop_words.compute(sorted_out, "unknown", words="bag.others", result=unknown)
+        .selectExpr(
+            "comment_id",
+            "aggregate(bag.seeds, 0D, (total, valence) -> total + valence) AS seed_sum",
+            "size(bag.seeds) AS seed_count",
+            "unknown",
+        )
+        .selectExpr("* EXCEPT (unknown)", "explode(unknown) AS word")
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.scores import MEAN_SCORE
-from threadtone.functions.sql import exprs, once
+from threadtone.functions.sql import exprs
 from threadtone.operators.analysis import with_content_words
 from threadtone.operators.ranking import top
 from threadtone.operators.totals import with_overall
@@ -48,11 +48,11 @@ def with_terms(
         .count()
         .where(f"count >= {min_comments}")
     )
-    terms = "filter(content_words, (word, i) -> known[i] IS NOT NULL)"
+    terms = "filter(words, (word, i) -> entries[i] IS NOT NULL)"
     return (
         Vocabulary.of_words(common)
-        .look_up(bags, "content_words", "known")
-        .selectExpr("comment_id", "sentiment_score", f"{once(terms)} AS terms")
+        .compute(bags, "terms", words="content_words", result=terms)
+        .drop("content_words")
         .where("size(terms) > 0")
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from threadtone.functions import phrases, scores
-from threadtone.functions.sql import once
 from threadtone.functions.text import tokens, words, words_and_breaks
 from threadtone.operators.vocabulary import Vocabulary
 
@@ -14,16 +13,15 @@ ANALYSIS = ("sentiment_label", "sentiment_score", "phrases")
 
 def with_sentiment(rows: DataFrame, lexicon: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``sentiment_score`` and ``sentiment_label`` by the lexicon and its context rules."""
-    split = rows.selectExpr("*", f"{tokens(text)} AS _tokens").selectExpr(
-        "*", "transform(_tokens, token -> lower(token)) AS _lowered"
-    )
-    valence = scores.contextual_valence("_tokens", "_lowered", "_known")
-    score = scores.normalised(scores.emphasised(valence, text))
-    return with_label(
-        lexicon.look_up(split, "_lowered", "_known").selectExpr(
-            "* EXCEPT (_tokens, _lowered, _known)", f"{once(score)} AS sentiment_score"
-        )
+    valence = scores.contextual_valence("tokens", "words", "entries")
+    scored = lexicon.compute(
+        rows,
+        "sentiment_score",
+        tokens=tokens(text),
+        words="transform(tokens, token -> lower(token))",
+        result=scores.normalised(scores.emphasised(valence, text)),
     )
+    return with_label(scored)
 
 
 def with_label(scored: DataFrame) -> DataFrame:
@@ -33,12 +31,9 @@ def with_label(scored: DataFrame) -> DataFrame:
 
 def with_valenced_words(rows: DataFrame, lexicon: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``valenced``: ``word`` and ``valence`` of each occurrence of a word that has one."""
-    paired = "zip_with(_words, _known, (w, entry) -> struct(w AS word, entry.valence AS valence))"
-    split = rows.selectExpr("*", f"{words(text)} AS _words")
-    return lexicon.look_up(split, "_words", "_known").selectExpr(
-        "* EXCEPT (_words, _known)",
-        f"{once(f'filter({paired}, use -> use.valence IS NOT NULL)')} AS valenced",
-    )
+    use = "struct(words[i] AS word, entries[i].valence AS valence)"
+    uses = f"transform({scores.valenced_places('entries')}, i -> {use})"
+    return lexicon.compute(rows, "valenced", words=words(text), result=uses)
 
 
 def with_plain_sum(rows: DataFrame, lexicon: Vocabulary, text: str = "text") -> DataFrame:
@@ -52,19 +47,10 @@ def with_plain_sum(rows: DataFrame, lexicon: Vocabulary, text: str = "text") ->
     return with_label(summed.selectExpr("*", f"{score} AS sentiment_score"))
 
 
-def with_marked_breaks(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``marked``: the text's words, with a mark wherever a phrase has to end."""
-    split = rows.selectExpr("*", f"{words_and_breaks(text)} AS _words")
-    return stop_words.look_up(split, "_words", "_stops").selectExpr(
-        "* EXCEPT (_words, _stops)", f"{phrases.mark_breaks('_words', '_stops')} AS marked"
-    )
-
-
 def with_ranked_phrases(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ranked``: the key phrases with their scores, best first."""
-    return with_marked_breaks(rows, stop_words, text).selectExpr(
-        "* EXCEPT (marked)", f"{once(phrases.ranked('marked'))} AS ranked"
-    )
+    ranked = phrases.ranked(phrases.mark_breaks("words", "entries"))
+    return stop_words.compute(rows, "ranked", words=words_and_breaks(text), result=ranked)
 
 
 def with_phrases(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
@@ -76,8 +62,5 @@ def with_phrases(rows: DataFrame, stop_words: Vocabulary, text: str = "text") ->
 
 def with_content_words(rows: DataFrame, stop_words: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``content_words``: the text's words in order, without the stop words."""
-    split = rows.selectExpr("*", f"{words(text)} AS _words")
-    return stop_words.look_up(split, "_words", "_stops").selectExpr(
-        "* EXCEPT (_words, _stops)",
-        f"{once('filter(_words, (word, i) -> _stops[i] IS NULL)')} AS content_words",
-    )
+    kept = "filter(words, (word, i) -> entries[i] IS NULL)"
+    return stop_words.compute(rows, "content_words", words=words(text), result=kept)

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions import text
-from threadtone.functions.sql import exprs
+from threadtone.functions.sql import constant, exprs, let, once
 from threadtone.operators.joins import join_lookup
 
 INLINE_WORDS = 50_000
-_WORDS_PER_BUCKET = 3
+_WORDS_PER_BUCKET = 4
 
 
 class Vocabulary:
@@ -27,8 +24,8 @@ class Vocabulary:
     """
 
     def __init__(self, table: DataFrame, inline_words: int = INLINE_WORDS):
-        self._entries = table.selectExpr("word", "struct(* EXCEPT (word)) AS entry").where(
-            "word IS NOT NULL"
+        self._entries = table.where("word IS NOT NULL").selectExpr(
+            "word", "struct(* EXCEPT (word)) AS entry"
         )
         self._inline_words = inline_words
 
@@ -45,21 +42,26 @@ class Vocabulary:
     @classmethod
     def of_english_stop_words(cls, spark: SparkSession) -> Vocabulary:
         """The list that comes with Spark, cut at apostrophes as the words of a text are."""
-        listed = " ".join(StopWordsRemover.loadDefaultStopWords("english"))
-        return cls.of_words(
-            spark.sql(f"SELECT explode({text.words(':listed')}) AS word", {"listed": listed})
-        )
+        listed = constant(StopWordsRemover.loadDefaultStopWords("english"), "array<string>")
+        words = text.words(f"concat_ws(' ', {listed})")
+        return cls.of_words(spark.sql(f"SELECT explode({words}) AS word"))
+
+    def compute(self, rows: DataFrame, name: str, *, result: str, **values: str) -> DataFrame:
+        """Add the column ``name``, defined as in ``let``.
 
-    def look_up(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        """Add array ``name``: for each word in column ``words`` its entry, or null if unknown."""
-        if self._inline_entry is None:
-            return self._joined(rows, words, name)
-        # As a generator's output, the array is never recomputed inside the lambdas that index it.
-        return rows.withColumn(name, F.explode(F.array(F.transform(words, self._inline_entry))))
+        One of the values must be ``words``, an array that is never null. Besides the values,
+        ``result`` can use ``entries``: each word's entry, or null if the word is unknown.
+        """
+        if self._entry_of_word:
+            source, entries = rows, f"transform(words, word -> {self._entry_of_word})"
+        else:
+            source, entries = self._joined(rows, let(**values, result="words")), "_entries"
+        column = once(let(**values, entries=entries, result=result))
+        return source.selectExpr("*", f"{column} AS {name}").drop("_entries")
 
     @cached_property
-    def _inline_entry(self) -> Callable[[Column], Column] | None:
-        """The lookup of one word in constants, or None if the table is too large for that.
+    def _entry_of_word(self) -> str | None:
+        """The lookup of ``word`` in constants, or None if the table is too large for that.
 
         Spark searches a map from end to end, so the words are dealt into many small maps by their
         hash. Many words share an entry, so the maps hold only its number.
@@ -68,26 +70,30 @@ class Vocabulary:
         collected = listed.limit(self._inline_words + 1).collect()
         if len(collected) > self._inline_words:
             return None
-        buckets = [{} for _ in range(len(collected) // _WORDS_PER_BUCKET + 1)]
+        mask = (1 << (len(collected) // _WORDS_PER_BUCKET).bit_length()) - 1
+        buckets = [{} for _ in range(mask + 1)]
         numbers: dict[str, int] = {}
         for word_hash, word, entry in collected:
-            buckets[word_hash % len(buckets)][word] = numbers.setdefault(entry, len(numbers))
-        entry_type = ArrayType(self._entries.schema["entry"].dataType)
-        entries = F.from_json(F.lit(f"[{','.join(numbers)}]"), entry_type)
-        maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-        return lambda word: entries[maps[F.pmod(F.hash(word), len(buckets))][word]]
-
-    def _joined(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        keyed = rows.withColumn("_text_key", F.expr(f"unhex(sha2(to_json({words}), 256))"))
+            buckets[word_hash & mask][word] = numbers.setdefault(entry, len(numbers))
+
+        entry_type = self._entries.schema["entry"].dataType.simpleString()
+        entries = constant([json.loads(entry) for entry in numbers], f"array<{entry_type}>")
+        maps = constant(buckets, "array<map<string, int>>")
+        return f"{entries}[{maps}[hash(word) & {mask}][word]]"
+
+    def _joined(self, rows: DataFrame, words: str) -> DataFrame:
+        """Add ``_entries`` by joins. Copies of a text are looked up once."""
+        digest = f"unhex(sha2(to_json({words}), 256)) AS _digest"
         uses = (
-            keyed.select("_text_key", words)
+            rows.selectExpr(digest, f"{words} AS words")
             .distinct()
-            .selectExpr("_text_key", f"posexplode({words}) AS (place, word)")
+            .selectExpr("_digest", "posexplode_outer(words) AS (place, word)")
         )
+        in_order = "sort_array(collect_list(struct(place, entry)) FILTER (WHERE place >= 0)).entry"
         per_text = (
-            join_lookup(uses, self._entries.distinct(), ["word"], "_text_key", "left")
-            .groupBy("_text_key")
-            .agg(*exprs(_entries="sort_array(collect_list(struct(place, entry))).entry"))
+            join_lookup(uses, self._entries.distinct(), ["word"], "_digest", "left")
+            .groupBy("_digest")
+            .agg(*exprs(_entries=in_order))
         )
-        joined = join_lookup(keyed, per_text, ["_text_key"], ", ".join(rows.columns), "left")
-        return joined.selectExpr(*rows.columns, f"coalesce(_entries, array()) AS {name}")
+        keyed = rows.selectExpr("*", digest)
+        return join_lookup(keyed, per_text, ["_digest"], "*").drop("_digest")

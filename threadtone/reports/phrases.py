@@ -9,8 +9,9 @@ from pyspark.sql.types import StringType
 from threadtone.functions import phrases
 from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT, label_counts
 from threadtone.functions.sql import exprs, first_true, let
+from threadtone.functions.text import words_and_breaks
 from threadtone.functions.times import utc_date, week_start
-from threadtone.operators.analysis import with_marked_breaks, with_valenced_words
+from threadtone.operators.analysis import with_valenced_words
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.ranking import top
 from threadtone.operators.vocabulary import Vocabulary
@@ -150,12 +151,13 @@ def filter_audit(comments: DataFrame, stop_words: Vocabulary) -> DataFrame:
     }
     distinct = f"array_distinct({phrases.candidates('marked')})"
     fates = let(
+        marked=phrases.mark_breaks("words", "entries"),
         chosen=f"{phrases.ranked('marked')}.phrase",
         result=f"transform({distinct}, one -> struct(one, {first_true(rules)}))",
     )
     return (
-        with_marked_breaks(comments.select("text"), stop_words)
-        .selectExpr(f"inline({fates}) AS (phrase, fate)")
+        stop_words.compute(comments, "fates", words=words_and_breaks("text"), result=fates)
+        .selectExpr("inline(fates) AS (phrase, fate)")
         .groupBy("fate")
         .agg(*exprs(candidates="count(*)", distinct_phrases="count(DISTINCT phrase)"))
     )

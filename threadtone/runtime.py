@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every comment id they have seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,8 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_dir(spark)
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if in_use is None or (named and posixpath.normpath(urlsplit(named).path) not in in_use):
+        folder = named or _local_dir(spark)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
