@@ -75,8 +75,8 @@ def test_every_file_in_a_document_folder_is_seen_under_its_own_name(spark, plain
     ]
 
 
-def test_scratch_data_goes_under_the_configured_folder(spark):
-    assert spark.conf.get(runtime.CHECKPOINT_SETTING) in runtime.scratch_dir(spark)
+def test_scratch_data_goes_under_the_configured_folder(spark, tmp_path):
+    assert spark.conf.get(runtime.CHECKPOINT_SETTING) in Project(spark, tmp_path).state_dir
 
 
 def test_a_cluster_must_name_its_shared_folder():

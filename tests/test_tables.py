@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows
+from tests.support import physical_plan, rows, settings
 from threadtone.sources.tables import Layout, Log, Report, Table
 
 LAYOUT = Layout("k int, v string", key=("k",))
@@ -26,6 +26,16 @@ def test_merges_replace_all_rows_of_their_keys(spark, tmp_path):
     assert rows(reopened.written("second")) == [(3, "d"), (3, "e")]
 
 
+def test_a_lookup_filters_all_versions_before_it_shuffles(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT, values(spark, "(1, 'a'), (2, 'a'), (3, 'a')"))
+    table.merge(values(spark, "(2, 'b'), (4, 'b')"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.lookup(values(spark, "(1, ''), (2, ''), (9, '')"))
+        plan = physical_plan(found)
+    assert rows(found) == [(1, "a"), (2, "b")]
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_many_merges_are_folded_without_disturbing_readers(spark, tmp_path):
     table = Table(spark, str(tmp_path), LAYOUT)
     table.merge(values(spark, "(0, 'start')"))

@@ -10,25 +10,41 @@ MIN_WORDS, MAX_WORDS = 2, 4
 MIN_LENGTH = 5
 PHRASES_PER_COMMENT = 5
 
-# Turns of speech that say nothing about the subject. Reports hide more of them than extraction.
-_COMPARISONS = tuple(
-    f"{verb}{ending} like" for verb in ("feel", "look", "seem", "sound") for ending in ("", "s")
+# Filler phrases that extraction drops: turns of speech that say nothing about the subject.
+EXTRACTION_FILLERS = (
+    "look like",
+    "looks like",
+    "feel like",
+    "feels like",
+    "seem like",
+    "seems like",
+    "sound like",
+    "sounds like",
+    "really like",
+    "pretty much",
 )
-EXTRACTION_FILLERS = (*_COMPARISONS, "pretty much", "really like")
+# Filler phrases that reports hide among the stored ones.
 REPORT_FILLERS = (
-    *_COMPARISONS,
-    "going like",
-    "kind like",
+    "look like",
+    "looks like",
+    "feel like",
+    "feels like",
+    "seem like",
+    "seems like",
+    "sound like",
+    "sounds like",
     "kinda like",
+    "kind like",
+    "sorta like",
+    "sort like",
+    "really like",
+    "thats like",
+    "going like",
+    "walks like",
     "really cool",
     "really good",
-    "really like",
     "really nice",
-    "sort like",
-    "sorta like",
-    "thats like",
     "thats pretty",
-    "walks like",
 )
 
 

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         *exprs(high=f"greatest({one}, {other})", low=f"least({one}, {other})")
     )
     while True:
-        edges = checkpoint(_contract_batches(edges.distinct()))
+        edges = checkpoint(_combine_batches(edges.distinct()))
         if _are_stars(edges):
             return edges.distinct().toDF("node", "root")
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -54,10 +54,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return torn.isEmpty()
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _combine_batches(edges: DataFrame) -> DataFrame:
     """Turn the edges of each Arrow batch into stars: a combiner that saves whole iterations."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root(node, parents: dict):
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
@@ -73,4 +73,4 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             roots = [root(node, parents) for node in parents]
             yield pa.record_batch([list(parents), roots], schema=batch.schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from threadtone.functions.sql import exprs
 from threadtone.functions.text import clean_text
 from threadtone.operators.analysis import ANALYSIS
-from threadtone.operators.joins import matching
-from threadtone.runtime import checkpoint
 
 FROM_FIRST_VERSION = ("video_id", "category", "author", "text", "published_at")
 FROM_LAST_VERSION = ("like_count", "reply_count", "updated_at")
@@ -51,10 +49,9 @@ def collapse(versions: DataFrame) -> DataFrame:
     )
 
 
-def upserted_rows(stored: DataFrame, versions: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The table rows that positioned ``versions`` insert or change; all others stay as they are."""
-    incoming = checkpoint(collapse(versions))
-    known = matching(stored, incoming, ["comment_id"]).selectExpr("comment_id", "struct(*) AS old")
+def upserted_rows(stored: DataFrame, incoming: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The table rows that ``incoming``, a result of ``collapse``, inserts or changes."""
+    known = stored.selectExpr("comment_id", "struct(*) AS old")
     compared = incoming.join(known, "comment_id", "left").withColumns(
         {
             "loaded_at": F.lit(loaded_at),
@@ -78,10 +75,3 @@ def upserted_rows(stored: DataFrame, versions: DataFrame, loaded_at: datetime) -
         "IF(old IS NULL, loaded_at, old.processed_at) AS processed_at",
         "loaded_at AS ingested_at",
     )
-
-
-def updated_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows that ``updates`` names, with its columns; unknown ids are ignored."""
-    updates = checkpoint(updates)
-    replaced = [name for name in updates.columns if name != "comment_id"]
-    return matching(stored, updates, ["comment_id"]).drop(*replaced).join(updates, "comment_id")

@@ -52,13 +52,11 @@ def early_stop_audit(spark: SparkSession, data_dir: str, state_dir: str | None =
 def fetch_new_comments(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """Return the fetched comments that the saved files lack, and record how each video fared."""
+    """Return the fetched comments that the saved files lack, and record the videos that fail."""
     project = Project(spark, data_dir, state_dir)
     result = project.fetch()
-    new_comments, _ = concurrently(
-        spark, result.new_comments, lambda: project.fetch_log.append(result.videos)
-    )
-    return new_comments
+    project.report("fetch").publish(failed=result.videos.where("status != 'ok'"))
+    return result.new_comments()
 
 
 def merge_video_documents(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone.operators.analysis import with_phrases, with_sentiment
 from threadtone.operators.fetch import VIDEOS_SCHEMA, Fetch
 from threadtone.operators.vocabulary import Vocabulary
-from threadtone.runtime import scratch_dir
+from threadtone.runtime import shared_dir
 from threadtone.sources import api, documents, topic
 from threadtone.sources.comment_table import CommentTable
 from threadtone.sources.landing import Landing
@@ -34,11 +35,14 @@ class Project:
         self.spark = spark
         self.landing = Landing(spark, data_dir)
         self._given_state_dir = state_dir
+        self._scratch_name = f"scratch-{uuid.uuid4().hex}"
         self._from_scratch = from_scratch
 
     @cached_property
     def state_dir(self) -> str:
-        return str(self._given_state_dir or scratch_dir(self.spark)).rstrip("/")
+        if self._given_state_dir:
+            return str(self._given_state_dir).rstrip("/")
+        return f"{shared_dir(self.spark)}/{self._scratch_name}"
 
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"

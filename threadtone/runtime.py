@@ -6,7 +6,7 @@ import atexit
 import posixpath
 import sys
 import tempfile
-import uuid
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -43,11 +45,13 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if in_use is None or (named and posixpath.normpath(urlsplit(named).path) not in in_use):
-        folder = named or _local_dir(spark)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        if in_use is None or (named and posixpath.normpath(urlsplit(named).path) not in in_use):
+            folder = named or _local_dir(spark)
+            context.setCheckpointDir(folder)
+        return context.getCheckpointDir()
 
 
 def _local_dir(spark: SparkSession) -> str:
@@ -58,11 +62,6 @@ def _local_dir(spark: SparkSession) -> str:
     return folder.name
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where they outlive executors."""
     shared_dir(rows.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.phrases import from_stored
 from threadtone.functions.text import clean_text
 from threadtone.operators.analysis import ANALYSIS
-from threadtone.operators.upsert import POSITION_TYPE, updated_rows, upserted_rows
+from threadtone.operators.upsert import POSITION_TYPE, collapse, upserted_rows
 from threadtone.runtime import checkpoint, empty_frame
 from threadtone.sources.tables import Layout, Table
 
@@ -67,16 +67,17 @@ class CommentTable(Table):
         """Insert new comments and refresh known ones; with ``analyse``, none is left pending."""
         if self.has(tag):
             return
-        rows = upserted_rows(self.read(), versions, loaded_at)
+        incoming = checkpoint(collapse(versions))
+        rows = upserted_rows(self.lookup(incoming), incoming, loaded_at)
         if analyse:
             rows = _completed(checkpoint(rows), F.expr(PENDING), analyse)
         self.merge(rows, tag)
 
     def update(self, updates: DataFrame) -> None:
         """Overwrite the columns of ``updates`` in the comments it names. No row is added."""
-        if "phrases" in updates.columns:
-            updates = stored_form(updates)
-        self.merge(updated_rows(self.read(), updates))
+        updates = checkpoint(stored_form(updates) if "phrases" in updates.columns else updates)
+        replaced = [name for name in updates.columns if name not in self.key]
+        self.merge(self.lookup(updates).drop(*replaced).join(updates, self.key))
 
     def analyse_pending(
         self, analyse: Analyser, tag: str | None = None, video_id: str | None = None

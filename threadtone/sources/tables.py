@@ -1,10 +1,10 @@
 """Parquet outputs that change wholly or not at all.
 
-Every write goes to a new numbered folder and counts once a marker has been put into it. No
-file is ever overwritten or deleted, so readers keep a consistent view and a job that stops midway
-leaves nothing visible. A write may carry a *tag*, such as a stream's batch number; a second write
-with the same tag is skipped, which makes restarts safe. Each output takes one writer at a
-time: a write that another has overtaken fails instead of hiding it.
+Every write goes to a new numbered folder and counts once a marker has been put into it. No file is
+ever overwritten or deleted, so readers keep a consistent view and a job that stops midway leaves
+nothing visible. A write may carry a *tag*, such as a stream's batch number; a second write with
+the same tag is skipped, which makes restarts safe. Each output takes one writer at a time: a write
+that another has overtaken fails instead of hiding it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.functions.sql import exprs
+from threadtone.operators.joins import matching
 from threadtone.runtime import concurrently, empty_frame
 from threadtone.sources.files import Files
 
@@ -127,14 +127,27 @@ class Table(Versions):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write tagged ``before``."""
-        visible = list(takewhile(lambda version: version.tag != before, self.versions))
-        if not visible:
+        live = self._live(before)
+        if not live:
             return self._scan([]) if self._initial is None else self._initial
-        full, *changes = _since_last_full(visible)
+        full, *changes = live
         if not changes:
             return self._scan([full])
-        kept = self._scan([full]).join(self._scan(changes).select(*self.key), self.key, "left_anti")
-        return self._newest(changes).unionByName(kept)
+        changed = self._scan(changes)
+        kept = self._scan([full]).join(changed.select(*self.key), self.key, "left_anti")
+        if len(changes) > 1:
+            changed = self._newest(self._scan_with_version(changes))
+        return changed.unionByName(kept)
+
+    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of ``read`` that have these keys.
+
+        Versions are reconciled only among the matches, so few keys never shuffle the table.
+        """
+        live = self._live(before)
+        if len(live) <= 1:
+            return matching(self.read(before), keys, self.key)
+        return self._newest(matching(self._scan_with_version(live), keys, self.key))
 
     def written(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
@@ -144,28 +157,36 @@ class Table(Versions):
         """Make ``rows`` the whole table."""
         self.add(rows.write.parquet, tag)
 
-    def create(self) -> None:
-        """Write the initial rows, or just the schema, unless the table is written already."""
-        if not self.exists():
-            self.replace(self.read())
-
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Let ``rows`` replace all rows with the same keys. Only they are written."""
-        if self._initial is not None:
-            self.create()
+        if self._initial is not None and not self.exists():
+            self.replace(self._initial)
         self.add(rows.write.parquet, tag, _CHANGES if self.exists() else _FULL)
-        full, *changes = _since_last_full(self.versions)
-        if len(changes) >= _COMPACT_AFTER_WRITES:
-            if sum(map(self._size, changes)) >= _COMPACT_AFTER_SHARE * self._size(full):
-                self.replace(self.read())
-
-    def _newest(self, changes: list[Version]) -> DataFrame:
-        rows = self._scan(changes)
-        if len(changes) == 1:
-            return rows
-        numbered = rows.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _version")
-        newest = numbered.groupBy(*self.key).agg(*exprs(_version="max(_version)"))
-        return numbered.join(newest, [*self.key, "_version"], "left_semi").select(*rows.columns)
+        full, *changes = self._live()
+        is_fragmented = len(changes) >= _COMPACT_AFTER_WRITES and (
+            sum(map(self._size, changes)) >= _COMPACT_AFTER_SHARE * self._size(full)
+        )
+        if is_fragmented:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold all changes into a new full copy, which readers can scan without a join."""
+        if len(self._live()) > 1:
+            self.replace(self.read())
+
+    def _live(self, before: str | None = None) -> list[Version]:
+        """The last full copy and the changes since."""
+        visible = list(takewhile(lambda version: version.tag != before, self.versions))
+        full_copies = [place for place, version in enumerate(visible) if version.kind == _FULL]
+        return visible[max(full_copies, default=0) :]
+
+    def _scan_with_version(self, versions: list[Version]) -> DataFrame:
+        number = "int(split_part(split_part(_metadata.file_path, '/', -2), '-', 1))"
+        return self._scan(versions).selectExpr("*", f"{number} AS _version")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+        return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         return _scan(self.spark, self._schema, versions)
@@ -196,11 +217,6 @@ class Report(Versions):
         return self.spark.read.parquet(f"{self.latest()}/{name}")
 
 
-def _since_last_full(versions: list[Version]) -> list[Version]:
-    start = max(place for place, version in enumerate(versions) if version.kind == _FULL)
-    return versions[start:]
-
-
 def _scan(spark: SparkSession, schema: str, versions: list[Version]) -> DataFrame:
     if not versions:
         return empty_frame(spark, schema)

@@ -13,7 +13,6 @@ from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT, label_c
 from threadtone.functions.sql import exprs, percent
 from threadtone.functions.times import MICROS_PER_HOUR, micros_between
 from threadtone.operators.analysis import with_phrases, with_sentiment
-from threadtone.operators.joins import matching
 from threadtone.operators.vocabulary import Vocabulary
 from threadtone.reports import dashboard, phrases
 from threadtone.reports.filters import choices_matching
@@ -147,7 +146,7 @@ def key_figures(
 
     def update(batch: DataFrame, tag: str) -> None:
         fresh = checkpoint(_ends(_contribution_of(with_sentiment(topic.decode(batch), lexicon))))
-        old = checkpoint(matching(contributions.read(before=tag), fresh, ["comment_id"]))
+        old = checkpoint(contributions.lookup(fresh, before=tag))
         contributions.merge(_ends(old.unionByName(fresh)), tag)
         changes = _tallies(contributions.written(tag), 1).unionByName(_tallies(old, -1))
         figures.replace(_figures(changes.unionByName(figures.read().select(changes.columns))), tag)
@@ -192,7 +191,7 @@ def _with_stored(table: Table, rows: DataFrame) -> DataFrame:
     if not table.exists():
         return rows
     rows = checkpoint(rows)
-    return matching(table.read(), rows, table.key).select(rows.columns).unionByName(rows)
+    return table.lookup(rows).select(rows.columns).unionByName(rows)
 
 
 def _added_to(table: Table, counts: DataFrame) -> DataFrame:
