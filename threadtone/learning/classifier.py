@@ -16,7 +16,7 @@ from threadtone.functions.sql import exprs, literals, percent
 from threadtone.functions.text import words
 from threadtone.runtime import checkpoint
 
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 10, 18
+MIN_FEATURE_BITS, MAX_FEATURE_BITS = 12, 18
 ITERATIONS = 15
 # The penalty weighs as much as this many training comments, so it fades as they grow in number.
 _PENALTY = 3.0

@@ -44,18 +44,22 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
 def for_each_first_sighting(messages: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     """Call ``handle`` with each batch's comments that no earlier valid message has held.
 
-    ``dropDuplicates`` tells from its state which ids are new, but picks among a batch's messages
-    for one id at random. So it sees only the ids, which keeps the state small as well, and its
-    output marks the comments whose lowest offset in the batch is then chosen.
+    The stream's state counts each id's messages. A comment is new if all of them lie in this batch,
+    and its lowest offset stands for it. ``dropDuplicates`` would pick any of its messages instead,
+    and would send every repeat of a hot id to one task, where a count is pre-aggregated.
     """
     comments = topic.decode(messages)
-    new_ids = comments.select("comment_id").dropDuplicates()
+    in_batch = comments.selectExpr("comment_id", "struct(*) AS message")
+    so_far = comments.groupBy("comment_id").agg(*exprs(seen="count(*)"))
 
     def first_sightings(batch: DataFrame, tag: str) -> None:
-        chosen = batch.groupBy("comment_id").agg(
-            *exprs(earliest="min_by(struct(*), msg_offset)", is_new="bool_or(msg_offset IS NULL)")
+        per_comment = batch.groupBy("comment_id").agg(
+            *exprs(
+                earliest="min_by(message, message.msg_offset)", is_new="count(message) = max(seen)"
+            )
         )
         # The state is committed only if the batch is read, also when its writes are done already.
-        handle(checkpoint(chosen.where("is_new").select("earliest.*")), tag)
+        handle(checkpoint(per_comment.where("is_new").select("earliest.*")), tag)
 
-    return for_each_batch(comments.unionByName(new_ids, allowMissingColumns=True), first_sightings)
+    both = in_batch.unionByName(so_far, allowMissingColumns=True)
+    return for_each_batch(both, first_sightings).outputMode("update")
