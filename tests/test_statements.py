@@ -1,5 +1,8 @@
 """Every plan that has a SQL statement returns the same rows as that statement does in DuckDB."""
 
+import inspect
+import shutil
+
 import pytest
 
 from tests.support import assert_matches_statement, rows
@@ -7,6 +10,13 @@ from threadtone.plans.registry import PLANS
 from threadtone.plans.statements import has_statement
 
 STATED = [name for name in PLANS if has_statement(name)]
+# These are defined on a table that is empty or not analysed yet.
+FROM_NOTHING = {"first_run_backfill", "replay_topic", "stream_documents", "apply_analysis"}
+WITH_STATE = [
+    name
+    for name in STATED
+    if "state_dir" in inspect.signature(PLANS[name]).parameters and name not in FROM_NOTHING
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -35,3 +45,17 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_statement(result, name, empty_dir)
     else:
         assert rows(result) == ([("total", None, None, 0, 0)] if name == "approx_audience" else [])
+
+
+@pytest.fixture(scope="module")
+def analysed_state(spark, awkward_dir, tmp_path_factory):
+    state_dir = tmp_path_factory.mktemp("analysed")
+    PLANS["analyse_comments"](spark, awkward_dir, state_dir)
+    return state_dir
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", WITH_STATE)
+def test_on_the_written_table(spark, awkward_dir, analysed_state, tmp_path, name):
+    state_dir = shutil.copytree(analysed_state, tmp_path / "state")
+    assert_matches_statement(PLANS[name](spark, awkward_dir, state_dir), name, awkward_dir)

@@ -52,7 +52,10 @@ def review_sample(
 ) -> DataFrame:
     """Draw a repeatable sample of labelled comments and write it as a sheet for manual review."""
     project = Project(spark, data_dir, state_dir)
-    labelled = project.scored(reviews.sample(project.comments(), size))
+    comments = project.comments()
+    # Stored labels narrow the choice; without any, only the chosen comments need scoring.
+    eligible = project.scored(comments) if "sentiment_label" in comments.columns else comments
+    labelled = project.scored(reviews.sample(eligible, size))
     sample = checkpoint(
         labelled.select("sample_no", "comment_id", "video_id", "text", "sentiment_label")
     )

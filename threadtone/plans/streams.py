@@ -72,7 +72,8 @@ def stream_new_comments(
     """Pass on only comments never seen before: no repeats, later versions or stored ids."""
     project = Project(spark, data_dir, state_dir)
     sink = project.log("new_comments", DECODED_SCHEMA)
-    writer = consumers.pass_on_new(project.message_stream(topic), project.comments(), sink)
+    stored = project.comment_table.read()
+    writer = consumers.pass_on_new(project.message_stream(topic), stored, sink)
     batches.run(writer, project.path("progress/new_comments"), live)
     return sink.read().selectExpr("comment_id", "* EXCEPT (comment_id, sent_at, updated_at)")
 

@@ -16,6 +16,8 @@ from threadtone.sources.comment_table import CommentTable
 from threadtone.sources.landing import Landing
 from threadtone.sources.tables import Layout, Log, Report, Table, Versions
 
+_COMMENTS = "comments"
+
 
 class Project:
     """The inputs in ``data_dir`` and the written state in ``state_dir``.
@@ -34,16 +36,10 @@ class Project:
     ):
         self.spark = spark
         self.landing = Landing(spark, data_dir)
-        self._given_state_dir = state_dir
-        self._scratch_name = f"scratch-{uuid.uuid4().hex}"
+        state_dir = state_dir or f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+        self.state_dir = str(state_dir).rstrip("/")
         self._from_scratch = from_scratch
 
-    @cached_property
-    def state_dir(self) -> str:
-        if self._given_state_dir:
-            return str(self._given_state_dir).rstrip("/")
-        return f"{shared_dir(self.spark)}/{self._scratch_name}"
-
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
@@ -61,7 +57,7 @@ class Project:
 
     @cached_property
     def comment_table(self) -> CommentTable:
-        return CommentTable(self.spark, self.path("comments"), self._inherited("stored_comments"))
+        return CommentTable(self.spark, self.path(_COMMENTS), self._inherited("stored_comments"))
 
     @cached_property
     def document_table(self) -> Table:
@@ -98,7 +94,7 @@ class Project:
 
     def comments(self, spread: bool = False) -> DataFrame:
         """The written comment table if there is one, else the landed comments."""
-        if self._given_state_dir and self.comment_table.exists():
+        if self.versions(_COMMENTS).exists():
             return self.comment_table.comments()
         return self.landing.table("stored_comments", spread)
 
@@ -122,9 +118,7 @@ class Project:
 
     def files(self) -> DataFrame:
         """The written video documents if there are any, else the landed ones."""
-        if self._given_state_dir or self._from_scratch or not self.landing.has("video_documents"):
-            return self.document_table.read()
-        return self.landed_files()
+        return self.document_table.read()
 
     def landed_files(self) -> DataFrame:
         return documents.whole_files(self.landing.table("video_documents", spread=True))
