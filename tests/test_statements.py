@@ -2,10 +2,11 @@
 
 import inspect
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_statement, rows
+from tests.support import AS_IF_LARGE, assert_matches_statement, rows, settings
 from threadtone.plans.registry import PLANS
 from threadtone.plans.statements import has_statement
 
@@ -19,43 +20,92 @@ WITH_STATE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def compare(spark):
+    """Runs the comparisons that the selected tests want from a fixture, and keeps each outcome.
+
+    One small plan leaves most cores idle, so several run at a time.
+    """
+
+    def compare_all(request, data_dir: str, state_for=None) -> dict:
+        def compare_one(name: str) -> None:
+            state = [state_for(name)] if state_for else []
+            assert_matches_statement(PLANS[name](spark, data_dir, *state), name, data_dir)
+
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = [test.callspec.params["name"] for test in tests]
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(compare_one, name) for name in names}
+
+    return compare_all
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, compare, awkward_dir):
+    return compare(request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, compare, samples):
+    return compare(request, str(samples / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, compare, empty_dir):
+    return compare(request, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(request, compare, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return compare(request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_the_written_table(request, compare, spark, awkward_dir, tmp_path_factory):
+    states = tmp_path_factory.mktemp("states")
+    analysed = states / "analysed"
+    PLANS["analyse_comments"](spark, awkward_dir, analysed)
+    return compare(request, awkward_dir, lambda name: shutil.copytree(analysed, states / name))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_statement(PLANS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_rows(on_awkward_rows, name):
+    on_awkward_rows[name].result()
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.01")
-    assert_matches_statement(PLANS[name](spark, data_dir), name, data_dir)
+def test_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
-def test_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_matches_statement(PLANS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if has_statement(name):
-        assert_matches_statement(result, name, empty_dir)
-    else:
-        assert rows(result) == ([("total", None, None, 0, 0)] if name == "approx_audience" else [])
+@pytest.mark.parametrize("name", STATED)
+def test_without_broadcasts(without_broadcasts, name):
+    without_broadcasts[name].result()
 
 
-@pytest.fixture(scope="module")
-def analysed_state(spark, awkward_dir, tmp_path_factory):
-    state_dir = tmp_path_factory.mktemp("analysed")
-    PLANS["analyse_comments"](spark, awkward_dir, state_dir)
-    return state_dir
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", WITH_STATE)
+def test_on_the_written_table(on_the_written_table, name):
+    on_the_written_table[name].result()
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", WITH_STATE)
-def test_on_the_written_table(spark, awkward_dir, analysed_state, tmp_path, name):
-    state_dir = shutil.copytree(analysed_state, tmp_path / "state")
-    assert_matches_statement(PLANS[name](spark, awkward_dir, state_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
+def test_plans_without_a_statement_on_empty_tables(spark, empty_dir, name):
+    expected = [("total", None, None, 0, 0)] if name == "approx_audience" else []
+    assert rows(PLANS[name](spark, empty_dir)) == expected
+
+
+def test_the_comparison_notices_a_small_difference(spark, awkward_dir):
+    profile = PLANS["label_profile"](spark, awkward_dir)
+    nudged = profile.withColumn("avg_score", profile.avg_score + 1e-7)
+    with pytest.raises(AssertionError):
+        assert_matches_statement(nudged, "label_profile", awkward_dir)

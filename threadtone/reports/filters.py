@@ -19,7 +19,7 @@ def apply_filters(scored: DataFrame, category: str = ALL, label: str = ALL) -> D
 
 def choices_matching(column: str) -> str:
     """Generator: each filter choice that lets a row with this column's value through."""
-    return f"explode(array_compact(array('{ALL}', nullif({column}, '{ALL}'))))"
+    return f"explode(IF({column} != '{ALL}', array('{ALL}', {column}), array('{ALL}')))"
 
 
 def filter_values(scored: DataFrame) -> DataFrame:

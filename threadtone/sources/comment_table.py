@@ -12,7 +12,7 @@ from threadtone.functions.phrases import from_stored
 from threadtone.functions.text import clean_text
 from threadtone.operators.analysis import ANALYSIS
 from threadtone.operators.upsert import POSITION_TYPE, collapse, upserted_rows
-from threadtone.runtime import checkpoint, empty_frame
+from threadtone.runtime import checkpoint, concurrently, empty_frame
 from threadtone.sources.tables import Layout, Table
 
 SCHEMA = f"""
@@ -67,7 +67,7 @@ class CommentTable(Table):
         """Insert new comments and refresh known ones; with ``analyse``, none is left pending."""
         if self.has(tag):
             return
-        incoming = checkpoint(collapse(versions))
+        incoming = self._prepared(collapse(versions))
         rows = upserted_rows(self.lookup(incoming), incoming, loaded_at)
         if analyse:
             rows = _completed(checkpoint(rows), F.expr(PENDING), analyse)
@@ -75,7 +75,7 @@ class CommentTable(Table):
 
     def update(self, updates: DataFrame) -> None:
         """Overwrite the columns of ``updates`` in the comments it names. No row is added."""
-        updates = checkpoint(stored_form(updates) if "phrases" in updates.columns else updates)
+        updates = self._prepared(stored_form(updates) if "phrases" in updates.columns else updates)
         replaced = [name for name in updates.columns if name not in self.key]
         self.merge(self.lookup(updates).drop(*replaced).join(updates, self.key))
 
@@ -91,6 +91,10 @@ class CommentTable(Table):
             self.replace(_completed(rows, due, analyse), tag)
         return rows.where(due)
 
+    def _prepared(self, changes: DataFrame) -> DataFrame:
+        """Compute the changes, and meanwhile write inherited comments for them to apply to."""
+        return concurrently(self.spark, lambda: checkpoint(changes), self.adopt_initial)[0]
+
 
 def _analysed(rows: DataFrame, due: Column, analyse: Analyser) -> DataFrame:
     return stored_form(analyse(rows.where(due).drop(*ANALYSIS)))

@@ -157,10 +157,14 @@ class Table(Versions):
         """Make ``rows`` the whole table."""
         self.add(rows.write.parquet, tag)
 
-    def merge(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Let ``rows`` replace all rows with the same keys. Only they are written."""
+    def adopt_initial(self) -> None:
+        """Write the initial rows, if there are any and the table is not written yet."""
         if self._initial is not None and not self.exists():
             self.replace(self._initial)
+
+    def merge(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Let ``rows`` replace all rows with the same keys. Only they are written."""
+        self.adopt_initial()
         self.add(rows.write.parquet, tag, _CHANGES if self.exists() else _FULL)
         full, *changes = self._live()
         is_fragmented = len(changes) >= _COMPACT_AFTER_WRITES and (

@@ -155,6 +155,7 @@ def key_figures(
 
 
 def _contribution_of(scored: DataFrame) -> DataFrame:
+    """Each message as the contribution of a comment that has no other."""
     return scored.selectExpr(
         "comment_id",
         f"struct(msg_offset, category, sentiment_label AS label, {POINTS} AS points) AS earliest",
@@ -163,11 +164,13 @@ def _contribution_of(scored: DataFrame) -> DataFrame:
 
 
 def _ends(contributions: DataFrame) -> DataFrame:
+    """One contribution per comment, from its lowest and its highest offset."""
     ends = exprs(earliest="min(earliest)", latest="max(latest)")
     return contributions.groupBy("comment_id").agg(*ends)
 
 
 def _tallies(contributions: DataFrame, sign: int) -> DataFrame:
+    """What the comments add to, or take from, the sums of their category and of 'All'."""
     return contributions.selectExpr(
         f"{choices_matching('earliest.category')} AS category_filter",
         f"{sign}L AS comment_count",
@@ -178,6 +181,7 @@ def _tallies(contributions: DataFrame, sign: int) -> DataFrame:
 
 
 def _figures(tallies: DataFrame) -> DataFrame:
+    """The sums, which the next batch continues, with the shares and means that readers want."""
     shares = {f"{label}_pct": percent(label, "comment_count") for label in LABELS}
     return (
         _summed(tallies, ["category_filter"])
