@@ -34,7 +34,9 @@ def plain_files(tmp_path):
         # Broken on purpose.
         "video_documents/é a+b%.json": "{",
         "video_documents/empty.json": "",
-        "sentiment_lexicon.csv": "token,valence,boost,negates\nfine,0.8,,false\nnot,,,true\n",
+        "sentiment_lexicon.txt": "fine\t1.0\t0.4\t[1, 1]\nFINE\t2.0\nsuper\t2.5\nnoise\n",
+        "stop_words.txt": "The \n",
+        "manual_reviews.csv": 'text,comment_id,manual_label\n"two\nlines",new,neutral\n',
     }
     (tmp_path / "landed" / "video_documents").mkdir(parents=True)
     for name, text in contents.items():
@@ -61,6 +63,18 @@ def test_plan_parameters_are_options(spark, awkward_dir, capsys):
     assert "2025-12-01" in printed and "2025-11" not in printed
 
 
+def test_word_lists_and_review_sheets(spark, plain_files):
+    landing = Project(spark, plain_files).landing
+    lexicon = landing.table("sentiment_lexicon")
+    assert rows(lexicon.where("token IN ('dont', 'fine', 'noise', 'super')")) == [
+        ("dont", None, None, True),
+        ("fine", 1.5, None, False),
+        ("super", 2.5, 0.293, False),
+    ]
+    assert rows(landing.table("stop_words")) == [("the",)]
+    assert rows(landing.table("manual_reviews")) == [("new", None, "neutral", None)]
+
+
 def test_quoted_counts_in_raw_metadata_become_numbers(spark, plain_files):
     assert rows(video_headers(spark, plain_files), "channel_title", "view_count") == [("C", 12)]
 

@@ -6,11 +6,9 @@ from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.builders import land, stored
 from tests.support import by_key, in_duckdb, rows
-from threadtone.learning import classifier
 from threadtone.plans.learning import comment_topics, learned_sentiment
 from threadtone.plans.statements import statement
 from threadtone.project import Project
@@ -72,13 +70,11 @@ def test_held_out_verdicts_change_no_prediction(spark, samples, tmp_path, traine
     assert predictions_with(spark, samples, tmp_path, changed) == trained[1]
 
 
-def test_the_saved_model_predicts_the_same_and_its_accuracy_is_reported(trained):
+def test_the_saved_model_predicts_the_same_and_its_accuracy_is_reported(spark, samples, trained):
     project, predictions = trained
-    model = LogisticRegressionModel.load(project.versions("models/sentiment").latest())
-    again = classifier.with_prediction(project.scored(), model)
-    assert dict(rows(again, "comment_id", "predicted_label")) == {
-        key: row["predicted_label"] for key, row in predictions.items()
-    }
+    again = learned_sentiment(spark, samples / "sf0.01", project.state_dir, reuse_model=True)
+    assert by_key(again, "comment_id") == predictions
+    assert len(project.versions("models/sentiment").versions) == 1
     report = by_key(project.report("learned_sentiment").read("accuracy"), "data_split")["test"]
     assert report["model_pct"] >= report["rules_pct"] - 2
 

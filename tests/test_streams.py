@@ -47,6 +47,15 @@ def test_batches_restarts_and_redelivery_change_nothing(spark, tmp_path, plan):
     assert_matches_statement(plan(spark, landed, state_dir, topic), plan.__name__, landed)
 
 
+def test_the_consumer_can_keep_all_panels_current(spark, tmp_path):
+    for offset, text in enumerate(["good robot", "bad robot"]):
+        arrived = [message(offset, record(f"c{offset}", text))]
+        landed = land(tmp_path / "landed", comment_messages=arrived)
+        streams.consume_topic(spark, landed, tmp_path / "state", refresh_dashboard=True)
+        panel = Project(spark, landed, tmp_path / "state").report("dashboard").read("phrases")
+        assert panel.count() == offset + 1
+
+
 def test_documents_may_land_in_any_order(spark, tmp_path):
     files = sorted(Corpus(seed=2).tables()["video_documents"], key=lambda file: file["file_name"])
     for arrival in (files[1::2], files[::2]):

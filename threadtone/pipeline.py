@@ -1,4 +1,4 @@
-"""The whole flow from watch list to run summary, and the loads it is made of."""
+"""The whole flow from watch list to run summary, and the steps that jobs share with it."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
 from threadtone.operators import fetch
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.upsert import with_position
 from threadtone.project import Project
-from threadtone.reports import audits
+from threadtone.reports import audits, dashboard
+from threadtone.reports.filters import ALL
 from threadtone.runtime import checkpoint, concurrently
 from threadtone.sources import documents, topic
 from threadtone.sources.comment_table import Analyser
@@ -84,6 +86,17 @@ def analyse_and_report(project: Project, video_id: str | None = None) -> DataFra
     return processed
 
 
+def publish_dashboard(
+    project: Project, category: str = ALL, label: str = ALL
+) -> dict[str, DataFrame]:
+    """Publish all panels, from one state of the comment table and with the time of the refresh."""
+    scored = project.scored()
+    panels = dashboard.panels(scored, project.phrased(scored), project.files(), category, label)
+    now = F.lit(datetime.now(UTC))
+    stamped = {name: rows.withColumn("refreshed_at", now) for name, rows in panels.items()}
+    return project.report("dashboard").publish(**stamped)
+
+
 class Run:
     """One run of the flow for all listed videos: collect, load, analyse, summarise.
 

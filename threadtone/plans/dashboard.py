@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadtone.operators.analysis import ANALYSIS
+from threadtone.pipeline import publish_dashboard
 from threadtone.project import Project
 from threadtone.reports import dashboard, filters, phrases, word_cloud
 from threadtone.reports.filters import ALL
@@ -24,11 +24,7 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """Publish all panels for one filter choice from one state of the table, and list them."""
     project = Project(spark, data_dir, state_dir)
-    scored = project.scored()
-    panels = dashboard.panels(scored, project.phrased(scored), project.files(), category, label)
-    now = F.lit(datetime.now(UTC))
-    stamped = {name: rows.withColumn("refreshed_at", now) for name, rows in panels.items()}
-    return dashboard.panel_entries(project.report("dashboard").publish(**stamped))
+    return dashboard.panel_entries(publish_dashboard(project, category, label))
 
 
 def filter_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

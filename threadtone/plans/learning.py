@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.learning import classifier, lexicon, topics
@@ -21,18 +22,25 @@ def lexicon_expansion(
 
 
 def learned_sentiment(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, reuse_model: bool = False
 ) -> DataFrame:
-    """Train and save a model on manual verdicts, report its accuracy and label every comment."""
+    """Train and save a model on manual verdicts, report its accuracy and label every comment.
+
+    ``reuse_model`` takes the model that was saved last instead of training a new one.
+    """
     project = Project(spark, data_dir, state_dir)
     texts = project.comments(spread=True).select("comment_id", "text")
     verdicts = reviews.verdicts(project.landing.table("manual_reviews"))
     scored = with_sentiment(classifier.with_split(texts, verdicts), project.lexicon)
-    model = classifier.train(scored.where("data_split = 'train'"))
+    saved = project.versions("models/sentiment")
+    if reuse_model:
+        model = LogisticRegressionModel.load(saved.latest())
+    else:
+        model = classifier.train(scored.where("data_split = 'train'"))
 
     def save_model() -> None:
-        if model is not None:
-            project.versions("models/sentiment").add(model.save)
+        if model is not None and not reuse_model:
+            saved.add(model.save)
 
     predictions = classifier.with_prediction(scored, model).drop("text")
     predicted, _ = concurrently(spark, lambda: checkpoint(predictions), save_model)

@@ -25,12 +25,16 @@ def consume_topic(
     state_dir: str | None = None,
     topic: str | None = None,
     live: bool = False,
+    refresh_dashboard: bool = False,
 ) -> DataFrame:
-    """Validate each message, upsert it into the comment table and analyse new comments."""
+    """Validate each message, upsert it into the comment table and analyse new comments.
+
+    ``refresh_dashboard`` also republishes all panels after each batch, from the whole table.
+    """
     project = Project(spark, data_dir, state_dir)
     take_over_comments(project)
-    messages = project.message_stream(topic)
-    writer = consumers.into_comment_table(project, messages, topic or LANDED_TOPIC)
+    messages, feed = project.message_stream(topic), (topic or LANDED_TOPIC).partition("?")[0]
+    writer = consumers.into_comment_table(project, messages, feed, refresh_dashboard)
     batches.run(writer, project.path("progress/consume_topic"), live)
     return project.comment_table.comments().select(*CONTENT, *ANALYSIS)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadtone.sources import api, catalog, document_folder, documents, topic
+from threadtone.sources import api, catalog, document_folder, documents, lexicon, topic
 from threadtone.sources.files import Files
 
 SCHEMAS = {
@@ -19,7 +21,7 @@ SCHEMAS = {
     "video_catalog": catalog.SCHEMA,
     "manual_reviews": """
         comment_id string, reviewer_id bigint, manual_label string, reviewed_at timestamp""",
-    "sentiment_lexicon": "token string, valence double, boost double, negates boolean",
+    "sentiment_lexicon": lexicon.SCHEMA,
     "stop_words": "word string",
 }
 
@@ -27,8 +29,18 @@ _ROW_GROUP_BYTES = 128 << 20
 _MIN_TASK_BYTES = 128 << 10
 
 
-def _sheet(name: str):
-    return lambda spark, path: spark.read.csv(path, SCHEMAS[name], header=True, escape='"')
+def _read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Columns are found by name, so a filled-in review sheet can be read as it is."""
+    sheet = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    columns = []
+    for field in StructType.fromDDL(SCHEMAS["manual_reviews"]):
+        cell = sheet[field.name] if field.name in sheet.columns else F.lit(None)
+        columns.append(cell.try_cast(field.dataType).alias(field.name))
+    return sheet.select(columns)
+
+
+def _read_words(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).selectExpr("lower(trim(value)) AS word")
 
 
 # The form in which an input may land instead of ``<name>.parquet``: its ending and its reader.
@@ -37,9 +49,9 @@ _OTHER_FORMS = {
     "video_documents": ("", document_folder.read),
     "comment_pages": (".jsonl", api.read_page_log),
     "video_responses": (".jsonl", api.read_video_log),
-    "manual_reviews": (".csv", _sheet("manual_reviews")),
-    "sentiment_lexicon": (".csv", _sheet("sentiment_lexicon")),
-    "stop_words": (".csv", _sheet("stop_words")),
+    "manual_reviews": (".csv", _read_reviews),
+    "sentiment_lexicon": (".txt", lexicon.read_word_list),
+    "stop_words": (".txt", _read_words),
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadtone.operators.joins import matching
-from threadtone.pipeline import load_documents, load_messages
+from threadtone.pipeline import load_documents, load_messages, publish_dashboard
 from threadtone.project import Project
 from threadtone.runtime import checkpoint
 from threadtone.sources import documents, topic
@@ -17,16 +17,21 @@ from threadtone.sources.tables import Log
 from threadtone.streaming.batches import for_each_batch, for_each_first_sighting
 
 
-def into_comment_table(project: Project, messages: DataFrame, feed: str) -> DataStreamWriter:
+def into_comment_table(
+    project: Project, messages: DataFrame, feed: str, refresh_dashboard: bool = False
+) -> DataStreamWriter:
     """Upsert valid messages, analysing each new comment in the same write; quarantine the rest.
 
     Analysis reads ``text``, which later versions leave alone, so it does not matter whether an
     edit arrives in the same batch as the original.
     """
-    analyse = partial(project.analyse, text="text")
-    return for_each_batch(
-        messages, lambda batch, tag: load_messages(project, batch, feed, tag, analyse)
-    )
+
+    def load(batch: DataFrame, tag: str) -> None:
+        load_messages(project, batch, feed, tag, partial(project.analyse, text="text"))
+        if refresh_dashboard:
+            publish_dashboard(project)
+
+    return for_each_batch(messages, load)
 
 
 def documents_into_comment_table(project: Project, landed: DataFrame) -> DataStreamWriter:
