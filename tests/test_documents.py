@@ -4,10 +4,10 @@ import json
 
 from tests.builders import NOON, at, block, document, frame, land, pages, record, response
 from tests.support import rows
-from threadtone.operators.fetch import merge_entries
 from threadtone.plans.collecting import merge_video_documents
 from threadtone.project import Project
 from threadtone.sources import documents
+from threadtone.sources.fetch import merge_entries
 
 
 def files(spark, *landed: dict):

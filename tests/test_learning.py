@@ -117,6 +117,15 @@ def test_topics_carry_information_and_none_swallows_the_corpus(spark, samples):
     assert set(topics) == set(range(8)) and max(Counter(topics).values()) <= len(topics) / 2
 
 
+def test_a_text_in_a_third_of_all_comments_does_not_swallow_the_rest(spark, samples, tmp_path):
+    comments = pq.read_table(samples / "sf0.01" / "stored_comments.parquet").to_pylist()
+    comments += [stored(f"copy{n}", "great camera and battery") for n in range(len(comments) // 2)]
+    stop_words = pq.read_table(samples / "sf0.01" / "stop_words.parquet").to_pylist()
+    data_dir = land(tmp_path, stored_comments=comments, stop_words=stop_words)
+    sizes = Counter(rows(comment_topics(spark, data_dir), "topic_no"))
+    assert max(sizes.values()) <= sizes.total() / 2
+
+
 def test_topics_describe_exactly_the_comments_with_terms(spark, awkward_dir, tmp_path):
     terms, project = terms_by_comment(awkward_dir), Project(spark, awkward_dir, tmp_path)
     vocabulary = {term for bag in terms.values() for term in bag}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.scores import MEAN_SCORE
 from threadtone.functions.sql import exprs
 from threadtone.operators.analysis import with_content_words
+from threadtone.operators.joins import join_lookup
 from threadtone.operators.ranking import top
 from threadtone.operators.totals import with_overall
 from threadtone.operators.vocabulary import Vocabulary
@@ -47,13 +48,13 @@ def with_terms(
         .groupBy("word")
         .count()
         .where(f"count >= {min_comments}")
+        .select("word")
     )
-    terms = "filter(words, (word, i) -> entries[i] IS NOT NULL)"
+    uses = bags.selectExpr("comment_id", "sentiment_score", "explode(content_words) AS word")
     return (
-        Vocabulary.of_words(common)
-        .compute(bags, "terms", words="content_words", result=terms)
-        .drop("content_words")
-        .where("size(terms) > 0")
+        join_lookup(uses, common, ["word"], "comment_id")
+        .groupBy("comment_id", "sentiment_score")
+        .agg(*exprs(terms="sort_array(collect_list(word))"))
     )
 
 

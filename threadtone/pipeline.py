@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
-from threadtone.operators import fetch
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.upsert import with_position
 from threadtone.project import Project
 from threadtone.reports import audits, dashboard
 from threadtone.reports.filters import ALL
 from threadtone.runtime import checkpoint, concurrently
-from threadtone.sources import documents, topic
+from threadtone.sources import documents, fetch, topic
 from threadtone.sources.comment_table import Analyser
 
 LANDED_TOPIC = "landed messages"

@@ -6,11 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators import fetch
 from threadtone.operators.joins import join_lookup
 from threadtone.project import Project
 from threadtone.runtime import checkpoint, concurrently
-from threadtone.sources import api, catalog, documents
+from threadtone.sources import api, catalog, documents, fetch
 from threadtone.sources.topic import encode, publish
 
 

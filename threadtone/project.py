@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.operators.analysis import with_phrases, with_sentiment
-from threadtone.operators.fetch import VIDEOS_SCHEMA, Fetch
 from threadtone.operators.vocabulary import Vocabulary
 from threadtone.runtime import shared_dir
 from threadtone.sources import api, documents, topic
 from threadtone.sources.comment_table import CommentTable
+from threadtone.sources.fetch import VIDEOS_SCHEMA, Fetch
 from threadtone.sources.landing import Landing
 from threadtone.sources.tables import Layout, Log, Report, Table, Versions
 
@@ -141,8 +141,12 @@ class Project:
 
     def fetch(self) -> Fetch:
         """The incremental fetch of the listed videos. A missing watch list is an error."""
-        landed = map(self.landing.table, ("video_catalog", "video_responses", "comment_pages"))
-        return Fetch(*landed, self.files())
+        return Fetch(
+            catalog=self.landing.table("video_catalog"),
+            responses=self.landing.table("video_responses"),
+            pages=self.landing.table("comment_pages"),
+            files=self.files(),
+        )
 
     def _inherited(self, name: str) -> DataFrame | None:
         if self._from_scratch or not self.landing.has(name):

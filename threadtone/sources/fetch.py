@@ -62,6 +62,7 @@ class Fetch:
         known = checkpoint(documents.known_ids(files))
         self._files = files
         self._pages = pages.where("page_no >= 1")
+        # With the comment id in the key, a large video spreads over all partitions.
         self._unknown = checkpoint(
             api.page_items(self._pages).join(known, ["video_id", "comment_id"], "left_anti")
         )
