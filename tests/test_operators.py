@@ -79,7 +79,8 @@ def test_components_follow_long_chains_without_help_from_batches(spark):
     links = [*zip(chain, chain[1:]), *((leaf, 50) for leaf in range(10, 40))]
     links += [(1, 2), (2, 1), (7, 7)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        found = connected_components(spark.createDataFrame(links, "a int, b int"), "a", "b")
+        edges = spark.createDataFrame(links, "a int, b int")
+        found = connected_components(edges, "a", "b", edges_per_task=2)
     assert rows(found) == [
         (2, 1),
         *((node, 10) for node in [*range(11, 40), 50]),

@@ -11,18 +11,27 @@ from threadtone.functions.sql import exprs
 from threadtone.operators.joins import join_lookup
 from threadtone.runtime import checkpoint
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+
+def connected_components(
+    links: DataFrame, one: str, other: str, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """For each linked ``node`` that is not the smallest of its component, that smallest ``root``.
 
     Edges point from a ``high`` node to a ``low`` one and are rewired until each component is a
     star around its smallest node. Their number never grows, and chains shrink geometrically.
+    Before each step, every task contracts its own ``edges_per_task`` edges in memory.
     """
     edges = links.where(f"{one} != {other}").select(
         *exprs(high=f"greatest({one}, {other})", low=f"least({one}, {other})")
     )
     while True:
-        edges = checkpoint(_combine_batches(edges.distinct()))
+        edges = checkpoint(edges.distinct())
+        tasks = edges.count() // edges_per_task + 1
+        edges = checkpoint(_contract(edges.coalesce(tasks), edges_per_task))
+        if tasks == 1:
+            return edges.toDF("node", "root")
         if _are_stars(edges):
             return edges.distinct().toDF("node", "root")
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -54,23 +63,30 @@ def _are_stars(edges: DataFrame) -> bool:
     return torn.isEmpty()
 
 
-def _combine_batches(edges: DataFrame) -> DataFrame:
-    """Turn the edges of each Arrow batch into stars: a combiner that saves whole iterations."""
+def _contract(edges: DataFrame, most_nodes: int) -> DataFrame:
+    """Turn the edges of each task into stars: a combiner that saves whole iterations."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(node, parents: dict):
+        parents = {}
+
+        def root(node):
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
             return node
 
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            return pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
+
         for batch in batches:
-            parents = {}
             for edge in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
-                low, high = sorted(root(node, parents) for node in edge)
+                low, high = sorted(root(node) for node in edge)
                 if low != high:
                     parents[high] = low
-            roots = [root(node, parents) for node in parents]
-            yield pa.record_batch([list(parents), roots], schema=batch.schema)
+                if len(parents) >= most_nodes:
+                    yield stars(batch.schema)
+                    parents.clear()
+        if parents:
+            yield stars(batch.schema)
 
     return edges.mapInArrow(to_stars, edges.schema)

@@ -41,9 +41,27 @@ def join_lookup(
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
+    sizes = rows.groupBy(*on).agg(*exprs(size="count(*)"))
+    return _join_salted(rows, lookup, sizes, on, spread_by, how)
 
-    salts = f"int(ceil(count(*) / {_setting(rows, ROWS_PER_SALT_SETTING)}))"
-    hot = rows.groupBy(*on).agg(*exprs(_salts=salts)).where("_salts > 1")
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate of themselves, whose column ``size`` counts each key's rows.
+
+    Such a table grows with the rows, so it is always shuffled; hot keys are salted as in
+    ``join_lookup``, without counting the rows a second time.
+    """
+    groups = checkpoint(groups)
+    return _join_salted(rows, groups, groups, on, spread_by, how)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, sizes: DataFrame, on: list[str], spread_by: str, how: str
+) -> DataFrame:
+    salts = f"int(ceil(size / {_setting(rows, ROWS_PER_SALT_SETTING)}))"
+    hot = sizes.select(*on, *exprs(_salts=salts)).where("_salts > 1")
     hot = F.broadcast(checkpoint(hot.orderBy(F.desc("_salts")).limit(_HOTTEST_KEYS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
