@@ -1,8 +1,8 @@
 """A generative model of noisy voters and a hidden binary label (Ratner et al., 2016).
 
-Given the label, the votes form a tree: each voter depends on the one that it is most correlated
-with (Chow and Liu, 1968), so voters that repeat each other are not counted twice. Accuracies and
-the tree are estimated together by expectation maximisation, from counts of vote patterns.
+Given the label, the votes form a forest: a voter depends on the one that it is most correlated with
+(Chow and Liu, 1968), so voters that repeat each other are not counted twice. Accuracies and the
+forest are estimated together by expectation maximisation, from counts of vote patterns.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
+_GUESS_ROWS = 2
 _TOLERANCE = 1e-6
+# Weaker agreement is left for the label to explain; else the label could hardly be identified.
+_LEAST_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -35,11 +38,13 @@ class LabelModel:
         """Fit to patterns of 0/1 ``votes`` that occur ``counts`` times, from a first ``guess``.
 
         ``known`` is a pattern's true label, or NaN. Known labels stay fixed and anchor the rest.
+        The guess keeps the weight of a few rows, which steadies patterns too rare to learn from.
         """
-        belief = np.where(np.isnan(known), guess, known)
+        belief, trust = np.where(np.isnan(known), guess, known), counts / (counts + _GUESS_ROWS)
         for _ in range(most_steps):
             model = cls._most_likely(votes, counts, belief)
-            before, belief = belief, np.where(np.isnan(known), model.posterior(votes), known)
+            estimate = guess + trust * (model.posterior(votes) - guess)
+            before, belief = belief, np.where(np.isnan(known), estimate, known)
             if counts @ np.abs(belief - before) <= _TOLERANCE * counts.sum():
                 break
         return model
@@ -57,15 +62,15 @@ class LabelModel:
         joint = tallies / tallies.sum(axis=(3, 4), keepdims=True)
         prior = (counts @ belief + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)
 
-        apart = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True)
-        information = (joint * np.log(joint / apart)).sum(axis=(3, 4))
-        return cls(prior, joint, _heaviest_tree(np.tensordot([1 - prior, prior], information, 1)))
+        independent = cls(prior, joint, parents=np.arange(voters))
+        return cls(prior, joint, _heaviest_forest(np.abs(independent.correlations)))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
         voters = np.arange(len(self.parents))
         tables = self.joint[:, self.parents, voters]
-        tables[:, 0] = tables[:, 0].sum(axis=1, keepdims=True)
+        roots = self.parents == voters
+        tables[:, roots] = tables[:, roots].sum(axis=2, keepdims=True)
         logs = np.log(tables / tables.sum(axis=3, keepdims=True))
         evidence = (logs[1] - logs[0])[voters, votes[:, self.parents], votes].sum(axis=1)
         return sigmoid(evidence + np.log(self.prior / (1 - self.prior)))
@@ -80,8 +85,9 @@ class LabelModel:
     def correlations(self) -> np.ndarray:
         """For each two voters, the correlation of their votes that the label does not explain."""
         one, other = self.joint.sum(axis=4)[..., 1], self.joint.sum(axis=3)[..., 1]
-        covariance = np.tensordot([1 - self.prior, self.prior], self.joint[..., 1, 1] - one * other, 1)
-        spread = np.tensordot([1 - self.prior, self.prior], one * (1 - one), 1)
+        shares = [1 - self.prior, self.prior]
+        covariance = np.tensordot(shares, self.joint[..., 1, 1] - one * other, 1)
+        spread = np.tensordot(shares, one * (1 - one), 1)
         return covariance / np.sqrt(spread * spread.T)
 
 
@@ -89,11 +95,13 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """The parent of each node in a maximum spanning tree; node 0 is the root and its own parent."""
-    parents, inside = np.zeros(len(weights), dtype=int), np.arange(len(weights)) == 0
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning tree without its weak edges; a root is its own."""
+    parents, inside = np.arange(len(weights)), np.arange(len(weights)) == 0
     while not inside.all():
         crossing = np.where(inside[:, None] & ~inside, weights, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), weights.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if weights[parent, child] >= _LEAST_CORRELATION:
+            parents[child] = parent
     return parents

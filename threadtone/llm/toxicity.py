@@ -114,7 +114,7 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, panel: Panel) -> LabelM
     tally = tally.sort_values(["ballot", "label"])
     votes = (tally["ballot"].to_numpy(np.int64)[:, None] >> bits) & 1
     counts, known = tally["count"].to_numpy(float), tally["label"].to_numpy(float)
-    return LabelModel.fit(votes, counts, known, guess=1 - 0.5 ** votes.sum(axis=1))
+    return LabelModel.fit(votes, counts, known, guess=1 - 0.25 ** votes.sum(axis=1))
 
 
 def _describe(texts: pa.Array, panel: Panel) -> tuple[np.ndarray, Features]:
