@@ -25,6 +25,8 @@ from threadtone.runtime import checkpoint
 # From the payloads of a chunk, a function that says which of some rows are similar to one row.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+_FEWEST_NODES = 4
+
 
 def link_within_groups(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, block_bytes: int
@@ -38,7 +40,7 @@ def link_within_groups(
     """
     members = members.withColumn("bytes", F.col("bytes") + ROW_BYTES)
     groups = members.groupBy("group").agg(
-        *exprs(size="count(*)", blocks=f"ceil(sum(bytes) / {block_bytes})")
+        *exprs(size="count(*)", blocks=_blocks("sum(bytes)", "count(*)", block_bytes))
     )
     members = checkpoint(join_groups(members, groups.where("size > 1"), ["group"], "node"))
 
@@ -54,6 +56,11 @@ def link_within_groups(
     return connected_components(roots.union(links_in(remaining)), "node", "root")
 
 
+def _blocks(size: str, nodes: str, block_bytes: int) -> str:
+    """How many blocks some nodes need. Very large nodes still share one, or most would be empty."""
+    return f"ceil(least(({size}) / {block_bytes}, ({nodes}) / {_FEWEST_NODES}))"
+
+
 def _own_blocks(members: DataFrame) -> DataFrame:
     tiles = """transform(sequence(1, least(blocks, 2)),
         cut -> xxhash64(group, cut, pmod(xxhash64(node, group, cut), blocks)))"""
@@ -68,12 +75,15 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame, block_bytes: int) ->
         "group", "node", "bytes", *exprs(label="coalesce(root, node)")
     )
     parts = labelled.groupBy("group", "label").agg(*exprs(nodes="count(*)", bytes="sum(bytes)"))
+    main = "max(struct(bytes, nodes, label))"
     groups = parts.groupBy("group").agg(
         *exprs(
             size="sum(nodes)",
-            main="max(struct(bytes, label)).label",
-            inside=f"ceil(max(bytes) / {block_bytes})",
-            outside=f"ceil((sum(bytes) - max(bytes)) / {block_bytes})",
+            main=f"{main}.label",
+            inside=_blocks(f"{main}.bytes", f"{main}.nodes", block_bytes),
+            outside=_blocks(
+                f"sum(bytes) - {main}.bytes", f"sum(nodes) - {main}.nodes", block_bytes
+            ),
         )
     )
     torn = checkpoint(groups.where("outside > 0"))
