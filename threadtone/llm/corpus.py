@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
+from threadtone.runtime import checkpoint
 
 # No text may use more than this share of a sample's bytes, so that none crowds out the others.
 _LARGEST_SHARE = 0.25
@@ -58,6 +59,16 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return agreed.selectExpr("doc_id", "int(label) AS label")
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest ``draw``, which is a 64-bit hash.
+
+    Hashes are uniform, so all but about twice as many can be ruled out before any task sorts them.
+    """
+    rows, wanted = checkpoint(rows), 2 * count + 100
+    highest = (2**64 - 1) * wanted // max(rows.count(), wanted) - 2**63
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(count)
+
+
 def sample_texts(docs: DataFrame, rows: int, total_bytes: int, by: tuple = ()) -> DataFrame:
     """Distinct whole texts, at most ``rows`` and ``total_bytes`` for each value of ``by``.
 
@@ -72,7 +83,7 @@ def sample_texts(docs: DataFrame, rows: int, total_bytes: int, by: tuple = ()) -
     if by:
         first = draws.withColumn("place", F.row_number().over(in_order)).where(f"place <= {rows}")
     else:
-        first = draws.orderBy("draw", "bytes").limit(rows)
+        first = lowest_draws(draws, rows)
     chosen = first.withColumn("used", F.sum("bytes").over(in_order)).where(f"used <= {total_bytes}")
     return texts.join(F.broadcast(chosen), keys, "left_semi").select(*by, "text").distinct()
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
 from threadtone.llm.arrays import list_array, struct_array, unit_rows
-from threadtone.llm.corpus import spare_name, with_fields
+from threadtone.llm.corpus import lowest_draws, spare_name, with_fields
 from threadtone.llm.quantiser import ProductQuantiser
 from threadtone.llm.tasks import batch_function, broadcast_model
 from threadtone.operators.components import connected_components
@@ -132,9 +132,9 @@ def _search_space(nodes: DataFrame, length: int, count: int, search: Search) ->
 
 def _fit(nodes: DataFrame, length: int, count: int, search: Search) -> ProductQuantiser:
     rows = max(1, min(count, search.sample_values // length))
-    chosen = nodes.select("content").orderBy("content").limit(rows)
-    sample = nodes.join(F.broadcast(chosen), "content").select("content.*", "embedding").toArrow()
-    sample = unit_rows(_matrix(sample.sort_by("high")["embedding"].combine_chunks()))
+    chosen = lowest_draws(nodes.selectExpr("node", "content.high AS draw"), rows)
+    sample = nodes.join(F.broadcast(chosen), "node").select("draw", "embedding").toArrow()
+    sample = unit_rows(_matrix(sample.sort_by("draw")["embedding"].combine_chunks()))
     lists = search.lists or min(2 * math.isqrt(count), rows // _SAMPLE_ROWS_PER_LIST + 1)
     return ProductQuantiser.fit(sample, lists, search.threshold, search.recall)
 

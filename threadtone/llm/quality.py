@@ -22,7 +22,7 @@ from threadtone.llm.arrays import (
     unit_rows,
     window_hashes,
 )
-from threadtone.llm.corpus import binary_labels, keyed_texts, with_fields
+from threadtone.llm.corpus import binary_labels, keyed_texts, lowest_draws, with_fields
 from threadtone.llm.tasks import broadcast_model, text_function
 from threadtone.llm.words import SPACED, Words
 
@@ -120,14 +120,14 @@ def fit_quality(
     texts = keyed_texts(docs)
     labelled = texts.selectExpr("row", "row.*").join(binary_labels(labels), "doc_id")
     distinct = labelled.groupBy("text_hash", "label").agg(F.min("row").alias("row"))
-    chosen = distinct.orderBy("text_hash", "label").limit(examples)
+    chosen = lowest_draws(distinct.withColumn("draw", F.xxhash64("text_hash", "label")), examples)
     as_terms = text_function(_term_lists, "array<float>")
     sample = texts.join(F.broadcast(chosen), "row").dropDuplicates(["row"])
-    sample = sample.select("text_hash", "label", as_terms("text").alias("terms")).toArrow()
+    sample = sample.select("draw", "label", as_terms("text").alias("terms")).toArrow()
     if not len(sample):
         return QualityModel(np.empty((0, 0)), np.empty((0, 0)), np.empty(0), neighbours)
 
-    sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+    sample = sample.sort_by("draw")
     terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
     terms = unit_rows(terms.astype(np.float64))
     axes = _singular_axes(terms, dimensions)
