@@ -78,9 +78,8 @@ def test_components_follow_long_chains_without_help_from_batches(spark):
     Random(5).shuffle(chain)
     links = [*zip(chain, chain[1:]), *((leaf, 50) for leaf in range(10, 40))]
     links += [(1, 2), (2, 1), (7, 7)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        edges = spark.createDataFrame(links, "a int, b int")
-        found = connected_components(edges, "a", "b", edges_per_task=2)
+    edges = spark.createDataFrame(links, "a int, b int")
+    found = connected_components(edges, "a", "b", edges_per_task=1)
     assert rows(found) == [
         (2, 1),
         *((node, 10) for node in [*range(11, 40), 50]),

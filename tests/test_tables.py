@@ -1,8 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import physical_plan, rows, settings
-from threadtone.sources.tables import Layout, Log, Report, Table
+from threadtone.sources.files import Files
+from threadtone.sources.tables import MOST_CHANGES, Layout, Table
+from threadtone.sources.versions import Conflict, Log, Report
 
 LAYOUT = Layout("k int, v string", key=("k",))
 
@@ -22,7 +27,7 @@ def test_merges_replace_all_rows_of_their_keys(spark, tmp_path):
 
     reopened = Table(spark, str(tmp_path), LAYOUT)
     assert rows(reopened.read()) == [(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "e")]
-    assert rows(reopened.read(before="first")) == [(1, "a"), (2, "a")]
+    assert rows(reopened.read(reopened.before("first"))) == [(1, "a"), (2, "a")]
     assert rows(reopened.written("second")) == [(3, "d"), (3, "e")]
 
 
@@ -68,11 +73,67 @@ def test_an_overtaken_writer_fails(spark, tmp_path):
     slow, quick = (Table(spark, str(tmp_path), LAYOUT) for _ in range(2))
     slow.read()
     quick.replace(values(spark, "(1, 'quick')"))
-    with pytest.raises(RuntimeError, match="Another job"):
+    with pytest.raises(Conflict, match="Another job"):
         slow.replace(values(spark, "(1, 'slow')"))
     assert rows(Table(spark, str(tmp_path), LAYOUT).read()) == [(1, "quick")]
 
 
+def test_of_two_writers_that_commit_at_once_exactly_one_succeeds(spark, tmp_path, monkeypatch):
+    together, claim = Barrier(2, timeout=60), Files.claim
+
+    def claim_together(*arguments):
+        together.wait()
+        return claim(*arguments)
+
+    def write(name: str) -> str:
+        Table(spark, str(tmp_path), LAYOUT).merge(values(spark, f"(1, '{name}')"), name)
+        return name
+
+    Table(spark, str(tmp_path), LAYOUT).replace(values(spark, "(1, 'start')"))
+    monkeypatch.setattr(Files, "claim", claim_together)
+    with ThreadPoolExecutor(2) as pool:
+        attempts = [pool.submit(write, name) for name in "ab"]
+    won, lost = sorted(attempts, key=lambda attempt: attempt.exception() is not None)
+    table = Table(spark, str(tmp_path), LAYOUT)
+    assert isinstance(lost.exception(), Conflict) and rows(table.read()) == [(1, won.result())]
+    assert [name for name in "ab" if table.has(name)] == [won.result()]
+
+
+@pytest.fixture
+def large(spark, tmp_path) -> Table:
+    layout = Layout("k string, v string", key=("k",), bucketed=True)
+    table = Table(spark, f"{tmp_path}/it's here", layout)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS k", "md5(string(id)) AS v"))
+    return table
+
+
+def test_a_small_batch_opens_only_its_buckets(spark, large):
+    large.merge(values(spark, "('7', 'new')"))
+    found = large.lookup(values(spark, "('7', '')"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(found)
+    assert rows(found) == [("7", "new")]
+    assert "SelectedBucketsCount: 1 out of 8" in plan and plan.count("EqualTo(k,7)") == 2
+
+
+def test_reading_never_shuffles_the_full_copy(spark, large, as_if_large):
+    large.merge(values(spark, "('7', 'new'), ('x', 'new')"))
+    plan = physical_plan(large.read())
+    assert plan.count("Exchange") == 1 and plan.index("Bucketed: true") < plan.index("Exchange")
+    assert large.read().count() == 20_001 and spark.catalog.listTables() == []
+
+
+def test_small_changes_stay_few_without_rewriting_the_table(spark, large):
+    (full_copy,) = {file.rsplit("/", 1)[0] for file in large.read().inputFiles()}
+    for n in range(20):
+        large.merge(values(spark, f"('{n % 7}', 'write {n}')"))
+        folders = {file.rsplit("/", 1)[0] for file in large.read().inputFiles()}
+        assert full_copy in folders and len(folders) <= MOST_CHANGES
+    newest = sorted((f"{n % 7}", f"write {n}") for n in range(13, 20))
+    assert rows(large.read().where("v LIKE 'write%'")) == newest
+    assert rows(large.keys_changed(since=large.number - 2)) == [("4",), ("5",)]
+
+
 def test_a_report_changes_in_all_tables_or_in_none(spark, tmp_path):
     old, new = values(spark, "(1, 'old')"), values(spark, "(1, 'new')")
     Report(spark, str(tmp_path)).publish(one=old, two=old)

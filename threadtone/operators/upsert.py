@@ -49,8 +49,14 @@ def collapse(versions: DataFrame) -> DataFrame:
     )
 
 
-def upserted_rows(stored: DataFrame, incoming: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The table rows that ``incoming``, a result of ``collapse``, inserts or changes."""
+def upserted_rows(
+    stored: DataFrame, incoming: DataFrame, loaded_at: datetime, only_differences: bool = False
+) -> DataFrame:
+    """The table rows that ``incoming``, a result of ``collapse``, inserts or changes.
+
+    With ``only_differences`` a row is left out if only its stamp and position would change, which
+    suits a feed that arrives all at once.
+    """
     known = stored.selectExpr("comment_id", "struct(*) AS old")
     compared = incoming.join(known, "comment_id", "left").withColumns(
         {
@@ -67,7 +73,9 @@ def upserted_rows(stored: DataFrame, incoming: DataFrame, loaded_at: datetime) -
     )
     from_first = (*FROM_FIRST_VERSION, "first_position")
     from_last = (*FROM_LAST_VERSION, "cleaned_text", "last_position")
-    return compared.where("is_first OR is_last").selectExpr(
+    same = " AND ".join(f"{name} <=> old.{name}" for name in (*FROM_LAST_VERSION, "cleaned_text"))
+    refreshes = f"is_last AND NOT ({same})" if only_differences else "is_last"
+    return compared.where(f"is_first OR {refreshes}").selectExpr(
         "comment_id",
         *(f"IF(is_first, {name}, old.{name}) AS {name}" for name in from_first),
         *(f"IF(is_last, {name}, old.{name}) AS {name}" for name in from_last),

@@ -45,13 +45,15 @@ class CommentTable(Table):
     """Comments by ``comment_id``. Phrases are stored as JSON list text.
 
     ``inherited`` are comments from before the table was first written, without derived columns.
+    Each change starts from the latest state and is redone if another job commits first, so that a
+    live consumer and batch jobs can share the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
         if inherited is not None:
             cleaned = inherited.withColumn("cleaned_text", F.expr(clean_text("text")))
             inherited = empty_frame(spark, SCHEMA).unionByName(cleaned, allowMissingColumns=True)
-        super().__init__(spark, path, Layout(SCHEMA, key=("comment_id",)), inherited)
+        super().__init__(spark, path, Layout(SCHEMA, key=("comment_id",), bucketed=True), inherited)
 
     def comments(self) -> DataFrame:
         """The current rows with ``phrases`` as an array."""
@@ -63,37 +65,52 @@ class CommentTable(Table):
         loaded_at: datetime,
         tag: str | None = None,
         analyse: Analyser | None = None,
+        only_differences: bool = False,
     ) -> None:
         """Insert new comments and refresh known ones; with ``analyse``, none is left pending."""
-        if self.has(tag):
-            return
-        incoming = self._prepared(collapse(versions))
-        rows = upserted_rows(self.lookup(incoming), incoming, loaded_at)
-        if analyse:
-            rows = _completed(checkpoint(rows), F.expr(PENDING), analyse)
-        self.merge(rows, tag)
+
+        def apply() -> None:
+            rows = upserted_rows(self.lookup(incoming), incoming, loaded_at, only_differences)
+            if analyse:
+                rows = _completed(checkpoint(rows), F.expr(PENDING), analyse)
+            self.merge(rows, tag)
+
+        if not self.has(tag):
+            incoming = self._prepared(collapse(versions))
+            self.retrying(apply)
+
+    def rebuild(self, versions: DataFrame, loaded_at: datetime) -> None:
+        """Make the table what these versions make of an empty one. Its old rows are never read."""
+        rows = upserted_rows(empty_frame(self.spark, SCHEMA), collapse(versions), loaded_at)
+        self.retrying(lambda: self.replace(rows))
 
     def update(self, updates: DataFrame) -> None:
         """Overwrite the columns of ``updates`` in the comments it names. No row is added."""
         updates = self._prepared(stored_form(updates) if "phrases" in updates.columns else updates)
-        replaced = [name for name in updates.columns if name not in self.key]
-        self.merge(self.lookup(updates).drop(*replaced).join(updates, self.key))
+        stale = [name for name in updates.columns if name not in self.key]
+        self.retrying(lambda: self.merge(self.lookup(updates).drop(*stale).join(updates, self.key)))
 
     def analyse_pending(
         self, analyse: Analyser, tag: str | None = None, video_id: str | None = None
     ) -> DataFrame:
         """Analyse the comments, of one video or all, that lack a label or phrases; return them."""
-        rows = self.read(before=tag)
-        due = F.expr(PENDING) if video_id is None else F.expr(PENDING) & (rows.video_id == video_id)
-        if self.exists():
-            self.merge(_analysed(rows, due, analyse), tag)
-        else:
-            self.replace(_completed(rows, due, analyse), tag)
-        return rows.where(due)
+        due = F.expr(PENDING) & (F.lit(True) if video_id is None else F.col("video_id") == video_id)
+
+        def apply() -> DataFrame:
+            rows = self.read(self.before(tag))
+            if not self.exists():
+                self.replace(_completed(rows, due, analyse), tag)
+            elif tag or not rows.where(due).isEmpty():
+                self.merge(_analysed(rows, due, analyse), tag)
+            return rows.where(due)
+
+        return self.retrying(apply)
 
     def _prepared(self, changes: DataFrame) -> DataFrame:
         """Compute the changes, and meanwhile write inherited comments for them to apply to."""
-        return concurrently(self.spark, lambda: checkpoint(changes), self.adopt_initial)[0]
+        return concurrently(
+            self.spark, lambda: checkpoint(changes), lambda: self.retrying(self.adopt_initial)
+        )[0]
 
 
 def _analysed(rows: DataFrame, due: Column, analyse: Analyser) -> DataFrame:

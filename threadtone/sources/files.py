@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+from threadtone.runtime import shared_dir, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 class Usage(NamedTuple):
@@ -18,20 +26,61 @@ class Files:
     """The file system that holds ``root``, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def usage(self, path: str) -> Usage:
         summary = self._system.getContentSummary(self._path(path))
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def glob(self, pattern: str) -> list[str]:
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a pattern. For what may be many, use ``listing``."""
         found = self._system.globStatus(self._path(pattern)) or []
-        return [status.getPath().toString() for status in found]
+        return [status.getPath().getName() for status in found]
+
+    def listing(self, folder: str) -> DataFrame:
+        """The ``path`` and ``bytes`` of the files in a folder. The list never leaves the JVM."""
+        jvm, target = self._spark._jvm, f"{shared_dir(self._spark)}/listing-{uuid.uuid4().hex}"
+        listed = self._system.listStatusIterator(self._path(folder))
+        statuses = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(listed)
+        stream = Files(self._spark, target)._system.create(self._path(target))
+        try:
+            jvm.org.apache.commons.io.IOUtils.writeLines(statuses, "\0", stream, "UTF-8")
+        finally:
+            stream.close()
+        status = r"r'(?s)\{path=(.*); isDirectory=false; length=(\d+)'"
+        return (
+            self._spark.read.text(target, lineSep="\0")
+            .where(f"value RLIKE {status}")
+            .selectExpr(
+                f"regexp_extract(value, {status}, 1) AS path",
+                f"try_cast(regexp_extract(value, {status}, 2) AS BIGINT) AS bytes",
+            )
+        )
+
+    def mark(self, path: str) -> None:
+        """Leave a marker, which is an empty folder."""
+        self._system.mkdirs(self._path(path))
+
+    def claim(self, folder: str, name: str) -> bool:
+        """Create ``folder`` with the marker ``name`` in one step; of rivals exactly one succeeds.
+
+        This needs atomic renames, as HDFS and POSIX file systems have and S3 has not.
+        """
+        staged = f"{folder}-{uuid.uuid4().hex}"
+        self.mark(f"{staged}/{name}")
+        self._system.rename(self._path(staged), self._path(folder))
+        return self.exists(f"{folder}/{name}")
+
 
-    def touch(self, path: str) -> None:
-        """Create an empty file; one that exists already is an error."""
-        self._system.create(self._path(path), False).close()
+def task_file_system(address: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a ``Files.address``."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe=":/@"))

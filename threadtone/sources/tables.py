@@ -1,116 +1,44 @@
-"""Parquet outputs that change wholly or not at all.
+"""Keyed tables: a full copy in Parquet with a few folders of changed rows on top.
 
-Every write goes to a new numbered folder and counts once a marker has been put into it. No file is
-ever overwritten or deleted, so readers keep a consistent view and a job that stops midway leaves
-nothing visible. A write may carry a *tag*, such as a stream's batch number; a second write with
-the same tag is skipped, which makes restarts safe. Each output takes one writer at a time: a write
-that another has overtaken fails instead of hiding it.
+A large table's full copy is a bucketed, sorted Spark table. So it is joined with its changes
+without being shuffled, and a lookup of a few keys opens only their buckets and pages.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import takewhile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.operators.joins import matching
-from threadtone.runtime import concurrently, empty_frame
-from threadtone.sources.files import Files
+from threadtone.sources.versions import Conflict, Version, Versions, scan
 
-_FULL, _CHANGES = "full", "changes"
-_MARKER = "_FINISHED"
+MOST_CHANGES = 8
+# Up to this many keys become a filter on the scan; more would touch most buckets anyway.
+PUSHED_KEYS = 1000
 
-# Changes are folded into a new full copy once they are this many and this large a share of it,
-# so rewriting costs a constant multiple of what was changed.
-_COMPACT_AFTER_WRITES = 8
+# Changes make a new full copy once they are this share of it, so that rewriting costs a constant
+# multiple of what was changed.
 _COMPACT_AFTER_SHARE = 0.25
+_BUCKETS = "_buckets"
+_FOLDED = "folded"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's DDL schema, and the never-null columns by which its rows are replaced."""
+    """A table's DDL schema, and the never-null columns by which its rows are replaced.
+
+    A ``bucketed`` table has a single key, which is a string.
+    """
 
     schema: str
     key: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Version:
-    """One finished write."""
-
-    path: str
-    kind: str
-    tag: str
-
-
-class Versions:
-    """The finished writes in one folder, oldest first."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._files = Files(spark, path)
-
-    @cached_property
-    def versions(self) -> list[Version]:
-        found = []
-        for marker in sorted(self._files.glob(f"{self.path}/*/{_MARKER}")):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            _, _, kind, tag = folder.rsplit("/", 1)[1].split("-", 3)
-            found.append(Version(folder, kind, tag))
-        return found
-
-    def exists(self) -> bool:
-        return bool(self.versions)
-
-    def has(self, tag: str | None) -> bool:
-        return any(version.tag == tag for version in self.versions)
-
-    def latest(self) -> str:
-        """The folder of the latest write."""
-        if not self.versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self.versions[-1].path
-
-    def add(
-        self, write: Callable[[str], object], tag: str | None = None, kind: str = _FULL
-    ) -> None:
-        """Let ``write`` fill a new folder and then make it visible, unless ``tag`` is written."""
-        if self.has(tag):
-            return
-        numbered = f"{self.path}/{self._next_number():010d}"
-        attempt, tag = uuid.uuid4().hex[:8], tag or "untagged"
-        folder = f"{numbered}-{attempt}-{kind}-{tag}"
-        write(folder)
-        if self._files.glob(f"{numbered}-*/{_MARKER}"):
-            raise RuntimeError(f"Another job has written to {self.path}; run this one again.")
-        self._files.touch(f"{folder}/{_MARKER}")
-        self.versions.append(Version(folder, kind, tag))
-
-    def _next_number(self) -> int:
-        return int(self.latest().rsplit("/", 1)[1].split("-")[0]) + 1 if self.versions else 1
-
-
-class Log(Versions):
-    """A table that only grows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
-        self._schema = schema
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.add(rows.write.parquet, tag, _CHANGES)
-
-    def read(self) -> DataFrame:
-        return _scan(self.spark, self._schema, self.versions)
-
-    def read_latest(self) -> DataFrame:
-        """The rows of the latest append."""
-        return _scan(self.spark, self._schema, self.versions[-1:])
+    bucketed: bool = False
 
 
 class Table(Versions):
@@ -121,41 +49,54 @@ class Table(Versions):
     ):
         super().__init__(spark, path)
         self.key = list(layout.key)
-        self._schema = layout.schema
+        self._layout = layout
         self._initial = initial
-        self._bytes: dict[str, int] = {}
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write tagged ``before``."""
-        live = self._live(before)
-        if not live:
-            return self._scan([]) if self._initial is None else self._initial
-        full, *changes = live
+        self._full_copies: dict[str, DataFrame] = {}
+
+    def before(self, tag: str | None) -> int:
+        """The number of the state that the write with this tag found, or is about to find."""
+        version = self.tagged(tag)
+        return version.number - 1 if version else self.number
+
+    def read(self, at: int | None = None) -> DataFrame:
+        """The current rows, or those after the write with this number."""
+        full, changes = self._parts(at)
         if not changes:
-            return self._scan([full])
+            return full
         changed = self._scan(changes)
-        kept = self._scan([full]).join(changed.select(*self.key), self.key, "left_anti")
+        kept = full.join(changed.select(*self.key), self.key, "left_anti")
         if len(changes) > 1:
             changed = self._newest(self._scan_with_version(changes))
         return changed.unionByName(kept)
 
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows of ``read`` that have these keys.
-
-        Versions are reconciled only among the matches, so few keys never shuffle the table.
-        """
-        live = self._live(before)
-        if len(live) <= 1:
-            return matching(self.read(before), keys, self.key)
-        return self._newest(matching(self._scan_with_version(live), keys, self.key))
+    def lookup(self, keys: DataFrame, at: int | None = None) -> DataFrame:
+        """The rows of ``read`` that have these keys, which should be cheap to read again."""
+        rows, changes = self._parts(at)
+        if changes:
+            rows = self._scan_with_version(changes).unionByName(rows, allowMissingColumns=True)
+        few = keys.select(*self.key).take(PUSHED_KEYS + 1) if self._layout.bucketed else None
+        if few is None or len(few) > PUSHED_KEYS:
+            rows = matching(rows, keys, self.key)
+        else:
+            listed = ", ".join(f"string(X'{key.encode().hex()}')" for (key,) in few)
+            rows = rows.where(f"{self.key[0]} IN ({listed or 'NULL'})")
+        return self._newest(rows) if changes else rows
 
     def written(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
-        return self._scan([version for version in self.versions if version.tag == tag])
+        return self._scan([self.tagged(tag)])
+
+    def keys_changed(self, since: int) -> DataFrame | None:
+        """The keys written after this number; None if the whole table has been replaced."""
+        writes = [self.version(number) for number in range(since + 1, self.number + 1)]
+        writes = [version for version in writes if not version.tag.startswith(_FOLDED)]
+        if any(version.previous == 0 for version in writes):
+            return None
+        return self._scan(writes).select(*self.key)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.add(rows.write.parquet, tag)
+        self._add(partial(self._write_full, rows), tag, previous=0)
 
     def adopt_initial(self) -> None:
         """Write the initial rows, if there are any and the table is not written yet."""
@@ -165,63 +106,89 @@ class Table(Versions):
     def merge(self, rows: DataFrame, tag: str | None = None) -> None:
         """Let ``rows`` replace all rows with the same keys. Only they are written."""
         self.adopt_initial()
-        self.add(rows.write.parquet, tag, _CHANGES if self.exists() else _FULL)
-        full, *changes = self._live()
-        is_fragmented = len(changes) >= _COMPACT_AFTER_WRITES and (
-            sum(map(self._size, changes)) >= _COMPACT_AFTER_SHARE * self._size(full)
-        )
-        if is_fragmented:
-            self.compact()
+        if not self.exists():
+            return self.replace(rows, tag)
+        self._add(rows.sortWithinPartitions(*self.key).write.parquet, tag, self.number)
+        # The rows are safe by now. If another writer comes between, that one folds instead.
+        with suppress(Conflict):
+            self._fold()
 
     def compact(self) -> None:
         """Fold all changes into a new full copy, which readers can scan without a join."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
+        if len(self._chain()) > 1:
+            self.replace(self.read(), f"{_FOLDED}-{self.number}")
+
+    def _fold(self) -> None:
+        """Keep the changes few by uniting the newest, down to one that is much larger than they."""
+        full, *changes = self._chain()
+        if len(changes) < MOST_CHANGES:
+            return
+        sizes = [self._files.usage(version.path).bytes for version in changes]
+        if sum(sizes) >= _COMPACT_AFTER_SHARE * self._files.usage(full.path).bytes:
+            return self.compact()
+        first = len(changes) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        united = self._newest(self._scan_with_version(changes[first:]))
+        self._add(united.write.parquet, f"{_FOLDED}-{self.number}", changes[first].previous)
+
+    def _chain(self, at: int | None = None) -> list[Version]:
+        """The full copy and the changes that make up one state, oldest first."""
+        chain, number = [], self.number if at is None else at
+        while number:
+            chain.insert(0, self.version(number))
+            number = chain[0].previous
+        return chain
+
+    def _parts(self, at: int | None) -> tuple[DataFrame, list[Version]]:
+        chain = self._chain(at)
+        if not chain:
+            return self._scan([]) if self._initial is None else self._initial, []
+        if chain[0].path not in self._full_copies:
+            self._full_copies = {chain[0].path: self._read_full(chain[0])}
+        return self._full_copies[chain[0].path], chain[1:]
+
+    def _write_full(self, rows: DataFrame, folder: str) -> None:
+        if not self._layout.bucketed:
+            return rows.write.parquet(folder)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, *self.key).write.bucketBy(buckets, *self.key)
+        with self._external_table() as name:
+            writer.sortBy(*self.key).saveAsTable(name, "parquet", path=self._files.address(folder))
+        if self._files.usage(folder).bytes:
+            self._files.mark(f"{folder}/{_BUCKETS}/{buckets}")
+        else:
+            # Without rows there are no buckets; a plain file keeps the schema.
+            rows.limit(0).write.parquet(folder, mode="append")
+
+    def _read_full(self, version: Version) -> DataFrame:
+        for buckets in self._files.names(f"{version.path}/{_BUCKETS}/*"):
+            folder = self._files.address(version.path).replace("\\", "\\\\").replace("'", "\\'")
+            with self._external_table() as name:
+                self.spark.sql(
+                    f"""CREATE TABLE {name} ({self._layout.schema}) USING parquet
+                        CLUSTERED BY ({self.key[0]}) SORTED BY ({self.key[0]})
+                        INTO {buckets} BUCKETS LOCATION '{folder}'"""
+                )
+                return self.spark.table(name)
+        return self._scan([version])
+
+    @contextmanager
+    def _external_table(self) -> Iterator[str]:
+        """A catalog entry for a moment, as only these can be bucketed. Its files outlive it."""
+        name = f"threadtone_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _live(self, before: str | None = None) -> list[Version]:
-        """The last full copy and the changes since."""
-        visible = list(takewhile(lambda version: version.tag != before, self.versions))
-        full_copies = [place for place, version in enumerate(visible) if version.kind == _FULL]
-        return visible[max(full_copies, default=0) :]
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        return scan(self.spark, self._layout.schema, versions)
 
     def _scan_with_version(self, versions: list[Version]) -> DataFrame:
         number = "int(split_part(split_part(_metadata.file_path, '/', -2), '-', 1))"
-        return self._scan(versions).selectExpr("*", f"{number} AS _version")
+        return self._scan(versions).withColumn("_version", F.expr(number))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC NULLS LAST)"
         return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_version", "_age")
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
-        return _scan(self.spark, self._schema, versions)
-
-    def _size(self, version: Version) -> int:
-        if version.path not in self._bytes:
-            self._bytes[version.path] = self._files.usage(version.path).bytes
-        return self._bytes[version.path]
-
-
-class Report(Versions):
-    """Result tables that are published together, so that readers never mix two refreshes."""
-
-    def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write the tables as one new version and return them as written."""
-
-        def write(folder: str) -> None:
-            writes = [partial(rows.write.parquet, f"{folder}/{n}") for n, rows in tables.items()]
-            concurrently(self.spark, *writes)
-
-        self.add(write)
-        return {
-            name: self.spark.read.schema(rows.schema).parquet(f"{self.latest()}/{name}")
-            for name, rows in tables.items()
-        }
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.latest()}/{name}")
-
-
-def _scan(spark: SparkSession, schema: str, versions: list[Version]) -> DataFrame:
-    if not versions:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*(version.path for version in versions))
