@@ -8,7 +8,7 @@ import pytest
 from tests.builders import NOON, document, record
 from tests.support import rows
 from threadtone import cli, runtime
-from threadtone.plans.collecting import video_headers
+from threadtone.plans.collecting import catalog_videos, fetch_new_comments, video_headers
 from threadtone.plans.loading import document_audit
 from threadtone.project import Project
 
@@ -89,6 +89,34 @@ def test_every_file_in_a_document_folder_is_seen_under_its_own_name(spark, plain
     ]
 
 
+def test_a_watch_list_may_be_a_folder_of_files(spark, tmp_path):
+    pytest.importorskip("yaml")
+    folder = tmp_path / "video_catalog.yaml"
+    folder.mkdir()
+    (folder / "b.yaml").write_text(WATCH_LIST)
+    (folder / "a.yaml").write_text("categories: {news: [{video_id: 12}], demos: [{video_id: v}]}")
+    (folder / "c.yaml").write_text("categories: {news: [{video_id: w}]}")
+    listed = [("12", "news", 1, 1), ("v", "demos", 2, 2), ("w", "news", 3, 1)]
+    assert rows(catalog_videos(spark, tmp_path)) == listed
+
+
+def test_unusable_lines_of_a_log_are_quarantined_once(spark, plain_files, tmp_path):
+    pytest.importorskip("yaml")
+    # Broken on purpose.
+    cut_off, unnumbered = '{"response_id": 2, "video_id": "v", "page_no": 1', '{"response_id": 3}'
+    with (tmp_path / "landed" / "comment_pages.jsonl").open("a") as log:
+        log.write(f"\n{cut_off}\n\n{unnumbered}")
+    new = fetch_new_comments(spark, plain_files, tmp_path / "state")
+    project = Project(spark, plain_files, tmp_path / "state")
+    project.quarantine_responses()
+
+    assert rows(new, "comment_id") == [("new",)]
+    assert rows(project.response_quarantine.read()) == [
+        ("comment_pages", cut_off, "unreadable"),
+        ("comment_pages", unnumbered, "video_id"),
+    ]
+
+
 def test_scratch_data_goes_under_the_configured_folder(spark, tmp_path):
     assert spark.conf.get(runtime.CHECKPOINT_SETTING) in Project(spark, tmp_path).state_dir
 

@@ -21,6 +21,12 @@ def test_only_one_well_formed_object_is_readable(spark):
         whole + " x",
         whole + "}",
         whole + "]",
+        whole + '],"x":[1',
+        whole + '],"closed":true} junk',
+        whole + ',{"_seal":"guess"}]} junk',
+        whole + '],"content":[{},' + whole,
+        whole[:-1] + ', "extra": 01.5}',
+        whole[:-1] + ', "extra": 1.}',
         f"{whole},{whole}",
         f"[{whole}]",
         whole.replace('"', "'"),
@@ -59,6 +65,13 @@ def test_defaults_and_numbers_in_place_of_text(spark):
     assert [row[name] for name in fields] == ["17", "", 0, -3, "ann"]
 
 
+def test_a_number_in_place_of_text_keeps_its_spelling(spark):
+    numbers, lookalike = ["12345678.50", "1e3", "-0", "-0.0E-07"], 'says "a": 1.50, twice'
+    values = [json.dumps(record("c", "?")).replace('"?"', number) for number in numbers]
+    found = checked(spark, [*values, record("c", lookalike)])
+    assert [row["text"] for row in found] == [*numbers, lookalike]
+
+
 def fetched(spark, *records: dict):
     schema = """comment_id string, video_id string, category string, author string, text string,
                 like_count bigint, reply_count bigint, published_at string"""
@@ -85,6 +98,15 @@ def test_a_folder_topic_gives_later_messages_higher_offsets(spark, tmp_path):
     assert [comment_id for _, comment_id in arrived] == list("zya")
 
 
+def test_messages_are_numbered_in_order_and_one_key_shares_a_file(spark, tmp_path, as_if_large):
+    folder = topic.open_topic(str(tmp_path))
+    versions = [record(f"c{n % 5}", like_count=n) for n in reversed(range(40))]
+    topic.publish(fetched(spark, *versions), folder, order=["like_count"])
+    arrived = topic.decode(folder.read(spark).select("*", "_metadata.file_name"))
+    assert rows(arrived, "msg_offset", "like_count") == [(n + 1, n) for n in range(40)]
+    assert len(set(rows(arrived, "comment_id", "file_name"))) == 5
+
+
 def test_addresses():
     kafka = topic.open_topic("kafka://one.test:9092,two.test:9092/comments?maxOffsetsPerTrigger=9")
     assert (kafka.servers, kafka.name) == ("one.test:9092,two.test:9092", "comments")

@@ -22,19 +22,33 @@ _STRICT_JSON = (
     "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
 
+# The end of a field's name, and then as its value a number that is not a plain integer.
+_RESPELLED_NUMBER = (
+    r'("(?<=\w")\s*+:\s*+)'
+    r"((?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=[\s,}])"
+)
+
 
 def json_object(text: str, fields: str) -> str:
     """The given DDL fields of a text that is exactly one well-formed JSON object, else null.
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. Inside an envelope
-    that has to close properly, trailing content becomes an error too.
+    ``from_json`` stops after the first value and overlooks whatever follows it. So the text is
+    parsed as the middle of a list between two seals, and must leave both in their places. A seal is
+    the text's own digest, which the text cannot contain and therefore cannot forge.
+
+    Spark respells a number with a fraction or exponent when it reads it as text; quoting such a
+    number beforehand keeps its spelling.
     """
-    envelope = f"""concat('{{"content":[', {text}, '],"closed":true}}')"""
-    schema = f"content array<struct<{fields}>>, closed boolean, corrupt string"
+    sealed = """'{"_seal":"', seal, '"}'"""
+    quoted = f"""regexp_replace({text}, r'{_RESPELLED_NUMBER}', '$1"$2"')"""
+    envelope = f"""concat('{{"content":[', {sealed}, ',', {quoted}, ',', {sealed}, ']}}')"""
+    schema = f"content array<struct<{fields}, _seal string>>, corrupt string"
+    is_intact = """parsed.corrupt IS NULL AND size(parsed.content) = 3
+        AND get(parsed.content, 0)._seal = seal AND get(parsed.content, 2)._seal = seal"""
     return let(
+        seal=f"md5({text})",
         parsed=f"from_json({envelope}, '{schema}', {_STRICT_JSON})",
-        result="""IF(parsed.closed AND parsed.corrupt IS NULL AND size(parsed.content) = 1,
-                     parsed.content[0], NULL)""",
+        result=f"IF({is_intact}, parsed.content[1], NULL)",
     )
 
 

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from threadtone.functions.records import rejection_reason, typed_fields, utc_time
-from threadtone.functions.sql import exprs, percent
+from pyspark.sql.types import StructType
+
+from threadtone.functions.records import (
+    UNREADABLE,
+    json_object,
+    rejection_reason,
+    typed_fields,
+    utc_time,
+)
+from threadtone.functions.sql import exprs, first_true, once, percent
 from threadtone.functions.times import utc_date
 from threadtone.operators.ranking import top
 
@@ -27,12 +34,13 @@ _VIDEO_ITEMS = """array<struct<
 _REQUEST = "response_id bigint, video_id string, fetched_at timestamp, http_status int"
 PAGES_SCHEMA = f"{_REQUEST}, page_no int, thread_items {_THREAD_ITEMS}, next_page_token string"
 RESPONSES_SCHEMA = f"{_REQUEST}, video_items {_VIDEO_ITEMS}"
+REJECTED_SCHEMA = "input string, line string, reason string"
 
 # The same bodies as the API spells them, field for field.
 _PAGE_BODY = """struct<nextPageToken: string, items: array<struct<id: string, snippet: struct<
-    totalReplyCount: bigint,
+    totalReplyCount: string,
     topLevelComment: struct<snippet: struct<
-        authorDisplayName: string, textDisplay: string, likeCount: bigint,
+        authorDisplayName: string, textDisplay: string, likeCount: string,
         publishedAt: string>>>>>>"""
 _VIDEO_BODY = """struct<items: array<struct<
     id: string,
@@ -40,31 +48,51 @@ _VIDEO_BODY = """struct<items: array<struct<
         title: string, channelTitle: string, publishedAt: string, defaultAudioLanguage: string>,
     statistics: struct<viewCount: string, likeCount: string>>>>"""
 
+# For each log of JSON lines, its fields and those without which a line answers no request.
+LOGS = {
+    "comment_pages": (
+        f"{_REQUEST}, page_no int, body {_PAGE_BODY}",
+        ("response_id", "video_id", "page_no"),
+    ),
+    "video_responses": (f"{_REQUEST}, body {_VIDEO_BODY}", ("response_id", "video_id")),
+}
+
 
 def read_page_log(spark: SparkSession, path: str) -> DataFrame:
     """Read comment pages from JSON lines that hold the request and the response's ``body``."""
-    return (
-        spark.read.schema(f"{_REQUEST}, page_no int, body {_PAGE_BODY}")
-        .json(path)
-        .dropna(subset=["response_id", "video_id", "page_no"])
-        .selectExpr(
-            "* EXCEPT (body)",
-            f"CAST(body.items AS {_THREAD_ITEMS}) AS thread_items",
-            "body.nextPageToken AS next_page_token",
-        )
+    return _usable_lines(spark, path, "comment_pages").selectExpr(
+        "* EXCEPT (body)",
+        f"try_cast(body.items AS {_THREAD_ITEMS}) AS thread_items",
+        "body.nextPageToken AS next_page_token",
     )
 
 
 def read_video_log(spark: SparkSession, path: str) -> DataFrame:
     """Read video metadata from JSON lines that hold the request and the response's ``body``."""
-    return (
-        spark.read.schema(f"{_REQUEST}, body {_VIDEO_BODY}")
-        .json(path)
-        .dropna(subset=["response_id", "video_id"])
-        .selectExpr("* EXCEPT (body)", f"try_cast(body.items AS {_VIDEO_ITEMS}) AS video_items")
+    return _usable_lines(spark, path, "video_responses").selectExpr(
+        "* EXCEPT (body)", f"try_cast(body.items AS {_VIDEO_ITEMS}) AS video_items"
     )
 
 
+def rejected_lines(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """The lines that the reader of this log leaves out, verbatim and with the reason."""
+    rejected = _checked_lines(spark, path, log).where("reason IS NOT NULL")
+    return rejected.select(F.lit(log).alias("input"), "line", "reason")
+
+
+def _usable_lines(spark: SparkSession, path: str, log: str) -> DataFrame:
+    usable = _checked_lines(spark, path, log).where("reason IS NULL")
+    return usable.select([f"response.{name}" for name in StructType.fromDDL(LOGS[log][0]).names])
+
+
+def _checked_lines(spark: SparkSession, path: str, log: str) -> DataFrame:
+    fields, required = LOGS[log]
+    faults = {UNREADABLE: "response IS NULL"} | {n: f"response.{n} IS NULL" for n in required}
+    lines = spark.read.text(path).toDF("line").where("trim(line) != ''")
+    parsed = lines.select("line", *exprs(response=once(json_object("line", fields))))
+    return parsed.select("*", *exprs(reason=first_true(faults)))
+
+
 def video_headers(responses: DataFrame) -> DataFrame:
     """Each video's latest answer: its ``status`` and, if that is 'ok', its metadata."""
     status = f"""CASE

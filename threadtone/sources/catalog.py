@@ -2,25 +2,41 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
 from threadtone.operators.ranking import with_row_number
 
-SCHEMA = "block_no bigint, category string, videos array<struct<video_id: string>>"
+_BLOCK = "category string, videos array<struct<video_id: string>>"
+SCHEMA = f"block_no bigint, {_BLOCK}"
 
 
 def read_yaml(spark: SparkSession, path: str) -> DataFrame:
-    """Read a hand-kept file of the form ``categories: {name: [{video_id: ...}, ...]}``."""
-    try:
+    """Read a file of the form ``categories: {name: [{video_id: ...}, ...]}``, or a folder of such.
+
+    Blocks are numbered through all files, in the order of their names. Executors need PyYAML.
+    """
+
+    @F.pandas_udf("string")
+    def blocks_as_json(texts: pd.Series) -> pd.Series:
         import yaml
-    except ImportError as error:
-        raise ImportError("Reading a watch list in YAML needs the PyYAML package.") from error
 
-    text = "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
-    categories = (yaml.safe_load(text) or {}).get("categories") or {}
-    blocks = [(place, *block) for place, block in enumerate(categories.items(), start=1)]
-    return spark.createDataFrame(blocks, SCHEMA)
+        def blocks(text: str) -> str:
+            categories = (yaml.safe_load(text) or {}).get("categories") or {}
+            listed = [{"category": name, "videos": videos} for name, videos in categories.items()]
+            return json.dumps(listed, default=str)
+
+        return texts.map(blocks)
+
+    parsed = F.from_json(blocks_as_json("value"), f"array<struct<{_BLOCK}>>", {"mode": "FAILFAST"})
+    files = spark.read.text(path, wholetext=True)
+    blocks = files.select("_metadata.file_path", F.posexplode(parsed).alias("place", "block"))
+    numbered = with_row_number(blocks, [], ["file_path", "place"], "block_no")
+    return numbered.select("block_no", "block.*")
 
 
 def listed_videos(catalog: DataFrame) -> DataFrame:

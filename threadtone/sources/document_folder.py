@@ -1,51 +1,87 @@
-"""A folder of JSON files as rows of ``file_name`` and ``body``.
+"""A folder of JSON files, one per video, as rows of ``file_name`` and ``body``.
 
-Spark's file sources pass over empty files and names that start with an underscore. Video ids may
-well start with one, so a plain read would silently lose whole videos.
+Spark's file sources pass over empty files and names that start with an underscore or a dot. Video
+ids may well start with an underscore, so a plain read would silently lose whole videos. Tasks open
+such documents themselves, and write documents under names that Spark's writers cannot give.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyarrow.fs import FileSystem
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.sources.documents import ENDING
-from threadtone.sources.files import Files
+from threadtone.sources.files import Files, task_file_system
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_BUFFER_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """All files in the folder. Tasks open the documents that Spark's reader skips by themselves."""
+    """All files in the folder."""
+    ordinary = spark.read.text(path, wholetext=True).selectExpr(_FILE_NAME, "value AS body")
+    return ordinary.union(read_paths(passed_over(spark, path)))
+
+
+def stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """The files as they land, but for those that are ``passed_over``."""
+    files = spark.readStream.options(**options).text(path, wholetext=True)
+    return files.selectExpr(_FILE_NAME, "value AS body")
+
+
+def passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each document that Spark's sources do not see."""
+    is_hidden = "left(substring_index(path, '/', -1), 1) IN ('_', '.')"
+    is_missed = f"IF({is_hidden}, endswith(path, '{ENDING}'), bytes = 0)"
+    return Files(spark, path).listing(path).where(is_missed).select("path")
+
+
+def read_paths(paths: DataFrame) -> DataFrame:
+    """The file at each ``path``."""
 
     @F.pandas_udf("string")
-    def body_at(paths: pd.Series) -> pd.Series:
-        def body(file: str) -> str:
-            system, inner_path = FileSystem.from_uri(quote(file.replace("s3a:", "s3:", 1), ":/@"))
-            with system.open_input_stream(inner_path) as opened:
+    def body_at(addresses: pd.Series) -> pd.Series:
+        def body(address: str) -> str:
+            system, path = task_file_system(address)
+            with system.open_input_stream(path, compression=None) as opened:
                 return opened.read().decode(errors="replace")
 
-        return paths.map(body)
+        return addresses.map(body)
 
-    listed = [(file,) for file in Files(spark, path).glob(f"{path}/*{ENDING}")]
-    visible = spark.read.load(path, "binaryFile").selectExpr(_FILE_NAME)
-    skipped = (
-        spark.createDataFrame(listed, "path string")
-        .withColumn("file_name", F.substring_index("path", "/", -1))
-        .join(visible, "file_name", "left_anti")
-        .select("file_name", body_at("path"))
+    spread = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.select(
+        F.substring_index("path", "/", -1).alias("file_name"), body_at("path").alias("body")
     )
-    ordinary = spark.read.text(path, wholetext=True).selectExpr(_FILE_NAME, "value AS body")
-    return ordinary.union(skipped)
 
 
-def stream(spark: SparkSession, path: str) -> DataFrame:
-    """The files as they land. Refuses a folder with documents that the stream would never see."""
-    hidden = Files(spark, path).glob(f"{path}/_*{ENDING}")
-    if hidden:
-        raise ValueError(f"Spark cannot stream {hidden[0]}; load this folder as a batch instead.")
-    return spark.readStream.text(path, wholetext=True).selectExpr(_FILE_NAME, "value AS body")
+def write(pieces: DataFrame, path: str) -> None:
+    """Write one file per ``file_name`` from its pieces of ``text``, in the order of ``place``.
+
+    A file is streamed, so its size does not matter. It replaces an earlier one by a rename, wholly
+    or not at all, and no other file is touched.
+    """
+    files = Files(pieces.sparkSession, path)
+    files.mark(path)
+    address = files.address(path)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = task_file_system(address)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
+            with system.open_output_stream(unfinished, None, _BUFFER_BYTES) as opened:
+                for _, text in own:
+                    opened.write(text.encode())
+            system.move(unfinished, f"{folder}/{name}")
+            yield pa.record_batch({"file_name": [name]})
+
+    in_order = pieces.repartition("file_name").sortWithinPartitions("file_name", "place")
+    written = in_order.select("file_name", "text").mapInArrow(write_files, "file_name string")
+    written.write.format("noop").mode("append").save()

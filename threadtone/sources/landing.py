@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.learning import models
 from threadtone.sources import api, catalog, document_folder, documents, lexicon, topic
 from threadtone.sources.files import Files
 
@@ -23,6 +24,7 @@ SCHEMAS = {
         comment_id string, reviewer_id bigint, manual_label string, reviewed_at timestamp""",
     "sentiment_lexicon": lexicon.SCHEMA,
     "stop_words": "word string",
+    "sentiment_model": models.FILES_SCHEMA,
 }
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -52,6 +54,7 @@ _OTHER_FORMS = {
     "manual_reviews": (".csv", _read_reviews),
     "sentiment_lexicon": (".txt", lexicon.read_word_list),
     "stop_words": (".txt", _read_words),
+    "sentiment_model": ("", models.read_folder),
 }
 
 
@@ -75,14 +78,19 @@ class Landing:
             rows = _OTHER_FORMS[name][1](self._spark, path)
         return self._spread(rows, path) if spread else rows
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, **options: str) -> DataFrame:
         """The messages or the documents as a stream that takes up each new file once."""
         path = self._require(name)
         if not path.endswith(".parquet"):
-            return document_folder.stream(self._spark, path)
+            return document_folder.stream(self._spark, path, **options)
         # Only as a pattern can the path of a stream be a single file as well as a folder.
-        pattern = f"{self._dir}/{{{name}.parquet}}"
-        return self._spread(self._spark.readStream.schema(SCHEMAS[name]).parquet(pattern), path)
+        reader = self._spark.readStream.schema(SCHEMAS[name]).options(**options)
+        return self._spread(reader.parquet(f"{self._dir}/{{{name}.parquet}}"), path)
+
+    def other_form(self, name: str) -> str | None:
+        """The path of an input that has landed in its other form than Parquet."""
+        path = self._locate(name)
+        return None if path is None or path.endswith(".parquet") else path
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Shuffle an input only if it has so few row groups that most cores would stay idle."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions import records
 from threadtone.functions.sql import exprs, once
+from threadtone.operators.ranking import with_row_number
 from threadtone.sources.files import Files
 
 logger = logging.getLogger(__name__)
@@ -25,6 +27,10 @@ DECODED_SCHEMA = """
     updated_at timestamp
 """
 
+# A backlog is worked off in micro-batches of at most this size, unless the address says otherwise.
+FILES_PER_BATCH = {"maxFilesPerTrigger": "1000"}
+OFFSETS_PER_BATCH = {"maxOffsetsPerTrigger": "50000000"}
+
 
 def encode(comments: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` to fetched comments."""
@@ -62,35 +68,40 @@ def decode(messages: DataFrame) -> DataFrame:
 class Topic(Protocol):
     """A place that messages are appended to and streamed from."""
 
-    def append(self, messages: DataFrame) -> None:
-        """Send ``msg_key`` and ``msg_value`` of every row as UTF-8."""
+    def append(self, messages: DataFrame, order: Sequence[str]) -> None:
+        """Send ``msg_key`` and ``msg_value`` as UTF-8. One key's arrive sorted by these columns."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages so far, with the columns of ``SCHEMA``."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages from the beginning, with the columns of ``SCHEMA``."""
+        """All messages from the beginning, as they arrive."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files that stands in for a topic. Offsets rise, with gaps."""
+    """A folder of Parquet files that stands in for a topic with a single sender."""
 
     path: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def append(self, messages: DataFrame) -> None:
-        spark = messages.sparkSession
-        start = 0
+    def append(self, messages: DataFrame, order: Sequence[str]) -> None:
+        spark, last = messages.sparkSession, 0
         if Files(spark, self.path).exists(self.path):
-            sent = spark.read.schema(SCHEMA).parquet(self.path)
-            start = sent.selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
-        messages.selectExpr(
-            f"{start} + monotonically_increasing_id() AS msg_offset",
-            "msg_key",
-            "msg_value",
-            "current_timestamp() AS sent_at",
-        ).write.mode("append").parquet(self.path)
+            last = self.read(spark).selectExpr("coalesce(max(msg_offset), 0)").first()[0]
+        needed = messages.select(*{"msg_key", "msg_value", *order})
+        numbered = with_row_number(needed, [], list(order), "number").selectExpr(
+            f"{last} + number AS msg_offset", "msg_key", "msg_value", "now() AS sent_at"
+        )
+        # A stream takes up files in any order, so the messages of one key share a file.
+        _by_key(numbered, ["msg_offset"]).write.mode("append").parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(SCHEMA).options(**self.options).parquet(self.path)
+        limit = {} if "maxBytesPerTrigger" in self.options else FILES_PER_BATCH
+        return spark.readStream.schema(SCHEMA).options(**limit | self.options).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -105,18 +116,30 @@ class KafkaTopic:
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def append(self, messages: DataFrame) -> None:
-        delivery = {"topic": self.name, "kafka.acks": "all", "kafka.retries": "3"}
-        to_kafka(messages).write.format("kafka").options(**self._with(delivery)).save()
+    def append(self, messages: DataFrame, order: Sequence[str]) -> None:
+        delivery = {
+            "topic": self.name,
+            "kafka.acks": "all",
+            "kafka.retries": "3",
+            "kafka.enable.idempotence": "true",
+        }
+        to_kafka(_by_key(messages, order)).write.save(format="kafka", **self._with(delivery))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_kafka(spark.read.load(format="kafka", **self._with({"subscribe": self.name})))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
+        subscription = {"subscribe": self.name, "startingOffsets": "earliest", **OFFSETS_PER_BATCH}
         return from_kafka(spark.readStream.load(format="kafka", **self._with(subscription)))
 
     def _with(self, options: dict[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers} | options | self.options
 
 
+def _by_key(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    return messages.repartition("msg_key").sortWithinPartitions(*order)
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages in the shape that the Kafka sink takes."""
     return messages.select(*exprs(key="binary(msg_key)", value="binary(msg_value)"))
@@ -145,10 +168,10 @@ def open_topic(address: str) -> Topic:
     return FolderTopic(place, options)
 
 
-def publish(messages: DataFrame, topic: Topic) -> bool:
+def publish(messages: DataFrame, topic: Topic, order: Sequence[str] = ("msg_key",)) -> bool:
     """Send messages and tell whether it worked. A failing topic must not fail the job."""
     try:
-        topic.append(messages)
+        topic.append(messages, order)
     except (PySparkException, Py4JJavaError, OSError) as error:
         logger.error("Messages were not delivered to %s: %s", topic, error)
         return False
