@@ -3,8 +3,9 @@
 import json
 
 from tests.builders import NOON, at, block, document, frame, land, pages, record, response
-from tests.support import rows
-from threadtone.plans.collecting import merge_video_documents
+from tests.support import by_key, rows
+from threadtone.plans.collecting import export_documents, merge_video_documents
+from threadtone.plans.loading import read_documents, video_titles
 from threadtone.project import Project
 from threadtone.sources import documents
 from threadtone.sources.fetch import merge_entries
@@ -83,6 +84,53 @@ def test_a_large_document_is_written_in_parts_that_read_as_one(spark, tmp_path,
     parts = documents.encode(fetch.fetched_videos(), merged, at(NOON), comments_per_part=3)
 
     assert rows(parts, "entries_before") == [(0,), (3,), (6,)]
+    whole = documents.encode(fetch.fetched_videos(), merged, at(NOON), comments_per_part=7)
+    bodies = [json.loads(row[1]) for own in (whole, parts) for row in rows(own, "entries_before", "body")]
+    assert len({tuple(body) for body in bodies}) == 1
+    described = [(b["part_no"], b["part_count"], b["part_comments"]) for b in bodies]
+    assert described == [(1, 1, 7), (1, 3, 3), (2, 3, 3), (3, 3, 1)]
     read_back = rows(documents.read_comments(parts), "entry_no", "comment_id")
     assert read_back == [(n, f"c{n}") for n in range(1, 8)]
     assert rows(documents.titles(parts), "title") == [("About v",)]
+
+
+def test_exported_files_hold_the_merged_documents(spark, awkward_dir, tmp_path):
+    folder = tmp_path / "video_documents"
+    exported = by_key(export_documents(spark, awkward_dir, folder=folder), "file_name")
+    merge_video_documents(spark, awkward_dir, tmp_path / "state")
+    merged = dict(rows(Project(spark, awkward_dir, tmp_path / "state").files(), "file_name", "body"))
+    loaded = rows(read_documents(spark, tmp_path))
+
+    assert {path.name for path in folder.iterdir()} == exported.keys() != set()
+    for name, row in exported.items():
+        assert row["body"] == (folder / name).read_bytes().decode()
+        assert json.loads(row["body"])["comments"] == json.loads(merged[name])["comments"]
+        assert row["valid_comments"] == sum(comment[0] == name for comment in loaded)
+
+
+def test_an_export_replaces_its_own_files_and_no_others(spark, tmp_path):
+    videos, folder = ["_v", "silent", "../up"], tmp_path / "out" / "video_documents"
+    data_dir = land(
+        tmp_path / "in",
+        video_catalog=[block(1, None, *videos, "failed")],
+        video_responses=[*map(response, videos)],
+        comment_pages=pages("_v", [record("c")]) + pages("silent", []) + pages("../up", []),
+    )
+    folder.mkdir(parents=True)
+    for name in ("_v.json", "failed.json"):
+        (folder / name).write_text("earlier")
+    exported = export_documents(spark, data_dir, folder=folder, run_time=at(NOON))
+
+    counts = [("..%2Fup.json", 0, 0), ("_v.json", 1, 1), ("silent.json", 0, 0)]
+    assert rows(exported, "file_name", "total_comments", "valid_comments") == counts
+    assert (folder / "failed.json").read_text() == "earlier"
+    assert json.loads((folder / "silent.json").read_text()) == {
+        "video_id": "silent",
+        "video_title": "About silent",
+        "channel_title": None,
+        "category": None,
+        "total_comments": 0,
+        "last_updated": "2025-08-01T12:00:00+00:00",
+        "comments": [],
+    }
+    assert ("_v", "About _v") in rows(video_titles(spark, tmp_path / "out"), "video_id", "title")

@@ -31,8 +31,7 @@ def test_replaying_the_topic_onto_its_result_changes_nothing(spark, awkward_dir,
 
 def test_ingesting_again_changes_only_the_time_of_ingestion(spark, awkward_dir, tmp_path):
     first = loading.ingest_documents(spark, awkward_dir, tmp_path)
-    later = loading.PERIOD_END.replace(year=2026)
-    second = loading.ingest_documents(spark, awkward_dir, tmp_path, later)
+    second = loading.ingest_documents(spark, awkward_dir, tmp_path)
     assert rows(first.drop("ingested_at")) == rows(second.drop("ingested_at"))
     assert rows(first, "ingested_at") != rows(second, "ingested_at")
 

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from tests.builders import block, document, land, pages, record, response, stored
@@ -72,6 +74,44 @@ def test_a_consumer_can_follow_the_published_messages(spark, data_dir, finished)
     assert rows(passed_on, "comment_id") == [("lost",), ("new",), ("other",)]
 
 
+def test_a_second_run_on_the_same_responses_writes_no_content(spark, data_dir, finished, tmp_path):
+    state_dir = shutil.copytree(finished.state_dir, tmp_path / "state")
+    summary = runs.full_run(spark, data_dir, state_dir)
+    assert rows(summary) == [(*row[:2], 0, *row[3:]) for row in SUMMARY]
+    again = Project(spark, data_dir, state_dir)
+    for table in (again.comment_table, again.document_table, again.document_quarantine):
+        assert table.written("run-2").isEmpty()
+    assert rows(again.comments()) == rows(finished.comments())
+
+
+def test_one_new_comment_rewrites_one_document_and_one_row(spark, data_dir, finished, tmp_path):
+    state_dir = shutil.copytree(finished.state_dir, tmp_path / "state")
+    (page,) = pages("v", [record("newer")])
+    landed = shutil.copytree(data_dir, tmp_path / "landed")
+    runs.full_run(spark, land(landed, comment_pages=[page | {"response_id": 99}]), state_dir)
+    again = Project(spark, landed, state_dir)
+    assert rows(again.comment_table.written("run-2"), "comment_id") == [("newer",)]
+    assert rows(again.document_table.written("run-2"), "file_name") == [("v.json",)]
+    assert again.document_quarantine.written("run-2").isEmpty()
+
+
+def test_a_backfill_refuses_a_used_folder(spark, data_dir, finished):
+    with pytest.raises(FileExistsError, match="in use"):
+        runs.first_run_backfill(spark, data_dir, finished.state_dir)
+
+
+def test_a_run_loads_the_documents_that_went_through_the_topic_alone(spark, data_dir, tmp_path):
+    relayed = by_key(runs.stream_full_run(spark, data_dir, tmp_path), "comment_id")
+    counts = {key: row["message_count"] for key, row in relayed.items()}
+    assert counts == {"lost": 1, "new": 1, "old": 0, "other": 1}
+    assert relayed["old"]["like_count"] == 1
+
+    runs.full_run(spark, data_dir, tmp_path)
+    project = Project(spark, data_dir, tmp_path)
+    assert by_key(project.comments(), "comment_id")["old"]["like_count"] == 5
+    assert rows(project.message_quarantine.read(), "msg_key") == [("nameless",)]
+
+
 def test_later_runs_process_only_what_has_come_since(spark, tmp_path):
     data_dir = land(
         tmp_path / "landed",
@@ -102,21 +142,24 @@ def test_later_runs_process_only_what_has_come_since(spark, tmp_path):
 def test_a_run_that_dies_in_any_stage_ends_like_an_unbroken_one(
     spark, data_dir, finished, tmp_path, monkeypatch, table, tag
 ):
-    touch = Files.touch
+    claim = Files.claim
 
-    def dying(files, path):
-        if path.startswith(f"{tmp_path}/{table}/") and f"-{tag}/" in path:
+    def dying(files, folder, name):
+        if folder.startswith(f"{tmp_path}/{table}/") and name.endswith(f"-{tag}"):
             raise OSError("stopped for the test")
-        touch(files, path)
+        return claim(files, folder, name)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(Files, "touch", dying)
+        patched.setattr(Files, "claim", dying)
         runs.full_run(spark, data_dir, tmp_path)
 
     assert rows(runs.full_run(spark, data_dir, tmp_path)) == SUMMARY
     resumed, columns = Project(spark, data_dir, tmp_path), (*CONTENT, *ANALYSIS)
     assert rows(resumed.comments(), *columns) == rows(finished.comments(), *columns)
     assert rows(resumed.document_quarantine.read()) == rows(finished.document_quarantine.read())
+    assert rows(resumed.fetch_log.read()) == rows(finished.fetch_log.read())
+    sent = [rows(run.outgoing_topic().read(spark), "msg_key") for run in (resumed, finished)]
+    assert sent[0] == sent[1]
 
 
 def test_a_failing_topic_is_logged_and_the_run_goes_on(spark, data_dir, tmp_path, caplog):

@@ -46,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
 def _option(kind: object, default: object) -> dict:
     if kind is bool:
         return {"action": "store_true"}
-    if kind is datetime:
-        return {"type": _instant, "default": datetime.now(UTC), "help": "default: now"}
+    if kind == datetime | None:
+        return {"type": _instant, "help": "default: now"}
     parse = {int: int, date: date.fromisoformat}.get(kind, str)
     return {"type": parse, "default": default, "help": default and f"default: {default}"}
 

@@ -15,8 +15,9 @@ from threadtone.project import Project
 from threadtone.reports import audits, dashboard
 from threadtone.reports.filters import ALL
 from threadtone.runtime import checkpoint, concurrently
-from threadtone.sources import documents, fetch, topic
+from threadtone.sources import catalog, documents, fetch, topic
 from threadtone.sources.comment_table import Analyser
+from threadtone.sources.saved import SavedDocuments
 
 LANDED_TOPIC = "landed messages"
 
@@ -27,20 +28,11 @@ SUMMARY_SCHEMA = """
 
 
 def load_documents(
-    project: Project,
-    files: DataFrame,
-    feed: str,
-    loaded_at: datetime,
-    tag: str | None = None,
-    order: tuple[str, ...] = (),
+    project: Project, files: DataFrame, feed: str, loaded_at: datetime, tag: str | None = None
 ) -> None:
-    """Upsert the valid comments of ``files`` and quarantine the rest.
-
-    Files apply in the order of their names, or of the numeric columns named in ``order``.
-    """
+    """Upsert the valid comments of ``files`` in the order of their names; quarantine the rest."""
     checked = checkpoint(documents.check(files, with_content=True))
-    places = ", ".join([*order, "entry_no"])
-    versions = with_position(documents.valid(checked), feed, places, "''" if order else "file_name")
+    versions = with_position(documents.valid(checked), feed, "entry_no", "file_name")
     concurrently(
         project.spark,
         lambda: project.document_quarantine.append(documents.rejected(checked), tag),
@@ -55,11 +47,7 @@ def load_landed_documents(project: Project, loaded_at: datetime | None = None) -
 
 
 def load_messages(
-    project: Project,
-    messages: DataFrame,
-    feed: str,
-    tag: str | None = None,
-    analyse: Analyser | None = None,
+    project: Project, messages: DataFrame, feed: str, tag: str, analyse: Analyser
 ) -> None:
     """Upsert the valid messages in the order of their offsets and quarantine the rest."""
     checked = checkpoint(topic.check(messages))
@@ -71,6 +59,22 @@ def load_messages(
     )
 
 
+def rebuild_from_messages(project: Project) -> None:
+    """Replace the comment table by what the landed messages alone make of it.
+
+    Rows are stamped with the time of the newest message, so a second replay gives the same table.
+    """
+    checked = checkpoint(topic.check(project.messages()))
+    count, newest = checked.selectExpr("count(*)", "unix_seconds(max(sent_at))").first()
+    versions = with_position(topic.valid(checked), LANDED_TOPIC, "msg_offset")
+    tag, loaded_at = f"replay-{count}-{newest}", datetime.fromtimestamp(newest or 0, UTC)
+    concurrently(
+        project.spark,
+        lambda: project.message_quarantine.append(topic.rejected(checked), tag),
+        lambda: project.comment_table.rebuild(versions, loaded_at),
+    )
+
+
 def take_over_comments(project: Project) -> None:
     """Create the comment table if it is absent, analysing inherited comments on their way in."""
     if not project.comment_table.exists():
@@ -86,22 +90,70 @@ def analyse_and_report(project: Project, video_id: str | None = None) -> DataFra
 
 
 def publish_dashboard(
-    project: Project, category: str = ALL, label: str = ALL
+    project: Project, tallies: dashboard.Tallies, category: str = ALL, label: str = ALL
 ) -> dict[str, DataFrame]:
-    """Publish all panels, from one state of the comment table and with the time of the refresh."""
-    scored = project.scored()
-    panels = dashboard.panels(scored, project.phrased(scored), project.files(), category, label)
-    now = F.lit(datetime.now(UTC))
-    stamped = {name: rows.withColumn("refreshed_at", now) for name, rows in panels.items()}
+    """Publish all panels for one filter choice, with the time of the refresh."""
+    panels, now = dashboard.panels(tallies, project.files(), category, label), datetime.now(UTC)
+    stamped = {name: rows.withColumn("refreshed_at", F.lit(now)) for name, rows in panels.items()}
     return project.report("dashboard").publish(**stamped)
 
 
+def collect(
+    project: Project, outgoing: topic.Topic, tag: str, run_time: datetime, to_load: bool
+) -> DataFrame | None:
+    """Fetch new comments, publish them, and rewrite the documents that they change.
+
+    Every write is tagged, so a second call does only what the first left undone. Returns the
+    checked entries of the rewritten documents, or None if an earlier call has written them.
+    With ``to_load`` the caller undertakes to upsert these, and invalid ones are quarantined.
+    """
+    if project.document_table.has(tag):
+        return None
+    listed = catalog.listed_videos(project.landing.table("video_catalog"))
+    saved = SavedDocuments(project.document_table.read(), listed)
+    result = project.fetch(saved.known_ids())
+    sightings = checkpoint(result.sightings())
+
+    def merge() -> tuple[DataFrame, DataFrame, DataFrame]:
+        new = fetch.kept(sightings)
+        videos = checkpoint(saved.outdated(result.fetched_videos(), new, to_load))
+        old = checkpoint(saved.entries_of(videos))
+        return videos, old, fetch.merge_entries(old, new)
+
+    def send(_: str) -> None:
+        topic.publish(topic.encode(sightings), outgoing, fetch.ORDER)
+
+    (videos, old, merged), *_ = concurrently(
+        project.spark,
+        merge,
+        lambda: project.versions("published").add(send, tag),
+        lambda: project.fetch_log.append(result.videos, tag),
+        project.quarantine_responses,
+        project.document_table.adopt_initial,
+    )
+    listings = videos.select("video_id", "category", "block_no", "place")
+    named = listings.withColumn("file_name", F.expr(documents.FILE_OF_VIDEO))
+    checked = documents.check_entries(join_lookup(merged, named, ["video_id"], "entry_no"))
+
+    # An unreadable file is about to be replaced, so the quarantine has to keep its body.
+    rejected = documents.rejected(documents.check_entries(old.where("entry_no = 0")))
+    if to_load:
+        rejected = rejected.union(documents.rejected(checked.where("is_loaded IS NOT TRUE")))
+    project.document_quarantine.append(rejected, tag)
+    project.document_table.merge(documents.encode(videos, merged, run_time, to_load), tag)
+    return checked
+
+
 class Run:
     """One run of the flow for all listed videos: collect, load, analyse, summarise.
 
-    Stages hand over only through written tables and tag their writes with the run's number. A run
-    is over when its summary is written. Until then a new ``Run`` takes the same number, finds the
+    Stages hand over through written tables and tag their writes with the run's number. A run is
+    over when its summary is written. Until then a new ``Run`` takes the same number, finds the
     finished stages' tags and carries on from the first stage that is missing.
+
+    A run writes only what changes. A document that an earlier run has loaded is neither parsed nor
+    applied again unless it gains a comment or a new header, and a comment keeps its row, and its
+    ``ingested_at``, unless its counts or text differ.
     """
 
     def __init__(
@@ -113,7 +165,9 @@ class Run:
         self._time = run_time or datetime.now(UTC)
         self._topic = project.outgoing_topic(topic_address)
         self._summaries = project.log("run_summaries", SUMMARY_SCHEMA)
-        self._tag = f"run-{len(self._summaries.versions) + 1}"
+        self._checked: DataFrame | None = None
+        self.number = self._summaries.number + 1
+        self._tag = f"run-{self.number}"
 
     def execute(self) -> DataFrame:
         """Do whatever is left of this run and return its summary."""
@@ -122,50 +176,39 @@ class Run:
         return self.analyse_and_summarise()
 
     def collect(self) -> None:
-        """Fetch new comments, publish them and merge them into the video documents."""
-        project = self._project
-        concurrently(project.spark, lambda: take_over_comments(project), self._fetch_into_documents)
+        """Fetch, publish and merge new comments, and meanwhile analyse what others left pending."""
+        project, table = self._project, self._project.comment_table
+        if not table.has(self._tag):
+            self._checked, _ = concurrently(
+                project.spark,
+                lambda: collect(project, self._topic, self._tag, self._time, to_load=True),
+                lambda: table.analyse_pending(project.analyse),
+            )
 
     def load(self) -> None:
         """Upsert this run's documents in the order of the watch list."""
-        project = self._project
-        if project.comment_table.has(self._tag) and project.document_quarantine.has(self._tag):
-            return
-        listing = ("block_no", "place")
-        places = self._fetched_videos().select(*exprs(file_name=documents.FILE_OF_VIDEO), *listing)
-        written = project.document_table.written(self._tag)
-        files = join_lookup(written, places, ["file_name"], "entries_before")
-        load_documents(project, files, self._tag, self._time, self._tag, listing)
+        table = self._project.comment_table
+        if not table.has(self._tag):
+            checked = self._read_back() if self._checked is None else self._checked
+            order = "block_no, place, entry_no"
+            versions = with_position(documents.valid(checked), self._tag, order)
+            table.upsert(versions, self._time, self._tag, only_differences=True)
 
     def analyse_and_summarise(self) -> DataFrame:
         """Analyse what is pending and close the run with its summary."""
         table = self._project.comment_table
-        processed = table.analyse_pending(self._project.analyse, f"{self._tag}-analysis")
-        per_video = audits.analysis_summary(table.read(), processed)
+        table.analyse_pending(self._project.analyse, f"{self._tag}-analysis")
+        inserted = table.written(self._tag).where(F.col("first_position.feed") == self._tag)
+        per_video = audits.analysis_summary(table.read(), inserted)
         self._summaries.append(audits.run_summary(self._fetched_videos(), per_video), self._tag)
-        return self._summaries.read_latest()
-
-    def _fetch_into_documents(self) -> None:
-        project = self._project
-        if project.document_table.has(self._tag):
-            return
-        result = project.fetch()
-        sightings, saved = concurrently(
-            project.spark,
-            lambda: checkpoint(result.sightings()),
-            lambda: checkpoint(result.saved_entries()),
-        )
-        # An unreadable file is about to be replaced, so the quarantine has to keep its body.
-        unreadable = documents.rejected(documents.check_entries(saved.where("entry_no = 0")))
-        merged, *_ = concurrently(
-            project.spark,
-            lambda: fetch.merge_entries(saved, fetch.kept(sightings)),
-            lambda: topic.publish(topic.encode(sightings), self._topic),
-            lambda: project.fetch_log.append(result.videos),
-            lambda: project.document_quarantine.append(unreadable, f"{self._tag}-replaced"),
+        return self._summaries.written(self._tag)
+
+    def _read_back(self) -> DataFrame:
+        places = self._fetched_videos().select(
+            *exprs(file_name=documents.FILE_OF_VIDEO), "block_no", "place"
         )
-        files = documents.encode(result.fetched_videos(), merged, self._time)
-        project.document_table.merge(files, self._tag)
+        written = self._project.document_table.written(self._tag).select(*documents.FILE_COLUMNS)
+        return documents.check(join_lookup(written, places, ["file_name"], "entries_before"))
 
     def _fetched_videos(self) -> DataFrame:
-        return self._project.fetch_log.read_latest().where("status = 'ok'")
+        return self._project.fetch_log.written(self._tag).where("status = 'ok'")

@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators.joins import join_lookup
+from threadtone.operators.joins import join_lookup, matching
 from threadtone.project import Project
 from threadtone.runtime import checkpoint, concurrently
-from threadtone.sources import api, catalog, documents, fetch
+from threadtone.sources import api, catalog, document_folder, documents, fetch
 from threadtone.sources.topic import encode, publish
 
 
@@ -54,6 +54,7 @@ def fetch_new_comments(
     """Return the fetched comments that the saved files lack, and record the videos that fail."""
     project = Project(spark, data_dir, state_dir)
     result = project.fetch()
+    project.quarantine_responses()
     project.report("fetch").publish(failed=result.videos.where("status != 'ok'"))
     return result.new_comments()
 
@@ -63,12 +64,7 @@ def merge_video_documents(
 ) -> DataFrame:
     """Write each fetched video's document with its new comments merged in; return the entries."""
     project = Project(spark, data_dir, state_dir)
-    result = project.fetch()
-    saved, new = concurrently(
-        spark, lambda: checkpoint(result.saved_entries()), lambda: checkpoint(result.new_comments())
-    )
-    merged = fetch.merge_entries(saved, new)
-    headers = result.fetched_videos().select("video_id", "video_title", "channel_title", "category")
+    headers, merged = _merged_documents(project)
     project.document_table.merge(documents.encode(headers, merged, datetime.now(UTC)))
     return join_lookup(merged, headers, ["video_id"], "entry_no").selectExpr(
         "video_id",
@@ -77,20 +73,52 @@ def merge_video_documents(
         "channel_title",
         "category",
         "total AS total_comments",
-        "comment_id",
-        "author",
-        "text",
-        "published_at",
+        "record.comment_id",
+        "record.author",
+        "record.text",
+        "record.published_at",
         "is_new",
     )
 
 
+def export_documents(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    folder: str | None = None,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Save each fetched video's merged document as a plain JSON file, and read the files back.
+
+    ``folder`` is by default ``exported/video_documents`` in the state folder. Its other files stay
+    as they are, and it can serve as the landed ``video_documents`` of any plan.
+    """
+    project = Project(spark, data_dir, state_dir)
+    folder = str(folder or project.path("exported/video_documents"))
+    pieces = documents.plain_pieces(*_merged_documents(project), run_time or datetime.now(UTC))
+    names = checkpoint(pieces.where("place = 0").select("file_name"))
+    document_folder.write(pieces, folder)
+    return documents.summaries(matching(document_folder.read(spark, folder), names, ["file_name"]))
+
+
 def publish_messages(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Send every newly seen comment to the topic as keyed JSON; a failing topic is only logged."""
     project = Project(spark, data_dir, state_dir)
     encoded = encode(project.fetch().sightings())
-    messages = checkpoint(encoded.select("video_id", "page_no", "item_no", "msg_key", "msg_value"))
-    publish(messages, project.outgoing_topic(topic))
-    return messages
+    messages = checkpoint(encoded.select("video_id", *fetch.ORDER, "msg_key", "msg_value"))
+    publish(messages, project.outgoing_topic(topic), fetch.ORDER)
+    return messages.drop("block_no", "place")
+
+
+def _merged_documents(project: Project) -> tuple[DataFrame, DataFrame]:
+    """The header of each fetched video, and its saved and new comments in their order."""
+    result = project.fetch()
+    saved, new = concurrently(
+        project.spark,
+        lambda: checkpoint(result.saved_entries()),
+        lambda: checkpoint(result.new_comments()),
+    )
+    headers = result.fetched_videos().select("video_id", "video_title", "channel_title", "category")
+    return headers, fetch.merge_entries(saved, new)

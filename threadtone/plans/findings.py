@@ -19,7 +19,8 @@ def findings_report(
 ) -> DataFrame:
     """Publish the period's headline figures without spam and non-English videos; return them."""
     project = Project(spark, data_dir, state_dir)
-    cells = findings.screened_cells(project.scored(), project.video_headers(), first_day, last_day)
+    comments, headers = project.all_scored(), project.video_headers()
+    cells = findings.screened_cells(comments, headers, first_day, last_day)
     written = project.report("findings").publish(
         figures=findings.headline_figures(cells), removals=findings.removals(cells)
     )
@@ -35,7 +36,8 @@ def exclusion_counts(
 ) -> DataFrame:
     """Count the comments that the spam, language and period rules keep out of the findings."""
     project = Project(spark, data_dir, state_dir)
-    cells = findings.screened_cells(project.scored(), project.video_headers(), first_day, last_day)
+    comments, headers = project.all_scored(), project.video_headers()
+    cells = findings.screened_cells(comments, headers, first_day, last_day)
     return findings.removals(cells)
 
 

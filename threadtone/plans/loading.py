@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.operators import upsert
-from threadtone.pipeline import LANDED_TOPIC, load_landed_documents, load_messages
+from threadtone.pipeline import load_landed_documents, rebuild_from_messages
 from threadtone.project import Project
 from threadtone.reports import audits
 from threadtone.runtime import checkpoint
 from threadtone.sources import api, catalog, documents, topic
 from threadtone.sources.comment_table import CONTENT
 
-# The end of the tracked period. As the default stamp it makes a load repeatable.
-PERIOD_END = datetime(2025, 12, 1, tzinfo=UTC)
-
 
 def read_documents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Read the saved documents into typed, valid comments, with header values and defaults."""
@@ -52,18 +49,18 @@ def ingest_documents(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
-    run_time: datetime = PERIOD_END,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Upsert the landed documents into the comment table and return the table."""
+    """Upsert the landed documents into the comment table, by default as of now; return it."""
     project = Project(spark, data_dir, state_dir)
     load_landed_documents(project, run_time)
     return project.comment_table.read().select(*CONTENT, "processed_at", "ingested_at")
 
 
 def replay_topic(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Rebuild the comment table from the topic alone, without fetching anything again."""
+    """Replace the comment table by one built from the topic alone, without fetching again."""
     project = Project(spark, data_dir, state_dir, from_scratch=True)
-    load_messages(project, project.messages(), LANDED_TOPIC)
+    rebuild_from_messages(project)
     return project.comment_table.read().selectExpr(
         *CONTENT, "last_position.places[0] AS last_offset"
     )

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.functions.sql import exprs
 from threadtone.operators.analysis import ANALYSIS
-from threadtone.pipeline import Run
+from threadtone.pipeline import Run, collect
 from threadtone.project import Project
 from threadtone.sources.comment_table import CONTENT
+from threadtone.sources.topic import decode
+from threadtone.streaming import batches, consumers
 
 
 def full_run(
@@ -20,9 +25,17 @@ def full_run(
 def first_run_backfill(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
-    """Build the analysed comment table from nothing but the full history of the listed videos."""
+    """Build the analysed comment table from nothing but the full history of the listed videos.
+
+    A ``state_dir`` that has been used is refused, unless by a backfill that did not finish.
+    """
     project = Project(spark, data_dir, state_dir, from_scratch=True)
-    Run(project, topic_address=topic).execute()
+    run, begun = Run(project, topic_address=topic), project.versions("backfill")
+    is_used = project.comment_table.exists() or project.document_table.exists()
+    if run.number > 1 or (is_used and not begun.exists()):
+        raise FileExistsError(f"{project.state_dir} is in use; continue it with full_run.")
+    begun.add(lambda folder: None, "begun")
+    run.execute()
     return project.comment_table.comments().select(*CONTENT, *ANALYSIS).drop("updated_at")
 
 
@@ -36,3 +49,24 @@ def resume_full_run(spark: SparkSession, data_dir: str, state_dir: str | None =
     restarted = Project(spark, data_dir, project.state_dir)
     Run(restarted).execute()
     return restarted.comment_table.comments().select(*CONTENT, *ANALYSIS)
+
+
+def stream_full_run(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Fetch and publish new comments, then consume the topic into the analysed comment table.
+
+    The documents are written but not loaded: the table learns of comments through the topic alone.
+    Returns the table with the number of each comment's valid messages.
+    """
+    project = Project(spark, data_dir, state_dir)
+    outgoing, fetches = project.outgoing_topic(topic), project.versions("relayed_fetches")
+    tag = f"relay-{fetches.number + 1}"
+    fetches.add(lambda folder: collect(project, outgoing, tag, datetime.now(UTC), to_load=False))
+
+    feed = (topic or project.path("topic")).partition("?")[0]
+    writer = consumers.into_comment_table(project, outgoing.stream(spark), feed)
+    batches.run(writer, project.path("progress/stream_full_run"))
+    counts = decode(outgoing.read(spark)).groupBy("comment_id").count()
+    table = project.comment_table.comments().join(counts, "comment_id", "left")
+    return table.select(*CONTENT, *ANALYSIS, *exprs(message_count="coalesce(count, 0)"))

@@ -7,14 +7,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators.analysis import with_phrases, with_sentiment
+from threadtone.operators.analysis import ANALYSIS, with_phrases, with_sentiment
 from threadtone.operators.vocabulary import Vocabulary
-from threadtone.runtime import shared_dir
+from threadtone.runtime import checkpoint, empty_frame, shared_dir
 from threadtone.sources import api, documents, topic
 from threadtone.sources.comment_table import CommentTable
 from threadtone.sources.fetch import VIDEOS_SCHEMA, Fetch
 from threadtone.sources.landing import Landing
-from threadtone.sources.tables import Layout, Log, Report, Table, Versions
+from threadtone.sources.tables import Layout, Table
+from threadtone.sources.versions import Log, Report, Versions
 
 _COMMENTS = "comments"
 
@@ -61,8 +62,11 @@ class Project:
 
     @cached_property
     def document_table(self) -> Table:
-        landed = self._inherited("video_documents")
-        initial = None if landed is None else documents.whole_files(landed)
+        initial = self._inherited("video_documents")
+        if initial is not None:
+            initial = empty_frame(self.spark, documents.LAYOUT.schema).unionByName(
+                documents.whole_files(initial), allowMissingColumns=True
+            )
         return self.table("documents", documents.LAYOUT, initial)
 
     @cached_property
@@ -77,6 +81,19 @@ class Project:
     def message_quarantine(self) -> Log:
         return self.log("quarantine/messages", topic.REJECTED_SCHEMA)
 
+    @cached_property
+    def response_quarantine(self) -> Log:
+        return self.log("quarantine/responses", api.REJECTED_SCHEMA)
+
+    def quarantine_responses(self) -> None:
+        """Set aside the unusable lines of landed API logs, each only once."""
+        for log in api.LOGS:
+            if path := self.landing.other_form(log):
+                rejected = api.rejected_lines(self.spark, path, log)
+                new = checkpoint(rejected.subtract(self.response_quarantine.read()))
+                if not new.isEmpty():
+                    self.response_quarantine.append(new)
+
     @cached_property
     def lexicon(self) -> Vocabulary:
         return Vocabulary.of_lexicon(self.landing.table("sentiment_lexicon"))
@@ -105,6 +122,14 @@ class Project:
             return comments.where("sentiment_label IS NOT NULL")
         return with_sentiment(comments, self.lexicon)
 
+    def all_scored(self) -> DataFrame:
+        """Every comment with label and score; pending ones get theirs on the fly."""
+        comments = self.comments(spread=True).drop("phrases")
+        if "sentiment_label" not in comments.columns:
+            return self.scored(comments)
+        pending = comments.where("sentiment_label IS NULL").drop(*ANALYSIS)
+        return self.scored(comments).unionByName(self.scored(pending))
+
     def phrased(self, comments: DataFrame | None = None) -> DataFrame:
         """Comments with ``phrases``, from the written table or else computed on the fly."""
         comments = self.comments(spread=True) if comments is None else comments
@@ -118,7 +143,7 @@ class Project:
 
     def files(self) -> DataFrame:
         """The written video documents if there are any, else the landed ones."""
-        return self.document_table.read()
+        return self.document_table.read().select(*documents.FILE_COLUMNS)
 
     def landed_files(self) -> DataFrame:
         return documents.whole_files(self.landing.table("video_documents", spread=True))
@@ -130,7 +155,7 @@ class Project:
         """The topic at ``address`` as a stream; by default the landed messages."""
         if address:
             return topic.open_topic(address).stream(self.spark)
-        return self.landing.stream("comment_messages")
+        return self.landing.stream("comment_messages", **topic.FILES_PER_BATCH)
 
     def outgoing_topic(self, address: str | None = None) -> topic.Topic:
         """The topic that new comments are sent to; by default a folder in the project's state."""
@@ -139,13 +164,14 @@ class Project:
     def video_headers(self) -> DataFrame:
         return api.video_headers(self.landing.table("video_responses"))
 
-    def fetch(self) -> Fetch:
+    def fetch(self, known: DataFrame | None = None) -> Fetch:
         """The incremental fetch of the listed videos. A missing watch list is an error."""
         return Fetch(
             catalog=self.landing.table("video_catalog"),
             responses=self.landing.table("video_responses"),
             pages=self.landing.table("comment_pages"),
             files=self.files(),
+            known=known,
         )
 
     def _inherited(self, name: str) -> DataFrame | None:

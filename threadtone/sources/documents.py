@@ -1,13 +1,15 @@
 """Saved video documents: one JSON object per video, with a header and a list of comments.
 
-A frame of *files* has ``file_name``, ``body`` and ``entries_before``. A document that this library
-writes is cut into parts, so that no row has to hold a huge video whole. Each part is a complete
-JSON document under the same name, and ``entries_before`` counts the comments in earlier parts.
+A frame of *files* has ``file_name``, ``body`` and ``entries_before``. In the document table, every
+document that this library writes consists of one or more parts, so that no row has to hold a huge
+video whole. Each part is a complete JSON document under the same name, which states its
+``part_no``, the ``part_count`` and its own ``part_comments``; ``entries_before`` counts the
+comments in earlier parts. An exported document is one plain file without these fields.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,13 @@ from threadtone.operators.joins import join_lookup
 from threadtone.sources.tables import Layout
 
 LANDED_SCHEMA = "file_name string, body string"
-LAYOUT = Layout(f"{LANDED_SCHEMA}, entries_before int", key=("file_name", "entries_before"))
+FILE_COLUMNS = ("file_name", "body", "entries_before")
+# The last three columns are null for a document that was taken over as it landed.
+LAYOUT = Layout(
+    f"""{LANDED_SCHEMA}, entries_before int,
+        comment_ids array<string>, header string, is_loaded boolean""",
+    key=("file_name", "entries_before"),
+)
 REJECTED_SCHEMA = "file_name string, entry_no int, comment_id string, reason string, content string"
 
 # Documents only grow, so new parts replace all old ones as long as a table keeps this size.
@@ -29,7 +37,9 @@ ENDING = ".json"
 IS_VIDEO_FILE = f"endswith(file_name, '{ENDING}')"
 VIDEO_OF_FILE = f"left(file_name, length(file_name) - {len(ENDING)})"
 FILE_OF_VIDEO = f"concat(video_id, '{ENDING}')"
+HEADER = "to_json(struct(video_title, channel_title, category))"
 
+_WRITTEN_FIELDS = "video_id, video_title, channel_title, category, total_comments, last_updated"
 _HEADER_FIELDS = "video_id string, category string, total_comments string"
 
 
@@ -103,8 +113,8 @@ def valid(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The unreadable files and invalid comments among checked entries."""
-    return checked.where("reason IS NOT NULL").select(
-        "file_name", "entry_no", "comment_id", "reason", "content"
+    return checked.where("reason IS NOT NULL").selectExpr(
+        "file_name", "int(entry_no)", "comment_id", "reason", "content"
     )
 
 
@@ -165,30 +175,84 @@ def encode(
     headers: DataFrame,
     comments: DataFrame,
     updated_at: datetime,
+    is_loaded: bool = False,
     comments_per_part: int = COMMENTS_PER_PART,
 ) -> DataFrame:
-    """The files of all videos in ``headers``, including those without comments.
+    """The document table's rows for all videos in ``headers``, including those without comments.
 
-    ``comments`` has ``video_id``, ``entry_no``, the video's ``total`` and the JSON ``content``.
+    ``comments`` has ``video_id``, ``entry_no``, the video's ``total``, ``record`` and ``content``.
     """
     # A first entry without content gives every video a part, and is skipped when joining texts.
-    blanks = headers.selectExpr("video_id", "1L AS entry_no", "0L AS total", "NULL AS content")
-    before = f"int((entry_no - 1) DIV {comments_per_part} * {comments_per_part})"
+    blanks = headers.selectExpr("video_id", "1L AS entry_no", "0L AS total", "NULL", "NULL")
     listed = r"array_join(sort_array(collect_list(struct(entry_no, content))).content, ',\n')"
     parts = (
-        comments.select(blanks.columns)
+        comments.select("video_id", "entry_no", "total", "record.comment_id", "content")
         .union(blanks)
-        .groupBy("video_id", *exprs(entries_before=before))
-        .agg(*exprs(total_comments="max(total)", listed=listed))
+        .groupBy("video_id", *exprs(part_no=f"int((entry_no - 1) DIV {comments_per_part}) + 1"))
+        .agg(
+            *exprs(
+                total_comments="max(total)",
+                part_count=f"greatest(ceil(max(total) / {comments_per_part}), 1)",
+                part_comments="count(content)",
+                comment_ids="collect_set(comment_id)",
+                listed=listed,
+            )
+        )
+    )
+    opening = _opening(f"{_WRITTEN_FIELDS}, part_no, part_count, part_comments")
+    return join_lookup(parts, _stamped(headers, updated_at), ["video_id"], "part_no").select(
+        *exprs(
+            file_name=FILE_OF_VIDEO,
+            body=rf"concat({opening}, listed, '\n]}}')",
+            entries_before=f"(part_no - 1) * {comments_per_part}",
+            comment_ids="comment_ids",
+            header=HEADER,
+            is_loaded=str(is_loaded),
+        )
+    )
+
+
+def plain_pieces(headers: DataFrame, comments: DataFrame, updated_at: datetime) -> DataFrame:
+    """The same documents as whole files, in pieces of ``text`` that are ordered by ``place``.
+
+    A slash in a video's id is written ``%2F`` in the file's name, which must stay in its folder.
+    """
+    name = f"replace({FILE_OF_VIDEO}, '/', '%2F') AS file_name"
+    totals = comments.where("entry_no = 1").selectExpr("video_id", "total AS total_comments")
+    counted = _stamped(headers, updated_at).join(totals, "video_id", "left")
+    frames = counted.fillna(0, "total_comments").selectExpr(
+        name,
+        rf"""stack(2, 0L, {_opening(_WRITTEN_FIELDS)}, total_comments + 1, '\n]}}\n')
+            AS (place, text)""",
+    )
+    return frames.union(
+        comments.selectExpr(name, "entry_no", r"concat(IF(entry_no > 1, ',\n', ''), content)")
     )
-    body = let(
-        head=records.to_json_object(
-            "video_id, video_title, channel_title, category, total_comments, last_updated"
+
+
+def summaries(files: DataFrame) -> DataFrame:
+    """Each file with its header's values, its number of valid comments and its ``body``."""
+    reason = records.rejection_reason("entry", "document.video_id")
+    fields = f"""{_HEADER_FIELDS}, video_title string, channel_title string,
+        comments array<struct<{records.RECORD_FIELDS}>>"""
+    return files.select("*", *exprs(document=once(records.json_object("body", fields)))).select(
+        "file_name",
+        *(f"document.{name}" for name in ("video_id", "video_title", "channel_title", "category")),
+        *exprs(
+            total_comments=records.integer("document.total_comments", "bigint"),
+            valid_comments=f"bigint(size(filter(document.comments, entry -> {reason} IS NULL)))",
         ),
-        result=r"""concat(left(head, length(head) - 1), ',"comments":[\n', listed, '\n]}')""",
+        "body",
     )
-    return (
-        join_lookup(parts, headers, ["video_id"], "entries_before")
-        .withColumn("last_updated", F.lit(updated_at.isoformat()))
-        .select(*exprs(file_name=FILE_OF_VIDEO, body=body), "entries_before")
+
+
+def _stamped(headers: DataFrame, updated_at: datetime) -> DataFrame:
+    return headers.withColumn("last_updated", F.lit(updated_at.astimezone(UTC).isoformat()))
+
+
+def _opening(fields: str) -> str:
+    """A document's text from its start to that of its first comment."""
+    return let(
+        head=records.to_json_object(fields),
+        result=r"""concat(left(head, length(head) - 1), ',"comments":[\n')""",
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from threadtone.functions.records import comment_json
+from threadtone.functions.records import RECORD_FIELDS, comment_json
 from threadtone.functions.sql import exprs
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.ranking import with_row_number
@@ -18,6 +18,8 @@ from threadtone.sources import api, documents
 from threadtone.sources.catalog import listed_videos
 
 QUIET_PAGES = 3
+# The order in which a fetch comes across comments.
+ORDER = ("block_no", "place", "page_no", "item_no")
 
 VIDEOS_SCHEMA = """
     video_id string, block_no bigint, place int, category string, video_title string,
@@ -45,7 +47,7 @@ def categorised_items(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 class Fetch:
-    """One fetch of the listed videos, given their saved ``files``.
+    """One fetch of the listed videos, given their saved ``files`` or the ids ``known`` in them.
 
     ``videos`` has a row per listed video: its listing and titles, ``status``, ``known_ids``,
     ``pages_read`` and ``stopped_early``.
@@ -57,9 +59,10 @@ class Fetch:
         responses: DataFrame,
         pages: DataFrame,
         files: DataFrame,
+        known: DataFrame | None = None,
         quiet_pages: int = QUIET_PAGES,
     ):
-        known = checkpoint(documents.known_ids(files))
+        known = checkpoint(documents.known_ids(files) if known is None else known)
         self._files = files
         self._pages = pages.where("page_no >= 1")
         # With the comment id in the key, a large video spreads over all partitions.
@@ -80,14 +83,14 @@ class Fetch:
         return self.videos.where("status = 'ok'")
 
     def sightings(self) -> DataFrame:
-        """The unknown comments on all pages that were read, with their video's final ``status``."""
+        """The unknown comments on all pages read, with their video's listing and status."""
         reach = self.videos.where("pages_read > 0").select(
-            "video_id", "category", "status", "pages_read"
+            "video_id", "block_no", "place", "category", "status", "pages_read"
         )
         return (
             join_lookup(self._unknown, reach, ["video_id"], "page_no")
             .where("page_no <= pages_read")
-            .select(*ITEM_COLUMNS, "status")
+            .select(*ITEM_COLUMNS, "block_no", "place", "status")
         )
 
     def new_comments(self) -> DataFrame:
@@ -135,7 +138,7 @@ class Fetch:
 
 def kept(sightings: DataFrame) -> DataFrame:
     """The sightings of videos whose fetch succeeded."""
-    return sightings.where("status = 'ok'").drop("status")
+    return sightings.where("status = 'ok'").select(*ITEM_COLUMNS)
 
 
 def merge_entries(saved_entries: DataFrame, new_comments: DataFrame) -> DataFrame:
@@ -143,20 +146,20 @@ def merge_entries(saved_entries: DataFrame, new_comments: DataFrame) -> DataFram
 
     Nothing is validated or dropped, and ``content`` keeps every field of a saved comment.
     """
-    shown = ("comment_id", "author", "text", "published_at")
     old = saved_entries.where("entry_no > 0").selectExpr(
         f"{documents.VIDEO_OF_FILE} AS video_id",
-        *(f"record.{name}" for name in shown),
-        "content",
+        "* EXCEPT (file_name, entry_no, video_id, category)",
         "false AS is_new",
         "0 AS page_no",
         "entry_no AS item_no",
     )
-    new = new_comments.selectExpr(
-        "video_id", *shown, f"{comment_json()} AS content", "true AS is_new", "page_no", "item_no"
-    )
+    record = f"""CAST(struct(comment_id, video_id, category, author, text, like_count, reply_count,
+        published_at, NULL) AS STRUCT<{RECORD_FIELDS}>)"""
+    as_entry = exprs(record=record, content=comment_json(), is_new="true")
+    new = new_comments.select("video_id", *as_entry, "page_no", "item_no")
+    both = old.unionByName(new, allowMissingColumns=True).selectExpr("*", "record.published_at")
     order = ["published_at", "is_new", "page_no", "item_no"]
-    return with_row_number(old.unionByName(new), ["video_id"], order, "entry_no")
+    return with_row_number(both, ["video_id"], order, "entry_no").drop("published_at")
 
 
 def _stopping_points(pages: DataFrame, unknown: DataFrame, quiet_pages: int) -> DataFrame:
