@@ -2,15 +2,19 @@
 
 import threading
 import time
+from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import Corpus
-from tests.builders import document, land, message, record
+from tests.builders import block, document, land, message, pages, record, response
 from tests.support import assert_matches_statement, rows
-from threadtone.plans import streams
+from threadtone.plans import dashboard, runs, streams
 from threadtone.project import Project
+from threadtone.reports.dashboard import panel_entries
+from threadtone.sources import topic
 from threadtone.streaming import batches, monitors
 
 TOPIC_STREAMS = [
@@ -25,6 +29,10 @@ TOPIC_STREAMS = [
 ]
 
 
+def file_by_file(landed) -> str:
+    return f"{landed}/comment_messages.parquet?maxFilesPerTrigger=1"
+
+
 def forget_that_the_last_batch_finished(state_dir) -> None:
     """Leave the progress files as a crash just after a batch's writes would."""
     (commits,) = state_dir.glob("progress/*/commits")
@@ -37,23 +45,64 @@ def forget_that_the_last_batch_finished(state_dir) -> None:
 def test_batches_restarts_and_redelivery_change_nothing(spark, tmp_path, plan):
     tables, landed, state_dir = Corpus(seed=2).tables(), tmp_path / "landed", tmp_path / "state"
     messages = tables["comment_messages"]
-    topic = f"{landed}/comment_messages.parquet?maxFilesPerTrigger=1"
     land(landed, stored_comments=tables["stored_comments"], comment_messages=messages[:120])
     land(landed, comment_messages=messages[120:200])
-    plan(spark, landed, state_dir, topic)
+    plan(spark, landed, state_dir, file_by_file(landed))
 
     forget_that_the_last_batch_finished(state_dir)
     land(landed, comment_messages=messages[200:])
-    assert_matches_statement(plan(spark, landed, state_dir, topic), plan.__name__, landed)
+    result = plan(spark, landed, state_dir, file_by_file(landed))
+    assert_matches_statement(result, plan.__name__, landed)
 
 
-def test_the_consumer_can_keep_all_panels_current(spark, tmp_path):
-    for offset, text in enumerate(["good robot", "bad robot"]):
-        arrived = [message(offset, record(f"c{offset}", text))]
-        landed = land(tmp_path / "landed", comment_messages=arrived)
-        streams.consume_topic(spark, landed, tmp_path / "state", refresh_dashboard=True)
-        panel = Project(spark, landed, tmp_path / "state").report("dashboard").read("phrases")
-        assert panel.count() == offset + 1
+@pytest.mark.parametrize("plan", TOPIC_STREAMS[4:], ids=lambda plan: plan.__name__)
+def test_an_earlier_message_that_lands_late_replaces_the_later_one(spark, tmp_path, plan):
+    def on(day: int) -> dict:
+        return {"published_at": f"2025-08-{day:02d}T00:00:00Z"}
+
+    later = [record(name, "good robot arm", **on(day)) for day, name in enumerate("abc", 1)]
+    later += [record("d", "great battery life", video_id="w"), record("e", "same old words")]
+    earlier = [record("b", "bad robot leg", **on(9)), record("d", "awful"), later[-1]]
+    for first_offset, records in ((100, later), (0, earlier), (200, later)):
+        arrived = [message(offset, value) for offset, value in enumerate(records, first_offset)]
+        landed = land(tmp_path, comment_messages=arrived, stored_comments=[])
+    result = plan(spark, landed, topic=file_by_file(landed))
+    assert_matches_statement(result, plan.__name__, landed)
+
+
+def test_what_was_passed_on_cannot_be_displaced(spark, tmp_path):
+    for offset in (2, 1):
+        landed = land(tmp_path, comment_messages=[message(offset, record("c"))])
+    with pytest.raises(StreamingQueryException, match="Comment c was passed on at offset 2"):
+        streams.stream_new_comments(spark, landed, topic=file_by_file(landed))
+
+
+def test_each_message_is_read_once(spark, tmp_path):
+    for offset in range(2):
+        landed = land(tmp_path, comment_messages=[message(offset, record(f"c{offset}"))])
+    project = Project(spark, landed)
+    firsts = project.table("firsts", monitors.LABELLED_FIRSTS)
+    messages = project.message_stream(file_by_file(landed))
+    writer = monitors.timeline(messages, project.lexicon, firsts, project.table("t", monitors.TIMELINE))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=project.path("progress"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+
+
+def test_the_consumer_keeps_all_panels_current_from_changes(spark, tmp_path):
+    landed, state_dir = tmp_path / "landed", tmp_path / "state"
+    arrivals = [{5: record("a", "good robot"), 6: record("b", "bad arm", category=None)}]
+    arrivals.append({1: record("a", "awful robot", video_id="w"), 7: record("c", "bad arm")})
+    for arrived in arrivals:
+        land(landed, comment_messages=[message(*pair) for pair in arrived.items()])
+        streams.consume_topic(spark, landed, state_dir, refresh_dashboard=True)
+
+    project = Project(spark, landed, state_dir)
+    report = project.report("dashboard")
+    names = ["kpi", "by_category", "words", "timeline", "phrases", "videos", "labels", "categories"]
+    maintained = rows(panel_entries({name: report.read(name) for name in names}))
+    assert maintained == rows(dashboard.dashboard_snapshot(spark, landed, state_dir))
+    assert project.versions("live/comment_tallies").version(2).previous == 1
 
 
 def test_documents_may_land_in_any_order(spark, tmp_path):
@@ -74,9 +123,16 @@ def test_json_files_are_streamed_from_their_folder(spark, tmp_path):
         table = streams.stream_documents(spark, tmp_path, tmp_path / "state")
     assert rows(table, "text", "cleaned_text") == [("from a", "from b")]
 
-    (tmp_path / "video_documents" / "_id.json").write_text("{}")
-    with pytest.raises(ValueError, match="_id.json"):
-        streams.stream_documents(spark, tmp_path, tmp_path / "state")
+
+def test_files_that_spark_passes_over_are_loaded_or_quarantined_once(spark, tmp_path):
+    (tmp_path / "video_documents").mkdir()
+    (tmp_path / "video_documents" / "_id.json").write_text(document("_id", [record("c")])["body"])
+    (tmp_path / "video_documents" / "empty.json").touch()
+    for _ in range(2):
+        table = streams.stream_documents(spark, tmp_path, tmp_path / "state")
+    quarantine = Project(spark, tmp_path, tmp_path / "state").document_quarantine.read()
+    assert rows(table, "comment_id", "video_id") == [("c", "_id")]
+    assert rows(quarantine, "file_name", "reason") == [("empty.json", "unreadable")]
 
 
 def test_a_late_comment_joins_two_bursts(spark, tmp_path):
@@ -94,31 +150,80 @@ def test_a_late_comment_joins_two_bursts(spark, tmp_path):
     ]
 
 
-def test_a_live_stream_republishes_as_messages_arrive(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "REFRESH_INTERVAL", "200 milliseconds")
+@pytest.fixture
+def running(spark, monkeypatch):
+    """Keeps a plan running live, with a short refresh interval."""
+    monkeypatch.setattr(batches, "REFRESH_SECONDS", 0.5)
+
+    @contextmanager
+    def run(plan, *arguments):
+        thread = threading.Thread(target=plan, args=(spark, *arguments), kwargs={"live": True})
+        thread.start()
+        try:
+            yield
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+            thread.join()
+
+    return run
+
+
+def wait_until(condition) -> None:
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
+
+def test_a_live_stream_republishes_as_messages_arrive(spark, tmp_path, running):
     landed, state_dir = tmp_path / "landed", tmp_path / "state"
-    project = Project(spark, landed, state_dir)
 
-    def wait_for_likes(expected: int) -> None:
-        deadline = time.monotonic() + 120
-        while time.monotonic() < deadline:
-            table = project.table("live/key_figures", monitors.KEY_FIGURES)
-            if ("All", expected) in rows(table.read(), "category_filter", "total_likes"):
-                return
-            time.sleep(0.2)
-        pytest.fail(f"The figures never showed {expected} likes.")
+    def likes() -> dict:
+        table = Project(spark, landed, state_dir).table("live/key_figures", monitors.KEY_FIGURES)
+        return dict(rows(table.read(), "category_filter", "total_likes"))
 
     land(landed, comment_messages=[message(1, record("c", like_count=5))])
-    running = threading.Thread(
-        target=streams.stream_dashboard_refresh, args=(spark, landed, state_dir, None, True)
-    )
-    running.start()
-    try:
-        wait_for_likes(5)
+    with running(streams.stream_dashboard_refresh, landed, state_dir):
+        wait_until(lambda: likes().get("All") == 5)
         land(landed, comment_messages=[message(2, record("c", like_count=2))])
-        wait_for_likes(2)
-    finally:
-        for query in spark.streams.active:
-            query.processAllAvailable()
-            query.stop()
-        running.join()
+        wait_until(lambda: likes().get("All") == 2)
+
+
+def test_live_streams_see_what_a_full_run_stores_beside_them(spark, tmp_path, running):
+    landed, state_dir = tmp_path / "landed", tmp_path / "state"
+
+    def stored_ids() -> list[tuple]:
+        return rows(Project(spark, landed, state_dir).comment_table.read(), "comment_id")
+
+    def passed_on() -> list[tuple]:
+        sink = Project(spark, landed, state_dir).log("new_comments", topic.DECODED_SCHEMA)
+        return rows(sink.read(), "comment_id")
+
+    land(
+        landed,
+        video_catalog=[block(1, "demos", "v")],
+        video_responses=[response("v")],
+        comment_pages=pages("v", [record("b")]),
+        comment_messages=[message(1, record("a"))],
+    )
+    with (
+        running(streams.stream_new_comments, landed, state_dir),
+        running(streams.consume_topic, landed, state_dir),
+    ):
+        wait_until(stored_ids)
+        runs.full_run(spark, landed, state_dir)
+        land(landed, comment_messages=[message(2, record("b")), message(3, record("c"))])
+        wait_until(lambda: stored_ids() == [("a",), ("b",), ("c",)])
+    assert ("b",) not in passed_on()
+
+
+def test_a_live_document_stream_takes_up_a_file_with_an_underscore(spark, tmp_path, running):
+    folder, state_dir = tmp_path / "video_documents", tmp_path / "state"
+    folder.mkdir()
+    with running(streams.stream_documents, tmp_path, state_dir):
+        wait_until(lambda: spark.streams.active)
+        (tmp_path / "arriving").write_text(document("_id", [record("c")])["body"])
+        (tmp_path / "arriving").rename(folder / "_id.json")
+        wait_until(lambda: Project(spark, tmp_path, state_dir).comment_table.read().count())

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.scores import LABELS
 from threadtone.operators.analysis import ANALYSIS
-from threadtone.pipeline import LANDED_TOPIC, take_over_comments
+from threadtone.pipeline import LANDED_TOPIC
 from threadtone.project import Project
 from threadtone.reports import audits
 from threadtone.sources.comment_table import CONTENT
-from threadtone.sources.topic import DECODED_SCHEMA, REJECTED_SCHEMA, FolderTopic
+from threadtone.sources.topic import DECODED_SCHEMA, REJECTED_SCHEMA, SCHEMA
 from threadtone.streaming import batches, consumers, monitors
 
 
@@ -29,10 +29,9 @@ def consume_topic(
 ) -> DataFrame:
     """Validate each message, upsert it into the comment table and analyse new comments.
 
-    ``refresh_dashboard`` also republishes all panels after each batch, from the whole table.
+    ``refresh_dashboard`` also republishes all panels after each batch, from its changes alone.
     """
     project = Project(spark, data_dir, state_dir)
-    take_over_comments(project)
     messages, feed = project.message_stream(topic), (topic or LANDED_TOPIC).partition("?")[0]
     writer = consumers.into_comment_table(project, messages, feed, refresh_dashboard)
     batches.run(writer, project.path("progress/consume_topic"), live)
@@ -44,9 +43,8 @@ def stream_documents(
 ) -> DataFrame:
     """Load video documents into the comment table as their files land, each file once."""
     project = Project(spark, data_dir, state_dir, from_scratch=True)
-    landed = project.landing.stream("video_documents")
-    writer = consumers.documents_into_comment_table(project, landed)
-    batches.run(writer, project.path("progress/documents"), live)
+    loader = consumers.DocumentLoader(project)
+    batches.run(loader.writer(), project.path("progress/documents"), live, loader.load_passed_over)
     return project.comment_table.read().select(*CONTENT)
 
 
@@ -76,32 +74,41 @@ def stream_new_comments(
     """Pass on only comments never seen before: no repeats, later versions or stored ids."""
     project = Project(spark, data_dir, state_dir)
     sink = project.log("new_comments", DECODED_SCHEMA)
-    stored = project.comment_table.read()
-    writer = consumers.pass_on_new(project.message_stream(topic), stored, sink)
+    firsts = project.table("live/new_comments_seen", batches.first_messages())
+    writer = consumers.pass_on_new(
+        project.message_stream(topic), project.comment_table, firsts, sink
+    )
     batches.run(writer, project.path("progress/new_comments"), live)
     return sink.read().selectExpr("comment_id", "* EXCEPT (comment_id, sent_at, updated_at)")
 
 
+def archive_topic(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    topic: str | None = None,
+    live: bool = False,
+) -> DataFrame:
+    """Copy every message, valid or not, to the archive exactly once; summarise it by day."""
+    project = Project(spark, data_dir, state_dir)
+    writer = consumers.archive(project.message_stream(topic), project.path("archive"))
+    batches.run(writer, project.path("progress/archive"), live)
+    return audits.archive_summary(spark.read.schema(SCHEMA).parquet(project.path("archive")))
+
+
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse archiving the topic across restarts, and summarise the archive by day.
+    """Rehearse ``archive_topic`` across restarts, and summarise the archive by day.
 
     The archiver stops after the first half of the topic, resumes when the second has arrived, and
     starts a third time with nothing new. Each message must be in the archive exactly once.
     """
     project = Project(spark, data_dir)
-    messages = project.landing.table("comment_messages")
-    inbox, archive = FolderTopic(project.path("inbox")), project.path("archive")
-
-    def start_archiver() -> None:
-        writer = consumers.archive(inbox.stream(spark), archive)
-        batches.run(writer, project.path("progress/archive"))
-
+    messages, inbox = project.landing.table("comment_messages"), project.path("inbox")
     halfway = messages.selectExpr("coalesce(bigint(avg(msg_offset)), 0)").first()[0]
     for arrival in (messages.msg_offset <= halfway, messages.msg_offset > halfway):
-        messages.where(arrival).write.mode("append").parquet(inbox.path)
-        start_archiver()
-    start_archiver()
-    return audits.archive_summary(spark.read.schema(messages.schema).parquet(archive))
+        messages.where(arrival).write.mode("append").parquet(inbox)
+        archive_topic(spark, data_dir, project.state_dir, inbox)
+    return archive_topic(spark, data_dir, project.state_dir, inbox)
 
 
 def stream_dashboard_refresh(
@@ -131,9 +138,10 @@ def stream_timeline(
     """Keep the comment counts per day of publication and label current."""
     project = Project(spark, data_dir, state_dir)
     counts = project.table("live/timeline", monitors.TIMELINE)
-    writer = monitors.timeline(project.message_stream(topic), project.lexicon, counts)
+    firsts = project.table("live/timeline_seen", monitors.LABELLED_FIRSTS)
+    writer = monitors.timeline(project.message_stream(topic), project.lexicon, firsts, counts)
     batches.run(writer, project.path("progress/timeline"), live)
-    return counts.read()
+    return counts.read().where("comment_count > 0")
 
 
 def stream_top_phrases(
@@ -148,7 +156,8 @@ def stream_top_phrases(
     counts = project.table("live/phrase_counts", monitors.PHRASE_COUNTS)
     ranking = project.table("live/top_phrases", monitors.PHRASE_RANKING)
     messages = project.message_stream(topic)
-    writer = monitors.top_phrases(messages, project.stop_words, counts, ranking)
+    firsts = project.table("live/top_phrases_seen", monitors.PHRASED_FIRSTS)
+    writer = monitors.top_phrases(messages, project.stop_words, firsts, counts, ranking)
     batches.run(writer, project.path("progress/top_phrases"), live)
     return ranking.read()
 
@@ -163,9 +172,11 @@ def stream_sentiment_alerts(
     """Alert when a video's comments turn mostly negative within a sliding day."""
     project = Project(spark, data_dir, state_dir)
     alerts = project.table("live/alerts", monitors.ALERTS)
-    writer = monitors.sentiment_alerts(project.message_stream(topic), project.lexicon, alerts)
+    firsts = project.table("live/alerts_seen", monitors.LABELLED_FIRSTS)
+    messages = project.message_stream(topic)
+    writer = monitors.sentiment_alerts(messages, project.lexicon, firsts, alerts)
     batches.run(writer, project.path("progress/alerts"), live)
-    return alerts.read()
+    return alerts.read().where("comment_count > 0")
 
 
 def stream_activity_bursts(
@@ -178,6 +189,7 @@ def stream_activity_bursts(
     """Track each video's bursts of discussion, which a day of silence separates."""
     project = Project(spark, data_dir, state_dir)
     bursts = project.table("live/bursts", monitors.BURSTS)
-    writer = monitors.activity_bursts(project.message_stream(topic), bursts)
+    firsts = project.table("live/bursts_seen", monitors.TIMED_FIRSTS)
+    writer = monitors.activity_bursts(project.message_stream(topic), firsts, bursts)
     batches.run(writer, project.path("progress/bursts"), live)
-    return bursts.read()
+    return bursts.read().where("comment_count > 0")

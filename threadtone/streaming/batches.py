@@ -5,24 +5,36 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threadtone.functions.sql import exprs
 from threadtone.runtime import checkpoint, empty_frame
 from threadtone.sources import topic
+from threadtone.sources.tables import Layout, Table
 
-REFRESH_INTERVAL = "30 seconds"
+REFRESH_SECONDS = 30
 
 # Takes a micro-batch and a tag that is the same whenever that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], None]
 
 
-def run(writer: DataStreamWriter, progress_dir: str, live: bool = False) -> None:
-    """Process all that has arrived since the last run; if ``live``, go on until stopped."""
-    trigger = {"processingTime": REFRESH_INTERVAL} if live else {"availableNow": True}
+def run(
+    writer: DataStreamWriter,
+    progress_dir: str,
+    live: bool = False,
+    meanwhile: Callable[[], None] = lambda: None,
+) -> None:
+    """Process all that has arrived since the last run; if ``live``, go on until stopped.
+
+    ``meanwhile`` is called before the stream starts, and then as often as it refreshes.
+    """
+    meanwhile()
+    trigger = {"processingTime": f"{REFRESH_SECONDS} seconds"} if live else {"availableNow": True}
     query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(REFRESH_SECONDS):
+            meanwhile()
     finally:
         query.stop()
 
@@ -34,32 +46,46 @@ def for_each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
     def tagged(batch: DataFrame, batch_id: int) -> None:
         # With new progress files batch numbers start again, but the query gets a new id too.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stateful stream's own session has adaptive execution off; the union leaves that session.
+        # The union moves the rows from the stream's own session to the caller's.
         rows = empty_frame(spark, batch.schema.toDDL()).union(batch)
         handle(rows, f"{query_id}-{batch_id}")
 
     return stream.writeStream.foreachBatch(tagged)
 
 
-def for_each_first_sighting(messages: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Call ``handle`` with each batch's comments that no earlier valid message has held.
+def first_messages(facts: str = "") -> Layout:
+    """The table that keeps each comment's lowest offset, and these DDL facts of that message."""
+    columns = filter(None, ["comment_id string", "msg_offset bigint", facts])
+    return Layout(", ".join(columns), key=("comment_id",), bucketed=True)
+
 
-    The stream's state counts each id's messages. A comment is new if all of them lie in this batch,
-    and its lowest offset stands for it. ``dropDuplicates`` would pick any of its messages instead,
-    and would send every repeat of a hot id to one task, where a count is pre-aggregated.
+def for_each_first_message(
+    messages: DataFrame,
+    firsts: Table,
+    handle: BatchHandler,
+    describe: Callable[[DataFrame], DataFrame] = lambda comments: comments,
+) -> DataStreamWriter:
+    """Call ``handle`` with what each batch changes about the first valid message of each comment.
+
+    A message that becomes a comment's first has ``weight`` 1, and the columns that ``describe``
+    adds. If it displaces one with a higher offset that arrived earlier, that one is taken back
+    with weight -1 and the columns of ``firsts``. So batches may be cut and ordered in any way.
     """
-    comments = topic.decode(messages)
-    in_batch = comments.selectExpr("comment_id", "struct(*) AS message")
-    so_far = comments.groupBy("comment_id").agg(*exprs(seen="count(*)"))
-
-    def first_sightings(batch: DataFrame, tag: str) -> None:
-        per_comment = batch.groupBy("comment_id").agg(
-            *exprs(
-                earliest="min_by(message, message.msg_offset)", is_new="count(message) = max(seen)"
-            )
-        )
-        # The state is committed only if the batch is read, also when its writes are done already.
-        handle(checkpoint(per_comment.where("is_new").select("earliest.*")), tag)
-
-    both = in_batch.unionByName(so_far, allowMissingColumns=True)
-    return for_each_batch(both, first_sightings).outputMode("update")
+
+    def update(batch: DataFrame, tag: str) -> None:
+        by_comment = topic.decode(batch).groupBy("comment_id")
+        arrivals = by_comment.agg(*exprs(first="min_by(struct(*), msg_offset)")).select("first.*")
+        known = firsts.read(at=0)
+        if state := firsts.before(tag):
+            arrivals = checkpoint(arrivals)
+            known = checkpoint(firsts.lookup(arrivals, state))
+        leads = arrivals.join(
+            known.selectExpr("comment_id", "msg_offset AS known_offset"), "comment_id", "left"
+        ).where("known_offset IS NULL OR msg_offset < known_offset")
+        leads = checkpoint(describe(leads.drop("known_offset")))
+        displaced = known.join(leads, "comment_id", "left_semi").withColumn("weight", F.lit(-1))
+        changes = leads.withColumn("weight", F.lit(1))
+        handle(changes.unionByName(displaced, allowMissingColumns=True), tag)
+        firsts.merge(leads.select(known.columns), tag)
+
+    return for_each_batch(messages, update)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import UTC, datetime
 from functools import partial
 
@@ -12,9 +13,15 @@ from threadtone.operators.joins import matching
 from threadtone.pipeline import load_documents, load_messages, publish_dashboard
 from threadtone.project import Project
 from threadtone.runtime import checkpoint
-from threadtone.sources import documents, topic
-from threadtone.sources.tables import Log
-from threadtone.streaming.batches import for_each_batch, for_each_first_sighting
+from threadtone.sources import document_folder, documents, topic
+from threadtone.sources.tables import Table
+from threadtone.sources.versions import Log
+from threadtone.streaming.batches import for_each_batch, for_each_first_message
+from threadtone.streaming.panels import current_tallies
+
+
+class OutOfOrder(RuntimeError):
+    """A comment's first message has arrived after a later one was passed on for good."""
 
 
 def into_comment_table(
@@ -23,25 +30,59 @@ def into_comment_table(
     """Upsert valid messages, analysing each new comment in the same write; quarantine the rest.
 
     Analysis reads ``text``, which later versions leave alone, so it does not matter whether an
-    edit arrives in the same batch as the original.
+    edit arrives in the same batch as the original. What other jobs have left pending is analysed
+    before the stream starts.
     """
+    analyse = partial(project.analyse, text="text")
+    project.comment_table.analyse_pending(analyse)
 
     def load(batch: DataFrame, tag: str) -> None:
-        load_messages(project, batch, feed, tag, partial(project.analyse, text="text"))
+        load_messages(project, batch, feed, tag, analyse)
         if refresh_dashboard:
-            publish_dashboard(project)
+            publish_dashboard(project, current_tallies(project))
 
     return for_each_batch(messages, load)
 
 
-def documents_into_comment_table(project: Project, landed: DataFrame) -> DataStreamWriter:
-    """Load each document once. File names decide between versions, not the order of landing."""
+class DocumentLoader:
+    """Loads each landed document once. Names decide between versions, not the order of landing."""
 
-    def load(batch: DataFrame, tag: str) -> None:
-        files = documents.whole_files(batch)
-        load_documents(project, files, "landed documents", datetime.now(UTC), tag)
+    def __init__(self, project: Project):
+        self._project = project
+        self._one_at_a_time = threading.Lock()
+
+    def writer(self) -> DataStreamWriter:
+        landed = self._project.landing.stream("video_documents", **topic.FILES_PER_BATCH)
+        return for_each_batch(landed, self._load)
+
+    def load_passed_over(self) -> None:
+        """Load, as a batch, the new files of a JSON folder that Spark's stream will never see.
 
-    return for_each_batch(landed, load)
+        Their paths are noted first, so a load that is cut short is finished by the next call.
+        """
+        project, folder = self._project, self._project.landing.other_form("video_documents")
+        if folder is None:
+            return
+        noted = project.log("progress/passed_over_documents", "path string")
+
+        def load_latest() -> None:
+            tag = f"passed-over-{noted.number}"
+            if noted.exists() and not self._is_loaded(tag):
+                self._load(document_folder.read_paths(noted.read_latest()), tag)
+
+        load_latest()
+        new = checkpoint(document_folder.passed_over(project.spark, folder).subtract(noted.read()))
+        if not new.isEmpty():
+            noted.append(new)
+            load_latest()
+
+    def _is_loaded(self, tag: str) -> bool:
+        return self._project.comment_table.has(tag) and self._project.document_quarantine.has(tag)
+
+    def _load(self, landed: DataFrame, tag: str) -> None:
+        with self._one_at_a_time:
+            files = documents.whole_files(landed)
+            load_documents(self._project, files, "landed documents", datetime.now(UTC), tag)
 
 
 def route(messages: DataFrame, decoded: Log, quarantine: Log) -> DataStreamWriter:
@@ -55,14 +96,26 @@ def route(messages: DataFrame, decoded: Log, quarantine: Log) -> DataStreamWrite
     return for_each_batch(messages, split)
 
 
-def pass_on_new(messages: DataFrame, stored: DataFrame, sink: Log) -> DataStreamWriter:
-    """Append the first message of each comment that is not among the ``stored`` ones."""
+def pass_on_new(messages: DataFrame, stored: Table, firsts: Table, sink: Log) -> DataStreamWriter:
+    """Append the first message of each comment that is not ``stored`` when that message arrives.
 
-    def append(sightings: DataFrame, tag: str) -> None:
-        known = matching(stored.select("comment_id"), sightings, ["comment_id"])
-        sink.append(sightings.join(known, "comment_id", "left_anti"), tag)
+    What was passed on cannot be taken back, so a lower offset for it fails with ``OutOfOrder``.
+    """
 
-    return for_each_first_sighting(messages, append)
+    def append(changes: DataFrame, tag: str) -> None:
+        displaced = changes.where("weight < 0")
+        if not displaced.isEmpty():
+            for emitted in matching(sink.read(), displaced, ["comment_id"]).take(1):
+                raise OutOfOrder(
+                    f"Comment {emitted.comment_id} was passed on at offset {emitted.msg_offset}, "
+                    "but a lower offset has arrived since. Land its messages in offset order."
+                )
+        stored.refresh()
+        arrivals = changes.where("weight > 0").drop("weight")
+        new = arrivals.join(displaced, "comment_id", "left_anti")
+        sink.append(new.join(stored.lookup(arrivals), "comment_id", "left_anti"), tag)
+
+    return for_each_first_message(messages, firsts, append)
 
 
 def archive(messages: DataFrame, path: str) -> DataStreamWriter:

@@ -1,30 +1,39 @@
 """Streams that keep result tables current. Each comment counts once, as its first valid message.
 
 A batch is reduced to its own contribution first, and only the rows that it changes are written.
+A contribution is taken back if an earlier message arrives late; a row that is then left with a
+``comment_count`` of 0 stands for no row.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT, label_counts
+from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT
 from threadtone.functions.sql import exprs, percent
-from threadtone.functions.times import MICROS_PER_HOUR, micros_between
+from threadtone.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from threadtone.operators.analysis import with_phrases, with_sentiment
+from threadtone.operators.joins import matching
 from threadtone.operators.vocabulary import Vocabulary
 from threadtone.reports import dashboard, phrases
 from threadtone.reports.filters import choices_matching
 from threadtone.runtime import checkpoint
 from threadtone.sources import topic
 from threadtone.sources.tables import Layout, Table
-from threadtone.streaming.batches import for_each_batch, for_each_first_sighting
+from threadtone.streaming.batches import first_messages, for_each_batch, for_each_first_message
 
 ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
 ALERT_MIN_COMMENTS = 5
 BURST_GAP_HOURS = 24
 
+LABELLED_FIRSTS = first_messages("video_id string, published_at timestamp, sentiment_label string")
+PHRASED_FIRSTS = first_messages("phrases array<string>")
+TIMED_FIRSTS = first_messages("video_id string, published_at timestamp")
+
 TIMELINE = Layout(
     "comment_date date, sentiment_label string, comment_count bigint",
     key=("comment_date", "sentiment_label"),
@@ -38,13 +47,14 @@ BURSTS = Layout(
     "video_id string, burst_start timestamp, burst_end timestamp, comment_count bigint",
     key=("video_id",),
 )
-PHRASE_COUNTS = Layout("phrase string, comment_count bigint", key=("phrase",))
+PHRASE_COUNTS = Layout("phrase string, comment_count bigint", key=("phrase",), bucketed=True)
 PHRASE_RANKING = Layout("phrase_rank int, phrase string, comment_count bigint")
 CONTRIBUTIONS = Layout(
     """comment_id string,
        earliest struct<msg_offset: bigint, category: string, label: string, points: bigint>,
        latest struct<msg_offset: bigint, likes: bigint>""",
     key=("comment_id",),
+    bucketed=True,
 )
 KEY_FIGURES = Layout(
     """category_filter string, comment_count bigint, total_likes bigint,
@@ -53,60 +63,69 @@ KEY_FIGURES = Layout(
 )
 
 
-def timeline(messages: DataFrame, lexicon: Vocabulary, counts: Table) -> DataStreamWriter:
+def timeline(
+    messages: DataFrame, lexicon: Vocabulary, firsts: Table, counts: Table
+) -> DataStreamWriter:
     """Maintain the comments per day of publication and label, past days included."""
 
-    def update(sightings: DataFrame, tag: str) -> None:
-        counts.merge(_added_to(counts, dashboard.timeline(with_sentiment(sightings, lexicon))), tag)
+    def update(changes: DataFrame, tag: str) -> None:
+        cells = exprs(comment_date=utc_date("published_at"), comment_count="weight")
+        counts.merge(_added_to(counts, dashboard.timeline(changes.select("*", *cells))), tag)
 
-    return for_each_first_sighting(messages, update)
+    describe = partial(with_sentiment, lexicon=lexicon)
+    return for_each_first_message(messages, firsts, update, describe)
 
 
-def sentiment_alerts(messages: DataFrame, lexicon: Vocabulary, alerts: Table) -> DataStreamWriter:
+def sentiment_alerts(
+    messages: DataFrame, lexicon: Vocabulary, firsts: Table, alerts: Table
+) -> DataStreamWriter:
     """Maintain each video's sliding days, flagging those with enough, mostly negative, comments."""
     is_alert = f"comment_count >= {ALERT_MIN_COMMENTS} AND 2 * negative_count >= comment_count"
+    negative = "sum(IF(sentiment_label = 'negative', weight, 0))"
 
-    def update(sightings: DataFrame, tag: str) -> None:
+    def update(changes: DataFrame, tag: str) -> None:
         counts = (
-            with_sentiment(sightings, lexicon)
-            .withColumn("window_start", F.window("published_at", ALERT_WINDOW, ALERT_SLIDE).start)
-            .groupBy("video_id", "window_start")
-            .agg(*exprs(comment_count="count(*)", negative_count=label_counts()["negative"]))
+            changes.withColumn("day", F.window("published_at", ALERT_WINDOW, ALERT_SLIDE))
+            .groupBy("video_id", *exprs(window_start="day.start"))
+            .agg(*exprs(comment_count="sum(weight)", negative_count=negative))
         )
         alerts.merge(_added_to(alerts, counts).select("*", *exprs(is_alert=is_alert)), tag)
 
-    return for_each_first_sighting(messages, update)
+    describe = partial(with_sentiment, lexicon=lexicon)
+    return for_each_first_message(messages, firsts, update, describe)
 
 
 def top_phrases(
-    messages: DataFrame, stop_words: Vocabulary, counts: Table, ranking: Table
+    messages: DataFrame, stop_words: Vocabulary, firsts: Table, counts: Table, ranking: Table
 ) -> DataStreamWriter:
     """Maintain exact phrase counts and republish their ranking.
 
-    Counts only grow, so the new leaders are among the old leaders and the batch's own phrases.
+    Unless a count shrinks, the new leaders are among the old ones and the batch's own phrases.
     """
 
-    def update(sightings: DataFrame, tag: str) -> None:
-        added = phrases.phrase_counts(with_phrases(sightings, stop_words))
+    def update(changes: DataFrame, tag: str) -> None:
+        shown = phrases.shown_phrases(changes.select("weight", "phrases"))
+        added = checkpoint(shown.groupBy("phrase").agg(*exprs(comment_count="sum(weight)")))
         counts.merge(_added_to(counts, added), tag)
-        contenders = (
-            counts.written(tag)
-            .unionByName(ranking.read().drop("phrase_rank"))
-            .groupBy("phrase")
-            .agg(*exprs(comment_count="max(comment_count)"))
-        )
-        ranking.replace(phrases.most_frequent(contenders), tag)
+        if added.where("comment_count < 0").isEmpty():
+            both = counts.written(tag).unionByName(ranking.read().drop("phrase_rank"))
+            contenders = both.groupBy("phrase").agg(*exprs(comment_count="max(comment_count)"))
+        else:
+            contenders = counts.read()
+        ranking.replace(phrases.most_frequent(contenders.where("comment_count > 0")), tag)
 
-    return for_each_first_sighting(messages, update)
+    describe = partial(with_phrases, stop_words=stop_words)
+    return for_each_first_message(messages, firsts, update, describe)
 
 
 def activity_bursts(
-    messages: DataFrame, bursts: Table, gap_hours: int = BURST_GAP_HOURS
+    messages: DataFrame, firsts: Table, bursts: Table, gap_hours: int = BURST_GAP_HOURS
 ) -> DataStreamWriter:
     """Maintain each video's runs of comments that lie at most ``gap_hours`` apart.
 
     Comments in one slot of that length always share a burst. They are reduced to a span per slot,
-    so the window that joins spans holds a calendar, not a video's comments.
+    so the window that joins spans holds a calendar, not a video's comments. A video that loses a
+    comment may have a burst split, so its bursts are built anew.
     """
     gap = gap_hours * MICROS_PER_HOUR
     in_order = "PARTITION BY video_id ORDER BY burst_start, burst_end"
@@ -121,18 +140,29 @@ def activity_bursts(
         numbered = spans.selectExpr("*", f"{by} AS number")
         return numbered.groupBy("video_id", "number").agg(*extent).drop("number")
 
-    def update(sightings: DataFrame, tag: str) -> None:
-        instants = sightings.select(
-            "video_id",
-            *exprs(burst_start="published_at", burst_end="published_at", comment_count="1L"),
+    def update(changes: DataFrame, tag: str) -> None:
+        instants = changes.selectExpr("video_id", "published_at", "bigint(weight) AS comment_count")
+        instants = checkpoint(_summed(instants, ["video_id", "published_at"]))
+        stored = bursts.lookup(instants.select("video_id").distinct())
+        shrunk = checkpoint(instants.where("comment_count < 0").select("video_id").distinct())
+        if not shrunk.isEmpty():
+            stored = stored.join(shrunk, "video_id", "left_anti")
+            earlier = matching(firsts.read(firsts.before(tag)), shrunk, ["video_id"])
+            instants = instants.union(earlier.selectExpr("video_id", "published_at", "1L"))
+            instants = _summed(instants, ["video_id", "published_at"])
+
+        points = instants.where("comment_count > 0").select(
+            "video_id", *exprs(burst_start="published_at", burst_end="published_at"), "comment_count"
         )
-        spans = _with_stored(bursts, joined(instants, f"floor(unix_micros(burst_start) / {gap})"))
-        marked = spans.selectExpr(
+        slots = joined(points, f"floor(unix_micros(burst_start) / {gap})")
+        marked = slots.unionByName(stored.where("comment_count > 0")).selectExpr(
             "*", f"{micros_between(reached, 'burst_start')} > {gap} AS after_silence"
         )
-        bursts.merge(joined(marked, f"count_if(after_silence) OVER ({in_order})"), tag)
+        rebuilt = joined(marked, f"count_if(after_silence) OVER ({in_order})")
+        emptied = shrunk.selectExpr("video_id", "0L AS comment_count")
+        bursts.merge(rebuilt.unionByName(emptied, allowMissingColumns=True), tag)
 
-    return for_each_first_sighting(messages, update)
+    return for_each_first_message(messages, firsts, update)
 
 
 def key_figures(
@@ -146,7 +176,7 @@ def key_figures(
 
     def update(batch: DataFrame, tag: str) -> None:
         fresh = checkpoint(_ends(_contribution_of(with_sentiment(topic.decode(batch), lexicon))))
-        old = checkpoint(contributions.lookup(fresh, before=tag))
+        old = checkpoint(contributions.lookup(fresh, contributions.before(tag)))
         contributions.merge(_ends(old.unionByName(fresh)), tag)
         changes = _tallies(contributions.written(tag), 1).unionByName(_tallies(old, -1))
         figures.replace(_figures(changes.unionByName(figures.read().select(changes.columns))), tag)
