@@ -7,12 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_matches_statement, rows, settings
-from threadtone.plans.registry import PLANS
+from threadtone.plans import presets, registry
 from threadtone.plans.statements import has_statement
 
+# Three statements are written for the settings of a preset.
+PLANS = registry.PLANS | {
+    "ingest_documents": presets.ingest_at_period_end,
+    "dashboard_snapshot": presets.featured_snapshot,
+    "filtered_comments": presets.featured_criticism,
+}
 STATED = [name for name in PLANS if has_statement(name)]
 # These are defined on a table that is empty or not analysed yet.
-FROM_NOTHING = {"first_run_backfill", "replay_topic", "stream_documents", "apply_analysis"}
+FROM_NOTHING = {"first_run_backfill", "stream_documents", "apply_analysis"}
 WITH_STATE = [
     name
     for name in STATED

@@ -1,4 +1,7 @@
-"""The dashboard's filters, key figures and chart data."""
+"""The dashboard's filters, key figures and chart data.
+
+Where a plan takes a ``category`` and a ``label``, 'All' switches that filter off.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +13,29 @@ from threadtone.operators.analysis import ANALYSIS
 from threadtone.pipeline import publish_dashboard
 from threadtone.project import Project
 from threadtone.reports import dashboard, filters, phrases, word_cloud
-from threadtone.reports.filters import ALL
-
-FEATURED_CATEGORY = "teardowns"
+from threadtone.reports.filters import ALL, apply_filters
 
 
 def dashboard_snapshot(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
-    category: str = FEATURED_CATEGORY,
+    category: str = ALL,
     label: str = ALL,
 ) -> DataFrame:
     """Publish all panels for one filter choice from one state of the table, and list them."""
     project = Project(spark, data_dir, state_dir)
-    return dashboard.panel_entries(publish_dashboard(project, category, label))
+    scored = project.scored()
+    tallies = dashboard.tally(scored, project.phrased(apply_filters(scored, category, label)))
+    return dashboard.panel_entries(publish_dashboard(project, tallies, category, label))
+
+
+def panels_by_filter(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Publish the timeline, word and video charts for every filter choice, and list them."""
+    project = Project(spark, data_dir, state_dir)
+    tallies = dashboard.tally(project.scored(), project.analysed())
+    charts = dashboard.charts_by_filter(tallies, project.files())
+    return dashboard.chart_entries(project.report("charts").publish(**charts))
 
 
 def filter_values(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -36,12 +47,12 @@ def filtered_comments(
     spark: SparkSession,
     data_dir: str,
     state_dir: str | None = None,
-    category: str = FEATURED_CATEGORY,
-    label: str = "negative",
+    category: str = ALL,
+    label: str = ALL,
 ) -> DataFrame:
-    """Return the analysed comments behind one filter choice; 'All' switches a filter off."""
+    """Return the analysed comments behind one filter choice."""
     analysed = Project(spark, data_dir, state_dir).analysed()
-    return filters.apply_filters(analysed, category, label).select(
+    return apply_filters(analysed, category, label).select(
         "comment_id", "video_id", "category", "text", "like_count", "published_at", *ANALYSIS
     )
 
@@ -63,7 +74,7 @@ def label_distribution(
 ) -> DataFrame:
     """Count the comments of one category, or of all, by sentiment label."""
     scored = Project(spark, data_dir, state_dir).scored()
-    return dashboard.label_distribution(filters.apply_filters(scored, category))
+    return dashboard.label_distribution(apply_filters(scored, category))
 
 
 def timeline_daily(
@@ -71,9 +82,12 @@ def timeline_daily(
     data_dir: str,
     state_dir: str | None = None,
     start: date = dashboard.TRACKING_START,
+    category: str = ALL,
+    label: str = ALL,
 ) -> DataFrame:
     """Count comments per UTC day and sentiment label from the start of tracking."""
-    return dashboard.timeline(Project(spark, data_dir, state_dir).scored(), start)
+    scored = Project(spark, data_dir, state_dir).scored()
+    return dashboard.timeline(apply_filters(scored, category, label), start)
 
 
 def top_phrases(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -82,26 +96,50 @@ def top_phrases(spark: SparkSession, data_dir: str, state_dir: str | None = None
 
 
 def label_word_weights(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    category: str = ALL,
+    label: str = ALL,
 ) -> DataFrame:
     """Weigh the 50 commonest words in each label's phrases."""
-    return phrases.label_word_weights(Project(spark, data_dir, state_dir).analysed())
+    analysed = Project(spark, data_dir, state_dir).analysed()
+    return phrases.label_word_weights(apply_filters(analysed, category, label))
 
 
-def word_cloud_terms(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def word_cloud_terms(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    category: str = ALL,
+    label: str = ALL,
+) -> DataFrame:
     """Weigh each label's 50 word cloud terms, with plurals merged and fixed pairs kept together."""
-    return word_cloud.terms(Project(spark, data_dir, state_dir).analysed())
+    analysed = Project(spark, data_dir, state_dir).analysed()
+    return word_cloud.terms(apply_filters(analysed, category, label))
 
 
-def video_volume(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def video_volume(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    category: str = ALL,
+    label: str = ALL,
+) -> DataFrame:
     """Report every video's title, category, number of comments and mean score."""
     project = Project(spark, data_dir, state_dir)
-    return dashboard.video_volume(project.scored(), project.files())
+    return dashboard.video_volume(apply_filters(project.scored(), category, label), project.files())
 
 
 def top_videos(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, k: int = dashboard.TOP_VIDEOS
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    k: int = dashboard.TOP_VIDEOS,
+    category: str = ALL,
+    label: str = ALL,
 ) -> DataFrame:
     """List the most commented videos with display titles, and say how many there are in all."""
     project = Project(spark, data_dir, state_dir)
-    return dashboard.top_videos(project.scored(), project.files(), k)
+    chosen = apply_filters(project.scored(), category, label)
+    return dashboard.top_videos(chosen, project.files(), k)

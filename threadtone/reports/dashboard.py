@@ -1,34 +1,84 @@
-"""The tables behind the dashboard's panels."""
+"""The tables behind the dashboard's panels.
+
+Most functions take scored comments or, just as well, their ``comment_cells``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.scores import LABELS, MEAN_SCORE, POINTS, POINTS_PER_UNIT, key_figures
+from threadtone.functions.scores import LABELS, POINTS, POINTS_PER_UNIT
 from threadtone.functions.sql import exprs, percent
 from threadtone.functions.text import short_title
 from threadtone.functions.times import utc_date, utc_midnight
-from threadtone.operators.analysis import ANALYSIS
+from threadtone.operators.joins import join_lookup, matching
 from threadtone.operators.ranking import top
 from threadtone.operators.totals import with_overall
 from threadtone.reports import phrases
-from threadtone.reports.filters import ALL, apply_filters, choices_matching
+from threadtone.reports.filters import ALL, FILTERS, apply_filters, choices_matching, with_choices
 from threadtone.runtime import checkpoint, concurrently
 from threadtone.sources import documents
 
 TRACKING_START = date(2025, 7, 1)
 TOP_VIDEOS = 12
 
-_COUNT = {"comment_count": "count(*)"}
+_COUNT = {"comment_count": "coalesce(sum(comment_count), 0)"}
+_MEAN = {"avg_score": f"try_divide(sum(points), sum(comment_count)) / {POINTS_PER_UNIT}"}
+
+
+class Tallies(NamedTuple):
+    """All that any panel needs under any filter: ``comment_cells`` and ``phrase_cells``."""
+
+    cells: DataFrame
+    phrases: DataFrame
+
+
+def comment_cells(scored: DataFrame) -> DataFrame:
+    """The number of comments and the sum of their scores per video, category, label and day."""
+    day = exprs(comment_date=utc_date("published_at"))
+    return scored.groupBy("video_id", "category", "sentiment_label", *day).agg(
+        *exprs(comment_count="count(*)", points=f"sum({POINTS})")
+    )
+
+
+def phrase_cells(analysed: DataFrame) -> DataFrame:
+    """The number of comments per category, label and shown phrase."""
+    return phrases.phrase_counts(analysed, "category", "sentiment_label")
+
+
+def tally(scored: DataFrame, analysed: DataFrame) -> Tallies:
+    """Count all ``scored`` comments, and the phrases of the ``analysed`` ones among them."""
+    return Tallies(
+        *concurrently(
+            scored.sparkSession,
+            lambda: checkpoint(comment_cells(scored)),
+            lambda: checkpoint(phrase_cells(analysed)),
+        )
+    )
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Cells as they are, and comments as cells of one."""
+    if "comment_count" in rows.columns:
+        return rows
+    return rows.select("*", *exprs(comment_count="1L", points=POINTS))
 
 
 def kpis(scored: DataFrame) -> DataFrame:
     """One row: the number of comments, each label's share and the mean score."""
-    return scored.agg(*exprs(**_COUNT, **key_figures()))
+    shares = {
+        f"{label}_pct": percent(
+            f"sum(IF(sentiment_label = '{label}', comment_count, 0))", "sum(comment_count)"
+        )
+        for label in LABELS
+    }
+    return _counted(scored).agg(*exprs(**_COUNT, **shares, **_MEAN))
 
 
 def kpi_by_filter(scored: DataFrame) -> DataFrame:
@@ -60,13 +110,13 @@ def kpi_by_filter(scored: DataFrame) -> DataFrame:
 
 def sentiment_by_category(scored: DataFrame) -> DataFrame:
     """Comments per category and label; comments without a category are left out."""
-    categorised = scored.where("category IS NOT NULL")
+    categorised = _counted(scored).where("category IS NOT NULL")
     return categorised.groupBy("category", "sentiment_label").agg(*exprs(**_COUNT))
 
 
 def label_distribution(scored: DataFrame) -> DataFrame:
     """Comments per label."""
-    return scored.groupBy("sentiment_label").agg(*exprs(**_COUNT))
+    return _counted(scored).groupBy("sentiment_label").agg(*exprs(**_COUNT))
 
 
 def category_distribution(by_category: DataFrame) -> DataFrame:
@@ -74,20 +124,20 @@ def category_distribution(by_category: DataFrame) -> DataFrame:
     return by_category.groupBy("category").agg(*exprs(comment_count="sum(comment_count)"))
 
 
-def timeline(scored: DataFrame, start: date = TRACKING_START) -> DataFrame:
-    """Comments per UTC day and label from ``start`` on."""
-    return (
-        scored.where(f"published_at >= {utc_midnight(start)}")
-        .groupBy(*exprs(comment_date=utc_date("published_at")), "sentiment_label")
-        .agg(*exprs(**_COUNT))
-    )
+def timeline(scored: DataFrame, start: date = TRACKING_START, by: tuple = ()) -> DataFrame:
+    """Comments per UTC day and label from ``start`` on, overall or per group."""
+    if "comment_date" in scored.columns:
+        days = scored.where(F.col("comment_date") >= start)
+    else:
+        since = scored.where(f"published_at >= {utc_midnight(start)}")
+        days = _counted(since).select("*", *exprs(comment_date=utc_date("published_at")))
+    return days.groupBy(*by, "comment_date", "sentiment_label").agg(*exprs(**_COUNT))
 
 
-def video_figures(scored: DataFrame) -> DataFrame:
-    """Each video's category, number of comments and mean score."""
-    return scored.groupBy("video_id").agg(
-        *exprs(category="min(category)", **_COUNT, avg_score=MEAN_SCORE)
-    )
+def video_figures(scored: DataFrame, by: tuple = ()) -> DataFrame:
+    """Each video's category, number of comments and mean score, overall or per group."""
+    videos = _counted(scored).groupBy(*by, "video_id")
+    return videos.agg(*exprs(category="min(category)", **_COUNT, **_MEAN))
 
 
 def video_volume(scored: DataFrame, files: DataFrame) -> DataFrame:
@@ -97,12 +147,21 @@ def video_volume(scored: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def top_videos(scored: DataFrame, files: DataFrame, k: int = TOP_VIDEOS) -> DataFrame:
+def top_videos(
+    scored: DataFrame, files: DataFrame, k: int = TOP_VIDEOS, by: tuple = ()
+) -> DataFrame:
     """The ``k`` most commented videos and how many there are. Only their files are parsed."""
-    videos = with_overall(video_figures(scored), "total_videos", "count(*)")
-    leaders = checkpoint(top(videos, k, [], [F.desc("comment_count"), "video_id"], "video_rank"))
-    names = F.broadcast(leaders.select(*exprs(file_name=documents.FILE_OF_VIDEO)))
-    return _titled(leaders, files.join(names, "file_name", "left_semi")).selectExpr(
+    if by:
+        videos = checkpoint(video_figures(scored, by))
+        totals = videos.groupBy(*by).agg(*exprs(total_videos="count(*)"))
+        videos = join_lookup(videos, totals, list(by), "video_id")
+    else:
+        videos = with_overall(video_figures(scored), "total_videos", "count(*)")
+    order = [F.desc("comment_count"), "video_id"]
+    leaders = checkpoint(top(videos, k, list(by), order, "video_rank"))
+    names = leaders.select(*exprs(file_name=documents.FILE_OF_VIDEO))
+    return _titled(leaders, matching(files, names, ["file_name"])).selectExpr(
+        *by,
         "video_rank",
         "video_id",
         "title",
@@ -123,30 +182,33 @@ def _titled(videos: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def panels(
-    scored: DataFrame, analysed: DataFrame, files: DataFrame, category: str = ALL, label: str = ALL
+    tallies: Tallies, files: DataFrame, category: str = ALL, label: str = ALL
 ) -> dict[str, DataFrame]:
-    """Every panel's table for one filter choice. The two category panels ignore the filters.
-
-    ``analysed`` must be ``scored`` with phrases; they are only needed for the chosen comments.
-    """
-    shown = ("video_id", "category", "published_at", *ANALYSIS)
-    chosen, by_category = concurrently(
-        scored.sparkSession,
-        lambda: checkpoint(apply_filters(analysed, category, label).select(*shown)),
-        lambda: checkpoint(sentiment_by_category(scored)),
-    )
+    """Every panel's table for one filter choice. The two category panels ignore the filters."""
+    chosen, said = (apply_filters(cells, category, label) for cells in tallies)
+    by_category = sentiment_by_category(tallies.cells)
     return {
         "kpi": kpis(chosen),
         "by_category": by_category,
-        "words": phrases.label_word_weights(chosen),
+        "words": phrases.word_weights(said),
         "timeline": timeline(chosen),
-        "phrases": phrases.most_frequent(phrases.phrase_counts(chosen)),
+        "phrases": phrases.most_frequent(said.groupBy("phrase").agg(*exprs(**_COUNT))),
         "videos": top_videos(chosen, files),
         "labels": label_distribution(chosen),
         "categories": category_distribution(by_category),
     }
 
 
+def charts_by_filter(tallies: Tallies, files: DataFrame) -> dict[str, DataFrame]:
+    """The timeline, word and video panels for every pair of filter choices."""
+    cells = with_choices(tallies.cells)
+    return {
+        "timeline": timeline(cells, by=FILTERS),
+        "words": phrases.word_weights(with_choices(tallies.phrases), by=FILTERS),
+        "videos": top_videos(cells, files, by=FILTERS),
+    }
+
+
 # How each panel's table reads as item, series and amount.
 _ENTRIES = {
     "kpi": ("figure", "''", "value"),
@@ -162,15 +224,30 @@ _ENTRIES = {
 
 def panel_entries(tables: dict[str, DataFrame]) -> DataFrame:
     """All ``panels`` in one long table of panel, item, series and amount."""
-    figures = [*_COUNT, *key_figures()]
+    figures = [*_COUNT, *(f"{label}_pct" for label in LABELS), *_MEAN]
     tables = tables | {"kpi": tables["kpi"].unpivot([], figures, "figure", "value")}
-    entries = [
-        tables[panel].selectExpr(
-            f"'{panel}' AS panel",
-            f"{item} AS item",
-            f"{series} AS series",
-            f"double({amount}) AS amount",
-        )
-        for panel, (item, series, amount) in _ENTRIES.items()
-    ]
-    return reduce(DataFrame.union, entries)
+    return reduce(DataFrame.union, [_entries(tables, panel) for panel in _ENTRIES])
+
+
+def chart_entries(tables: dict[str, DataFrame]) -> DataFrame:
+    """All ``charts_by_filter`` in one long table; what a panel lacks is null."""
+    about_video = ["title", "short_title", "category", "avg_score", "total_videos"]
+    details = {
+        "timeline": [],
+        "words": ["word_rank AS item_rank"],
+        "videos": ["video_rank AS item_rank", *about_video],
+    }
+    entries = [_entries(tables, panel, FILTERS, more) for panel, more in details.items()]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), entries)
+
+
+def _entries(tables: dict, panel: str, before: Sequence = (), after: Sequence = ()) -> DataFrame:
+    item, series, amount = _ENTRIES[panel]
+    return tables[panel].selectExpr(
+        *before,
+        f"'{panel}' AS panel",
+        f"{item} AS item",
+        f"{series} AS series",
+        f"double({amount}) AS amount",
+        *after,
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from threadtone.operators.ranking import with_row_number
 
 ALL = "All"
+FILTERS = ("category_filter", "label_filter")
 
 
 def apply_filters(scored: DataFrame, category: str = ALL, label: str = ALL) -> DataFrame:
@@ -22,6 +23,12 @@ def choices_matching(column: str) -> str:
     return f"explode(IF({column} != '{ALL}', array('{ALL}', {column}), array('{ALL}')))"
 
 
+def with_choices(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair of ``FILTERS`` that lets it through: four times at most."""
+    by_category = rows.selectExpr("*", f"{choices_matching('category')} AS category_filter")
+    return by_category.selectExpr("*", f"{choices_matching('sentiment_label')} AS label_filter")
+
+
 def filter_values(scored: DataFrame) -> DataFrame:
     """Both filters' choices: 'All' at 0, then the values that occur in ascending order."""
     occurring = (

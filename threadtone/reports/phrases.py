@@ -15,7 +15,7 @@ from threadtone.operators.analysis import with_valenced_words
 from threadtone.operators.joins import join_lookup
 from threadtone.operators.ranking import top
 from threadtone.operators.vocabulary import Vocabulary
-from threadtone.reports.filters import choices_matching
+from threadtone.reports.filters import FILTERS, with_choices
 from threadtone.runtime import checkpoint
 
 TOP_PHRASES = 20
@@ -50,37 +50,35 @@ def most_frequent(counts: DataFrame, *by: str, k: int = TOP_PHRASES) -> DataFram
 
 def top_phrases_by_filter(analysed: DataFrame, k: int = TOP_PHRASES) -> DataFrame:
     """The most frequent phrases for every pair of filter choices, from one pass over comments."""
-    filters = ("category_filter", "label_filter")
-    counts = (
-        phrase_counts(analysed, "category", "sentiment_label")
-        .selectExpr("*", f"{choices_matching('category')} AS category_filter")
-        .selectExpr("*", f"{choices_matching('sentiment_label')} AS label_filter")
-        .groupBy(*filters, "phrase")
-        .agg(*exprs(comment_count="sum(comment_count)"))
-    )
-    return most_frequent(counts, *filters, k=k)
+    cells = with_choices(phrase_counts(analysed, "category", "sentiment_label"))
+    counts = cells.groupBy(*FILTERS, "phrase").agg(*exprs(comment_count="sum(comment_count)"))
+    return most_frequent(counts, *FILTERS, k=k)
 
 
 def label_word_weights(analysed: DataFrame, k: int = CLOUD_WORDS) -> DataFrame:
     """Each label's ``k`` commonest phrase words, weighted relative to its commonest."""
-    counts = (
-        shown_phrases(analysed.select("sentiment_label", "phrases"))
-        .selectExpr("sentiment_label", "explode(split(phrase, ' ')) AS word")
-        .groupBy("sentiment_label", "word")
-        .agg(*exprs(occurrences="count(*)"))
+    shown = shown_phrases(analysed.select("sentiment_label", "phrases"))
+    return word_weights(shown.withColumn("comment_count", F.lit(1)), k)
+
+
+def word_weights(counts: DataFrame, k: int = CLOUD_WORDS, by: tuple = ()) -> DataFrame:
+    """The same from the ``comment_count`` of each label and phrase, overall or per group."""
+    words = counts.selectExpr("*", "explode(split(phrase, ' ')) AS word")
+    uses = words.groupBy(*by, "sentiment_label", "word").agg(
+        *exprs(occurrences="sum(comment_count)")
     )
-    return weighted_leaders(counts, "word", k)
+    return weighted_leaders(uses, "word", k, by)
 
 
-def weighted_leaders(counts: DataFrame, item: str, k: int) -> DataFrame:
+def weighted_leaders(counts: DataFrame, item: str, k: int, by: tuple = ()) -> DataFrame:
     """Each label's ``k`` items with most ``occurrences``; the first has ``weight`` 1."""
-    rank = f"{item}_rank"
-    return top(counts, k, ["sentiment_label"], [F.desc("occurrences"), item], rank).selectExpr(
-        "sentiment_label",
+    rank, group = f"{item}_rank", [*by, "sentiment_label"]
+    return top(counts, k, group, [F.desc("occurrences"), item], rank).selectExpr(
+        *group,
         rank,
         item,
         "occurrences",
-        "occurrences / max(occurrences) OVER (PARTITION BY sentiment_label) AS weight",
+        f"occurrences / max(occurrences) OVER (PARTITION BY {', '.join(group)}) AS weight",
     )
 
 
