@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import Corpus
@@ -43,8 +44,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+def empty_dir(spark, samples, tmp_path_factory) -> str:
+    """All tables without rows, beside the sample model."""
+    model = pq.read_table(samples / "sf0.001" / "sentiment_model.parquet").to_pylist()
+    tables = {name: [] for name in SCHEMAS} | {"sentiment_model": model}
+    return land(tmp_path_factory.mktemp("empty"), **tables)
 
 
 @pytest.fixture

@@ -4,11 +4,15 @@ from collections import Counter, defaultdict
 from random import Random
 from statistics import mean
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.builders import land, stored
-from tests.support import by_key, in_duckdb, rows
+from tests.support import by_key, in_duckdb, physical_plan, rows
+from threadtone.learning import lexicon, topics
+from threadtone.learning.classifier import FEATURES
 from threadtone.plans.learning import comment_topics, learned_sentiment
 from threadtone.plans.statements import statement
 from threadtone.project import Project
@@ -74,7 +78,7 @@ def test_the_saved_model_predicts_the_same_and_its_accuracy_is_reported(spark, s
     project, predictions = trained
     again = learned_sentiment(spark, samples / "sf0.01", project.state_dir, reuse_model=True)
     assert by_key(again, "comment_id") == predictions
-    assert len(project.versions("models/sentiment").versions) == 1
+    assert project.versions("models/sentiment").number == 1
     report = by_key(project.report("learned_sentiment").read("accuracy"), "data_split")["test"]
     assert report["model_pct"] >= report["rules_pct"] - 2
 
@@ -84,8 +88,18 @@ def test_training_on_no_verdict_or_on_only_one_kind(spark, tmp_path, verdict):
     comments = [stored(f"c{n}", text) for n, text in enumerate([None, "", "good", "bad", "😀"] * 2)]
     reviews = reviews_of({comment["comment_id"]: verdict for comment in comments})
     data_dir = land(tmp_path, stored_comments=comments, manual_reviews=reviews)
-    found = rows(learned_sentiment(spark, data_dir), "predicted_label")
+    found = rows(learned_sentiment(spark, data_dir, tmp_path / "state"), "predicted_label")
     assert found == [(verdict or "neutral",)] * len(comments)
+    if verdict:
+        assert saved_features(Project(spark, data_dir, tmp_path / "state")) == FEATURES
+
+
+def saved_features(project: Project) -> int:
+    return LogisticRegressionModel.load(project.versions("models/sentiment").latest()).numFeatures
+
+
+def test_many_verdicts_give_the_same_feature_space_as_a_few(trained):
+    assert saved_features(trained[0]) == FEATURES
 
 
 def terms_by_comment(data_dir) -> dict[str, list[str]]:
@@ -126,6 +140,26 @@ def test_a_text_in_a_third_of_all_comments_does_not_swallow_the_rest(spark, samp
     assert max(sizes.values()) <= sizes.total() / 2
 
 
+def test_every_term_of_a_long_comment_weighs_in_full(spark):
+    comments = spark.sql("VALUES (array_repeat(1, 2000)), (array(2)) AS comments(slots)")
+    model = spark.sparkContext.broadcast((np.array([1, 2]), np.zeros((2, 4))))
+    assert rows(topics.expected_uses(comments, model, 4)) == [(1, [500] * 4), (2, [0.25] * 4)]
+
+
+def test_lexicon_passes_shuffle_only_sums_per_word(spark, awkward_dir, monkeypatch):
+    plans, next_values = [], lexicon.next_values
+
+    def watched(uses, values):
+        result = next_values(uses, values)
+        plans.append(physical_plan(result).partition("InMemoryTableScan")[0])
+        return result
+
+    monkeypatch.setattr(lexicon, "next_values", watched)
+    project = Project(spark, awkward_dir)
+    lexicon.expand(project.comments(), project.lexicon, project.stop_words, passes=2)
+    assert len(plans) == 2 and not any("hashpartitioning(comment_id" in plan for plan in plans)
+
+
 def test_topics_describe_exactly_the_comments_with_terms(spark, awkward_dir, tmp_path):
     terms, project = terms_by_comment(awkward_dir), Project(spark, awkward_dir, tmp_path)
     vocabulary = {term for bag in terms.values() for term in bag}

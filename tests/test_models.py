@@ -1,41 +1,103 @@
-"""Scoring with a user's model. The models here are toys, made up for the tests."""
+"""Scoring with a user's model: the sample classifier, and toys that are made up for the tests."""
 
 import math
 import struct
+from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import land, stored
-from tests.support import rows
-from threadtone.learning.models import APPROVING, DISAPPROVING
+from tests.support import assert_same_rows, by_key, in_duckdb, rows
+from threadtone.learning.models import CLASSES
 from threadtone.plans.analysis import analyse_comments
-from threadtone.plans.learning import model_scoring
-from threadtone.project import Project
+from threadtone.plans.learning import model_comparison, model_scoring
+from threadtone.plans.statements import statement
 
+onnxruntime = pytest.importorskip("onnxruntime")
+tokenizers = pytest.importorskip("tokenizers")
 
-def test_the_default_model_against_brute_force(spark, samples):
-    def balance(text: str) -> int:
-        return sum(map(text.count, APPROVING.split())) - sum(map(text.count, DISAPPROVING.split()))
 
-    texts = rows(Project(spark, samples / "sf0.01").comments(), "comment_id", "text")
-    expected = [(key, round(math.tanh(balance(text or "") / 2), 4)) for key, text in texts]
-    scored = model_scoring(spark, samples / "sf0.01")
-    assert rows(scored, "comment_id", "sentiment_score") == expected
-    assert min(score for _, score in expected) < 0 < max(score for _, score in expected)
+def reading_model() -> SimpleNamespace:
+    """A model that takes the three probabilities from the end of each text."""
 
+    def predict(texts):
+        return [[float(word) for word in text.split()[-3:]] for text in texts]
+
+    return SimpleNamespace(batch_size=8, load=lambda: predict)
+
+
+@pytest.fixture(scope="module")
+def scored(spark, samples) -> dict:
+    return by_key(model_scoring(spark, samples / "sf0.01"), "comment_id")
+
+
+def test_the_sample_model_beats_the_commonest_verdict(samples, scored):
+    query = f"SELECT comment_id, verdict FROM ({statement('judged_comments')})"
+    verdicts = dict(in_duckdb(query, samples / "sf0.01")[1])
+    right = sum(scored[key]["sentiment_label"] == verdict for key, verdict in verdicts.items())
+    assert (right - max(Counter(verdicts.values()).values())) / len(verdicts) >= 0.25
 
-def test_a_text_that_breaks_the_model_stays_pending_and_the_others_stay_scored(spark, tmp_path):
-    texts = {"a": "0.5", "b": "-7", "c": None, "d": "great"}
-    data_dir = land(tmp_path / "landed", stored_comments=[stored(*pair) for pair in texts.items()])
-    model = SimpleNamespace(batch_size=8, load=lambda: lambda batch: list(map(float, batch)))
-    results = ("comment_id", "sentiment_label", "sentiment_score")
-    by_model = [("a", "positive", 0.5), ("b", "negative", -1.0), ("c", "neutral", 0.0)]
 
-    scored = model_scoring(spark, data_dir, tmp_path / "state", model)
-    assert rows(scored, *results) == [*by_model, ("d", None, None)]
-    completed = analyse_comments(spark, data_dir, tmp_path / "state")
-    assert rows(completed, *results) == [*by_model, ("d", "positive", 0.6249)]
+def test_batched_scores_equal_those_of_single_windows(samples, scored):
+    files = dict(zip(*pq.read_table(samples / "sf0.01" / "sentiment_model.parquet").to_pydict().values()))
+    session = onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = tokenizers.Tokenizer.from_str(files["tokenizer.json"].decode())
+
+    def chances(window: list[int]) -> np.ndarray:
+        ids = np.array([[2, *window, 3]])
+        odds = np.exp(session.run(None, {"input_ids": ids, "attention_mask": ids * 0 + 1})[0][0])
+        return odds / odds.sum()
+
+    query = f"SELECT length(cleaned_text), comment_id, cleaned_text FROM ({statement('clean_text')})"
+    by_length = in_duckdb(query, samples / "sf0.01")[1]
+    for _, key, text in by_length[500::50] + by_length[-5:]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        windows = [ids[start : start + 126] for start in range(0, len(ids), 126)]
+        mean = np.average([*map(chances, windows)], axis=0, weights=[*map(len, windows)])
+        assert scored[key]["sentiment_score"] == pytest.approx(mean[2] - mean[0], abs=2e-4)
+        assert scored[key]["sentiment_label"] == CLASSES[mean.argmax()]
+    assert len(windows) > 2
+
+
+def test_without_a_model_nothing_is_scored(spark, awkward_dir):
+    with pytest.raises(FileNotFoundError, match="sentiment_model"):
+        model_scoring(spark, awkward_dir)
+
+
+def test_only_pending_comments_are_scored_and_one_that_breaks_the_model_stays_so(spark, tmp_path):
+    texts = {"a": "0.1 0.3 0.6", "b": "0.4 0.6 0", "c": None, "d": "great"}
+    comments = [*(stored(*pair) for pair in texts.items()), stored("e", "bad 0 0 1", video_id="w")]
+    data_dir, state_dir = land(tmp_path / "landed", stored_comments=comments), tmp_path / "state"
+    results = ("comment_id", "sentiment_label", "sentiment_score")
+    by_model = [("a", "positive", 0.5), ("b", "neutral", -0.4), ("c", "neutral", 0.0)]
+    by_rules = [("d", "positive", 0.6249), ("e", "negative", -0.5423)]
+
+    analyse_comments(spark, data_dir, state_dir, video_id="w")
+    scored = model_scoring(spark, data_dir, state_dir, reading_model())
+    assert rows(scored, *results) == [*by_model, ("d", None, None), by_rules[1]]
+    assert rows(analyse_comments(spark, data_dir, state_dir), *results) == by_model + by_rules
+
+
+def test_the_comparison_with_the_rules_by_hand(spark, tmp_path):
+    cases = [("a", "good 0 0 1", "positive"), ("a", "good 1 0 0", "positive")]
+    cases += [("b", "meh 1 0 0", "negative")] * 4
+    cases += [(None, "bad 1 0 0", None), ("All", "bad 0 1 0", "positive"), ("c", None, None)]
+    comments = [stored(f"c{n}", text, category=kind) for n, (kind, text, _) in enumerate(cases)]
+    reviews = [{"comment_id": f"c{n}", "manual_label": case[2]} for n, case in enumerate(cases)]
+    data_dir = land(tmp_path / "landed", stored_comments=comments, manual_reviews=reviews)
+    assert_same_rows(
+        rows(model_comparison(spark, data_dir, tmp_path / "state", reading_model())),
+        [
+            ("All", 9, 6, 0.0, -500 / 9, 7, 1, 1, 4, 3 / math.sqrt(5), "undecided"),
+            ("a", 2, 1, 100.0, 0.0, 2, 1, 1, 0, -1.0, "undecided"),
+            ("b", 4, 4, 0.0, -100.0, 4, 0, 0, 4, 2.0, "model"),
+            ("c", 1, 0, 0.0, 0.0, 0, 0, 0, 0, None, "undecided"),
+        ],
+    )
+    assert not (tmp_path / "state").exists()
 
 
 def protobuf(*fields: tuple[int, int | str | bytes]) -> bytes:
@@ -73,8 +135,6 @@ def summing_classifier(logits_by_token: list[tuple[float, float]]) -> bytes:
 
 
 def test_an_onnx_classifier_reads_long_texts_to_their_end(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
     folder = tmp_path / "toy_classifier"
     folder.mkdir()
     (folder / "model.onnx").write_bytes(summing_classifier([(0, 0), (0, 2), (2, 0)]))

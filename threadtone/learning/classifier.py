@@ -16,8 +16,11 @@ from threadtone.functions.sql import exprs, literals, percent
 from threadtone.functions.text import words
 from threadtone.runtime import checkpoint
 
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 12, 18
-ITERATIONS = 15
+# Words are hashed into this many features, however many comments there are.
+FEATURES = 1 << 16
+# Training ends once the loss changes by less than this share, at the latest after so many steps.
+TOLERANCE = 1e-3
+MOST_ITERATIONS = 200
 # The penalty weighs as much as this many training comments, so it fades as they grow in number.
 _PENALTY = 3.0
 # The rules' label counts as this many words, which lets it escape most of the penalty.
@@ -33,7 +36,12 @@ def with_split(comments: DataFrame, verdicts: DataFrame) -> DataFrame:
     return comments.join(verdicts, "comment_id", "left").selectExpr("*", f"{split} AS data_split")
 
 
-def train(judged: DataFrame) -> LogisticRegressionModel | None:
+def train(
+    judged: DataFrame,
+    features: int = FEATURES,
+    tolerance: float = TOLERANCE,
+    most_iterations: int = MOST_ITERATIONS,
+) -> LogisticRegressionModel | None:
     """Fit a model to scored comments with a ``verdict``; without any there is no model."""
     examples = checkpoint(
         judged.selectExpr(
@@ -46,11 +54,14 @@ def train(judged: DataFrame) -> LogisticRegressionModel | None:
     count = examples.count()
     if count == 0:
         return None
-    bits = min(max(count.bit_length() - 1, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
     regression = LogisticRegression(
-        family="multinomial", maxIter=ITERATIONS, regParam=_PENALTY / count, standardization=False
+        family="multinomial",
+        tol=tolerance,
+        maxIter=most_iterations,
+        regParam=_PENALTY / count,
+        standardization=False,
     )
-    return regression.fit(_with_features(examples, 1 << bits))
+    return regression.fit(_with_features(examples, features))
 
 
 def with_prediction(scored: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:

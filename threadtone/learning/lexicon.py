@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
 from threadtone.functions.text import words
@@ -26,22 +27,32 @@ def expand(
     These open words start at 0, while seed words keep their valence from the lexicon. In each pass
     a comment takes the mean of its seed and open words, and an open word that of its comments.
     """
-    uses = checkpoint(_unknown_words(comments, lexicon, stop_words))
-    values = (
-        uses.groupBy("word")
-        .agg(*exprs(comment_count="count(*)", valence="0D"))
-        .where(f"comment_count >= {min_comments}")
-    )
-    comment = "OVER (PARTITION BY comment_id)"
-    mean = f"(seed_sum + sum(valence) {comment}) / (seed_count + count(*) {comment})"
-    for _ in range(passes):
+    # Unlike a checkpoint, a cached table keeps its partitioning and order for all passes.
+    uses = _unknown_words(comments, lexicon, stop_words).repartition("comment_id")
+    uses = uses.sortWithinPartitions("comment_id").persist()
+    try:
         values = (
-            join_lookup(uses, values.select("word", "valence"), ["word"], "comment_id")
-            .selectExpr("word", f"{mean} AS comment_value")
-            .groupBy("word")
-            .agg(*exprs(comment_count="count(*)", valence="avg(comment_value)"))
+            uses.groupBy("word")
+            .agg(*exprs(comment_count="count(*)", valence="0D"))
+            .where(f"comment_count >= {min_comments}")
         )
-    return values.selectExpr("word", "comment_count", "round(valence, 9) AS valence")
+        for _ in range(passes):
+            values = next_values(uses, values)
+        return checkpoint(values.withColumn("valence", F.round("valence", 9)))
+    finally:
+        uses.unpersist()
+
+
+def next_values(uses: DataFrame, values: DataFrame) -> DataFrame:
+    """One pass. While the values fit a broadcast, only sums per word are shuffled."""
+    comment = "OVER (PARTITION BY comment_id)"
+    mean = f"(seed_sum + sum(valence) {comment}) / (seed_count + count(*) {comment})"
+    return (
+        join_lookup(uses, values.select("word", "valence"), ["word"], "comment_id")
+        .selectExpr("word", f"{mean} AS comment_value")
+        .groupBy("word")
+        .agg(*exprs(comment_count="count(*)", valence="avg(comment_value)"))
+    )
 
 
 def _unknown_words(comments: DataFrame, lexicon: Vocabulary, stop_words: Vocabulary) -> DataFrame:

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.scores import label
 from threadtone.runtime import ship_with_tasks
 
-Predict = Callable[[list[str]], Sequence[float]]
+CLASSES = ("negative", "neutral", "positive")
+FILES_SCHEMA = "file_name string, content binary"
+LARGEST_MODEL_BYTES = 1 << 30
 
-# Emoji and emoticons that show approval and disapproval.
-APPROVING = "😀 😁 😂 🤣 😊 😍 🥰 🤩 😎 👍 👏 🙌 🔥 🎉 💯 ❤ :) :-) :D <3"
-DISAPPROVING = "😞 😟 😢 😭 😠 😡 🤬 😱 😨 😬 🙄 🤢 🤮 👎 💔 💩 :( :-("
+# Takes texts and gives, for each, the probabilities of the three ``CLASSES``.
+Predict = Callable[[list[str]], Sequence[Sequence[float]]]
 
+_NETWORK, _TOKENIZER, _CONFIG = "model.onnx", "tokenizer.json", "config.json"
+_DEFAULT_TOKENS = 512
 # The field of a tokenizer's encoding that feeds each input a classifier may have.
 _ENCODING_FIELDS = {
     "input_ids": "ids",
@@ -39,111 +42,108 @@ class Model(Protocol):
     batch_size: int
 
     def load(self) -> Predict:
-        """A function that scores each text from -1 (negative) to 1 (positive)."""
+        """The function that judges a batch of texts."""
 
 
-@dataclass(frozen=True)
-class EmojiModel:
-    """The balance of approving and disapproving emoji: crude, but it reads every language."""
-
-    batch_size: int = 10_000
-
-    def load(self) -> Predict:
-        approving, disapproving = (
-            "|".join(map(re.escape, signs.split())) for signs in (APPROVING, DISAPPROVING)
-        )
-
-        def predict(texts: list[str]) -> Sequence[float]:
-            strings = pd.Series(texts).str
-            return np.tanh((strings.count(approving) - strings.count(disapproving)) / 2)
-
-        return predict
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A model's folder as rows of ``file_name`` and ``content``."""
+    return spark.read.load(path, "binaryFile").selectExpr("_metadata.file_name", "content")
 
 
 @dataclass(frozen=True)
 class OnnxModel:
-    """A text classifier exported as ``model.onnx`` with its ``tokenizer.json``.
+    """A text classifier: ``model.onnx``, ``tokenizer.json`` and, optionally, ``config.json``.
 
-    Its logits must run from the most negative class to the most positive. A text longer than
-    ``max_tokens`` is scored whole, in windows that count by their number of tokens.
+    The configuration names each logit's class (``id2label``) and the longest input. Without it,
+    two logits are negative and positive, three have neutral between them, and inputs have up to
+    512 tokens. A longer text is scored whole, in windows that count by their number of tokens.
     """
 
-    folder_name: str
-    max_tokens: int = 512
-    batch_size: int = 32
+    files: Broadcast
+    batch_size: int = 64
 
     @classmethod
-    def distribute(cls, spark: SparkSession, folder: str, **options: int) -> OnnxModel:
-        """Send the model's folder to all present and future executors."""
-        folder = folder.rstrip("/")
-        spark.sparkContext.addFile(folder, recursive=True)
-        return cls(folder.rsplit("/", 1)[-1], **options)
+    def of(cls, files: DataFrame) -> OnnxModel:
+        """Measure the model in these rows of ``FILES_SCHEMA`` and send it to the executors."""
+        files = files.where(F.col("file_name").isin(_NETWORK, _TOKENIZER, _CONFIG))
+        if (files.agg(F.sum(F.length("content"))).first()[0] or 0) > LARGEST_MODEL_BYTES:
+            raise ValueError("The model is too large to be sent to every executor.")
+        contents = {row.file_name: bytes(row.content) for row in files.collect()}
+        if missing := {_NETWORK, _TOKENIZER} - contents.keys():
+            raise FileNotFoundError(f"The model lacks {' and '.join(sorted(missing))}.")
+        return cls(files.sparkSession.sparkContext.broadcast(contents))
 
     def load(self) -> Predict:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = SparkFiles.get(self.folder_name)
-        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
-        tokenizer.enable_truncation(self.max_tokens)
-        tokenizer.enable_padding(pad_id=(tokenizer.padding or {}).get("pad_id", 0))
+        files = self.files.value
+        config = json.loads(files.get(_CONFIG, "{}"))
+        named = sorted(config.get("id2label", {}).items(), key=lambda pair: int(pair[0]))
+        classes = [CLASSES.index(name.lower()) for _, name in named]
+        tokenizer = Tokenizer.from_str(files[_TOKENIZER].decode())
+        longest = config.get("max_position_embeddings", _DEFAULT_TOKENS)
+        tokenizer.enable_truncation(min(longest, _DEFAULT_TOKENS))
+        tokenizer.no_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+        session = onnxruntime.InferenceSession(files[_NETWORK], options)
         wanted = {port.name: _ENCODING_FIELDS[port.name] for port in session.get_inputs()}
 
-        def score_windows(windows: list) -> np.ndarray:
+        def judge(windows: tuple) -> np.ndarray:
+            width = max(map(len, windows))
+            for window in windows:
+                window.pad(width, pad_id=config.get("pad_token_id") or 0)
             inputs = {
                 name: np.array([getattr(window, field) for window in windows], np.int64)
                 for name, field in wanted.items()
             }
-            logits = session.run(None, inputs)[0]
+            logits = session.run(None, inputs)[0].astype(float)
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            return odds @ np.linspace(-1, 1, odds.shape[1]) / odds.sum(axis=1)
+            columns = classes or np.linspace(0, 2, odds.shape[1]).round().astype(int)
+            return odds @ np.eye(len(CLASSES))[columns] / odds.sum(axis=1, keepdims=True)
 
-        def predict(texts: list[str]) -> Sequence[float]:
-            per_text = [[first, *first.overflowing] for first in tokenizer.encode_batch(texts)]
+        def predict(texts: list[str]) -> np.ndarray:
+            per_text = [[first, *first.overflowing] for first in map(tokenizer.encode, texts)]
             windows = [window for group in per_text for window in group]
-            owners = np.repeat(np.arange(len(texts)), [len(group) for group in per_text])
-            sizes = np.array([sum(window.attention_mask) for window in windows])
-            scores = np.concatenate([score_windows(c) for c in _chunks(windows, self.batch_size)])
-            return np.bincount(owners, scores * sizes) / np.bincount(owners, sizes).clip(min=1)
+            sizes = [[max(window.special_tokens_mask.count(0), 1)] for window in windows]
+            chances = np.concatenate([judge(part) for part in batched(windows, self.batch_size)])
+            sums = np.add.reduceat(chances * sizes, np.cumsum([0, *map(len, per_text)])[:-1])
+            return sums / sums.sum(axis=1, keepdims=True)
 
         return predict
 
 
 def with_model_sentiment(rows: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``sentiment_score`` and ``sentiment_label`` from ``model``; empty text is neutral.
+    """Add the likeliest class as ``sentiment_label``, and ``sentiment_score``.
 
+    The score is the probability of positive less that of negative. Empty text is neutral with 0.
     Both stay null for a text on which the model fails, so the comment remains pending.
     """
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("sentiment_score double, sentiment_label string")
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         predict = model.load()
         for texts in batches:
             # Copies are scored once, and texts of similar length together to save on padding.
             distinct = sorted(set(texts.dropna()) - {""}, key=lambda one: (len(one), one))
-            scores = {"": 0.0}
-            for chunk in _chunks(distinct, model.batch_size):
-                scores.update(zip(chunk, _isolating_failures(predict, chunk), strict=True))
-            yield texts.fillna("").map(scores).astype(float).clip(-1, 1).round(4)
+            verdicts = {"": (0.0, "neutral")}
+            for part in batched(distinct, model.batch_size):
+                verdicts.update(zip(part, _isolating_failures(predict, list(part)), strict=True))
+            found = [verdicts[one] for one in texts.fillna("")]
+            yield pd.DataFrame(found, columns=["sentiment_score", "sentiment_label"])
 
-    return rows.withColumn("sentiment_score", score(text)).withColumn(
-        "sentiment_label", F.expr(f"IF(sentiment_score IS NULL, NULL, {label('sentiment_score')})")
-    )
+    judged = rows.withColumn("_verdict", judge.asNondeterministic()(text))
+    return judged.selectExpr("* EXCEPT (_verdict)", "_verdict.*")
 
 
-def _isolating_failures(predict: Predict, texts: list[str]) -> list[float]:
+def _isolating_failures(predict: Predict, texts: list[str]) -> list[tuple]:
     try:
-        return list(predict(texts))
+        chances = np.asarray(predict(texts), float)
+        return [(round(row[2] - row[0], 4), CLASSES[row.argmax()]) for row in chances]
     except Exception:
         if len(texts) == 1:
             logging.getLogger(__name__).exception("The model failed on a text; it stays pending.")
-            return [np.nan]
+            return [(np.nan, None)]
     half = len(texts) // 2
     return _isolating_failures(predict, texts[:half]) + _isolating_failures(predict, texts[half:])
-
-
-def _chunks(items: list, size: int) -> Iterator[list]:
-    return (items[start : start + size] for start in range(0, len(items), size))

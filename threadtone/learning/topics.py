@@ -26,13 +26,14 @@ from threadtone.runtime import checkpoint, ship_with_tasks
 
 TOPICS = 8
 MIN_COMMENTS = 5
-ITERATIONS = 6
 TOP_TERMS = 10
+# Only slots that are used take room: at most 64 MiB for eight topics.
+SLOTS = 1 << 20
+# Learning ends once a pass changes the fit by at most this share, at the latest after so many.
+TOLERANCE = 5e-3
+MOST_PASSES = 100
 
-_SLOTS = 1 << 18
 _SMOOTHING = 0.1
-# A longer comment trains with all its terms, but weighs no more than one of this length.
-_FULL_WEIGHT_TERMS = 20
 
 ship_with_tasks(__name__)
 
@@ -42,7 +43,7 @@ def with_terms(
 ) -> DataFrame:
     """The comments that have ``terms``: words that are no stop words and not rare."""
     texts = scored.select("comment_id", "sentiment_score", "text")
-    bags = checkpoint(with_content_words(texts, stop_words).drop("text"))
+    bags = with_content_words(texts, stop_words).drop("text")
     common = (
         bags.selectExpr("explode(array_distinct(content_words)) AS word")
         .groupBy("word")
@@ -58,27 +59,37 @@ def with_terms(
     )
 
 
-def assign(comments: DataFrame, topics: int = TOPICS, iterations: int = ITERATIONS) -> DataFrame:
+def assign(
+    comments: DataFrame,
+    topics: int = TOPICS,
+    slots: int = SLOTS,
+    tolerance: float = TOLERANCE,
+    most_passes: int = MOST_PASSES,
+) -> DataFrame:
     """Learn the topics from all comments' ``terms`` and add each one's likeliest ``topic_no``."""
-    slots = f"transform(terms, term -> pmod(hash(term), {_SLOTS}))"
-    hashed = checkpoint(comments.selectExpr("*", f"{slots} AS slots"))
+    hashes = f"transform(terms, term -> pmod(hash(term), {slots}))"
+    hashed = checkpoint(comments).selectExpr("*", f"{hashes} AS slots")
     context = comments.sparkSession.sparkContext
 
     one_hot = f"array({', '.join(f'double(drawn = {k})' for k in range(topics))})"
     start = hashed.selectExpr("slots", f"pmod(hash(slots), {topics}) AS drawn").selectExpr(
         "explode(slots) AS slot", f"{one_hot} AS uses"
     )
-    model = context.broadcast(_maximise(start, topics))
-    for _ in range(iterations):
-        improved = _maximise(_expect(hashed, model, topics), topics)
+    estimate, fit = _maximise(start, topics)
+    model = context.broadcast(estimate)
+    for _ in range(most_passes):
+        fit_before = fit
+        estimate, fit = _maximise(expected_uses(hashed, model, topics), topics)
         model.destroy()
-        model = context.broadcast(improved)
+        model = context.broadcast(estimate)
+        if abs(fit - fit_before) <= tolerance * fit:
+            break
 
     @F.arrow_udf("int")
     def likeliest(slots: pa.Array) -> pa.Array:
         return pa.array(_log_likelihoods(slots, *model.value).argmax(axis=1), pa.int32())
 
-    return checkpoint(hashed.withColumn("topic_no", likeliest("slots")).drop("slots"))
+    return hashed.withColumn("topic_no", likeliest.asNondeterministic()("slots")).drop("slots")
 
 
 def term_weights(assigned: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -121,17 +132,17 @@ def describe(assigned: DataFrame, weights: DataFrame, k: int = TOP_TERMS) -> Dat
     )
 
 
-def _expect(hashed: DataFrame, model: Broadcast, topics: int) -> DataFrame:
+def expected_uses(hashed: DataFrame, model: Broadcast, topics: int) -> DataFrame:
     """Each task's expected ``uses`` of every ``slot`` by each topic."""
 
-    def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, log_shares = model.value
         uses = np.zeros_like(log_shares)
         for batch in batches:
             fit = _log_likelihoods(batch["slots"], used, log_shares)
             belief = np.exp(fit - fit.max(axis=1, keepdims=True))
             lengths = batch["slots"].value_lengths().to_numpy()
-            belief *= (np.minimum(1, _FULL_WEIGHT_TERMS / lengths) / belief.sum(axis=1))[:, None]
+            belief /= belief.sum(axis=1, keepdims=True)
             rows = np.searchsorted(used, batch["slots"].flatten().to_numpy())
             for k in range(topics):
                 uses[:, k] += np.bincount(rows, belief[:, k].repeat(lengths), len(used))
@@ -139,15 +150,20 @@ def _expect(hashed: DataFrame, model: Broadcast, topics: int) -> DataFrame:
         lists = pa.FixedSizeListArray.from_arrays(uses[seen].ravel(), topics)
         yield pa.record_batch({"slot": used[seen], "uses": lists.cast(pa.list_(pa.float64()))})
 
-    return hashed.select("slots").mapInArrow(expected_uses, "slot int, uses array<double>")
+    return hashed.select("slots").mapInArrow(add_up, "slot int, uses array<double>")
+
 
+def _maximise(uses: DataFrame, topics: int) -> tuple[tuple[np.ndarray, np.ndarray], float]:
+    """The model, and as its fit the mutual information between a term and its topic.
 
-def _maximise(uses: DataFrame, topics: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model: the used slots in ascending order, and the logs of their shares per topic."""
+    The model is the used slots in ascending order, and the logs of their shares per topic.
+    """
     sums = {f"topic_{k}": f"sum(uses[{k}])" for k in range(topics)}
     totals = uses.groupBy("slot").agg(*exprs(**sums)).toArrow().sort_by("slot")
     counts = np.column_stack([totals[name].to_numpy() for name in sums]) + _SMOOTHING
-    return totals["slot"].to_numpy(), np.log(counts / counts.sum(axis=0))
+    log_shares, joint = np.log(counts / counts.sum(axis=0)), counts / counts.sum()
+    fit = np.sum(joint * (log_shares - np.log(joint.sum(axis=1, keepdims=True))))
+    return (totals["slot"].to_numpy(), log_shares), abs(fit)
 
 
 def _log_likelihoods(slots: pa.ListArray, used: np.ndarray, log_shares: np.ndarray) -> np.ndarray:

@@ -40,10 +40,11 @@ def _spam_postings(fingerprinted: DataFrame) -> DataFrame:
 def with_spam_flags(comments: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add ``has_link``, ``is_repeat`` (its author keeps posting this long text) and ``is_spam``.
 
-    The comments are read once. Without ``keep_text``, no text is stored or shuffled after that.
+    No text is stored: with ``keep_text`` the comments are read twice, without it once.
     """
     kept = [name for name in comments.columns if keep_text or name != "text"]
-    marked = checkpoint(_fingerprinted(comments).select(*kept, "digest", "is_long", "has_link"))
+    marked = _fingerprinted(comments).select(*kept, "digest", "is_long", "has_link")
+    marked = marked if keep_text else checkpoint(marked)
     repeats = _spam_postings(marked).where("is_repeat").drop("is_repeat")
     return join_lookup(marked, repeats, ["author", "digest"], "comment_id", "left").selectExpr(
         *kept,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.functions.sql import exprs
+from threadtone.functions.text import clean_text
 from threadtone.learning import classifier, lexicon, topics
-from threadtone.learning.models import EmojiModel, Model, OnnxModel, with_model_sentiment
+from threadtone.learning.models import Model, OnnxModel, read_folder, with_model_sentiment
 from threadtone.operators.analysis import with_phrases, with_sentiment
 from threadtone.project import Project
 from threadtone.reports import reviews
@@ -53,7 +55,7 @@ def comment_topics(
 ) -> DataFrame:
     """Learn and write the themes of the discussion; give each comment's theme, words and mood."""
     project = Project(spark, data_dir, state_dir)
-    assigned = topics.assign(topics.with_terms(project.scored(), project.stop_words), count)
+    assigned = topics.assign(topics.with_terms(project.all_scored(), project.stop_words), count)
     written = project.report("topics").publish(terms=topics.term_weights(assigned, count))
     return topics.describe(assigned, written["terms"])
 
@@ -66,10 +68,11 @@ def model_scoring(
 ) -> DataFrame:
     """Score pending comments with a model in place of the lexicon rules, and write them back.
 
-    ``model`` is a ``Model`` or the folder of an ONNX classifier; the default reads only emoji.
+    ``model`` is a ``Model`` or the folder of an ONNX classifier; by default it is the landed
+    ``sentiment_model``, and without any the plan fails.
     """
     project = Project(spark, data_dir, state_dir)
-    chosen = OnnxModel.distribute(spark, model) if isinstance(model, str) else model or EmojiModel()
+    chosen = _chosen_model(project, model)
 
     def analyse(pending: DataFrame) -> DataFrame:
         scored = with_model_sentiment(pending, chosen, "cleaned_text")
@@ -79,3 +82,32 @@ def model_scoring(
     return project.comment_table.read().select(
         "comment_id", "video_id", "sentiment_label", "sentiment_score"
     )
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    model: str | Model | None = None,
+) -> DataFrame:
+    """Show how far a model would move the findings, and whether it or the rules judge better.
+
+    Both label every comment's text afresh; nothing is written. ``model`` is as in
+    ``model_scoring``.
+    """
+    project = Project(spark, data_dir, state_dir)
+    texts = project.comments(spread=True).select("comment_id", "category", "text")
+    by_rules = with_sentiment(texts, project.lexicon).select(
+        "comment_id", "category", *exprs(rules_label="sentiment_label", text=clean_text("text"))
+    )
+    by_both = with_model_sentiment(by_rules, _chosen_model(project, model))
+    return reviews.compare_labellings(
+        by_both.withColumnRenamed("sentiment_label", "model_label"),
+        project.landing.table("manual_reviews"),
+    )
+
+
+def _chosen_model(project: Project, model: str | Model | None) -> Model:
+    if model is None:
+        return OnnxModel.of(project.landing.table("sentiment_model"))
+    return OnnxModel.of(read_folder(project.spark, model)) if isinstance(model, str) else model

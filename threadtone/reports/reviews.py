@@ -12,9 +12,11 @@ from threadtone.operators.analysis import with_content_words
 from threadtone.operators.ranking import top
 from threadtone.operators.totals import with_overall
 from threadtone.operators.vocabulary import Vocabulary
+from threadtone.reports.filters import choices_matching
 
 SAMPLE_SIZE = 500
 MAX_HUNDREDTHS = 50
+SIGNIFICANT_Z = 1.96
 
 
 def sample(comments: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:
@@ -83,6 +85,46 @@ def threshold_sweep(judged: DataFrame, max_hundredths: int = MAX_HUNDREDTHS) ->
     )
 
 
+def compare_labellings(labelled: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category and overall, how ``rules_label`` and ``model_label`` differ, and which is right.
+
+    The better one is decided by McNemar's test, on the reviewed comments that only one gets right.
+    """
+
+    def count(condition: str) -> str:
+        return f"sum(IF({condition}, comments, 0))"
+
+    def net(column: str) -> str:
+        balance = f"{count(f"{column} = 'positive'")} - {count(f"{column} = 'negative'")}"
+        return percent(balance, "sum(comments)")
+
+    cells = (
+        labelled.join(verdicts(reviews), "comment_id", "left")
+        .groupBy("category", "rules_label", "model_label", "verdict")
+        .agg(*exprs(comments="count(*)", differ="rules_label IS DISTINCT FROM model_label"))
+    )
+    figures = exprs(
+        comment_count="sum(comments)",
+        changed_count=count("differ"),
+        rules_net=net("rules_label"),
+        model_net=net("model_label"),
+        reviewed_count=count("verdict IS NOT NULL"),
+        both_right=count("rules_label = verdict AND NOT differ"),
+        only_rules=count("rules_label = verdict AND differ"),
+        only_model=count("model_label = verdict AND differ"),
+    )
+    z_value = "try_divide(only_model - only_rules, sqrt(only_model + only_rules))"
+    better = f"""CASE WHEN z_value > {SIGNIFICANT_Z}D THEN 'model'
+                      WHEN z_value < -{SIGNIFICANT_Z}D THEN 'rules' ELSE 'undecided' END"""
+    return (
+        cells.select("*", *exprs(category_filter=choices_matching("category")))
+        .groupBy("category_filter")
+        .agg(*figures)
+        .withColumn("z_value", F.expr(z_value))
+        .withColumn("better", F.expr(better))
+    )
+
+
 def consistency(reviews: DataFrame) -> DataFrame:
     """For each verdict, how often another person who judged the same comment gave it too.
 
