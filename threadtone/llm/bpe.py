@@ -90,7 +90,7 @@ def _shared_codec(spark: SparkSession, vocabulary: str | None) -> Broadcast:
 
 
 class Merges:
-    """The merge table: sorted keys of symbol pairs, the rank of each, and the result of each rank."""
+    """The merge table: sorted keys of symbol pairs, their ranks, and the result of each rank."""
 
     def __init__(self, pairs: list[list[str]], ids: dict[str, int]):
         self.span = max(ids.values()) + 1
@@ -203,7 +203,8 @@ class Codec:
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self.spellings) - 1
-        tokens = self.spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        in_range = (numbers >= 0) & (numbers < unknown)
+        tokens = self.spellings.take(np.where(in_range, numbers, unknown))
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         if tokens.null_count:
             bounds = bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]

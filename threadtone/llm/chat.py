@@ -83,16 +83,17 @@ def _climb(nodes: DataFrame) -> DataFrame:
     """
     key = ["conv_id", "node"]
     jumps = nodes.where("ancestor IS NOT NULL").select(*key, "ancestor")
-    leaves = nodes.join(jumps.selectExpr("conv_id", "ancestor AS node").distinct(), key, "left_anti")
+    answered = jumps.selectExpr("conv_id", "ancestor AS node").distinct()
+    leaves = nodes.join(answered, key, "left_anti")
     paths = checkpoint(leaves.select(*key, *exprs(leaf="node", distance="0L")))
     largest_tree = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
 
     # A path with more steps than its tree has messages runs in a cycle, and is followed no further.
     stride = 1
     while stride <= largest_tree and not jumps.isEmpty():
-        climbers = paths.unionByName(
-            jumps.selectExpr("conv_id", "ancestor AS node", "node AS leaf"), allowMissingColumns=True
-        )
+        # The jumps double their own reach in the same join, as climbers without a distance.
+        landings = jumps.selectExpr("conv_id", "ancestor AS node", "node AS leaf")
+        climbers = paths.unionByName(landings, allowMissingColumns=True)
         moved = checkpoint(
             climbers.join(jumps, key).selectExpr(
                 "conv_id", "ancestor AS node", "leaf", f"distance + {stride} AS distance"
@@ -115,7 +116,8 @@ def format_paths(paths: DataFrame, messages: DataFrame, trained: str = "assistan
     """
     role = f"""replace({_escape("coalesce(role, '')")}, '\\n', '<|n')"""
     parts = exprs(head=f"concat('{TURN_START}', {role}, '\\n')", body=_escape("coalesce(text, '')"))
-    said = messages.select("conv_id", "message_id", (F.col("role") == trained).alias("is_trained"), *parts)
+    is_trained = (F.col("role") == trained).alias("is_trained")
+    said = messages.select("conv_id", "message_id", is_trained, *parts)
     turns = paths.join(said, ["conv_id", "message_id"]).withColumn(
         "turn", F.concat("head", "body", F.lit(f"{TURN_END}\n"))
     )
@@ -141,7 +143,7 @@ def format_paths(paths: DataFrame, messages: DataFrame, trained: str = "assistan
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Parse ``formatted`` into ``turns`` of role and text, and add the ``loss_text`` of its spans."""
+    """Parse ``formatted`` into ``turns`` of role and text, and add its spans' ``loss_text``."""
     content = f"substring(turn, {len(TURN_START) + 1})"
     role = f"replace(substring_index({content}, '\\n', 1), '<|n', '\\n')"
     text = "substring(turn, instr(turn, '\\n') + 1)"
@@ -149,7 +151,8 @@ def read_back(conversations: DataFrame) -> DataFrame:
         turn -> struct({_unescape(role)} AS role, {_unescape(text)} AS text))"""
     masked = _unescape("string(substring(encoded, int(span.offset) + 1, span.bytes))")
     loss_text = let(
-        encoded="binary(formatted)", result=f"array_join(transform(loss_spans, span -> {masked}), '')"
+        encoded="binary(formatted)",
+        result=f"array_join(transform(loss_spans, span -> {masked}), '')",
     )
     return conversations.withColumns({"turns": F.expr(turns), "loss_text": F.expr(loss_text)})
 

@@ -97,7 +97,8 @@ def with_contamination(
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each ``item_id`` with each ``probe``: the words of one of its windows, joined by blanks."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    items = benchmark.select("item_id", words.alias("words"))
     probes = exprs(item_id="string(item_id)", probe=f"explode({_runs('words', window)})")
     return items.where("size(words) > 0").select(*probes).distinct()
 

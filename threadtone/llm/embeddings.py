@@ -107,7 +107,7 @@ def _summarise(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _search_space(nodes: DataFrame, length: int, count: int, search: Search) -> DataFrame:
-    """For vectors of one length, tile by tile: each linked ``node``, its ``links`` and a ``root``."""
+    """For vectors of one length, tile by tile: each linked ``node``, ``links`` and ``root``."""
     quantiser = broadcast_model(nodes.sparkSession, _fit(nodes, length, count, search))
 
     def encode(embeddings: pa.Array) -> Iterator[pa.Array]:
@@ -214,6 +214,6 @@ def _first_rows(linked: np.ndarray) -> np.ndarray:
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that no square over- or underflows."""
+    """The vectors as doubles, scaled by powers of two so that no square over- or underflows."""
     vectors = embeddings.flatten().cast(pa.float64()).to_numpy().reshape(len(embeddings), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -118,9 +118,7 @@ class LanguageModel:
         """The bits of each text's phrases, in one row per language."""
         letters = _letters(texts)
         counts = np.array([-(-len(text) // _LANE_BYTES) for text in letters])
-        padded = b"".join(
-            text.ljust(count * _LANE_BYTES, bytes([_PADDING])) for text, count in zip(letters, counts)
-        )
+        padded = b"".join(text + bytes([_PADDING]) * (-len(text) % _LANE_BYTES) for text in letters)
         lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
         owners = owners_of(counts)
         return np.array(
@@ -176,7 +174,8 @@ def _letters(texts: pa.Array) -> list[bytes]:
     """The texts in lower case, with one blank around each word and no digits or punctuation."""
     encoded = pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()
     starts = bounds_of([len(text) + 2 for text in encoded])
-    data = np.frombuffer(b"".join(b" %b " % text for text in encoded).translate(ALPHABETIC), np.uint8)
+    joined = b"".join(b" %b " % text for text in encoded)
+    data = np.frombuffer(joined.translate(ALPHABETIC), np.uint8)
     kept = data != BLANK
     kept[1:] |= kept[:-1]
     kept[starts[:-1]] = True

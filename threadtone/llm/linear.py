@@ -71,7 +71,8 @@ class LinearClassifier:
 
             for size in 0.5 ** np.arange(12):
                 moved = cls(
-                    model.dense_weights - size * dense_step, model.sparse_weights - size * sparse_step
+                    model.dense_weights - size * dense_step,
+                    model.sparse_weights - size * sparse_step,
                 )
                 reached, margins = loss(moved)
                 if reached < best:

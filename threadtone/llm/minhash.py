@@ -70,9 +70,8 @@ def with_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     texts = keyed_texts(docs)
     rows = texts.select("row", *exprs(digest=_DIGEST)).distinct()
     classes = join_groups(rows, _classes(texts, likeness), ["digest"], "row")
-    return with_results(
-        docs, classes.select("row", *exprs(class_id="first.doc_id", kept="row = first"), "class_size")
-    )
+    added = exprs(class_id="first.doc_id", class_size="class_size", kept="row = first")
+    return with_results(docs, classes.select("row", *added))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -133,7 +132,7 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 class WeightedShingles:
-    """The distinct shingles of some texts, text by text, with weights that add up to one in each."""
+    """The distinct shingles of some texts, text by text. Each text's weights add up to one."""
 
     def __init__(self, texts: pa.Array, width: int, seed: int = 0):
         words = Words(pc.utf8_lower(texts), ALPHANUMERIC)

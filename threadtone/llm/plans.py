@@ -37,7 +37,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = with_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
-    items = exprs(n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)")
+    items = exprs(
+        n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)"
+    )
     return marked.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
@@ -46,8 +48,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or f"{shared_dir(spark)}/archive-{uuid.uuid4().hex}"
     warc.write_archive(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_records(warc.read_index(spark, folder), folder)
-    sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint"))
-    resolved = warc.resolve_revisits(sized.drop("payload", "url"), "payload_bytes", "payload_digest")
+    sized = records.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload")
+    resolved = warc.resolve_revisits(sized.drop("url"), "payload_bytes", "payload_digest")
     return resolved.selectExpr(
         "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id AS refers_to"
     )
@@ -69,7 +71,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> ToxicityModel:
-    """Fit the toxicity model to these documents and the folder's labels outside the held-out fold."""
+    """Fit the toxicity model to these documents and the labels that are not held out."""
     return fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", _TOXICITY_FOLD))
 
 
@@ -126,7 +128,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out(fold: tuple[int, int]) -> Column:
     modulus, remainder = fold
-    return (F.crc32(F.col("doc_id").cast("string")) % modulus).eqNullSafe(remainder).alias("held_out")
+    checksum = F.crc32(F.col("doc_id").cast("string"))
+    return (checksum % modulus).eqNullSafe(remainder).alias("held_out")
 
 
 def _training_labels(

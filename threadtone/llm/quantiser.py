@@ -28,7 +28,7 @@ class ProductQuantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> ProductQuantiser:
-        """Train on unit vectors; probe enough to find the share ``recall`` of pairs at ``cosine``."""
+        """Train on unit vectors; probe enough for the share ``recall`` of pairs at ``cosine``."""
         random, sample = np.random.default_rng(0), sample.astype(np.float32)
         centres = _k_means(sample, lists, random)
         residuals = sample - centres[nearest(sample, centres)[:, 0]]

@@ -12,7 +12,8 @@ WITH texts AS (
     FROM texts
 ), item_windows AS (
     SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, unnest(
-        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
+    ) AS run
     FROM worded
     WHERE side = 'item' AND len(words) > 0
 ), numbered AS (
@@ -78,7 +79,8 @@ WITH worded AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM worded LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """

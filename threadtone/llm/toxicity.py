@@ -140,5 +140,5 @@ def _describe_all(texts: pa.Array, panel: Panel) -> tuple[np.ndarray, Features]:
 
 
 def _prior_weights(panel: Panel) -> np.ndarray:
-    """What is believed where the corpus is silent: texts are clean, and every hit speaks against."""
+    """What is believed where the corpus is silent: texts are clean, and every hit is suspect."""
     return np.array([-3.0] + [1.0] * (2 + len(panel.lexicons) + len(panel.patterns)))

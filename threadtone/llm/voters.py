@@ -150,13 +150,13 @@ def mine_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, Lexicon]:
     evidence = f"""toxic * (ln(toxic / texts) - {math.log(base)}D)
         + coalesce((texts - toxic) * (ln(1 - toxic / texts) - {math.log1p(-base)}D), 0)"""
     precise = totals.where(f"toxic > 1 AND toxic / texts >= {max(_LEAST_PRECISION, base)}D")
-    telling = precise.withColumn("evidence", F.expr(evidence)).where(f"evidence > {_LEAST_EVIDENCE}")
+    telling = precise.select("*", *exprs(evidence=evidence)).where(f"evidence > {_LEAST_EVIDENCE}")
     best = telling.orderBy(F.desc("evidence"), "term").limit(most_terms).toPandas()
     terms = best["term"].to_numpy(np.uint64)
 
     credit = partial(_strongest_terms, strongest_first=terms)
-    credits = map_texts(labelled.where("label = 1"), credit, "place bigint").groupBy("place").count()
-    best["credit"] = credits.toPandas().set_index("place")["count"]
+    credits = map_texts(labelled.where("label = 1"), credit, "place bigint")
+    best["credit"] = credits.groupBy("place").count().toPandas().set_index("place")["count"]
     clean = best["texts"] - best["toxic"]
     leading = (best["credit"] > clean).to_numpy()
     supporting = ((clean == 0) & (best["evidence"] >= _CLEAR_EVIDENCE)).to_numpy()

@@ -22,7 +22,6 @@ from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,6 +30,7 @@ from threadtone.functions.sql import exprs
 from threadtone.llm.seekable import SeekableReader, SeekableWriter
 from threadtone.operators.joins import join_groups
 from threadtone.runtime import checkpoint
+from threadtone.sources.files import Files, task_file_system
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
@@ -90,8 +90,9 @@ def write_archive(
     records = pages.join(copies, "record_id", "left").selectExpr(
         "record_id", "refers_to", "string(page_id) AS page_id", "url", "payload"
     )
+    bundles = _bundle_folder(pages.sparkSession, folder)
     write = partial(
-        _write_bundles, folder=folder, stamp=stamp, frame_bytes=frame_bytes, limit=bundle_bytes
+        _write_bundles, folder=bundles, stamp=stamp, frame_bytes=frame_bytes, limit=bundle_bytes
     )
     index = _once_each(records).mapInArrow(write, from_arrow_schema(_INDEX))
     typed = index.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
@@ -99,7 +100,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``record_id`` and ``page_id`` with its ``bundle``, ``frame``, ``offset`` and ``length``."""
+    """Each ``record_id`` and ``page_id`` with ``bundle``, ``frame``, ``offset`` and ``length``."""
     return spark.read.parquet(f"{folder}/index")
 
 
@@ -114,9 +115,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     places = index.select("bundle", "frame", "offset", "length").repartition(
         tasks, "bundle", F.expr("frame DIV 16")
     )
-    records = places.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(
-        partial(_read_bundles, folder=folder), from_arrow_schema(_RECORD)
-    )
+    read = partial(_read_bundles, folder=_bundle_folder(index.sparkSession, folder))
+    in_order = places.sortWithinPartitions("bundle", "frame", "offset")
+    records = in_order.mapInArrow(read, from_arrow_schema(_RECORD))
     return records.withColumn("page_id", F.col("page_id").cast(index.schema["page_id"].dataType))
 
 
@@ -169,16 +170,14 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     return (pa.RecordBatch.from_pylist(part, schema) for part in batched(rows, _ROWS_PER_BATCH))
 
 
-def _bundle_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    has_scheme = re.match(r"[a-zA-Z][\w+.-]*:/", folder)
-    address = quote(re.sub("^s3a:", "s3:", folder), safe=":/@") if has_scheme else folder
-    return pyarrow.fs.FileSystem.from_uri(f"{address}/bundles")
+def _bundle_folder(spark: SparkSession, folder: str) -> str:
+    return Files(spark, folder).address(f"{folder}/bundles")
 
 
 def _write_bundles(
     batches: Iterator[pa.RecordBatch], folder: str, stamp: str, frame_bytes: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _bundle_folder(folder)
+    files, path = task_file_system(folder)
 
     def write_one(pages: Iterator[dict]) -> Iterator[dict]:
         identity = uuid.uuid4()
@@ -203,7 +202,7 @@ def _write_bundles(
 
 
 def _read_bundles(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, path = _bundle_folder(folder)
+    files, path = task_file_system(folder)
 
     def records() -> Iterator[dict]:
         for name, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
