@@ -1,6 +1,7 @@
 """The plans on the sample tables, against SQL, another implementation or held-out labels."""
 
 import hashlib
+import re
 import zlib
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.corpora import records
 from tests.llm.test_bpe import expected as library_tokens
 from tests.llm.test_minhash import brute_force_classes
-from tests.support import in_duckdb, physical_plan, rows
+from tests.support import AS_IF_LARGE, in_duckdb, physical_plan, rows, settings
 from threadtone.llm import bpe, plans, statements
 
 
@@ -31,6 +32,13 @@ def test_plans_match_their_statements(spark, samples, plan, statement):
     assert (found.columns, rows(found)) == in_duckdb(statement, samples / "sf0.01")
 
 
+def test_cutting_passages_shuffles_the_texts_once(spark, samples):
+    with settings(spark, AS_IF_LARGE):
+        cut = plans.repeated_passages(spark, str(samples / "sf0.001"))
+        cut.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", physical_plan(cut))
+
+
 def test_token_digests_are_those_of_the_library(spark, samples):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()

@@ -12,9 +12,14 @@ from threadtone.runtime import checkpoint
 _LARGEST_SHARE = 0.25
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """A key that is never null and differs unless a row is repeated."""
+    return F.struct(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Each ``text`` with a ``row`` key that is never null and differs unless a row is repeated."""
-    return docs.select(_row_key("doc_id", "text").alias("row"), "text")
+    """Each ``text`` with its ``row`` key."""
+    return docs.select(row_key().alias("row"), "text")
 
 
 def row_field(rows: DataFrame) -> str:
@@ -25,7 +30,7 @@ def row_field(rows: DataFrame) -> str:
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``row`` key; else nulls."""
     added = [name for name in results.columns if name != "row"]
-    same_row = _row_key("docs.doc_id", "docs.text") == F.col("results.row")
+    same_row = row_key("docs.doc_id", "docs.text") == F.col("results.row")
     joined = docs.drop(*added).alias("docs").join(results.alias("results"), same_row, "left")
     return joined.select("docs.*", *(f"results.{name}" for name in added))
 
@@ -33,7 +38,7 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
 def only_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of the distinct ``row`` keys."""
     key = spare_name(docs)
-    keyed = docs.withColumn(key, _row_key("doc_id", "text"))
+    keyed = docs.withColumn(key, row_key())
     chosen = keyed.join(keys.select(F.col("row").alias(key)), key, "left_semi")
     return chosen.dropDuplicates([key]).drop(key)
 
@@ -86,7 +91,3 @@ def sample_texts(docs: DataFrame, rows: int, total_bytes: int, by: tuple = ()) -
         first = lowest_draws(draws, rows)
     chosen = first.withColumn("used", F.sum("bytes").over(in_order)).where(f"used <= {total_bytes}")
     return texts.join(F.broadcast(chosen), keys, "left_semi").select(*by, "text").distinct()
-
-
-def _row_key(doc_id: str, text: str) -> Column:
-    return F.struct(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs, let
 from threadtone.llm.arrays import list_array, ranges, run_bounds, slide, struct_array, window_hashes
-from threadtone.llm.corpus import keyed_texts, row_field, with_fields, with_results
+from threadtone.llm.corpus import keyed_texts, row_field, row_key, with_fields, with_results
 from threadtone.llm.tasks import map_groups, map_texts, text_function
 from threadtone.llm.words import SPACED, Words
 from threadtone.operators.joins import join_groups
@@ -48,7 +48,7 @@ def remove_repeated_spans(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    spans = _duplicate_spans(keyed_texts(docs), window, block_bytes)
+    spans = _duplicate_spans(docs.select("doc_id", "text"), window, block_bytes)
     by_row = spans.groupBy("row").agg(*exprs(removed_spans="collect_list(struct(start, end))"))
     cut = text_function(
         _cut_spans, f"text string, n_words bigint, n_removed bigint, removed_spans {_SPANS}"
@@ -56,13 +56,15 @@ def remove_repeated_spans(
     return with_fields(with_results(docs, by_row), cut("text", "removed_spans"))
 
 
-def _duplicate_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _duplicate_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    segments = _deal_segments(docs, window, block_bytes)
+    found = "start bigint, end bigint, is_factor boolean, high bigint, low bigint"
     parsed = map_groups(
-        _deal_segments(texts, window, block_bytes),
+        segments,
         "block",
         "words",
         partial(_parse_block, window=window),
-        f"{row_field(texts)}, start bigint, end bigint, is_factor boolean, high bigint, low bigint",
+        f"{row_field(segments)}, {found}",
     )
     # Factors are final. They pass through the same shuffle, spread by their place.
     same_window = Window.partitionBy(F.expr("IF(is_factor, xxhash64(row, start), high)"), "low")
@@ -70,8 +72,9 @@ def _duplicate_spans(texts: DataFrame, window: int, block_bytes: int) -> DataFra
     return counted.where("is_factor OR blocks > 1").select("row", "start", "end")
 
 
-def _deal_segments(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _deal_segments(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """The ``words`` of every segment that may match another, and the ``block`` to parse it in."""
+    texts = keyed_texts(docs)
     segments = map_texts(
         texts,
         partial(_cut_segments, window=window),
@@ -91,7 +94,8 @@ def _deal_segments(texts: DataFrame, window: int, block_bytes: int) -> DataFrame
             p.block AS block, p.blocks > 1 AS is_salted, p.start AS start,
             substring(encoded, int(p.offset) + 1, int(p.bytes)) AS words))""",
     )
-    return texts.join(wanted, "row").select("row", F.inline(F.expr(with_words)))
+    # Joined in the same way as the spans are, so that Spark can shuffle the texts once for both.
+    return with_results(docs, wanted).select(row_key().alias("row"), F.inline(F.expr(with_words)))
 
 
 def _cut_segments(rows: pa.RecordBatch, window: int) -> dict:
