@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
-from threadtone.llm.arrays import count_by_owner, owners_of, run_bounds, search, shorten
+from threadtone.llm.arrays import count_by_owner, owners_of, search, shorten
 from threadtone.llm.tasks import map_texts
 from threadtone.llm.words import ALPHANUMERIC, Words
 
@@ -50,12 +50,12 @@ _DENSE_SHARE = 0.01
 _STEM_BYTES = (4, 5, 6, 7)
 _FILTER_SLOTS = 1 << 18
 
-# A mined term is in at least two toxic documents and this share of its documents is toxic.
+# A mined term is in at least two toxic texts, and has this share of its uses in such texts. That
+# must beat chance by a log-likelihood ratio, to which no text adds more than a few uses.
 _LEAST_PRECISION = 0.75
-# Least log-likelihood ratios against chance: of any mined term, and of one that is never the
-# strongest in a document.
-_LEAST_EVIDENCE = 5.0
-_CLEAR_EVIDENCE = 14.0
+_LEAST_EVIDENCE = 7.0
+_USES_PER_TEXT = 3
+_LEAST_SUPPORT = 7
 
 
 class Lexicon:
@@ -138,18 +138,21 @@ def mine_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, Lexicon]:
 
     A rare, harmless word looks toxic if it stands in a much-copied toxic text. So each toxic text
     credits only its strongest term, and those make the ``leading`` list. Terms without credit make
-    the ``supporting`` list if the evidence for them is clear and no clean text has them.
+    the ``supporting`` list if many toxic texts have them and no clean one does.
     """
     sizes = dict(labelled.groupBy("label").count().collect())
     if len(sizes) < 2:
         return {"leading": Lexicon([]), "supporting": Lexicon([])}
     base = sizes[1] / (sizes[0] + sizes[1])
 
-    counts = map_texts(labelled, _count_terms, "term bigint, toxic bigint, texts bigint")
-    totals = counts.groupBy("term").agg(*exprs(toxic="sum(toxic)", texts="sum(texts)"))
-    evidence = f"""toxic * (ln(toxic / texts) - {math.log(base)}D)
-        + coalesce((texts - toxic) * (ln(1 - toxic / texts) - {math.log1p(-base)}D), 0)"""
-    precise = totals.where(f"toxic > 1 AND toxic / texts >= {max(_LEAST_PRECISION, base)}D")
+    sums = ("toxic_texts", "clean_texts", "toxic_uses", "uses")
+    schema = ", ".join(f"{name} bigint" for name in ("term", *sums))
+    counts = map_texts(labelled, _count_terms, schema).groupBy("term")
+    totals = counts.agg(*(F.sum(name).alias(name) for name in sums))
+    share = "(toxic_uses / uses)"
+    evidence = f"""toxic_uses * ln({share} / {base}D)
+        + coalesce((uses - toxic_uses) * ln((1 - {share}) / {1 - base}D), 0)"""
+    precise = totals.where(f"toxic_texts > 1 AND {share} >= {max(_LEAST_PRECISION, base)}D")
     telling = precise.select("*", *exprs(evidence=evidence)).where(f"evidence > {_LEAST_EVIDENCE}")
     best = telling.orderBy(F.desc("evidence"), "term").limit(most_terms).toPandas()
     terms = best["term"].to_numpy(np.uint64)
@@ -157,20 +160,21 @@ def mine_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, Lexicon]:
     credit = partial(_strongest_terms, strongest_first=terms)
     credits = map_texts(labelled.where("label = 1"), credit, "place bigint")
     best["credit"] = credits.groupBy("place").count().toPandas().set_index("place")["count"]
-    clean = best["texts"] - best["toxic"]
-    leading = (best["credit"] > clean).to_numpy()
-    supporting = ((clean == 0) & (best["evidence"] >= _CLEAR_EVIDENCE)).to_numpy()
+    leading = (best["credit"] > best["clean_texts"]).to_numpy()
+    supporting = ((best["clean_texts"] == 0) & (best["toxic_texts"] >= _LEAST_SUPPORT)).to_numpy()
     return {"leading": Lexicon(terms[leading]), "supporting": Lexicon(terms[supporting & ~leading])}
 
 
 def _count_terms(rows: pa.RecordBatch) -> dict:
     words = plain_words(rows["text"])
     numbers, hashes = map(np.concatenate, zip(*_terms(words, words.hashes())))
-    owners, terms, _ = count_by_owner(owners_of(words.counts)[numbers], hashes)
-    keys = np.sort(terms.view(np.int64) * 2 + rows["label"].to_numpy()[owners])
-    bounds = run_bounds(keys >> 1)
-    toxic = np.add.reduceat(keys & 1, bounds[:-1])
-    return {"term": keys[bounds[:-1]] >> 1, "toxic": toxic, "texts": np.diff(bounds)}
+    owners, terms, uses = count_by_owner(owners_of(words.counts)[numbers], hashes)
+    toxic, uses = rows["label"].to_numpy()[owners], np.minimum(uses, _USES_PER_TEXT)
+    sums = dict(toxic_texts=toxic, clean_texts=1 - toxic, toxic_uses=toxic * uses, uses=uses)
+    numbered = pa.array(terms.view(np.int64)).dictionary_encode()
+    return {"term": numbered.dictionary} | {
+        name: np.bincount(numbered.indices, parts).astype(np.int64) for name, parts in sums.items()
+    }
 
 
 def _strongest_terms(rows: pa.RecordBatch, strongest_first: np.ndarray) -> dict:
