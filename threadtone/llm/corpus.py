@@ -29,10 +29,11 @@ def row_field(rows: DataFrame) -> str:
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``row`` key; else nulls."""
-    added = [name for name in results.columns if name != "row"]
-    same_row = row_key("docs.doc_id", "docs.text") == F.col("results.row")
-    joined = docs.drop(*added).alias("docs").join(results.alias("results"), same_row, "left")
-    return joined.select("docs.*", *(f"results.{name}" for name in added))
+    key = spare_name(docs)
+    results = results.withColumnRenamed("row", key)
+    # With the key as a column of its own, a text that nobody selects stays out of the shuffle.
+    keyed = docs.drop(*results.columns).withColumn(key, row_key())
+    return keyed.join(results, key, "left").drop(key)
 
 
 def only_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class Likeness:
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 5
-    block_bytes: int = 1 << 20
+    block_bytes: int = 256 << 10
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
