@@ -1,4 +1,3 @@
-import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -29,7 +28,7 @@ from threadtone.llm.minhash import (
 
 
 def bag(text, width=5):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    words = (text or "").lower().encode().split()
     starts = range(max(len(words) - width + 1, bool(words)))
     return Counter(tuple(words[i : i + width]) for i in starts)
 
@@ -75,7 +74,8 @@ def test_a_sketch_does_not_depend_on_the_rest_of_its_chunk():
     texts = pa.array([Prose(6).text(count) for count in (3, 2000, 40)])
     together = prob_min_hash(WeightedShingles(texts, 5), 160)
     for row in range(3):
-        assert (prob_min_hash(WeightedShingles(texts[row : row + 1], 5), 160) == together[row]).all()
+        alone = prob_min_hash(WeightedShingles(texts[row : row + 1], 5), 160)
+        assert (alone == together[row]).all()
 
 
 def test_no_link_is_lost_in_a_group_of_many_blocks(spark):
@@ -87,7 +87,8 @@ def test_no_link_is_lost_in_a_group_of_many_blocks(spark):
         numbers = np.array(payloads.to_pylist(), dtype=int)
         return lambda row, others: abs(numbers[others] - numbers[row]) == 1
 
-    roots = link_within_groups(nodes.drop("payload"), nodes.select("node", "payload"), one_apart, 2000)
+    members, payloads = nodes.drop("payload"), nodes.select("node", "payload")
+    roots = link_within_groups(members, payloads, one_apart, block_bytes=2000)
     assert rows(roots) == [*((node, 0) for node in range(1, 60)), (90, 89), (91, 60)]
 
 
@@ -103,7 +104,7 @@ def copies():
     texts = [" ".join(words[:cut]) for words in (at, below) for cut in (44, None)]
     texts += [prose.edited(base, edits % 6) for edits in range(40)] + chain
     texts += [f"{passage} {prose.text(3 + count)}" for count in range(30)]
-    texts += [long, prose.edited(long, 20), "Two words", "two, WORDS!", "two other words"]
+    texts += [long, prose.edited(long, 20), "Two words", " two\nWORDS", "two other words"]
     texts += [f"{'ha ' * 200} {prose.text(10)}" for _ in range(2)] + ODD_TEXTS * 2
     prose.random.shuffle(texts)
     return texts, brute_force_classes(texts)
@@ -127,12 +128,12 @@ def test_classes_are_the_same_when_groups_outgrow_their_blocks(spark, copies, as
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    given = [(2, "a b"), (2, "a b"), (3, "A b."), (None, "a b"), (3, "c"), (None, "d"), (4, None)]
+    given = [(2, "a b"), (2, "a b"), (3, "A  b"), (None, "a b"), (3, "c"), (None, "d"), (4, None)]
     docs = with_clashing_columns(frame(spark, given), "kept")
     found = records(with_duplicate_classes(docs))
     assert Counter((row["doc_id"], row["text"], row["class_id"], row["kept"]) for row in found) == {
         (2, "a b", 2, True): 2,
-        (3, "A b.", 2, False): 1,
+        (3, "A  b", 2, False): 1,
         (None, "a b", 2, False): 1,
         (3, "c", 3, True): 1,
         (None, "d", None, True): 1,

@@ -25,7 +25,7 @@ from threadtone.llm.arrays import GOLDEN, bounds_of, count_by_owner, mix, ranges
 from threadtone.llm.corpus import keyed_texts, only_rows, with_results
 from threadtone.llm.linking import link_within_groups
 from threadtone.llm.tasks import text_function
-from threadtone.llm.words import ALPHANUMERIC, Words
+from threadtone.llm.words import SPACED, Words
 from threadtone.operators.joins import join_groups
 from threadtone.runtime import checkpoint
 
@@ -63,7 +63,7 @@ class Likeness:
 def with_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Add ``class_id``, the least id that links lead to, ``class_size`` in rows, and ``kept``.
 
-    Words are compared in lower case and without ASCII punctuation. A text shorter than a shingle
+    Words lie between white space and are compared in lower case. A text shorter than a shingle
     is one shingle. One without words, null and empty texts included, only joins its exact copies.
     ``kept`` marks the row with the least id, and its repeats; a null id loses against any other.
     """
@@ -135,7 +135,7 @@ class WeightedShingles:
     """The distinct shingles of some texts, text by text. Each text's weights add up to one."""
 
     def __init__(self, texts: pa.Array, width: int, seed: int = 0):
-        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+        words = Words(pc.utf8_lower(texts), SPACED)
         self.owners, self.hashes, counts = count_by_owner(*words.shingles(width, seed))
         self.weights = counts / np.bincount(self.owners, counts)[self.owners]
         self.sizes = np.bincount(self.owners, minlength=len(texts))
