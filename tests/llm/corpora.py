@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own working columns, and some that are hard to address.
-CLASHING = ["row", "node", "size", "start", "words", "label", "docs", "results", "a.b", "_salt", "_"]
+CLASHING = "row node size start words label docs results a.b _salt _".split()
 
 
 def frame(spark, records: Iterable[tuple], schema: str = DOCUMENT) -> DataFrame:

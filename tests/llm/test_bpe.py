@@ -26,7 +26,8 @@ from threadtone.llm import bpe
 VOCABULARIES = [bpe.DEFAULT_VOCABULARY, "byte_bpe_50k.json"]
 # Made up: fragments on which splitting and normalising can go wrong.
 FRAGMENTS = [
-    *"a A İ ß Σ é ' 's 'LL 7 ² . < | > 한 東 か 🙂 <|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
+    *"a A İ ß Σ é ' 's 'LL 7 ² . < | > 한 東 か 🙂".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
     *" \t\n\r\x1c\x85\xa0\0",
     "\N{COMBINING ACUTE ACCENT}",
     "\N{EN QUAD}",
@@ -55,7 +56,8 @@ def assert_like_the_library(name, texts):
     codec = both(name)[0]
     ids = pa.concat_arrays(list(codec.encode(pa.array(texts, pa.string()))))
     found = zip(ids.to_pylist(), codec.decode(ids).to_pylist())
-    assert [text for text, a, b in zip(texts, found, expected(name, texts), strict=True) if a != b] == []
+    for text, own, wanted in zip(texts, found, expected(name, texts), strict=True):
+        assert own == wanted, text
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
@@ -68,7 +70,8 @@ def test_any_text_is_coded_as_by_the_library(name, texts):
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_the_basic_plane_and_a_part_of_the_others(name):
     points = [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, sys.maxunicode, 199)]
-    assert_like_the_library(name, [" ".join(f"a{chr(c)}b" for c in run) for run in batched(points, 16)])
+    words = (f"a{chr(point)}b" for point in points)
+    assert_like_the_library(name, [" ".join(run) for run in batched(words, 16)])
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)

@@ -23,8 +23,8 @@ def test_the_best_branches_are_those_of_a_walk_through_the_trees(spark, as_if_la
             parent = draw.choice([0, node - 1, draw.randrange(node)]) if node else None
             paths[node] = [*paths.get(parent, []), node]
             messages.append((tree, node, parent, scores[node], "user", str(node)))
-        inner = {node for path in paths.values() for node in path[:-1]}
-        ranked = sorted((-mean(scores[n] for n in paths[leaf]), leaf) for leaf in paths.keys() - inner)
+        leaves = paths.keys() - {node for path in paths.values() for node in path[:-1]}
+        ranked = sorted((-mean(scores[n] for n in paths[leaf]), leaf) for leaf in leaves)
         for branch, (_, leaf) in enumerate(ranked[:3], 1):
             expected[tree, branch] = [("user", str(node)) for node in paths[leaf]]
 

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from fractions import Fraction
+from operator import itemgetter
 
 import pytest
 
@@ -47,7 +48,7 @@ def brute_force(text, items, overlap):
 
 def assert_like_brute_force(spark, texts, items, overlap=Overlap()):
     found = records(with_contamination(corpus(spark, texts), frame(spark, items, ITEM), overlap))
-    summary = [(row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]) for row in found]
+    summary = [*map(itemgetter("n_words", "n_hit", "item_ids", "contaminated"), found)]
     assert summary == [brute_force(text, items, overlap) for text in texts]
     assert {row["contaminated"] for row in found} == {True, False}
 
@@ -69,8 +70,8 @@ def test_texts_from_few_words_match_brute_force(spark, overlap):
 def test_short_shared_and_odd_items_in_hot_and_long_texts(spark, as_if_large):
     prose = Prose(4)
     question, other = prose.text(25), prose.text(12)
-    items = [(2, question), (10, f"{question} more"), (2, question), (3, "Zebra"), (4, "ÉTÉ chaud")]
-    items += [(5, None), (6, "?!"), (None, other)]
+    items = [(2, question), (10, f"{question} more"), (2, question), (3, "Zebra")]
+    items += [(4, "ÉTÉ chaud"), (5, None), (6, "?!"), (None, other)]
     nine_words = " ".join(question.split()[3:12])
     texts = [f"{prose.text(n % 9)} {question.upper().replace(' ', ', ')}" for n in range(30)]
     texts += [f"x {nine_words} x", "a ZEBRA_b", "été chaud", "ÉtÉ\nchaud", other, *ODD_TEXTS]

@@ -70,8 +70,8 @@ def test_a_crowd_copies_and_a_chain_in_small_tiles_match_brute_force(spark, as_i
 def test_odd_vectors_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     given = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]
-    given += [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (3, [1, 1, 0]), (4, [-1, 0]), (4, [-1, 0])]
-    given += [(None, [1, 1.1]), (None, [0, -1])]
+    given += [(1, [1e300, 1e300]), (2, [1e-300, 1e-300]), (3, [1, 1, 0])]
+    given += [(4, [-1, 0]), (4, [-1, 0]), (None, [1, 1.1]), (None, [0, -1])]
     vectors = with_clashing_columns(frame(spark, given, VECTOR), "kept", "content")
     found = records(with_similar_vectors(vectors), "vec_id")
     assert Counter((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in found) == {

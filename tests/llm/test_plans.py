@@ -44,9 +44,10 @@ def test_token_digests_are_those_of_the_library(spark, samples):
         return hashlib.sha256(text.encode()).hexdigest()
 
     docs = table(samples / "sf0.001", "documents")
+    coded = library_tokens(bpe.DEFAULT_VOCABULARY, docs.text)
     expected = [
         (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(decoded))
-        for doc_id, (ids, decoded) in zip(docs.doc_id, library_tokens(bpe.DEFAULT_VOCABULARY, docs.text))
+        for doc_id, (ids, decoded) in zip(docs.doc_id, coded)
     ]
     assert rows(plans.token_digests(spark, str(samples / "sf0.001"))) == expected
 
@@ -54,7 +55,8 @@ def test_token_digests_are_those_of_the_library(spark, samples):
 def test_duplicate_classes_are_those_of_brute_force(spark, samples):
     docs = table(samples / "sf0.001", "documents")
     found = records(plans.near_duplicate_classes(spark, str(samples / "sf0.001")))
-    assert [row["class_id"] for row in found] == docs.doc_id[brute_force_classes(docs.text)].tolist()
+    expected = docs.doc_id[brute_force_classes(docs.text)]
+    assert [row["class_id"] for row in found] == expected.tolist()
 
 
 def test_every_embedding_gets_a_row(spark, samples):

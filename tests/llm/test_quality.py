@@ -30,8 +30,7 @@ def examples(seed, count):
 def model(spark):
     texts, labels = examples(17, 300)
     odd_labels = [(0, 1), (1, None), (None, 1), (5000, 0), (3, 1)]
-    labels = with_clashing_columns(frame(spark, [*enumerate(labels), *odd_labels], "doc_id int, y int"))
-    labels = labels.drop("label").withColumnRenamed("y", "label")
+    labels = frame(spark, [*enumerate(labels), *odd_labels], LABEL).selectExpr("*", "0 AS text")
     return fit_quality(with_clashing_columns(corpus(spark, texts)), labels, examples=200)
 
 

@@ -79,7 +79,8 @@ def test_voters_see_whole_words_counts_and_patterns():
 def model(spark):
     """Learned from half the labels, and from many copies of a toxic text with a harmless word."""
     texts, labels = examples(22, 1200, LISTED + UNLISTED)
-    texts += [f"grozzua grozzub quince {texts[1]}"] * 200 + [f"quince {text}" for text in texts[1:5]]
+    texts += [f"grozzua grozzub quince {texts[1]}"] * 200
+    texts += [f"quince {text}" for text in texts[1:5]]
     labelled = [*enumerate(labels + [1] * 200 + [0] * 4)][600:]
     labelled += [(1, 0), (1, 1), (2, None), (None, 1), (9999, 1)]
     docs = with_clashing_columns(corpus(spark, texts + ODD_TEXTS))

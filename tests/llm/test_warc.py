@@ -19,7 +19,8 @@ FORGED_URL = "https://a.example/x y\r\nWARC-Type: revisit"
 
 
 def archive(spark, folder, pages, **options):
-    warc.write_archive(with_clashing_columns(frame(spark, pages, PAGE), "payload"), folder, **options)
+    given = with_clashing_columns(frame(spark, pages, PAGE), "payload")
+    warc.write_archive(given, folder, **options)
     return warc.read_index(spark, folder)
 
 
@@ -42,7 +43,8 @@ def test_frames_are_found_through_the_table_and_by_any_decoder():
 
 def test_pages_come_back_whole_with_copies_stored_once(spark, tmp_path, as_if_large):
     prose, folder = Prose(10), f"file:{tmp_path}/an archive"
-    pages = [(n, f"https://a.example/{n}", "hot" if n % 3 == 2 else prose.text(90)) for n in range(90)]
+    bodies = ["hot" if n % 3 == 2 else prose.text(90) for n in range(90)]
+    pages = [(n, f"https://a.example/{n}", html) for n, html in enumerate(bodies)]
     pages += [(100, None, None), (101, "", ""), (102, FORGED_URL, FORGED_HTML)]
     pages += [(103, "u", prose.text(400_000)), (None, "u", "hot")]
     index = archive(spark, folder, pages + pages[:3], frame_bytes=1500, bundle_bytes=2000)

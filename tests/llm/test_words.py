@@ -25,7 +25,7 @@ def test_words_are_those_of_the_patterns(texts):
         words = Words(pa.array(texts, pa.string()), rule)
         expected = [re.findall(pattern, fold(text or "")) for text in texts]
         assert words.counts.tolist() == [len(found) for found in expected]
-        assert words.spelled().to_pylist() == [word.encode() for found in expected for word in found]
+        assert words.spelled().to_pylist() == [word.encode() for own in expected for word in own]
 
 
 @settings(deadline=None)
@@ -35,7 +35,8 @@ def test_shingles_are_equal_exactly_when_their_words_are(texts, width):
     named = set()
     for number, text in enumerate(texts):
         words = (text or "").encode().split()
-        runs = [tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))]
+        starts = range(max(len(words) - width + 1, bool(words)))
+        runs = [tuple(words[i : i + width]) for i in starts]
         named.update(zip(runs, hashes[owners == number].tolist(), strict=True))
     assert len(named) == len(dict(named)) == len(set(dict(named).values()))
 
@@ -61,12 +62,14 @@ def test_counts_by_owner():
 
 
 def test_batches_respect_the_limit_but_never_cut_an_element():
-    assert list(batches_by_size(np.array([4, 4, 30, 1, 9, 1]), 10)) == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    sizes = np.array([4, 4, 30, 1, 9, 1])
+    assert list(batches_by_size(sizes, 10)) == [(0, 2), (2, 3), (3, 5), (5, 6)]
 
 
 def test_only_agreed_binary_labels_are_kept(spark):
     given_labels = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (4, 7), (None, 1)]
-    assert rows(binary_labels(frame(spark, given_labels, "doc_id int, label int"))) == [(1, 1), (2, 0)]
+    labels = frame(spark, given_labels, "doc_id int, label int")
+    assert rows(binary_labels(labels)) == [(1, 1), (2, 0)]
 
 
 def test_a_sample_is_bounded_and_blind_to_copies_and_order(spark):

@@ -6,7 +6,6 @@ is the hash of a word or of its first bytes, which stand in for a stem in any la
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
