@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm import bpe
@@ -35,18 +35,17 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and update ``n_chars``; drop documents that lose every word."""
     cut = remove_repeated_spans(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
-    row = F.col("original").withField("text", F.col("text"))
+    changed = {}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = F.when(F.col("n_removed") > 0, length)
-        row = row.withField("n_chars", changed.otherwise(F.col("original.n_chars")))
-    return cut.select(row.alias("updated")).select("updated.*")
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast(dict(docs.dtypes)["n_chars"]))
+        changed["n_chars"] = F.coalesce(length, "others.n_chars")
+    return _unwrapped(cut, docs, **changed)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a window of a benchmark item."""
     marked = with_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return marked.where("NOT contaminated").select("original.*")
+    return _unwrapped(marked.where("NOT contaminated"), docs)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,5 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The corpus with each whole row aside, where an operator's columns cannot replace any."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+    """The corpus with its other columns aside, where those of an operator cannot replace any."""
+    others = F.struct("*").dropFields("text")
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    changed["text"] = F.col("text")
+    return rows.select([changed.get(n, F.col("others")[n]).alias(n) for n in docs.columns])
