@@ -85,7 +85,8 @@ def test_a_large_document_is_written_in_parts_that_read_as_one(spark, tmp_path,
 
     assert rows(parts, "entries_before") == [(0,), (3,), (6,)]
     whole = documents.encode(fetch.fetched_videos(), merged, at(NOON), comments_per_part=7)
-    bodies = [json.loads(row[1]) for own in (whole, parts) for row in rows(own, "entries_before", "body")]
+    written = rows(whole, "entries_before", "body") + rows(parts, "entries_before", "body")
+    bodies = [json.loads(body) for _, body in written]
     assert len({tuple(body) for body in bodies}) == 1
     described = [(b["part_no"], b["part_count"], b["part_comments"]) for b in bodies]
     assert described == [(1, 1, 7), (1, 3, 3), (2, 3, 3), (3, 3, 1)]
@@ -98,7 +99,8 @@ def test_exported_files_hold_the_merged_documents(spark, awkward_dir, tmp_path):
     folder = tmp_path / "video_documents"
     exported = by_key(export_documents(spark, awkward_dir, folder=folder), "file_name")
     merge_video_documents(spark, awkward_dir, tmp_path / "state")
-    merged = dict(rows(Project(spark, awkward_dir, tmp_path / "state").files(), "file_name", "body"))
+    project = Project(spark, awkward_dir, tmp_path / "state")
+    merged = dict(rows(project.files(), "file_name", "body"))
     loaded = rows(read_documents(spark, tmp_path))
 
     assert {path.name for path in folder.iterdir()} == exported.keys() != set()

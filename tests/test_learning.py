@@ -142,7 +142,7 @@ def test_a_text_in_a_third_of_all_comments_does_not_swallow_the_rest(spark, samp
 
 def test_every_term_of_a_long_comment_weighs_in_full(spark):
     comments = spark.sql("VALUES (array_repeat(1, 2000)), (array(2)) AS comments(slots)")
-    model = spark.sparkContext.broadcast((np.array([1, 2]), np.zeros((2, 4))))
+    model = spark.sparkContext.broadcast((np.array([1, 2], np.int32), np.zeros((2, 4))))
     assert rows(topics.expected_uses(comments, model, 4)) == [(1, [500] * 4), (2, [0.25] * 4)]
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import land, stored
@@ -42,7 +41,7 @@ def test_the_sample_model_beats_the_commonest_verdict(samples, scored):
 
 
 def test_batched_scores_equal_those_of_single_windows(samples, scored):
-    files = dict(zip(*pq.read_table(samples / "sf0.01" / "sentiment_model.parquet").to_pydict().values()))
+    files = dict(in_duckdb("FROM sentiment_model", samples / "sf0.01")[1])
     session = onnxruntime.InferenceSession(files["model.onnx"])
     tokenizer = tokenizers.Tokenizer.from_str(files["tokenizer.json"].decode())
 
@@ -51,7 +50,8 @@ def test_batched_scores_equal_those_of_single_windows(samples, scored):
         odds = np.exp(session.run(None, {"input_ids": ids, "attention_mask": ids * 0 + 1})[0][0])
         return odds / odds.sum()
 
-    query = f"SELECT length(cleaned_text), comment_id, cleaned_text FROM ({statement('clean_text')})"
+    cleaned = statement("clean_text")
+    query = f"SELECT length(cleaned_text), comment_id, cleaned_text FROM ({cleaned})"
     by_length = in_duckdb(query, samples / "sf0.01")[1]
     for _, key, text in by_length[500::50] + by_length[-5:]:
         ids = tokenizer.encode(text, add_special_tokens=False).ids

@@ -111,7 +111,8 @@ def test_anomalies_need_a_baseline_and_five_comments(given):
 
 def test_category_comparison(given):
     comments = said("good", category="B") + said("meh", category="B") + said("bad", 4, category="a")
-    comments += said("meh", 2, category="c") + said("good", category="d") + said("bad", category=None)
+    comments += said("meh", 2, category="c") + said("good", category="d")
+    comments += said("bad", category=None)
     assert_same_rows(
         given(comments)("category_comparison"),
         [
@@ -126,8 +127,9 @@ def test_category_comparison(given):
 
 
 def test_category_spread_breaks_ties_towards_the_first_video_on_both_sides(given):
-    comments = said("good", 3, video_id="b") + said("good", video_id="a") + said("bad", video_id="d")
-    comments += said("bad", 2, video_id="C") + said("great", category="lone") + said("meh", category=None)
+    comments = said("good", 3, video_id="b") + said("good", video_id="a")
+    comments += said("bad", video_id="d") + said("bad", 2, video_id="C")
+    comments += said("great", category="lone") + said("meh", category=None)
     assert_same_rows(
         given(comments)("category_spread"),
         [("demos", 4, "a", GOOD, "C", BAD, 0.9827), ("lone", 1, "v", GREAT, "v", GREAT, 0.0)],
@@ -157,7 +159,8 @@ def test_rank_correlations_share_tied_ranks_and_skip_nulls(given):
 
 
 def test_agreement_and_thresholds(given):
-    reviews = [verdict(0, " Positive "), verdict(0, "negative", on=None), verdict(0, "unsure", on=9)]
+    reviews = [verdict(0, " Positive "), verdict(0, "negative", on=None)]
+    reviews += [verdict(0, "unsure", on=9)]
     reviews += [verdict(1, "positive"), verdict(1, "neutral"), verdict(2, "neutral")]
     reviews += [verdict(3, "neutral"), verdict(4, None), verdict(99, "negative")]
     run = given(said("great") + said("good", 2) + said("meh", 2), manual_reviews=reviews)
@@ -230,7 +233,8 @@ def test_distinctive_phrases(given):
 
 def test_quota_usage(given):
     first, failed = pages("v", [record("a"), record("b")], 500)
-    requests = [first, failed, failed | {"http_status": None}, first | {"fetched_at": at("2025-08-02")}]
+    next_day = first | {"fetched_at": at("2025-08-02")}
+    requests = [first, failed, failed | {"http_status": None}, next_day]
     run = given(comment_pages=requests, video_responses=[response("v"), response("v")])
     assert_same_rows(run("quota_usage"), [(day(1), 5, 2, 2, 2, 0.05), (day(2), 1, 0, 0, 2, 0.01)])
 
@@ -247,7 +251,8 @@ def test_channel_profile_relates_comments_only_to_known_views(given):
 
 def test_verdict_consistency_counts_each_persons_latest_verdict(given):
     reviews = [verdict(0, "neutral"), verdict(0, "positive", on=2), verdict(0, "positive", by=2)]
-    reviews += [verdict(0, "negative", by=3), verdict(0, "negative", by=None), verdict(1, "neutral")]
+    reviews += [verdict(0, "negative", by=3), verdict(0, "negative", by=None)]
+    reviews += [verdict(1, "neutral")]
     assert given(manual_reviews=reviews)("verdict_consistency") == [
         ("negative", 1, 2, 0, 0.0),
         ("neutral", 1, 0, 0, None),

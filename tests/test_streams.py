@@ -83,7 +83,8 @@ def test_each_message_is_read_once(spark, tmp_path):
     project = Project(spark, landed)
     firsts = project.table("firsts", monitors.LABELLED_FIRSTS)
     messages = project.message_stream(file_by_file(landed))
-    writer = monitors.timeline(messages, project.lexicon, firsts, project.table("t", monitors.TIMELINE))
+    counts = project.table("counts", monitors.TIMELINE)
+    writer = monitors.timeline(messages, project.lexicon, firsts, counts)
     query = writer.trigger(availableNow=True).start(checkpointLocation=project.path("progress"))
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]

@@ -40,7 +40,7 @@ def passed_over(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` of each document that Spark's sources do not see."""
     is_hidden = "left(substring_index(path, '/', -1), 1) IN ('_', '.')"
     is_missed = f"IF({is_hidden}, endswith(path, '{ENDING}'), bytes = 0)"
-    return Files(spark, path).listing(path).where(is_missed).select("path")
+    return Files(spark, path).listing(path, is_missed).select("path")
 
 
 def read_paths(paths: DataFrame) -> DataFrame:

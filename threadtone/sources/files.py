@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.runtime import shared_dir, ship_with_tasks
+from threadtone.runtime import checkpoint, shared_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -46,25 +47,26 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().getName() for status in found]
 
-    def listing(self, folder: str) -> DataFrame:
-        """The ``path`` and ``bytes`` of the files in a folder. The list never leaves the JVM."""
+    def listing(self, folder: str, condition: str) -> DataFrame:
+        """The ``path`` and ``bytes`` of a folder's files that meet a condition on these two.
+
+        The full list goes from the JVM through a scratch file to the executors, never to Python.
+        """
         jvm, target = self._spark._jvm, f"{shared_dir(self._spark)}/listing-{uuid.uuid4().hex}"
         listed = self._system.listStatusIterator(self._path(folder))
         statuses = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(listed)
-        stream = Files(self._spark, target)._system.create(self._path(target))
-        try:
+        scratch = Files(self._spark, target)._system
+        with closing(scratch.create(self._path(target), False)) as stream:
             jvm.org.apache.commons.io.IOUtils.writeLines(statuses, "\0", stream, "UTF-8")
-        finally:
-            stream.close()
         status = r"r'(?s)\{path=(.*); isDirectory=false; length=(\d+)'"
-        return (
-            self._spark.read.text(target, lineSep="\0")
-            .where(f"value RLIKE {status}")
-            .selectExpr(
-                f"regexp_extract(value, {status}, 1) AS path",
-                f"try_cast(regexp_extract(value, {status}, 2) AS BIGINT) AS bytes",
-            )
+        files = self._spark.read.text(target, lineSep="\0").selectExpr(
+            f"regexp_extract(value, {status}, 1) AS path",
+            f"try_cast(regexp_extract(value, {status}, 2) AS BIGINT) AS bytes",
         )
+        try:
+            return checkpoint(files.where("bytes IS NOT NULL").where(condition))
+        finally:
+            scratch.delete(self._path(target), False)
 
     def mark(self, path: str) -> None:
         """Leave a marker, which is an empty folder."""

@@ -151,9 +151,8 @@ def activity_bursts(
             instants = instants.union(earlier.selectExpr("video_id", "published_at", "1L"))
             instants = _summed(instants, ["video_id", "published_at"])
 
-        points = instants.where("comment_count > 0").select(
-            "video_id", *exprs(burst_start="published_at", burst_end="published_at"), "comment_count"
-        )
+        as_span = exprs(burst_start="published_at", burst_end="published_at")
+        points = instants.where("comment_count > 0").select("video_id", *as_span, "comment_count")
         slots = joined(points, f"floor(unix_micros(burst_start) / {gap})")
         marked = slots.unionByName(stored.where("comment_count > 0")).selectExpr(
             "*", f"{micros_between(reached, 'burst_start')} > {gap} AS after_silence"
