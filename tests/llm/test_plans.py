@@ -7,7 +7,7 @@ import zlib
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import records
+from tests.llm.corpora import ODD_TEXTS, records
 from tests.llm.test_bpe import expected as library_tokens
 from tests.llm.test_minhash import brute_force_classes
 from tests.support import AS_IF_LARGE, in_duckdb, physical_plan, rows, settings
@@ -18,6 +18,17 @@ def table(data_dir, name):
     return pq.read_table(data_dir / f"{name}.parquet").sort_by("doc_id").to_pandas()
 
 
+@pytest.fixture(scope="module")
+def with_odd_texts(samples, tmp_path_factory):
+    """The sample tables, with odd texts in place of their first ones."""
+    folder = tmp_path_factory.mktemp("odd_texts")
+    for name, column in {"documents": "text", "pages": "html", "benchmark": "text"}.items():
+        content = pq.read_table(samples / "sf0.01" / f"{name}.parquet").to_pandas()
+        content[column] = [*ODD_TEXTS, *content[column][len(ODD_TEXTS) :]]
+        content.to_parquet(folder / f"{name}.parquet")
+    return folder
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [
@@ -27,9 +38,9 @@ def table(data_dir, name):
     ],
     ids=["benchmark_overlap", "archived_pages", "repeated_passages"],
 )
-def test_plans_match_their_statements(spark, samples, plan, statement):
-    found = plan(spark, str(samples / "sf0.01"))
-    assert (found.columns, rows(found)) == in_duckdb(statement, samples / "sf0.01")
+def test_plans_match_their_statements(spark, with_odd_texts, plan, statement):
+    found = plan(spark, str(with_odd_texts))
+    assert (found.columns, rows(found)) == in_duckdb(statement, with_odd_texts)
 
 
 def test_cutting_passages_shuffles_the_texts_once(spark, samples):

@@ -42,7 +42,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     ``vocabulary`` is a file on the machine that starts the job, by default ``word_bpe_49k.json``
     in ``$TOKENIZER_DIR``. Special tokens in a text get their ids; none are added, and nothing is
-    truncated or padded. Rows are independent, so repeated ones get equal results.
+    truncated or padded, however long a text or word is. Of equal pairs the leftmost merges first.
+    Repeated rows get equal results, an empty table stays empty, and namesake columns are replaced.
     """
     codec = _shared_codec(docs.sparkSession, vocabulary)
 

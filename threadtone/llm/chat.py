@@ -26,7 +26,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     """Format the best ``branches`` of each tree, or all; see ``best_paths`` and ``format_paths``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
-    Of several rows with one id, the least role and text count.
+    Of several rows with one id, the least role and text count. Other columns are ignored.
     """
     contents = messages.groupBy("conv_id", "message_id").agg(*exprs(said="min(struct(role, text))"))
     return format_paths(
@@ -38,7 +38,8 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the one before.
 
     Every row is a turn, repeated ones too. Null turn numbers come last, and equal ones are ordered
-    by role and text. Rows without a ``conv_id`` are left out.
+    by role and text. Rows without a ``conv_id`` are left out, other columns are ignored, and an
+    empty table gives no rows.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))

@@ -66,7 +66,8 @@ def with_contamination(
     ``item_ids`` as strings, and ``contaminated``. Words are runs of anything but ASCII punctuation,
     controls and blanks, with A-Z in lower case. Null and empty texts have none, on either side.
     Repeated items count once, repeated documents get equal results, and an item with a null
-    ``item_id`` hits words but is not listed.
+    ``item_id`` hits words but is not listed. Texts of any length are searched to their end. An
+    empty benchmark hits nothing, an empty corpus stays empty, and namesake columns are replaced.
     """
     texts, items = keyed_texts(docs), checkpoint(_item_windows(benchmark, overlap.window))
     shingles = checkpoint(_probe_shingles(items, overlap.shingle_words))

@@ -65,7 +65,8 @@ def with_similar_vectors(vectors: DataFrame, search: Search = Search()) -> DataF
     ``component_id`` is the least id that links lead to, and ``kept`` marks the rows that have it.
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     nor do vectors of different lengths. Repeated rows link with each other, and a null id names a
-    component only if it has no other. All rows and other columns stay; an empty table stays empty.
+    component only if it has no other. An empty table stays empty, and namesake columns are
+    replaced.
     """
     usable = vectors.where(_IS_USABLE).select("vec_id", "embedding", *exprs(content=_CONTENT))
     distinct = usable.groupBy("content").agg(

@@ -161,7 +161,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, from each row's ``text`` alone.
 
     A tie goes to the first name. A text that is null or has no letter, and any text if nothing was
-    learned, is ``und`` with score 0. Nothing is shuffled.
+    learned, is ``und`` with score 0. Long texts are parsed to their end, repeated rows get equal
+    results, an empty table stays empty, and namesake columns are replaced. Nothing is shuffled.
     """
     shared = broadcast_model(docs.sparkSession, model)
     predict = text_function(

@@ -66,6 +66,7 @@ def with_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Words lie between white space and are compared in lower case. A text shorter than a shingle
     is one shingle. One without words, null and empty texts included, only joins its exact copies.
     ``kept`` marks the row with the least id, and its repeats; a null id loses against any other.
+    Long texts are sketched whole, an empty table stays empty, and namesake columns are replaced.
     """
     texts = keyed_texts(docs)
     rows = texts.select("row", *exprs(digest=_DIGEST)).distinct()

@@ -121,7 +121,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all runs of 35 words that occur twice, and digest the words that are left."""
     cut = remove_repeated_spans(read_table(spark, data_dir, "documents"))
-    words = r"array_remove(split(regexp_replace(text, r'[\x09-\x0D]', ' '), ' '), '')"
+    words = r"array_remove(split(regexp_replace(coalesce(text, ''), r'[\x09-\x0D]', ' '), ' '), '')"
     kept = exprs(kept_sha256=f"sha2(array_join({words}, ' '), 256)")
     return cut.select("doc_id", "n_words", "n_removed", *kept)
 

@@ -139,7 +139,8 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -
 
     A neighbour weighs more the closer its cosine is to 1, and all that tie for the last place vote.
     Null and empty texts are scored as the shortest ones; without examples every score is 0.5.
-    Only ``text`` is read, and nothing is shuffled.
+    Only ``text`` is read, all of it, so repeated rows get equal results. An empty table stays
+    empty, namesake columns are replaced, and nothing is shuffled.
     """
     shared = broadcast_model(docs.sparkSession, model)
 

@@ -44,7 +44,9 @@ def remove_repeated_spans(
     white space after it along; all else stays, and a null text stays null. Adds ``n_words``,
     ``n_removed`` and ``removed_spans`` (word numbers from 0, the end excluded), all counted on the
     input. Repeats within a document count, and so do repeated rows, which lose their words alike.
-    A text of fewer words than a window is never changed. ``block_bytes`` only shapes the work.
+    A text of fewer words than a window is never changed, and one of any length is parsed whole.
+    An empty table stays empty, and namesake columns are replaced. ``block_bytes`` only shapes the
+    work.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

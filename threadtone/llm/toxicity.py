@@ -79,7 +79,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` from 0 to 1 and ``predicted``, 1 from ``threshold`` on, by ``text`` alone.
 
-    Null and empty texts get the score of a text without words, and equal texts equal scores.
+    Null and empty texts get the score of a text without words, and equal texts equal scores. Long
+    texts are read to their end, an empty table stays empty, and namesake columns are replaced.
     """
     return with_fields(docs, _judge(docs, model, threshold))
 
