@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``,
 ``labels`` and ``benchmark``, and works on all that the stage before it kept. All but the last
-return the columns that they were given. Rows with null or empty texts, null ids or other nulls are
-judged as ``threadtone.llm`` describes, and an empty table passes through every stage.
+return the columns that they were given, whatever their names. Only ``doc_id`` and the whole
+``text`` are read, so nulls elsewhere change nothing. An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -23,17 +23,26 @@ from threadtone.runtime import shared_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted to this corpus finds toxic."""
+    """Drop the documents that a model fitted to this corpus finds toxic.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir, docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of repeated rows one stays. Null and empty texts are one group, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages and update ``n_chars``; drop documents that lose every word."""
+    """Cut out repeated passages and update ``n_chars``; drop documents that lose every word.
+
+    Null and empty texts have nothing to lose and stay. Repeated rows repeat each other's passages.
+    """
     cut = remove_repeated_spans(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
     changed = {}
     if "n_chars" in docs.columns:
@@ -43,13 +52,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item."""
+    """Drop the documents that hold a window of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     marked = with_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _unwrapped(marked.where("NOT contaminated"), docs)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``n_tokens`` and ``token_ids``, and a digest of what they decode to."""
+    """Give each document's ``n_tokens`` and ``token_ids``, and a digest of what they decode to.
+
+    Every row gives one row; a null or empty text has no tokens.
+    """
     return bpe.round_trip(docs.select("doc_id", "text")).select(
         "doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
