@@ -1,6 +1,7 @@
 """Reading results and comparing them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -38,6 +39,17 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, check: Callable) -> dict[object, Future]:
+    """Run ``check`` on the parameter of each selected test that uses a fixture; keep the outcomes.
+
+    One small plan leaves most cores idle, so several run at a time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    cases = [case for test in tests for case in test.callspec.params.values()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(check, case) for case in cases}
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -2,11 +2,10 @@
 
 import inspect
 import shutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_statement, rows, settings
+from tests.support import AS_IF_LARGE, assert_matches_statement, rows, settings, side_by_side
 from threadtone.plans import presets, registry
 from threadtone.plans.statements import has_statement
 
@@ -28,20 +27,14 @@ WITH_STATE = [
 
 @pytest.fixture(scope="module")
 def compare(spark):
-    """Runs the comparisons that the selected tests want from a fixture, and keeps each outcome.
-
-    One small plan leaves most cores idle, so several run at a time.
-    """
+    """Runs the comparisons that the selected tests want from a fixture."""
 
     def compare_all(request, data_dir: str, state_for=None) -> dict:
         def compare_one(name: str) -> None:
             state = [state_for(name)] if state_for else []
             assert_matches_statement(PLANS[name](spark, data_dir, *state), name, data_dir)
 
-        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-        names = [test.callspec.params["name"] for test in tests]
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            return {name: pool.submit(compare_one, name) for name in names}
+        return side_by_side(request, compare_one)
 
     return compare_all
 

@@ -41,33 +41,52 @@ def forget_that_the_last_batch_finished(state_dir) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("plan", TOPIC_STREAMS, ids=lambda plan: plan.__name__)
-def test_batches_restarts_and_redelivery_change_nothing(spark, tmp_path, plan):
-    tables, landed, state_dir = Corpus(seed=2).tables(), tmp_path / "landed", tmp_path / "state"
+@pytest.fixture(scope="module")
+def interrupted(request, spark, tmp_path_factory):
+    tables, folder = Corpus(seed=2).tables(), tmp_path_factory.mktemp("interrupted")
     messages = tables["comment_messages"]
-    land(landed, stored_comments=tables["stored_comments"], comment_messages=messages[:120])
-    land(landed, comment_messages=messages[120:200])
-    plan(spark, landed, state_dir, file_by_file(landed))
 
-    forget_that_the_last_batch_finished(state_dir)
-    land(landed, comment_messages=messages[200:])
-    result = plan(spark, landed, state_dir, file_by_file(landed))
-    assert_matches_statement(result, plan.__name__, landed)
+    def check(plan) -> None:
+        landed, state_dir = folder / plan.__name__ / "landed", folder / plan.__name__ / "state"
+        land(landed, stored_comments=tables["stored_comments"], comment_messages=messages[:120])
+        land(landed, comment_messages=messages[120:200])
+        plan(spark, landed, state_dir, file_by_file(landed))
 
+        forget_that_the_last_batch_finished(state_dir)
+        land(landed, comment_messages=messages[200:])
+        result = plan(spark, landed, state_dir, file_by_file(landed))
+        assert_matches_statement(result, plan.__name__, landed)
 
-@pytest.mark.parametrize("plan", TOPIC_STREAMS[4:], ids=lambda plan: plan.__name__)
-def test_an_earlier_message_that_lands_late_replaces_the_later_one(spark, tmp_path, plan):
+    return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("plan", TOPIC_STREAMS, ids=lambda plan: plan.__name__)
+def test_batches_restarts_and_redelivery_change_nothing(interrupted, plan):
+    interrupted[plan].result()
+
+
+@pytest.fixture(scope="module")
+def disordered(request, spark, tmp_path_factory):
     def on(day: int) -> dict:
         return {"published_at": f"2025-08-{day:02d}T00:00:00Z"}
 
+    def check(plan) -> None:
+        result = plan(spark, landed, topic=file_by_file(landed))
+        assert_matches_statement(result, plan.__name__, landed)
+
+    landed = tmp_path_factory.mktemp("disordered")
     later = [record(name, "good robot arm", **on(day)) for day, name in enumerate("abc", 1)]
     later += [record("d", "great battery life", video_id="w"), record("e", "same old words")]
     earlier = [record("b", "bad robot leg", **on(9)), record("d", "awful"), later[-1]]
     for first_offset, records in ((100, later), (0, earlier), (200, later)):
         arrived = [message(offset, value) for offset, value in enumerate(records, first_offset)]
-        landed = land(tmp_path, comment_messages=arrived, stored_comments=[])
-    result = plan(spark, landed, topic=file_by_file(landed))
-    assert_matches_statement(result, plan.__name__, landed)
+        land(landed, comment_messages=arrived, stored_comments=[])
+    return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("plan", TOPIC_STREAMS[4:], ids=lambda plan: plan.__name__)
+def test_an_earlier_message_that_lands_late_replaces_the_later_one(disordered, plan):
+    disordered[plan].result()
 
 
 def test_what_was_passed_on_cannot_be_displaced(spark, tmp_path):

@@ -12,13 +12,12 @@ from typing import Protocol
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.runtime import ship_with_tasks
 
 CLASSES = ("negative", "neutral", "positive")
-FILES_SCHEMA = "file_name string, content binary"
 LARGEST_MODEL_BYTES = 1 << 30
 
 # Takes texts and gives, for each, the probabilities of the three ``CLASSES``.
@@ -45,11 +44,6 @@ class Model(Protocol):
         """The function that judges a batch of texts."""
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A model's folder as rows of ``file_name`` and ``content``."""
-    return spark.read.load(path, "binaryFile").selectExpr("_metadata.file_name", "content")
-
-
 @dataclass(frozen=True)
 class OnnxModel:
     """A text classifier: ``model.onnx``, ``tokenizer.json`` and, optionally, ``config.json``.
@@ -64,7 +58,7 @@ class OnnxModel:
 
     @classmethod
     def of(cls, files: DataFrame) -> OnnxModel:
-        """Measure the model in these rows of ``FILES_SCHEMA`` and send it to the executors."""
+        """Measure a model, given as ``file_name`` and ``content``, and send it to the executors."""
         files = files.where(F.col("file_name").isin(_NETWORK, _TOKENIZER, _CONFIG))
         if (files.agg(F.sum(F.length("content"))).first()[0] or 0) > LARGEST_MODEL_BYTES:
             raise ValueError("The model is too large to be sent to every executor.")

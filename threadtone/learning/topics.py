@@ -29,7 +29,8 @@ MIN_COMMENTS = 5
 TOP_TERMS = 10
 # Only slots that are used take room: at most 64 MiB for eight topics.
 SLOTS = 1 << 20
-# Learning ends once a pass changes the fit by at most this share, at the latest after so many.
+# Learning ends once two passes have changed the fit by at most this share, the second by less than
+# the first; at the latest after so many.
 TOLERANCE = 5e-3
 MOST_PASSES = 100
 
@@ -76,13 +77,14 @@ def assign(
         "explode(slots) AS slot", f"{one_hot} AS uses"
     )
     estimate, fit = _maximise(start, topics)
-    model = context.broadcast(estimate)
+    model, gain = context.broadcast(estimate), np.inf
     for _ in range(most_passes):
-        fit_before = fit
+        fit_before, gain_before = fit, gain
         estimate, fit = _maximise(expected_uses(hashed, model, topics), topics)
         model.destroy()
         model = context.broadcast(estimate)
-        if abs(fit - fit_before) <= tolerance * fit:
+        gain = round(abs(fit - fit_before), 12)
+        if gain <= gain_before <= tolerance * fit:
             break
 
     @F.arrow_udf("int")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone.functions.sql import exprs
 from threadtone.functions.text import clean_text
 from threadtone.learning import classifier, lexicon, topics
-from threadtone.learning.models import Model, OnnxModel, read_folder, with_model_sentiment
+from threadtone.learning.models import Model, OnnxModel, with_model_sentiment
 from threadtone.operators.analysis import with_phrases, with_sentiment
 from threadtone.project import Project
 from threadtone.reports import reviews
 from threadtone.runtime import checkpoint, concurrently
+from threadtone.sources.landing import read_model_folder
 
 
 def lexicon_expansion(
@@ -110,4 +111,6 @@ def model_comparison(
 def _chosen_model(project: Project, model: str | Model | None) -> Model:
     if model is None:
         return OnnxModel.of(project.landing.table("sentiment_model"))
-    return OnnxModel.of(read_folder(project.spark, model)) if isinstance(model, str) else model
+    if isinstance(model, str):
+        return OnnxModel.of(read_model_folder(project.spark, model))
+    return model

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtone.learning import models
 from threadtone.sources import api, catalog, document_folder, documents, lexicon, topic
 from threadtone.sources.files import Files
 
@@ -24,7 +23,7 @@ SCHEMAS = {
         comment_id string, reviewer_id bigint, manual_label string, reviewed_at timestamp""",
     "sentiment_lexicon": lexicon.SCHEMA,
     "stop_words": "word string",
-    "sentiment_model": models.FILES_SCHEMA,
+    "sentiment_model": "file_name string, content binary",
 }
 
 _ROW_GROUP_BYTES = 128 << 20
@@ -45,6 +44,11 @@ def _read_words(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("lower(trim(value)) AS word")
 
 
+def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
+    """A model's files as rows of ``file_name`` and ``content``."""
+    return spark.read.load(path, "binaryFile").selectExpr("_metadata.file_name", "content")
+
+
 # The form in which an input may land instead of ``<name>.parquet``: its ending and its reader.
 _OTHER_FORMS = {
     "video_catalog": (".yaml", catalog.read_yaml),
@@ -54,7 +58,7 @@ _OTHER_FORMS = {
     "manual_reviews": (".csv", _read_reviews),
     "sentiment_lexicon": (".txt", lexicon.read_word_list),
     "stop_words": (".txt", _read_words),
-    "sentiment_model": ("", models.read_folder),
+    "sentiment_model": ("", read_model_folder),
 }
 
 
