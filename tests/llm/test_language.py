@@ -65,6 +65,12 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     assert_clashing_columns_survive(found)
 
 
+def test_a_single_very_long_text_teaches_its_language(spark):
+    labelled = [(lang, Prose(2, SYLLABLES[lang]).text(60_000)) for lang in ("aa", "bb")]
+    model = fit_languages(frame(spark, labelled, LABELLED), reference_bytes=2000)
+    assert with_language(corpus(spark, ["urnish ostka"]), model).first().lang_pred == "bb"
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = fit_languages(frame(spark, [("y", "ka lo"), ("x", "ka lo")], LABELLED))
     (row,) = records(with_language(corpus(spark, ["lo ka"]), twins))

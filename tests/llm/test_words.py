@@ -10,7 +10,7 @@ from tests.llm.corpora import Prose, corpus, frame
 from tests.support import rows
 from threadtone.llm.arrays import batches_by_size, count_by_owner, slide
 from threadtone.llm.corpus import binary_labels, sample_texts
-from threadtone.llm.words import ALPHANUMERIC, SPACED, Words
+from threadtone.llm.words import ALPHANUMERIC, SPACED, Words, lowered
 
 TEXTS = st.lists(st.none() | st.text("aB \n.\0é🙂", max_size=40), max_size=6)
 
@@ -54,6 +54,12 @@ def test_sliding_minimum(values, width):
     assert slide(np.array(values), width, np.minimum).tolist() == expected
 
 
+def test_bytes_that_are_no_text_do_not_fail_a_chunk():
+    # Deliberately corrupted.
+    texts = pa.array([b"A\xff\xc3", "É".encode()]).view(pa.string())
+    assert lowered(texts).to_pylist() == ["a" + "\N{REPLACEMENT CHARACTER}" * 2, "é"]
+
+
 def test_counts_by_owner():
     pairs = [(2, 5), (0, 7), (2, 5), (0, 5)]
     owners, values = np.array(pairs).T

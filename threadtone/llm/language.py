@@ -15,14 +15,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from threadtone.functions.sql import exprs
 from threadtone.llm.arrays import bounds_of, owners_of, struct_array
 from threadtone.llm.corpus import sample_texts, with_fields
 from threadtone.llm.tasks import broadcast_model, text_function
-from threadtone.llm.words import ALPHABETIC, BLANK
+from threadtone.llm.words import ALPHABETIC, BLANK, as_bytes, lowered
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 512
@@ -104,8 +104,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         names = np.array([*self.automata, UNDETERMINED], dtype=object)
         best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        lettered = [bool(_LETTER.search(text.decode(errors="ignore"))) for text in encoded]
+        lettered = [bool(_LETTER.search(text.decode(errors="ignore"))) for text in as_bytes(texts)]
         if self.automata and any(lettered):
             bits = self.code_lengths(texts.filter(lettered))
             best[lettered] = bits.argmin(axis=0)
@@ -143,8 +142,12 @@ def fit_languages(
     if count > MOST_LANGUAGES:
         raise ValueError(f"{count} different labels are too many to be languages.")
     size = min(reference_bytes, total_bytes // max(count, 1))
-    sample = sample_texts(labelled, _SAMPLE_TEXTS, size * _SAMPLE_PER_REFERENCE, by=("lang",))
-    sample = sample.toArrow()
+    # A text that is longer than a reference takes part in the draw piece by piece.
+    pieces = f"regexp_extract_all(text, '(?s).{{1,{size // 4 + 1}}}', 0)"
+    cut = exprs(text=f"explode(IF(octet_length(text) > {size}, {pieces}, array(text)))")
+    sample = sample_texts(
+        labelled.select("lang", *cut), _SAMPLE_TEXTS, size * _SAMPLE_PER_REFERENCE, by=("lang",)
+    ).toArrow()
 
     passages = defaultdict(set)
     for lang, text in zip(sample["lang"].to_pylist(), _letters(sample["text"].combine_chunks())):
@@ -173,7 +176,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _letters(texts: pa.Array) -> list[bytes]:
     """The texts in lower case, with one blank around each word and no digits or punctuation."""
-    encoded = pc.utf8_lower(texts).cast(pa.large_binary()).fill_null(b"").to_pylist()
+    encoded = as_bytes(lowered(texts))
     starts = bounds_of([len(text) + 2 for text in encoded])
     joined = b"".join(b" %b " % text for text in encoded)
     data = np.frombuffer(joined.translate(ALPHABETIC), np.uint8)

@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from threadtone.llm.arrays import GOLDEN, bounds_of, count_by_owner, mix, ranges
 from threadtone.llm.corpus import keyed_texts, only_rows, with_results
 from threadtone.llm.linking import link_within_groups
 from threadtone.llm.tasks import text_function
-from threadtone.llm.words import SPACED, Words
+from threadtone.llm.words import SPACED, Words, lowered
 from threadtone.operators.joins import join_groups
 from threadtone.runtime import checkpoint
 
@@ -136,7 +135,7 @@ class WeightedShingles:
     """The distinct shingles of some texts, text by text. Each text's weights add up to one."""
 
     def __init__(self, texts: pa.Array, width: int, seed: int = 0):
-        words = Words(pc.utf8_lower(texts), SPACED)
+        words = Words(lowered(texts), SPACED)
         self.owners, self.hashes, counts = count_by_owner(*words.shingles(width, seed))
         self.weights = counts / np.bincount(self.owners, counts)[self.owners]
         self.sizes = np.bincount(self.owners, minlength=len(texts))

@@ -85,7 +85,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the class of its exact and near copies, and keep one of each."""
     classes = with_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "class_id", "class_size", "kept")
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import regex
 from tokenizers import Tokenizer
 
 from threadtone.llm.arrays import bounds_of, list_array
+from threadtone.llm.words import as_bytes
 
 # The split pattern that a byte-level pre-tokenizer implies.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -63,7 +64,7 @@ class Pretokenizer:
 
     def pieces(self, texts: pa.Array) -> pa.Array:
         """Each text's bytes, cut around special tokens and before each blank that ends a gap."""
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        encoded = as_bytes(texts)
         text_bounds = bounds_of([len(text) for text in encoded])
         data = np.frombuffer(b"".join([*encoded, b" "]), np.uint8)
         is_cut = np.append((data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE.take(data[1:]), True)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.sql import exprs
 from threadtone.llm.arrays import count_by_owner, owners_of, search, shorten
 from threadtone.llm.tasks import map_texts
-from threadtone.llm.words import ALPHANUMERIC, Words
+from threadtone.llm.words import ALPHANUMERIC, Words, lowered
 
 # English words of abuse, by kind.
 LEXICONS = {
@@ -76,7 +76,7 @@ class Lexicon:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
+    return Words(lowered(texts), ALPHANUMERIC)
 
 
 def _terms(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

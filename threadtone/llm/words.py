@@ -26,6 +26,20 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Each text in UTF-8; null is empty."""
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts in lower case; bytes that are no UTF-8 become replacement characters."""
+    try:
+        return pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        mended = [text.decode(errors="replace") for text in as_bytes(texts)]
+        return pc.utf8_lower(pa.array(mended))
+
+
 class Words:
     """The words of some texts, numbered across all of them.
 
@@ -34,8 +48,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, rule: bytes):
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        padded = b" ".join([b"", *encoded, b" " * 8])
+        padded = b" ".join([b"", *as_bytes(texts), b" " * 8])
         self.data = np.frombuffer(padded.translate(rule), np.uint8)
         self.text_starts = bounds_of(byte_lengths(texts) + 1) + 1
 
