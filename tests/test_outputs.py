@@ -2,11 +2,11 @@
 
 import csv
 
-from tests.builders import land, pages, record, response, stored
+from tests.builders import block, land, pages, record, response, stored
 from tests.support import rows
-from threadtone.plans import analysis, collecting, findings, loading, quality, streams
+from threadtone.plans import analysis, collecting, dashboard, findings, loading, quality, streams
 from threadtone.project import Project
-from threadtone.sources.topic import DECODED_SCHEMA
+from threadtone.sources.topic import DECODED_SCHEMA, decode
 
 
 def test_published_messages_are_in_the_topic(spark, awkward_dir, tmp_path):
@@ -15,6 +15,32 @@ def test_published_messages_are_in_the_topic(spark, awkward_dir, tmp_path):
     assert rows(arrived, "msg_key", "msg_value") == rows(sent, "msg_key", "msg_value")
 
 
+def test_messages_follow_the_watch_list_and_then_the_pages(spark, tmp_path):
+    first, again = record("twice", "on page 1"), record("twice", "on page 2")
+    data_dir = land(
+        tmp_path / "landed",
+        video_catalog=[block(2, "demos", "a"), block(1, "demos", "z")],
+        video_responses=[response("a"), response("z")],
+        comment_pages=pages("a", [record("c", "last")]) + pages("z", [first], [again])[::-1],
+    )
+    collecting.publish_messages(spark, data_dir, tmp_path)
+    sent = rows(decode(spark.read.parquet(str(tmp_path / "topic"))), "msg_offset", "text")
+    assert [text for _, text in sent] == ["on page 1", "on page 2", "last"]
+
+
+def test_a_single_filtered_panel_equals_that_of_the_snapshot(spark, awkward_dir, tmp_path):
+    choice = {"category": "teardowns", "label": "positive"}
+    dashboard.dashboard_snapshot(spark, awkward_dir, tmp_path, **choice)
+    snapshot = Project(spark, awkward_dir, tmp_path).report("dashboard")
+    for panel, plan in [
+        ("timeline", dashboard.timeline_daily),
+        ("words", dashboard.label_word_weights),
+        ("videos", dashboard.top_videos),
+    ]:
+        alone = plan(spark, awkward_dir, **choice)
+        assert rows(alone) == rows(snapshot.read(panel), *alone.columns) != []
+
+
 def test_routing_writes_every_valid_message_decoded(spark, awkward_dir, tmp_path):
     streams.stream_quarantine(spark, awkward_dir, tmp_path)
     routed = Project(spark, awkward_dir, tmp_path).log("routed/decoded", DECODED_SCHEMA).read()
