@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folder with the sample tables."""
 
 import os
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,9 @@ from tests.support import AS_IF_LARGE, settings
 from threadtone.runtime import CHECKPOINT_SETTING, build_session
 from threadtone.sources.landing import SCHEMAS
 
+# Hadoop starts a process for every local file that it creates.
+CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": CHEAP_PROCESSES if sys.platform == "linux" else "",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
