@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import Corpus
 from tests.builders import block, document, land, message, pages, record, response
-from tests.support import assert_matches_statement, rows
+from tests.support import assert_matches_statement, rows, side_by_side
 from threadtone.plans import dashboard, runs, streams
 from threadtone.project import Project
 from threadtone.reports.dashboard import panel_entries
