@@ -34,7 +34,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     )
 
 
-def format_transcripts(turns: DataFrame) -> DataFrame:
+def format_transcripts(turns: DataFrame, trained: str = "assistant") -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, each a reply to the one before.
 
     Every row is a turn, repeated ones too. Null turn numbers come last, and equal ones are ordered
@@ -47,7 +47,13 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
     lengths = turns.groupBy("conv_id").agg(*exprs(turns="int(count(*))"))
     links = lengths.select("conv_id", *exprs(message_id="explode(sequence(1, turns))"))
     links = links.select("*", *exprs(parent_id="nullif(message_id - 1, 0)", score="0D"))
-    return format_paths(best_paths(links), messages)
+
+    # A chain's path holds its messages 1 to n, so it can be one row that is indexed by message.
+    # Joined by conversation alone, the texts stay in the partitions where they were numbered.
+    positions = exprs(positions="sort_array(collect_list(struct(message_id, position))).position")
+    paths = best_paths(links).groupBy(*_BRANCH, "branch_score").agg(*positions)
+    steps = messages.join(paths, "conv_id")
+    return _render(steps.withColumn("position", F.expr("positions[message_id - 1]")), trained)
 
 
 def best_paths(links: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -115,11 +121,15 @@ def format_paths(paths: DataFrame, messages: DataFrame, trained: str = "assistan
     in code points, ``offset`` and ``bytes`` in UTF-8. A null role or text is empty. A path is one
     output value, and is therefore put together by one task, however long it is.
     """
+    said = messages.select("conv_id", "message_id", "role", "text")
+    return _render(paths.join(said, ["conv_id", "message_id"]), trained)
+
+
+def _render(steps: DataFrame, trained: str) -> DataFrame:
     role = f"""replace({_escape("coalesce(role, '')")}, '\\n', '<|n')"""
     parts = exprs(head=f"concat('{TURN_START}', {role}, '\\n')", body=_escape("coalesce(text, '')"))
     is_trained = (F.col("role") == trained).alias("is_trained")
-    said = messages.select("conv_id", "message_id", is_trained, *parts)
-    turns = paths.join(said, ["conv_id", "message_id"]).withColumn(
+    turns = steps.select(*_BRANCH, "branch_score", "position", is_trained, *parts).withColumn(
         "turn", F.concat("head", "body", F.lit(f"{TURN_END}\n"))
     )
 
