@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.sql import exprs
+from threadtone.operators.ranking import top
 from threadtone.runtime import checkpoint
 
 # No text may use more than this share of a sample's bytes, so that none crowds out the others.
@@ -65,14 +66,19 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return agreed.selectExpr("doc_id", "int(label) AS label")
 
 
-def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` rows with the lowest ``draw``, which is a 64-bit hash.
+def lowest_draws(rows: DataFrame, count: int, by: tuple = ()) -> DataFrame:
+    """The ``count`` rows with the lowest ``draw``, a 64-bit hash, overall or in a few groups.
 
     Hashes are uniform, so all but about twice as many can be ruled out before any task sorts them.
     """
-    rows, wanted = checkpoint(rows), 2 * count + 100
-    highest = (2**64 - 1) * wanted // max(rows.count(), wanted) - 2**63
-    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(count)
+    rows, share = checkpoint(rows), f"{2 * count + 100} / greatest(count(*), 1)"
+    limits = rows.groupBy(*by).agg(*exprs(highest=f"(2 * {share} - 1) * pow(2, 63)"))
+    if by:
+        limited = rows.join(F.broadcast(limits), list(by))
+    else:
+        limited = rows.withColumn("highest", F.lit(limits.first().highest))
+    likely = limited.where("draw <= highest").drop("highest")
+    return top(likely, count, list(by), ["draw"], "place").drop("place")
 
 
 def sample_texts(docs: DataFrame, rows: int, total_bytes: int, by: tuple = ()) -> DataFrame:
@@ -86,9 +92,6 @@ def sample_texts(docs: DataFrame, rows: int, total_bytes: int, by: tuple = ()) -
     fitting = F.col("bytes").between(1, _LARGEST_SHARE * total_bytes)
     draws = texts.select(*keys).where(fitting).distinct()
     in_order = Window.partitionBy(*by or [F.lit(0)]).orderBy("draw", "bytes")
-    if by:
-        first = draws.withColumn("place", F.row_number().over(in_order)).where(f"place <= {rows}")
-    else:
-        first = lowest_draws(draws, rows)
+    first = lowest_draws(draws, rows, by)
     chosen = first.withColumn("used", F.sum("bytes").over(in_order)).where(f"used <= {total_bytes}")
     return texts.join(F.broadcast(chosen), keys, "left_semi").select(*by, "text").distinct()
