@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import assert_clashing_columns_survive, frame, records, with_clashing_columns
 from threadtone.llm.arrays import unit_rows
 from threadtone.llm.embeddings import Search, with_similar_vectors
-from threadtone.llm.quantiser import ProductQuantiser
+from threadtone.llm.quantiser import ProductQuantiser, restored, rounded
 
 VECTOR = "vec_id bigint, embedding array<double>"
 
@@ -46,6 +46,13 @@ def test_table_lookups_give_the_distances_to_the_codes_and_lose_no_pair():
     assert passed.diagonal().all() and passed.mean() < 0.01
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 1000])
+def test_a_rounded_query_stays_within_its_slack(length):
+    vectors = unit_rows(np.random.default_rng(16).standard_cauchy((500, length)))
+    approximate, slack = restored(rounded(vectors))
+    assert (np.linalg.norm(approximate - vectors, axis=1) <= slack).all()
+
+
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(14)
     originals = unit_rows(random.standard_normal((2000, 64)))
@@ -63,7 +70,7 @@ def test_a_crowd_copies_and_a_chain_in_small_tiles_match_brute_force(spark, as_i
     for _ in range(30):
         chain.append(turned(random, chain[-1], np.array([0.92])))
     vectors = random.permutation(np.vstack([others, crowd, *chain, np.tile(crowd[:3], (9, 1))]))
-    found = search(spark, vectors, Search(recall=1, lists=4, tile_rows=40))
+    found = search(spark, vectors, Search(recall=1, lists=4, tile_rows=40, cell_rows=15))
     assert found.tolist() == np.array(brute_force(vectors)).tolist()
 
 

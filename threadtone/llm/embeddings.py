@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by a self-join over an inverted file with product quantisation.
 
 Every distinct vector is a *member* of its nearest list and a *query* of several. Lists are cut into
-tiles of bounded size. A tile rules out most pairs by table look-ups on the members' codes, computes
-the exact cosine of the rest, and returns counts and a spanning forest instead of the pairs.
+bounded *tiles*, to which members travel as codes and queries as one byte per component. A tile
+rules out pairs by table look-ups, *cell* by cell. Only the vectors that keep a candidate in a cell
+are fetched for the exact cosine, and a cell returns counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.functions.sql import exprs
 from threadtone.llm.arrays import list_array, struct_array, unit_rows
 from threadtone.llm.corpus import lowest_draws, spare_name, with_fields
-from threadtone.llm.quantiser import ProductQuantiser
+from threadtone.llm.quantiser import ProductQuantiser, restored, rounded
 from threadtone.llm.tasks import batch_function, broadcast_model
 from threadtone.operators.components import connected_components
 from threadtone.operators.joins import join_groups
@@ -34,6 +35,16 @@ _CONTENT = f"""IF({_IS_USABLE},
     struct(xxhash64(1, embedding) AS high, xxhash64(2, embedding) AS low),
     struct(0L AS high, 0L AS low))"""
 _SAMPLE_ROWS_PER_LIST = 16
+# A cell is named by its first member and its first query.
+_CANDIDATE = pa.schema(
+    {
+        "node": pa.int64(),
+        "is_member": pa.bool_(),
+        "is_visitor": pa.bool_(),
+        "first_member": pa.int64(),
+        "first_query": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -44,14 +55,16 @@ class Search:
     bounds what is broadcast. It has ``lists`` lists, by default twice the root of the number of
     vectors, as far as the sample can train them. Queries probe enough lists to find the share
     ``recall`` of the pairs that lie just at the threshold; closer pairs are found more surely.
-    ``tile_rows`` bounds the members and the queries of one call and only shapes the work.
+    ``tile_rows`` bounds the coded members and queries of one call, and ``cell_rows`` those that are
+    compared at once; both only shape the work.
     """
 
     threshold: float = 0.9
     recall: float = 0.99
     sample_values: int = 1 << 22
     lists: int | None = None
-    tile_rows: int = 2048
+    tile_rows: int = 32_768
+    cell_rows: int = 1024
 
     def __post_init__(self):
         if not (-1 <= self.threshold <= 1 and 0 < self.recall <= 1):
@@ -108,27 +121,36 @@ def _summarise(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _search_space(nodes: DataFrame, length: int, count: int, search: Search) -> DataFrame:
-    """For vectors of one length, tile by tile: each linked ``node``, ``links`` and ``root``."""
+    """For vectors of one length, cell by cell: each linked ``node``, ``links`` and ``root``."""
     quantiser = broadcast_model(nodes.sparkSession, _fit(nodes, length, count, search))
 
     def encode(embeddings: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(embeddings), search.tile_rows):
-            part = unit_rows(_matrix(embeddings[start : start + search.tile_rows]))
+        for block in _blocks(embeddings, search.cell_rows):
+            part = unit_rows(_matrix(block))
             lists, codes, errors = quantiser.value.encode(part)
             bounds = np.arange(len(lists) + 1) * lists.shape[1]
             yield struct_array(
                 lists=list_array(bounds, lists.ravel().astype(np.int32)),
-                codes=pa.array([code.tobytes() for code in codes], pa.binary()),
+                codes=_packed(codes),
                 error=errors,
+                direction=_packed(rounded(part)),
             )
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.combine_chunks().to_batches()[0], quantiser, search.threshold)
+    def screen(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_screen_tile(tile, quantiser.value, search), _CANDIDATE)
+
+    def rerank(cell: pa.Table) -> pa.Table:
+        return _rerank_cell(cell, search.threshold)
 
-    coded = batch_function(encode, "lists array<int>, codes binary, error double")("embedding")
-    indexed = checkpoint(with_fields(nodes.select("node", "copies", "embedding"), coded))
-    tiles = _deal_tiles(indexed, search.tile_rows).groupBy("list", "member_block", "query_block")
-    return tiles.applyInArrow(search_tile, "node bigint, links bigint, root bigint")
+    coded = batch_function(encode, "lists array<int>, codes binary, error double, direction binary")
+    indexed = nodes.select("node", coded("embedding").alias("coded")).select("node", "coded.*")
+    tiles = _deal_tiles(checkpoint(indexed), search.tile_rows)
+    candidates = tiles.groupBy("list", "member_block", "query_block").applyInArrow(
+        screen, from_arrow_schema(_CANDIDATE)
+    )
+    fetched = candidates.join(nodes.select("node", "copies", "embedding"), "node")
+    cells = fetched.groupBy("first_member", "first_query")
+    return cells.applyInArrow(rerank, "node bigint, links bigint, root bigint")
 
 
 def _fit(nodes: DataFrame, length: int, count: int, search: Search) -> ProductQuantiser:
@@ -160,39 +182,52 @@ def _deal_tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
         "other", F.expr("explode(sequence(0, IF(is_member, query_blocks, member_blocks) - 1))")
     )
     return placed.select(
-        *["list", "is_member", "node", "copies", "embedding"],
+        *["list", "is_member", "node"],
         *exprs(
             member_block="IF(is_member, pmod(hash(node), member_blocks), other)",
             query_block="IF(is_member, other, pmod(hash(node), query_blocks))",
             is_visitor="list != lists[0]",
-            codes="IF(is_member, codes, NULL)",
+            packed="IF(is_member, codes, direction)",
             error="IF(is_member, error, NULL)",
         ),
     )
 
 
-def _search_tile(tile: pa.RecordBatch, quantiser: Broadcast, threshold: float) -> pa.Table:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    is_member = tile["is_member"].to_numpy(zero_copy_only=False)
+def _screen_tile(
+    tile: pa.Table, quantiser: ProductQuantiser, search: Search
+) -> Iterator[pa.RecordBatch]:
+    """The members and queries of each cell whose table look-ups leave them a possible partner."""
+    # In this order a retried task forms the same cells.
+    tile, home = tile.sort_by("node"), tile["list"][0].as_py()
+    is_member = tile["is_member"].to_numpy()
+    coded = [
+        (members, _unpacked(members, np.uint8), members["error"].to_numpy())
+        for members in _blocks(tile.filter(is_member), search.cell_rows)
+    ]
+    for queries in _blocks(tile.filter(~is_member), search.cell_rows):
+        vectors, slack = restored(_unpacked(queries, np.int8))
+        for members, codes, errors in coded:
+            near = quantiser.may_reach(vectors, home, codes, errors + slack.max(), search.threshold)
+            near &= _examined_here(members, queries)
+            sides = members.filter(near.any(axis=1)), queries.filter(near.any(axis=0))
+            for kept in pa.concat_tables(sides).select(_CANDIDATE.names[:3]).to_batches():
+                cell = [pa.repeat(side["node"][0], len(kept)) for side in (members, queries)]
+                yield pa.record_batch([*kept.columns, *cell], schema=_CANDIDATE)
+
+
+def _examined_here(members: pa.Table, queries: pa.Table) -> np.ndarray:
+    """Two members of one list meet in both roles; only one of the meetings counts."""
+    comes_first = queries["node"].to_numpy() < members["node"].to_numpy()[:, None]
+    return comes_first | queries["is_visitor"].to_numpy()
+
+
+def _rerank_cell(cell: pa.Table, threshold: float) -> pa.Table:
+    nodes, copies, is_member = (cell[name].to_numpy() for name in ("node", "copies", "is_member"))
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
-    vectors = _matrix(tile["embedding"])
+    vectors = _matrix(cell["embedding"].combine_chunks())
     lengths = np.linalg.norm(vectors, axis=1)
-
-    codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)
-    linked = quantiser.value.may_reach(
-        vectors[queries] / lengths[queries, None],
-        tile["list"][0].as_py(),
-        codes.reshape(-1, len(quantiser.value.codebooks)),
-        tile["error"].drop_null().to_numpy(),
-        threshold,
-    )
-    visitors = tile["is_visitor"].to_numpy(zero_copy_only=False)[queries]
-    linked &= visitors | (nodes[queries] < nodes[members, None])
-    for row in np.flatnonzero(linked.any(axis=1)):
-        member, columns = members[row], np.flatnonzero(linked[row])
-        others = queries[columns]
-        cosines = vectors[others] @ vectors[member] / (lengths[others] * lengths[member])
-        linked[row, columns] = cosines >= threshold
+    cosines = vectors[members] @ vectors[queries].T / np.outer(lengths[members], lengths[queries])
+    linked = (cosines >= threshold) & _examined_here(cell.take(members), cell.take(queries))
 
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     members, queries, linked = members[rows], queries[columns], linked[rows][:, columns]
@@ -214,6 +249,18 @@ def _first_rows(linked: np.ndarray) -> np.ndarray:
     return np.concatenate([of_rows, of_columns])
 
 
+def _blocks(rows: pa.Array | pa.Table, size: int) -> Iterator[pa.Array | pa.Table]:
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _unpacked(rows: pa.Table, byte: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["packed"].to_pylist()), byte).reshape(len(rows), -1)
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """The vectors as doubles, scaled by powers of two so that no square over- or underflows."""
     vectors = embeddings.flatten().cast(pa.float64()).to_numpy().reshape(len(embeddings), -1)

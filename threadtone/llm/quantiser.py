@@ -10,7 +10,7 @@ import numpy as np
 from threadtone.llm.arrays import unit_rows
 
 _CODES = 256
-_SUBSPACE_WIDTH = 8
+_SUBSPACE_WIDTH = 4
 _LLOYD_STEPS = 10
 _DISTANCES_AT_ONCE = 1 << 21
 _CALIBRATION_PAIRS = 4096
@@ -49,7 +49,7 @@ class ProductQuantiser:
         return self.centres[lists] + np.hstack(parts)
 
     def asymmetric_distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from coded members of a list (rows) to exact queries (columns)."""
+        """Squared distances from coded members of a list (rows) to the queries (columns)."""
         residuals = (queries - self.centres[home]).astype(np.float32)
         distances = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))
         for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T):
@@ -69,6 +69,17 @@ class ProductQuantiser:
         return self.asymmetric_distances(queries, home, codes) <= np.square(reach)[:, None]
 
 
+def rounded(vectors: np.ndarray) -> np.ndarray:
+    """The directions of some vectors in one signed byte per component."""
+    return np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+
+
+def restored(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors from ``rounded`` ones, and how far each can lie from its original."""
+    lengths = np.linalg.norm(directions.astype(np.float64), axis=1)
+    return directions / lengths[:, None], math.sqrt(directions.shape[1]) / lengths
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
     """The ``count`` nearest centres of each vector, the nearest first."""
     found, halves = [], np.square(centres).sum(axis=1) / 2
