@@ -74,6 +74,15 @@ def test_a_crowd_copies_and_a_chain_in_small_tiles_match_brute_force(spark, as_i
     assert found.tolist() == np.array(brute_force(vectors)).tolist()
 
 
+def test_many_lists_in_each_shard_match_brute_force(spark):
+    random = np.random.default_rng(17)
+    originals = unit_rows(random.standard_normal((300, 8)))
+    copies = turned(random, np.tile(originals, (4, 1)), random.uniform(0.88, 1, 1200))
+    vectors = random.permutation(np.vstack([originals, copies]))
+    found = search(spark, vectors, Search(recall=1, lists=200))
+    assert found.tolist() == np.array(brute_force(vectors)).tolist()
+
+
 def test_odd_vectors_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     given = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by a self-join over an inverted file with product quantisation.
 
-Every distinct vector is a *member* of its nearest list and a *query* of several. Lists are cut into
-bounded *tiles*, to which members travel as codes and queries as one byte per component. A tile
-rules out pairs by table look-ups, *cell* by cell. Only the vectors that keep a candidate in a cell
-are fetched for the exact cosine, and a cell returns counts and a spanning forest instead of pairs.
+Every distinct vector is a *member* of its nearest list and a *query* of several. Short lists share
+a *shard*, so that one copy of a query serves them all. Shards are cut into bounded *tiles*, to
+which members travel as codes and queries as one byte per component. A tile rules out pairs by table
+look-ups, list by list and *cell* by cell. Only the vectors that keep a candidate in a cell are
+fetched for the exact cosine, and a cell returns counts and a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.functions.sql import exprs
-from threadtone.llm.arrays import list_array, struct_array, unit_rows
+from threadtone.llm.arrays import list_array, run_bounds, struct_array, unit_rows
 from threadtone.llm.corpus import lowest_draws, spare_name, with_fields
 from threadtone.llm.quantiser import ProductQuantiser, restored, rounded
 from threadtone.llm.tasks import batch_function, broadcast_model
@@ -122,7 +124,11 @@ def _summarise(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _search_space(nodes: DataFrame, length: int, count: int, search: Search) -> DataFrame:
     """For vectors of one length, cell by cell: each linked ``node``, ``links`` and ``root``."""
-    quantiser = broadcast_model(nodes.sparkSession, _fit(nodes, length, count, search))
+    spark, fitted = nodes.sparkSession, _fit(nodes, length, count, search)
+    quantiser = broadcast_model(spark, fitted)
+    # Every core gets a shard. One fills half a tile on average, so that few of them need a second.
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(2 * count / search.tile_rows))
+    shard_lists = math.ceil(len(fitted.centres) / shards)
 
     def encode(embeddings: pa.Array) -> Iterator[pa.Array]:
         for block in _blocks(embeddings, search.cell_rows):
@@ -144,8 +150,8 @@ def _search_space(nodes: DataFrame, length: int, count: int, search: Search) ->
 
     coded = batch_function(encode, "lists array<int>, codes binary, error double, direction binary")
     indexed = nodes.select("node", coded("embedding").alias("coded")).select("node", "coded.*")
-    tiles = _deal_tiles(checkpoint(indexed), search.tile_rows)
-    candidates = tiles.groupBy("list", "member_block", "query_block").applyInArrow(
+    tiles = _deal_tiles(checkpoint(indexed), shard_lists, search.tile_rows)
+    candidates = tiles.groupBy("shard", "member_block", "query_block").applyInArrow(
         screen, from_arrow_schema(_CANDIDATE)
     )
     fetched = candidates.join(nodes.select("node", "copies", "embedding"), "node")
@@ -162,31 +168,33 @@ def _fit(nodes: DataFrame, length: int, count: int, search: Search) -> ProductQu
     return ProductQuantiser.fit(sample, lists, search.threshold, search.recall)
 
 
-def _deal_tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each member and query of a list to the tiles of its row or column in the list's grid.
+def _deal_tiles(indexed: DataFrame, shard_lists: int, tile_rows: int) -> DataFrame:
+    """Send each member and query of a shard to the tiles of its row or column in the shard's grid.
 
-    A pair is examined once, from the side with the lower list number, which halves the shuffle.
+    A pair is examined once, from the side with the lower list number. A shard holds ``shard_lists``
+    consecutive lists, so this halves the shuffle.
     """
-    roles = """array_prepend(
-        transform(filter(lists, l -> l >= lists[0]), l -> struct(l AS list, false AS is_member)),
-        struct(lists[0] AS list, true AS is_member))"""
-    entries = indexed.select("*", F.inline(F.expr(roles)))
-    grids = entries.groupBy("list").agg(
+    visits = f"""transform(array_distinct(transform(onward, l -> l div {shard_lists})),
+        shard -> struct(shard AS shard, false AS is_member))"""
+    roles = f"array_prepend({visits}, struct(home div {shard_lists} AS shard, true AS is_member))"
+    route = exprs(home="lists[0]", onward="filter(lists, l -> l >= lists[0])")
+    entries = indexed.select("*", *route).select("*", F.inline(F.expr(roles)))
+    grids = entries.groupBy("shard").agg(
         *exprs(
             member_blocks=f"ceil(count_if(is_member) / {tile_rows})",
             query_blocks=f"ceil(count_if(NOT is_member) / {tile_rows})",
         )
     )
-    # One row per list: fewer bytes than the centres, which the sample bounds.
-    placed = entries.join(F.broadcast(grids.where("member_blocks > 0")), "list").withColumn(
+    # At most one row per list: fewer bytes than the centres, which the sample bounds.
+    placed = entries.join(F.broadcast(grids.where("member_blocks > 0")), "shard").withColumn(
         "other", F.expr("explode(sequence(0, IF(is_member, query_blocks, member_blocks) - 1))")
     )
     return placed.select(
-        *["list", "is_member", "node"],
+        *["shard", "is_member", "node", "home"],
         *exprs(
             member_block="IF(is_member, pmod(hash(node), member_blocks), other)",
             query_block="IF(is_member, other, pmod(hash(node), query_blocks))",
-            is_visitor="list != lists[0]",
+            probes=f"IF(is_member, array(home), filter(onward, l -> l div {shard_lists} = shard))",
             packed="IF(is_member, codes, direction)",
             error="IF(is_member, error, NULL)",
         ),
@@ -196,19 +204,35 @@ def _deal_tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
 def _screen_tile(
     tile: pa.Table, quantiser: ProductQuantiser, search: Search
 ) -> Iterator[pa.RecordBatch]:
-    """The members and queries of each cell whose table look-ups leave them a possible partner."""
+    """Screen the lists of a tile in turn, each with its members and the queries that probe it."""
     # In this order a retried task forms the same cells.
-    tile, home = tile.sort_by("node"), tile["list"][0].as_py()
-    is_member = tile["is_member"].to_numpy()
+    tile = tile.sort_by("node")
+    probes, tile = tile["probes"].combine_chunks(), tile.drop_columns("probes")
+    lists = probes.flatten().to_numpy()
+    order = np.argsort(lists, kind="stable")
+    lists, rows = lists[order], probes.value_parent_indices().to_numpy()[order]
+    for start, stop in pairwise(run_bounds(lists)):
+        home, entries = int(lists[start]), tile.take(rows[start:stop])
+        entries = entries.append_column("is_visitor", pa.array(entries["home"].to_numpy() != home))
+        yield from _screen_list(entries, home, quantiser, search)
+
+
+def _screen_list(
+    entries: pa.Table, home: int, quantiser: ProductQuantiser, search: Search
+) -> Iterator[pa.RecordBatch]:
+    """The members and queries of each cell whose table look-ups leave them a possible partner."""
+    is_member = entries["is_member"].to_numpy()
     coded = [
         (members, _unpacked(members, np.uint8), members["error"].to_numpy())
-        for members in _blocks(tile.filter(is_member), search.cell_rows)
+        for members in _blocks(entries.filter(is_member), search.cell_rows)
     ]
-    for queries in _blocks(tile.filter(~is_member), search.cell_rows):
+    for queries in _blocks(entries.filter(~is_member), search.cell_rows):
         vectors, slack = restored(_unpacked(queries, np.int8))
         for members, codes, errors in coded:
             near = quantiser.may_reach(vectors, home, codes, errors + slack.max(), search.threshold)
             near &= _examined_here(members, queries)
+            if not near.any():
+                continue
             sides = members.filter(near.any(axis=1)), queries.filter(near.any(axis=0))
             for kept in pa.concat_tables(sides).select(_CANDIDATE.names[:3]).to_batches():
                 cell = [pa.repeat(side["node"][0], len(kept)) for side in (members, queries)]
