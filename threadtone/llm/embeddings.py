@@ -27,7 +27,7 @@ from threadtone.llm.corpus import lowest_draws, spare_name, with_fields
 from threadtone.llm.quantiser import ProductQuantiser, restored, rounded
 from threadtone.llm.tasks import batch_function, broadcast_model
 from threadtone.operators.components import connected_components
-from threadtone.operators.joins import join_groups
+from threadtone.operators.joins import join_groups, matching
 from threadtone.runtime import checkpoint
 
 _IS_USABLE = """exists(embedding, x -> x != 0)
@@ -151,11 +151,11 @@ def _search_space(nodes: DataFrame, length: int, count: int, search: Search) ->
     coded = batch_function(encode, "lists array<int>, codes binary, error double, direction binary")
     indexed = nodes.select("node", coded("embedding").alias("coded")).select("node", "coded.*")
     tiles = _deal_tiles(checkpoint(indexed), shard_lists, search.tile_rows)
-    candidates = tiles.groupBy("shard", "member_block", "query_block").applyInArrow(
-        screen, from_arrow_schema(_CANDIDATE)
-    )
-    fetched = candidates.join(nodes.select("node", "copies", "embedding"), "node")
-    cells = fetched.groupBy("first_member", "first_query")
+    by_tile = tiles.groupBy("shard", "member_block", "query_block")
+    candidates = checkpoint(by_tile.applyInArrow(screen, from_arrow_schema(_CANDIDATE)))
+    # While the candidates are few, all other vectors stay out of the shuffle.
+    wanted = matching(nodes.select("node", "copies", "embedding"), candidates, ["node"])
+    cells = candidates.join(wanted, "node").groupBy("first_member", "first_query")
     return cells.applyInArrow(rerank, "node bigint, links bigint, root bigint")
 
 
