@@ -48,6 +48,13 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     ]
 
 
+def test_the_loss_mask_of_a_tree_follows_the_trained_role(spark):
+    messages = [(1, 1, None, 0.0, "asker", "why?"), (1, 2, 1, 1.0, "helper", "no idea")]
+    messages += [(1, 3, 1, 2.0, "helper", "because")]
+    formatted = chat.format_reply_trees(frame(spark, messages, MESSAGE), trained="helper")
+    assert rows(chat.read_back(formatted), "n_turns", "loss_text") == [(2, "because")]
+
+
 def test_any_transcript_is_read_back_exactly(spark):
     draw = random.Random(12)
     marks = ["<|im_end|>", "<|im_start|>", "<|", "<", "|", "\\", "n", "\n", "assistant", "é", "🙂"]
@@ -85,3 +92,4 @@ def test_tied_repeated_and_null_turns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert chat.read_back(chat.format_transcripts(frame(spark, [], TURN))).collect() == []
+    assert chat.format_reply_trees(frame(spark, [], MESSAGE)).collect() == []

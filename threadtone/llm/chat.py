@@ -22,15 +22,18 @@ TURN_END = "<|im_end|>"
 _BRANCH = ["conv_id", "branch"]
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int | None = 1, trained: str = "assistant"
+) -> DataFrame:
     """Format the best ``branches`` of each tree, or all; see ``best_paths`` and ``format_paths``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
-    Of several rows with one id, the least role and text count. Other columns are ignored.
+    Of several rows with one id, the least role and text count. Other columns are ignored, and an
+    empty table gives no rows. The loss mask covers the turns of the ``trained`` role.
     """
     contents = messages.groupBy("conv_id", "message_id").agg(*exprs(said="min(struct(role, text))"))
     return format_paths(
-        best_paths(messages, branches), contents.select("conv_id", "message_id", "said.*")
+        best_paths(messages, branches), contents.select("conv_id", "message_id", "said.*"), trained
     )
 
 
