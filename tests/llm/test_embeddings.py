@@ -83,6 +83,32 @@ def test_many_lists_in_each_shard_match_brute_force(spark):
     assert found.tolist() == np.array(brute_force(vectors)).tolist()
 
 
+@pytest.mark.parametrize("options", [Search(), Search(recall=0.99)])
+def test_a_third_of_the_vectors_as_distinct_near_copies_keep_all_links(spark, options):
+    random = np.random.default_rng(18)
+    others = unit_rows(random.standard_normal((4000, 64)))
+    crowd = turned(random, np.tile(others[0], (2000, 1)), np.full(2000, 0.99))
+    vectors = random.permutation(np.vstack([others, crowd]))
+    assert np.array_equal(search(spark, vectors, options), brute_force(vectors))
+
+
+def test_no_scattered_pair_at_the_threshold_is_missed(spark):
+    random = np.random.default_rng(19)
+    originals = unit_rows(random.standard_normal((2000, 64)))
+    vectors = np.vstack([originals, turned(random, originals, np.full(2000, 0.900001))])
+    found = search(spark, vectors, Search(sample_values=64 * 1000))
+    assert np.array_equal(found, brute_force(vectors))
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 8])
+@pytest.mark.parametrize("cosine", [-0.5, 0.9, 0.9999])
+def test_every_list_that_holds_a_partner_is_probed(length, cosine):
+    vectors = unit_rows(np.random.default_rng(20).standard_normal((1500, length)))
+    quantiser = ProductQuantiser.fit(vectors[:500], lists=60, cosine=cosine, recall=1)
+    homes, _, _ = quantiser.encode(vectors)
+    assert quantiser.probes(vectors, homes)[:, homes][vectors @ vectors.T >= cosine].all()
+
+
 def test_odd_vectors_rows_and_clashing_columns(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     given = [(10 + n, vector) for n, vector in enumerate(unusable * 2)]

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by a self-join over an inverted file with product quantisation.
 
-Every distinct vector is a *member* of its nearest list and a *query* of several. Short lists share
-a *shard*, so that one copy of a query serves them all. Shards are cut into bounded *tiles*, to
-which members travel as codes and queries as one byte per component. A tile rules out pairs by table
-look-ups, list by list and *cell* by cell. Only the vectors that keep a candidate in a cell are
-fetched for the exact cosine, and a cell returns counts and a spanning forest instead of pairs.
+Every distinct vector is a *member* of its nearest list and a *query* of all lists that can hold a
+partner. Short lists share a *shard*, so that one copy of a query serves them all. Shards are cut
+into bounded *tiles*, to which members travel as codes and queries as one byte per component. A tile
+rules out pairs by their distances to the codes, *cell* by cell. Only the vectors that keep a
+candidate in a cell are fetched for the exact cosine, and a cell returns counts and a spanning
+forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.functions.sql import exprs
-from threadtone.llm.arrays import list_array, run_bounds, struct_array, unit_rows
+from threadtone.llm.arrays import bounds_of, list_array, struct_array, unit_rows
 from threadtone.llm.corpus import lowest_draws, spare_name, with_fields
 from threadtone.llm.quantiser import ProductQuantiser, restored, rounded
 from threadtone.llm.tasks import batch_function, broadcast_model
@@ -42,7 +42,7 @@ _CANDIDATE = pa.schema(
     {
         "node": pa.int64(),
         "is_member": pa.bool_(),
-        "is_visitor": pa.bool_(),
+        "home": pa.int32(),
         "first_member": pa.int64(),
         "first_query": pa.int64(),
     }
@@ -55,14 +55,15 @@ class Search:
 
     The index is trained on at most ``sample_values`` components of distinct vectors, which also
     bounds what is broadcast. It has ``lists`` lists, by default twice the root of the number of
-    vectors, as far as the sample can train them. Queries probe enough lists to find the share
-    ``recall`` of the pairs that lie just at the threshold; closer pairs are found more surely.
+    vectors, as far as the sample can train them. With a ``recall`` of 1 every link is found; the
+    work is then quadratic among vectors that form no clusters. A lower one skips the lists that
+    are unlikely to hold a partner, and aims at this share of the pairs just at the threshold.
     ``tile_rows`` bounds the coded members and queries of one call, and ``cell_rows`` those that are
     compared at once; both only shape the work.
     """
 
     threshold: float = 0.9
-    recall: float = 0.99
+    recall: float = 1.0
     sample_values: int = 1 << 22
     lists: int | None = None
     tile_rows: int = 32_768
@@ -133,22 +134,27 @@ def _search_space(nodes: DataFrame, length: int, count: int, search: Search) ->
     def encode(embeddings: pa.Array) -> Iterator[pa.Array]:
         for block in _blocks(embeddings, search.cell_rows):
             part = unit_rows(_matrix(block))
-            lists, codes, errors = quantiser.value.encode(part)
-            bounds = np.arange(len(lists) + 1) * lists.shape[1]
+            homes, codes, errors = quantiser.value.encode(part)
+            probes = _onward_probes(quantiser.value.probes(part, homes), homes, shard_lists)
+            visited = probes.any(axis=2)
             yield struct_array(
-                lists=list_array(bounds, lists.ravel().astype(np.int32)),
+                home=homes.astype(np.int32),
+                shards=list_array(bounds_of(visited.sum(axis=1)), np.nonzero(visited)[1]),
+                probes=_packed(probes),
                 codes=_packed(codes),
                 error=errors,
                 direction=_packed(rounded(part)),
             )
 
     def screen(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_screen_tile(tile, quantiser.value, search), _CANDIDATE)
+        kept = _screen_tile(tile, quantiser.value, shard_lists, search)
+        return pa.Table.from_batches(kept, _CANDIDATE).combine_chunks()
 
     def rerank(cell: pa.Table) -> pa.Table:
         return _rerank_cell(cell, search.threshold)
 
-    coded = batch_function(encode, "lists array<int>, codes binary, error double, direction binary")
+    route = "home int, shards array<bigint>, probes binary"
+    coded = batch_function(encode, f"{route}, codes binary, error double, direction binary")
     indexed = nodes.select("node", coded("embedding").alias("coded")).select("node", "coded.*")
     tiles = _deal_tiles(checkpoint(indexed), shard_lists, search.tile_rows)
     by_tile = tiles.groupBy("shard", "member_block", "query_block")
@@ -168,17 +174,22 @@ def _fit(nodes: DataFrame, length: int, count: int, search: Search) -> ProductQu
     return ProductQuantiser.fit(sample, lists, search.threshold, search.recall)
 
 
-def _deal_tiles(indexed: DataFrame, shard_lists: int, tile_rows: int) -> DataFrame:
-    """Send each member and query of a shard to the tiles of its row or column in the shard's grid.
+def _onward_probes(probes: np.ndarray, homes: np.ndarray, shard_lists: int) -> np.ndarray:
+    """For each query and shard, one bit per list that the query probes.
 
     A pair is examined once, from the side with the lower list number. A shard holds ``shard_lists``
     consecutive lists, so this halves the shuffle.
     """
-    visits = f"""transform(array_distinct(transform(onward, l -> l div {shard_lists})),
-        shard -> struct(shard AS shard, false AS is_member))"""
+    onward = probes & (np.arange(probes.shape[1]) >= homes[:, None])
+    padded = np.pad(onward, [(0, 0), (0, -probes.shape[1] % shard_lists)])
+    return np.packbits(padded.reshape(len(homes), -1, shard_lists), axis=2)
+
+
+def _deal_tiles(indexed: DataFrame, shard_lists: int, tile_rows: int) -> DataFrame:
+    """Send each member and query of a shard to the tiles of its row or column in its grid."""
+    visits = "transform(shards, shard -> struct(shard AS shard, false AS is_member))"
     roles = f"array_prepend({visits}, struct(home div {shard_lists} AS shard, true AS is_member))"
-    route = exprs(home="lists[0]", onward="filter(lists, l -> l >= lists[0])")
-    entries = indexed.select("*", *route).select("*", F.inline(F.expr(roles)))
+    entries, width = indexed.select("*", F.inline(F.expr(roles))), math.ceil(shard_lists / 8)
     grids = entries.groupBy("shard").agg(
         *exprs(
             member_blocks=f"ceil(count_if(is_member) / {tile_rows})",
@@ -194,7 +205,7 @@ def _deal_tiles(indexed: DataFrame, shard_lists: int, tile_rows: int) -> DataFra
         *exprs(
             member_block="IF(is_member, pmod(hash(node), member_blocks), other)",
             query_block="IF(is_member, other, pmod(hash(node), query_blocks))",
-            probes=f"IF(is_member, array(home), filter(onward, l -> l div {shard_lists} = shard))",
+            probes=f"IF(is_member, NULL, substring(probes, int(shard) * {width} + 1, {width}))",
             packed="IF(is_member, codes, direction)",
             error="IF(is_member, error, NULL)",
         ),
@@ -202,47 +213,44 @@ def _deal_tiles(indexed: DataFrame, shard_lists: int, tile_rows: int) -> DataFra
 
 
 def _screen_tile(
-    tile: pa.Table, quantiser: ProductQuantiser, search: Search
+    tile: pa.Table, quantiser: ProductQuantiser, shard_lists: int, search: Search
 ) -> Iterator[pa.RecordBatch]:
-    """Screen the lists of a tile in turn, each with its members and the queries that probe it."""
+    """The members and queries of each cell whose codes leave them a possible partner.
+
+    Short lists share a cell, where they meet the queries that probe any of them.
+    """
     # In this order a retried task forms the same cells.
-    tile = tile.sort_by("node")
-    probes, tile = tile["probes"].combine_chunks(), tile.drop_columns("probes")
-    lists = probes.flatten().to_numpy()
-    order = np.argsort(lists, kind="stable")
-    lists, rows = lists[order], probes.value_parent_indices().to_numpy()[order]
-    for start, stop in pairwise(run_bounds(lists)):
-        home, entries = int(lists[start]), tile.take(rows[start:stop])
-        entries = entries.append_column("is_visitor", pa.array(entries["home"].to_numpy() != home))
-        yield from _screen_list(entries, home, quantiser, search)
-
-
-def _screen_list(
-    entries: pa.Table, home: int, quantiser: ProductQuantiser, search: Search
-) -> Iterator[pa.RecordBatch]:
-    """The members and queries of each cell whose table look-ups leave them a possible partner."""
-    is_member = entries["is_member"].to_numpy()
-    coded = [
-        (members, _unpacked(members, np.uint8), members["error"].to_numpy())
-        for members in _blocks(entries.filter(is_member), search.cell_rows)
-    ]
-    for queries in _blocks(entries.filter(~is_member), search.cell_rows):
-        vectors, slack = restored(_unpacked(queries, np.int8))
-        for members, codes, errors in coded:
-            near = quantiser.may_reach(vectors, home, codes, errors + slack.max(), search.threshold)
-            near &= _examined_here(members, queries)
-            if not near.any():
+    tile = tile.sort_by([("home", "ascending"), ("node", "ascending")])
+    is_member = tile["is_member"].to_numpy()
+    if is_member.all():
+        return
+    queries, carried = tile.filter(~is_member), _CANDIDATE.names[:3]
+    vectors, slack = restored(_unpacked(queries["packed"], np.int8))
+    vectors = vectors.astype(np.float32)
+    probes = np.unpackbits(_unpacked(queries["probes"], np.uint8), axis=1)
+    for members in _blocks(tile.filter(is_member), search.cell_rows):
+        homes, codes = members["home"].to_numpy(), _unpacked(members["packed"], np.uint8)
+        errors = members["error"].to_numpy() + slack.max()
+        probing = np.flatnonzero(probes[:, np.unique(homes) % shard_lists].any(axis=1))
+        for start in range(0, len(probing), search.cell_rows):
+            rows = probing[start : start + search.cell_rows]
+            near = quantiser.may_reach(vectors[rows], homes, codes, errors, search.threshold)
+            if not (reached := near.any(axis=1)).any():
                 continue
-            sides = members.filter(near.any(axis=1)), queries.filter(near.any(axis=0))
-            for kept in pa.concat_tables(sides).select(_CANDIDATE.names[:3]).to_batches():
-                cell = [pa.repeat(side["node"][0], len(kept)) for side in (members, queries)]
+            sides = members.select(carried).filter(reached), queries.select(carried).take(rows)
+            near = near[reached] & _examined_here(*sides)
+            sides = sides[0].filter(near.any(axis=1)), sides[1].filter(near.any(axis=0))
+            names = members["node"][0], queries["node"][rows[0]]
+            for kept in pa.concat_tables(sides).to_batches():
+                cell = [pa.repeat(name, len(kept)) for name in names]
                 yield pa.record_batch([*kept.columns, *cell], schema=_CANDIDATE)
 
 
 def _examined_here(members: pa.Table, queries: pa.Table) -> np.ndarray:
-    """Two members of one list meet in both roles; only one of the meetings counts."""
+    """Two vectors can meet in both roles; the query must come first by list, then by node."""
+    homes, query_homes = members["home"].to_numpy()[:, None], queries["home"].to_numpy()
     comes_first = queries["node"].to_numpy() < members["node"].to_numpy()[:, None]
-    return comes_first | queries["is_visitor"].to_numpy()
+    return (query_homes < homes) | ((query_homes == homes) & comes_first)
 
 
 def _rerank_cell(cell: pa.Table, threshold: float) -> pa.Table:
@@ -281,8 +289,8 @@ def _packed(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows], pa.binary())
 
 
-def _unpacked(rows: pa.Table, byte: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["packed"].to_pylist()), byte).reshape(len(rows), -1)
+def _unpacked(rows: pa.ChunkedArray, byte: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), byte).reshape(len(rows), -1)
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:

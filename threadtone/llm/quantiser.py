@@ -14,59 +14,73 @@ _SUBSPACE_WIDTH = 4
 _LLOYD_STEPS = 10
 _DISTANCES_AT_ONCE = 1 << 21
 _CALIBRATION_PAIRS = 4096
-# Covers the rounding of the single-precision tables.
+# Covers the rounding of the single-precision products.
 _SLACK = 1e-3
 
 
 @dataclass(frozen=True)
 class ProductQuantiser:
-    """The centre of each list, a codebook per subspace, and how many lists a query visits."""
+    """The centre of each list, a codebook per subspace, and how far a query looks.
+
+    A partner lies at most ``reach`` away. A query probes every list whose border or centre is near
+    enough: the border within ``margin``, or the centre within ``reach``.
+    """
 
     centres: np.ndarray
     codebooks: list[np.ndarray]
-    probes: int
+    reach: float
+    margin: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float) -> ProductQuantiser:
-        """Train on unit vectors; probe enough for the share ``recall`` of pairs at ``cosine``."""
+        """Train on unit vectors. With a ``recall`` of 1 no pair that has ``cosine`` is missed."""
         random, sample = np.random.default_rng(0), sample.astype(np.float32)
         centres = _k_means(sample, lists, random)
-        residuals = sample - centres[nearest(sample, centres)[:, 0]]
+        residuals = sample - centres[nearest(sample, centres)]
         residuals = random.permutation(residuals)[: 40 * _CODES]
         codebooks = [_k_means(part, _CODES, random) for part in _subspaces(residuals)]
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, cosine, recall, random))
+        reach = math.sqrt(2 - 2 * cosine)
+        margin = reach if recall == 1 else _likely_margin(sample, centres, cosine, recall, random)
+        return cls(centres, codebooks, reach, margin)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's lists to probe, its own first; its codes; and its distance from those."""
-        lists = nearest(vectors.astype(np.float32), self.centres, self.probes)
-        residuals = _subspaces((vectors - self.centres[lists[:, 0]]).astype(np.float32))
-        codes = np.hstack([nearest(*pair) for pair in zip(residuals, self.codebooks)])
-        errors = np.linalg.norm(vectors - self.decode(lists[:, 0], codes), axis=1)
-        return lists, codes.astype(np.uint8), errors
+        """Each vector's own list, its codes, and its distance from those."""
+        homes = nearest(vectors.astype(np.float32), self.centres)
+        residuals = _subspaces((vectors - self.centres[homes]).astype(np.float32))
+        codes = np.column_stack([nearest(*pair) for pair in zip(residuals, self.codebooks)])
+        errors = np.linalg.norm(vectors - self.decode(homes, codes), axis=1)
+        return homes, codes.astype(np.uint8), errors
+
+    def probes(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Which vectors (rows) must look for partners in which lists (columns)."""
+        squares, borders = _distances_to_lists(vectors, homes, self.centres)
+        return (borders <= self.margin) | (squares <= self.reach**2)
 
     def decode(self, lists: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
         parts = [codebook[code] for codebook, code in zip(self.codebooks, codes.T)]
         return self.centres[lists] + np.hstack(parts)
 
-    def asymmetric_distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Squared distances from coded members of a list (rows) to the queries (columns)."""
-        residuals = (queries - self.centres[home]).astype(np.float32)
-        distances = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))
-        for part, codebook, code in zip(_subspaces(residuals), self.codebooks, codes.T):
-            table = np.square(codebook).sum(axis=1)[:, None] - 2 * codebook @ part.T
-            distances += table[code]
-        return distances
+    def asymmetric_distances(
+        self, queries: np.ndarray, homes: np.ndarray | int, codes: np.ndarray
+    ) -> np.ndarray:
+        """Squared distances from coded members of some lists (rows) to the queries (columns)."""
+        return _squared_distances(self.decode(homes, codes), queries.astype(np.float32))
 
     def may_reach(
-        self, queries: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray, cosine: float
+        self,
+        queries: np.ndarray,
+        homes: np.ndarray | int,
+        codes: np.ndarray,
+        errors: np.ndarray,
+        cosine: float,
     ) -> np.ndarray:
         """Which members may have this cosine with which queries.
 
         By the triangle inequality a member is at most its ``error`` nearer than its code, so no
         true pair is ruled out.
         """
-        reach = (math.sqrt(2 - 2 * cosine) + errors + _SLACK).astype(np.float32)
-        return self.asymmetric_distances(queries, home, codes) <= np.square(reach)[:, None]
+        limits = (np.square(math.sqrt(2 - 2 * cosine) + errors) + _SLACK).astype(np.float32)
+        return self.asymmetric_distances(queries, homes, codes) <= limits[:, None]
 
 
 def rounded(vectors: np.ndarray) -> np.ndarray:
@@ -80,17 +94,34 @@ def restored(directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return directions / lengths[:, None], math.sqrt(directions.shape[1]) / lengths
 
 
-def nearest(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """The ``count`` nearest centres of each vector, the nearest first."""
-    found, halves = [], np.square(centres).sum(axis=1) / 2
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each vector."""
+    halves = np.square(centres).sum(axis=1) / 2
     step = max(1, _DISTANCES_AT_ONCE // len(centres))
-    for block in np.split(vectors, range(step, len(vectors), step)):
-        distances = halves - block @ centres.T
-        if count == 1:
-            found.append(distances.argmin(axis=1)[:, None])
-        else:
-            found.append(np.argsort(distances, axis=1)[:, :count].astype(np.int32))
-    return np.concatenate(found)
+    blocks = np.split(vectors, range(step, len(vectors), step))
+    return np.concatenate([(halves - block @ centres.T).argmin(axis=1) for block in blocks])
+
+
+def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Between all pairs, in one product: two further components add the squared lengths."""
+    left = [-2 * rows, np.square(rows).sum(axis=1), np.ones(len(rows), rows.dtype)]
+    right = [columns, np.ones(len(columns), columns.dtype), np.square(columns).sum(axis=1)]
+    return np.column_stack(left) @ np.column_stack(right).T
+
+
+def _distances_to_lists(
+    vectors: np.ndarray, homes: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each vector (rows) to each list (columns): squared to its centre, and to its border.
+
+    All members of a list lie beyond the plane midway between its centre and that of the vector's
+    own list, so none is nearer than this border.
+    """
+    centres = centres.astype(np.float64)
+    squares = _squared_distances(vectors, centres)
+    gaps = squares - np.take_along_axis(squares, homes[:, None], axis=1)
+    spans = np.sqrt(np.maximum(_squared_distances(centres[homes], centres), _SLACK**2))
+    return squares, np.maximum(gaps - _SLACK, 0) / (2 * spans)
 
 
 def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
@@ -100,21 +131,21 @@ def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = random.choice(points, min(count, len(points)), replace=False)
     for _ in range(_LLOYD_STEPS):
-        owners = nearest(points, centres)[:, 0]
+        owners = nearest(points, centres)
         sizes = np.bincount(owners, minlength=len(centres))
         sums = np.transpose([np.bincount(owners, column, len(centres)) for column in points.T])
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres
 
 
-def _sufficient_probes(
+def _likely_margin(
     sample: np.ndarray,
     centres: np.ndarray,
     cosine: float,
     recall: float,
     random: np.random.Generator,
-) -> int:
-    """Measure on pairs made to have just this cosine how far down a query finds its partner."""
+) -> float:
+    """Measure on pairs made to have just this cosine how far off the partner's list begins."""
 
     def turned(vectors: np.ndarray) -> np.ndarray:
         aside = random.standard_normal(vectors.shape, dtype=np.float32)
@@ -124,5 +155,5 @@ def _sufficient_probes(
     # The centres lean towards the sample itself, so the pairs are made at some distance from it.
     queries = unit_rows(turned(turned(random.choice(sample, _CALIBRATION_PAIRS))))
     partners = nearest(turned(queries), centres)
-    places = (nearest(queries, centres, len(centres)) == partners).argmax(axis=1)
-    return int(np.quantile(places, recall, method="higher")) + 1
+    _, borders = _distances_to_lists(queries, nearest(queries, centres), centres)
+    return float(np.quantile(borders[np.arange(len(queries)), partners], recall, method="higher"))
