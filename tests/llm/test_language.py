@@ -28,6 +28,10 @@ def greedy_phrases(text, reference):
     return phrases
 
 
+def reference_length(automaton):
+    return round(2 ** (automaton.phrase_bits - 8))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
 def test_the_automaton_cuts_a_text_into_longest_matches(reference, text):
@@ -71,6 +75,20 @@ def test_a_single_very_long_text_teaches_its_language(spark):
     assert with_language(corpus(spark, ["urnish ostka"]), model).first().lang_pred == "bb"
 
 
+def test_stray_labels_leave_a_language_its_whole_reference(spark):
+    prose = Prose(3)
+    labelled = [("aa", prose.text(200)) for _ in range(60)]
+    strays = [(f"stray{number}", prose.text(5)) for number in range(99)]
+    automaton = fit_languages(frame(spark, labelled + strays, LABELLED)).automata["aa"]
+    assert reference_length(automaton) == 32 << 10
+
+
+def test_short_texts_fill_the_reference(spark):
+    prose = Prose(4)
+    model = fit_languages(frame(spark, [("aa", prose.text(3)) for _ in range(5000)], LABELLED))
+    assert reference_length(model.automata["aa"]) == 32 << 10
+
+
 def test_a_tie_goes_to_the_first_name(spark):
     twins = fit_languages(frame(spark, [("y", "ka lo"), ("x", "ka lo")], LABELLED))
     (row,) = records(with_language(corpus(spark, ["lo ka"]), twins))

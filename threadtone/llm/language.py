@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from itertools import batched
 
@@ -27,8 +27,8 @@ from threadtone.llm.words import ALPHABETIC, BLANK, as_bytes, lowered
 UNDETERMINED = "und"
 MOST_LANGUAGES = 512
 
-_SAMPLE_TEXTS = 500
 _SAMPLE_PER_REFERENCE = 8
+_SAMPLE_GROWTH = 8
 _PASSAGE_WORDS = 6
 # A text is parsed in lanes of this many bytes; each lane starts a phrase, in all languages alike.
 _LANE_BYTES = 256
@@ -129,35 +129,48 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, reference_bytes: int = 32 << 10, total_bytes: int = 256 << 10
+    labelled: DataFrame, reference_bytes: int = 32 << 10, sample_rows: int = 500
 ) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; those with a null or no letters teach nothing.
 
-    Each language's reference has up to ``reference_bytes``, drawn from a sample of its distinct
-    texts, and all together at most ``total_bytes``. That bounds the model, which takes eight bytes
-    per reference byte and distinct byte value. More than 512 languages are an error.
+    Each language's reference has up to ``reference_bytes``, however many other labels there are.
+    It comes from a sample of its distinct texts with at most eight times these bytes, which starts
+    with ``sample_rows`` texts and grows while they are too few to fill it. The model takes eight
+    bytes per reference byte and distinct byte value. More than 512 languages are an error.
     """
+    if sample_rows < 1:
+        raise ValueError("The sample must start with at least one text.")
     labelled = labelled.selectExpr("string(lang) AS lang", "text").where("lang IS NOT NULL")
     count = labelled.select("lang").distinct().count()
     if count > MOST_LANGUAGES:
         raise ValueError(f"{count} different labels are too many to be languages.")
-    size = min(reference_bytes, total_bytes // max(count, 1))
+    references = _draw_references(labelled, reference_bytes, sample_rows)
+    return LanguageModel(
+        {lang: SuffixAutomaton(text) for lang, text in sorted(references.items()) if text.strip()}
+    )
+
+
+def _draw_references(labelled: DataFrame, size: int, rows: int) -> dict[str, bytes]:
+    """Up to ``size`` bytes of each language's distinct passages, from ``rows`` texts or more."""
     # A text that is longer than a reference takes part in the draw piece by piece.
     pieces = f"regexp_extract_all(text, '(?s).{{1,{size // 4 + 1}}}', 0)"
     cut = exprs(text=f"explode(IF(octet_length(text) > {size}, {pieces}, array(text)))")
     sample = sample_texts(
-        labelled.select("lang", *cut), _SAMPLE_TEXTS, size * _SAMPLE_PER_REFERENCE, by=("lang",)
+        labelled.select("lang", *cut), rows, size * _SAMPLE_PER_REFERENCE, by=("lang",)
     ).toArrow()
 
-    passages = defaultdict(set)
-    for lang, text in zip(sample["lang"].to_pylist(), _letters(sample["text"].combine_chunks())):
+    langs, passages = sample["lang"].to_pylist(), defaultdict(set)
+    for lang, text in zip(langs, _letters(sample["text"].combine_chunks())):
         passages[lang].update(map(b" ".join, batched(text.split(), _PASSAGE_WORDS)))
     references = {
         lang: b" ".join([b"", *sorted(sorted(found), key=zlib.crc32), b""])[:size]
-        for lang, found in sorted(passages.items())
-        if found
+        for lang, found in passages.items()
     }
-    return LanguageModel({lang: SuffixAutomaton(text) for lang, text in references.items()})
+    drawn = Counter(langs)
+    if short := [lang for lang in drawn if drawn[lang] >= rows and len(references[lang]) < size]:
+        wanting = labelled.where(labelled["lang"].isin(short))
+        references |= _draw_references(wanting, size, rows * _SAMPLE_GROWTH)
+    return references
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
