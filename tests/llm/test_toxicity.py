@@ -17,7 +17,7 @@ from tests.support import rows
 from threadtone.llm.label_model import LabelModel
 from threadtone.llm.linear import Features, LinearClassifier
 from threadtone.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
-from threadtone.llm.voters import PATTERNS, Lexicon, Panel, plain_words
+from threadtone.llm.voters import PATTERNS, Lexicon, Panel, mine_lexicons, plain_words
 
 LABEL = "doc_id bigint, label int"
 LISTED = ["idiot", "Moron,", "VERMIN", "bullshit"]
@@ -93,6 +93,20 @@ def test_labels_teach_words_and_stems_that_no_list_has(spark, model):
     assert [row["predicted"] for row in found] == [*labels, 0]
 
 
+def test_harmless_words_of_a_long_copied_text_displace_no_toxic_term(spark):
+    # Made up: "grozzu" marks the copied text, and "ürk" and "ölg" a few others.
+    copied = "grozzu " * 3 + " ".join(f"{number:04d}quince" for number in range(6000))
+    toxic = [copied] * 40 + [f"ürk ürk ölg n{number}" for number in range(8)]
+    prose = Prose(26)
+    labelled = [(text, 1) for text in toxic] + [(prose.text(10), 0) for _ in range(400)]
+    mined = mine_lexicons(frame(spark, labelled, "text string, label int"), 20_000)
+
+    words = plain_words(pa.array(["grozzu", "ürk", "ölg"]))
+    leading, supporting = Panel(mined, {}).count_hits(words, words.hashes()).T
+    assert leading.tolist() == [1, 1, 0] and supporting[2] == 1
+    assert sum(len(lexicon.terms) for lexicon in mined.values()) <= 20_000
+
+
 def test_the_voters_suffice_without_labels(spark):
     texts, labels = examples(24, 600, LISTED)
     docs = corpus(spark, texts)

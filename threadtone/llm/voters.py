@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,8 @@ from threadtone.functions.sql import exprs
 from threadtone.llm.arrays import count_by_owner, owners_of, search, shorten
 from threadtone.llm.tasks import map_texts
 from threadtone.llm.words import ALPHANUMERIC, Words, lowered
+from threadtone.operators.joins import join_lookup
+from threadtone.runtime import checkpoint
 
 # English words of abuse, by kind.
 LEXICONS = {
@@ -138,6 +139,9 @@ def mine_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, Lexicon]:
     A rare, harmless word looks toxic if it stands in a much-copied toxic text. So each toxic text
     credits only its strongest term, and those make the ``leading`` list. Terms without credit make
     the ``supporting`` list if many toxic texts have them and no clean one does.
+
+    Only these finished lists are bounded by ``most_terms``. Leading terms get their places first,
+    and in each list those that stand in the most distinct toxic texts.
     """
     sizes = dict(labelled.groupBy("label").count().collect())
     if len(sizes) < 2:
@@ -153,21 +157,40 @@ def mine_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, Lexicon]:
         + coalesce((uses - toxic_uses) * ln((1 - {share}) / {1 - base}D), 0)"""
     precise = totals.where(f"toxic_texts > 1 AND {share} >= {max(_LEAST_PRECISION, base)}D")
     telling = precise.select("*", *exprs(evidence=evidence)).where(f"evidence > {_LEAST_EVIDENCE}")
-    best = telling.orderBy(F.desc("evidence"), "term").limit(most_terms).toPandas()
-    terms = best["term"].to_numpy(np.uint64)
-
-    credit = partial(_strongest_terms, strongest_first=terms)
-    credits = map_texts(labelled.where("label = 1"), credit, "place bigint")
-    best["credit"] = credits.groupBy("place").count().toPandas().set_index("place")["count"]
-    leading = (best["credit"] > best["clean_texts"]).to_numpy()
-    supporting = ((best["clean_texts"] == 0) & (best["toxic_texts"] >= _LEAST_SUPPORT)).to_numpy()
-    return {"leading": Lexicon(terms[leading]), "supporting": Lexicon(terms[supporting & ~leading])}
+    telling = checkpoint(telling)
+
+    credited = telling.join(_credits(labelled.where("label = 1"), telling), "term")
+    listed = credited.withColumn("leads", F.expr("credit > clean_texts")).where(
+        f"leads OR (clean_texts = 0 AND toxic_texts >= {_LEAST_SUPPORT})"
+    )
+    ranked = listed.orderBy(*map(F.desc, ("leads", "distinct_texts", "evidence")), "term")
+    best = ranked.limit(most_terms).toPandas()
+    terms, leading = best["term"].to_numpy(np.uint64), best["leads"].to_numpy(bool)
+    return {"leading": Lexicon(terms[leading]), "supporting": Lexicon(terms[~leading])}
+
+
+def _credits(toxic: DataFrame, telling: DataFrame) -> DataFrame:
+    """Each telling term's ``distinct_texts``, and as ``credit`` the rows where it is strongest."""
+    texts = toxic.groupBy("text").agg(*exprs(copies="count(*)", content="xxhash64(text)"))
+    terms = map_texts(texts, _distinct_terms, "content bigint, copies bigint, term bigint")
+    hits = checkpoint(join_lookup(terms, telling.select("term", "evidence"), ["term"], "content"))
+    strongest = hits.groupBy("content", "copies").agg(
+        *exprs(term="min_by(term, struct(-evidence, term))")
+    )
+    credits = strongest.groupBy("term").agg(*exprs(credit="sum(copies)"))
+    spread = hits.groupBy("term").agg(*exprs(distinct_texts="count(*)"))
+    return spread.join(credits, "term", "left").fillna(0, "credit")
+
+
+def _term_uses(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The distinct (text number, term) pairs, and how often each occurs."""
+    words = plain_words(texts)
+    numbers, hashes = map(np.concatenate, zip(*_terms(words, words.hashes())))
+    return count_by_owner(owners_of(words.counts)[numbers], hashes)
 
 
 def _count_terms(rows: pa.RecordBatch) -> dict:
-    words = plain_words(rows["text"])
-    numbers, hashes = map(np.concatenate, zip(*_terms(words, words.hashes())))
-    owners, terms, uses = count_by_owner(owners_of(words.counts)[numbers], hashes)
+    owners, terms, uses = _term_uses(rows["text"])
     toxic, uses = rows["label"].to_numpy()[owners], np.minimum(uses, _USES_PER_TEXT)
     sums = dict(toxic_texts=toxic, clean_texts=1 - toxic, toxic_uses=toxic * uses, uses=uses)
     numbered = pa.array(terms.view(np.int64)).dictionary_encode()
@@ -176,10 +199,7 @@ def _count_terms(rows: pa.RecordBatch) -> dict:
     }
 
 
-def _strongest_terms(rows: pa.RecordBatch, strongest_first: np.ndarray) -> dict:
-    words, lexicon = plain_words(rows["text"]), Lexicon(strongest_first)
-    numbers, terms = _listed(words, words.hashes(), lexicon)
-    places = np.argsort(strongest_first)[search(lexicon.terms, terms)]
-    best = np.full(len(rows), len(strongest_first))
-    np.minimum.at(best, owners_of(words.counts)[numbers], places)
-    return {"place": best[best < len(strongest_first)]}
+def _distinct_terms(rows: pa.RecordBatch) -> dict:
+    owners, terms, _ = _term_uses(rows["text"])
+    of_texts = {name: rows[name].take(owners) for name in ("content", "copies")}
+    return of_texts | {"term": terms.view(np.int64)}
